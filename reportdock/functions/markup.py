@@ -1,0 +1,113 @@
+"""Column functions for HTML as a browser serializes it.
+
+That form has lower-case names, double-quoted attributes and closed elements, so patterns can read it
+inside the JVM. Two habits keep the patterns safe on pages of any length: repeated groups are
+possessive, which Java matches without recursion, and searches begin with a long literal, which Java
+finds by skipping rather than by trying every position.
+"""
+
+import html
+import html.entities
+import json
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reportdock.functions.text import all_matches, first_match, strip
+
+_ATTRIBUTES = r'[^<>"]*(?:"[^"]*"[^<>"]*)*+'
+_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
+_HIDDEN = r"(?s)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z))"
+_HREF = r'\A(?:(?![^"]*\shref=")[^"]*"[^"]*")*+[^"]*\shref="([^"]*)"'
+
+# Java patterns can neither recurse nor look behind without a bound. These bounds, on elements
+# inside elements of the same name and on the length of an opening tag, are far beyond real pages.
+_MAX_NESTING = 8
+_MAX_TAG_LENGTH = 100_000
+
+_ENTITY_NAMES = [*html.entities.name2codepoint, "apos"]
+_ENTITIES = json.dumps({f"&{name};": html.unescape(f"&{name};") for name in _ENTITY_NAMES})
+
+
+def visible(page: Column | str) -> Column:
+    """The page without comments, scripts and styles. The other functions expect this form."""
+    return F.regexp_replace(page, _HIDDEN, "")
+
+
+def elements(markup: Column | str, tag: str, attribute: str, token: str) -> Column:
+    """The content of every `tag` element that has `token` as a whole word of `attribute`."""
+    word, span = re.escape(token), f"{{0,{_MAX_TAG_LENGTH}}}"
+    whole_word = rf'{word}(?=[\s"])(?<=[\s"]{word})'
+    in_attribute = rf'(?<=\s{attribute}="[^"]{span})'
+    in_tag = rf"(?<=<{tag}\s[^<]{span}|<{tag}\s[^>]{span})"
+    rest = rf'[^"]*"{_ATTRIBUTES}>(?=({_content(tag)}))'
+    return all_matches(markup, whole_word + in_attribute + in_tag + rest)
+
+
+def first_element(markup: Column | str, tag: str, attribute: str, token: str) -> Column:
+    """The first of `elements`, or null."""
+    return F.get(elements(markup, tag, attribute, token), 0)
+
+
+def table_rows(table: Column) -> Column:
+    """The markup of every `tr` in a table's content, those of inner tables included."""
+    opening = r"<tr(?=[\s>])"
+    nested = all_matches(table, rf"{opening}(?=({_content('tr')}))")
+    flat = F.filter(F.split(table, opening), lambda _, index: index > 0)
+    return F.when(table.contains("<table"), nested).otherwise(flat)
+
+
+def without_tags(markup: Column) -> Column:
+    """The markup's character data, with entities still encoded."""
+    return F.regexp_replace(markup, _TAG, "")
+
+
+def text_of(markup: Column) -> Column:
+    """What a reader sees: no tags, entities decoded once, outer white space stripped."""
+    return strip(decode_entities(without_tags(markup)))
+
+
+def first_href(markup: Column) -> Column:
+    """The `href` of the first `a`, with entities still encoded; null if either is absent."""
+    return first_match(first_match(markup, rf"<a(?=[\s>])({_ATTRIBUTES})>"), _HREF)
+
+
+def all_hrefs(markup: Column) -> Column:
+    """The `href` of every element that has one, with entities still encoded."""
+    tags = all_matches(markup, f"({_TAG})")
+    return F.array_compact(F.transform(tags, lambda tag: first_match(tag, _HREF)))
+
+
+def decode_entities(text: Column) -> Column:
+    """Decode numeric and HTML 4 character entities once; unknown ones stay as they are."""
+    # The one-element array makes Spark evaluate `text` once, though `_decode` uses it three times.
+    return F.transform(F.array(text), _decode)[0]
+
+
+def _decode(text: Column) -> Column:
+    pieces = all_matches(text, r"(&#?[0-9A-Za-z]+;|&|[^&]+)")
+    piece_by_piece = F.array_join(F.transform(pieces, _decode_piece), "")
+    ampersands_only = F.replace(text, F.lit("&amp;"), F.lit("&"))
+    return F.when(text.rlike("&(?!amp;)"), piece_by_piece).otherwise(ampersands_only)
+
+
+def _decode_piece(piece: Column) -> Column:
+    named = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string,string>"), piece)
+    decimal = first_match(piece, r"\A&#0*([0-9]{1,7});")
+    hexadecimal = F.conv(first_match(piece, r"\A&#[xX]0*([0-9A-Fa-f]{1,6});"), 16, 10)
+    numeric = _character(F.coalesce(decimal, hexadecimal).cast("int"))
+    decoded = F.when(piece.startswith("&#"), numeric).when(piece.startswith("&"), named)
+    return F.coalesce(decoded, piece)
+
+
+def _character(code_point: Column) -> Column:
+    exists = code_point.between(1, 0xD7FF) | code_point.between(0xE000, 0x10FFFF)
+    utf32 = F.unhex(F.format_string("0000FEFF%08X", code_point))
+    return F.when(exists, F.decode(utf32, "UTF-32"))
+
+
+def _content(tag: str, depth: int = _MAX_NESTING) -> str:
+    """Pattern for everything up to the closing tag that belongs to an opened `tag`."""
+    inner = rf"|<{tag}{_content(tag, depth - 1)}</{tag}>" if depth else ""
+    return rf"[^<]*(?:(?:<(?!/?{tag}[\s>]){inner})[^<]*)*+"

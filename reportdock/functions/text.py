@@ -1,5 +1,7 @@
 """Column functions for plain text."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +18,31 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def first_group(text: Column, pattern: str) -> Column:
-    """Group 1 of the first match of `pattern`; null if nothing matches or the group is empty."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and leave all other letters alone."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def all_matches(text: Column | str, pattern: str) -> Column:
+    """Group 1 of every match of `pattern`, in order."""
+    return F.regexp_extract_all(text, F.lit(pattern))
+
 
+def first_match(text: Column | str, pattern: str) -> Column:
+    """Group 1 of the first match. Unlike `regexp_extract`, no match gives null rather than ''."""
+    return F.get(all_matches(text, pattern), 0)
 
-def parse_id(text: Column) -> Column:
+
+def parse_id(text: Column | str) -> Column:
     """A bigint from 1 to 18 ASCII digits, else null."""
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+    return F.regexp_extract(text, r"\A([0-9]{1,18})\z", 1).try_cast("bigint")
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: Column | str) -> Column:
     """An int from 1 to 9 ASCII digits, else null."""
-    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
+    return F.regexp_extract(text, r"\A([0-9]{1,9})\z", 1).try_cast("int")
+
+
+def parse_whole_number(text: Column | str, data_type: str) -> Column:
+    """A signed whole number, also in the form `12.0`; null if it does not fit `data_type`."""
+    return first_match(text, r"\A(-?[0-9]+)(?:\.0)?\z").try_cast(data_type)

@@ -1,0 +1,104 @@
+"""A text-only conversion of Word and Excel files to PDF.
+
+It keeps the words and cell values and drops layout and pictures. Pass `convert_files` another
+converter, such as a call to an office suite, where a faithful rendering is needed.
+"""
+
+import io
+import re
+import textwrap
+import zipfile
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reportdock.tasks import send_with_tasks
+
+send_with_tasks(__name__)
+
+# Takes a file's bytes and its extension and returns the PDF; raises if it cannot.
+Converter = Callable[[bytes, str], bytes]
+
+_LINE_WIDTH, _PAGE_LINES = 82, 60
+_FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEncoding >>"
+_PAGE = (
+    b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 595 842]"
+    b" /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
+)
+
+
+def text_only_pdf(content: bytes, extension: str) -> bytes:
+    """The file's text as a PDF. Text that the standard font lacks is an error, never dropped."""
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        paragraphs = list(_word_text(package) if extension == "docx" else _excel_text(package))
+    lines = [line for text in paragraphs for line in textwrap.wrap(text, _LINE_WIDTH) or [""]]
+    starts = range(0, max(len(lines), 1), _PAGE_LINES)
+    return _pdf([lines[start : start + _PAGE_LINES] for start in starts])
+
+
+def convert_files(files: DataFrame, converter: Converter = text_only_pdf) -> DataFrame:
+    """Replace `content` by its PDF and add `error`. A file that fails has an error and no content."""
+
+    def attempt(content: bytes, extension: str) -> tuple[bytes | None, str | None]:
+        try:
+            return converter(content, extension), None
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}"
+
+    def convert(contents: pa.Array, extensions: pa.Array) -> pa.Array:
+        results = list(map(attempt, contents.to_pylist(), extensions.to_pylist()))
+        return pa.array(results, pa.struct([("content", pa.binary()), ("error", pa.string())]))
+
+    result = F.arrow_udf(convert, "content binary, error string")("content", "extension")
+    return files.withColumn("result", result).selectExpr("* EXCEPT (content, result)", "result.*")
+
+
+def _word_text(package: zipfile.ZipFile) -> Iterator[str]:
+    return map(_text, _elements(package, "word/document.xml", "p"))
+
+
+def _excel_text(package: zipfile.ZipFile) -> Iterator[str]:
+    names = (sheet.get("name", "") for sheet in _elements(package, "xl/workbook.xml", "sheet"))
+    yield "Sheets: " + ", ".join(names)
+    parts = package.namelist()
+    strings = "xl/sharedStrings.xml"
+    shared = [_text(item) for item in _elements(package, strings, "si")] if strings in parts else []
+
+    def shown(cell: ElementTree.Element) -> str:
+        value = cell.findtext("{*}v", _text(cell))
+        return shared[int(value)] if cell.get("t") == "s" else value
+
+    for part in parts:
+        if re.fullmatch(r"xl/worksheets/[^/]+\.xml", part):
+            yield ""
+            yield from (" | ".join(map(shown, row)) for row in _elements(package, part, "row"))
+
+
+def _elements(package: zipfile.ZipFile, part: str, name: str) -> list[ElementTree.Element]:
+    return ElementTree.fromstring(package.read(part)).findall(f".//{{*}}{name}")
+
+
+def _text(element: ElementTree.Element) -> str:
+    return "".join(element.itertext())
+
+
+def _pdf(pages: list[list[str]]) -> bytes:
+    kids = b" ".join(b"%d 0 R" % (4 + 2 * index) for index in range(len(pages)))
+    tree = b"<< /Type /Pages /Kids [%s] /Count %d >>" % (kids, len(pages))
+    objects = [b"<< /Type /Catalog /Pages 2 0 R >>", tree, _FONT]
+    for lines in pages:
+        text = b"".join(b"<%s> Tj T*\n" % line.encode("cp1252").hex().encode() for line in lines)
+        stream = b"BT /F1 10 Tf 12 TL 50 780 Td\n%sET" % text
+        objects.append(_PAGE % (len(objects) + 2))
+        objects.append(b"<< /Length %d >>\nstream\n%s\nendstream" % (len(stream), stream))
+
+    parts = [b"%PDF-1.4\n", *(b"%d 0 obj\n%s\nendobj\n" % item for item in enumerate(objects, 1))]
+    *offsets, end = accumulate(map(len, parts))
+    index = b"".join(b"%010d 00000 n \n" % offset for offset in offsets)
+    xref = b"xref\n0 %d\n0000000000 65535 f \n%s" % (len(parts), index)
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(parts), end)
+    return b"".join([*parts, xref, trailer])

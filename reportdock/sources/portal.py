@@ -1,0 +1,105 @@
+"""Fetching documents from the portal, on the executors."""
+
+import time
+import urllib.request
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from functools import partial
+from http.client import HTTPException
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reportdock.schemas import ddl
+from reportdock.tasks import send_with_tasks
+
+send_with_tasks(__name__)
+
+ATTEMPTS = 4
+SECONDS_PER_ATTEMPT = 30
+
+# Takes a URL and a time limit in seconds; returns the media type and the body, or raises.
+Transport = Callable[[str, float], tuple[str, bytes]]
+
+EXTENSIONS = {
+    "application/pdf": "pdf",
+    "text/html": "html",
+    "application/vnd.openxmlformats-officedocument.wordprocessingml.document": "docx",
+    "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet": "xlsx",
+}
+
+FETCHED = {
+    "versionid": "bigint",
+    "attempts": "int",
+    "error": "string",
+    "file_name": "string",
+    "arrived_at": "timestamp",
+    "content": "binary",
+}
+
+# A task holds at most this many documents in memory.
+_DOCUMENTS_PER_BATCH = 64
+_CHUNK_BYTES = 1 << 20
+
+
+def url_transport(headers: Mapping[str, str] | None = None) -> Transport:
+    """A transport on Python's URL opener. `headers` can carry the portal's session cookie."""
+
+    def get(url: str, seconds: float) -> tuple[str, bytes]:
+        deadline = time.monotonic() + seconds
+        request = urllib.request.Request(url.partition("#")[0].replace(" ", "%20"))
+        for name, value in (headers or {}).items():
+            request.add_unredirected_header(name, value)
+        with urllib.request.urlopen(request, timeout=seconds) as response:
+            body = bytearray()
+            while chunk := response.read1(_CHUNK_BYTES):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"not complete after {seconds} seconds")
+                body += chunk
+            if len(body) != int(response.headers.get("Content-Length", len(body))):
+                raise ConnectionError("the document was cut short")
+            return response.headers.get_content_type(), bytes(body)
+
+    return get
+
+
+def fetch(requests: DataFrame, transport: Transport, threads: int = 4) -> DataFrame:
+    """Try each report's `urls` in turn, four times in all, with `threads` requests open per task.
+
+    Returns `versionid` and `attempts`, with `file_name`, `arrived_at` and `content` on success and
+    the last `error` otherwise. Evaluating the result sends the requests, so write it exactly once.
+    """
+    schema = StructType.fromDDL(ddl(FETCHED))
+
+    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _DOCUMENTS_PER_BATCH):
+                    wanted = batch.slice(start, _DOCUMENTS_PER_BATCH).to_pylist()
+                    results = pool.map(partial(_fetch_one, transport), wanted)
+                    yield pa.RecordBatch.from_pylist(list(results), to_arrow_schema(schema))
+
+    return requests.select("versionid", "urls").mapInArrow(fetch_batches, schema)
+
+
+def _fetch_one(transport: Transport, request: dict) -> dict:
+    versionid, urls = request["versionid"], request["urls"]
+    for attempt in range(ATTEMPTS):
+        try:
+            media_type, content = transport(urls[attempt % len(urls)], SECONDS_PER_ATTEMPT)
+        except (OSError, HTTPException, ValueError) as failure:
+            error = f"{type(failure).__name__}: {failure}"
+            continue
+        if media_type in EXTENSIONS:
+            return {
+                "versionid": versionid,
+                "attempts": attempt + 1,
+                "file_name": f"{versionid}.{EXTENSIONS[media_type]}",
+                "arrived_at": datetime.now(UTC),
+                "content": content,
+            }
+        error = f"not a document: {media_type}"
+    return {"versionid": versionid, "attempts": ATTEMPTS, "error": error}
