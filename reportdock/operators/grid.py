@@ -1,59 +1,53 @@
 """From captured search pages to typed result rows and report records.
 
-All of it is a projection inside the JVM: no page is shuffled or handed to Python. The larger
-expressions are built once per process, because building them takes many calls into the JVM.
+Python only picks the texts and links out of the markup, in the task that reads the page. Typing them
+and every rule about them are column expressions.
 """
 
+from collections.abc import Iterator
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from reportdock.functions import markup
 from reportdock.functions.dates import listed_date, utc_day
 from reportdock.functions.links import parameter
 from reportdock.functions.names import archive_path
-from reportdock.functions.text import all_matches, parse_count, parse_id, strip
+from reportdock.functions.text import parse_count, parse_id
 from reportdock.schemas import NO_COMPANY, RECORD
-
-# The portal's names for the parts of a result page, and the texts that it shows there.
-GRID_ID = "_gridSection_Displaysection1__gV__gridView"
-CELLS = ("contributor", "analyst", "date", "company", "headline", "doctype", "pages", "docimg")
-HEADER_CLASS = "cColHeaderRegularTxt"
-LABEL_CLASS = "cLabel"
-WATCH_LIST_LABEL = "Watch Lists:"
+from reportdock.sources.page_html import (
+    FIRST_POS,
+    GEOGRAPHY_LABEL,
+    PAGE_CONTENT,
+    WATCH_LIST_LABEL,
+    read_pages,
+)
+
+# How a page's header spells the country that was searched for.
 WATCH_LIST_SUFFIX = " Investible"
-GEOGRAPHY_LABEL = "Geographies:"
 KOREA_AS_SEARCHED = "South Korea"
 KOREA_AS_SHOWN = "Korea, South"
-NO_RESULTS = "No results found. Please modify your search."
-
-# The grid's first two rows are its toolbar and its column titles; its last row is the pager.
-FIRST_POS = 2
-
-CELL_COLUMNS = [
-    "contributor",
-    "analyst",
-    "date_text",
-    "company",
-    "headline",
-    "doctype",
-    "pages_text",
-    "company_link",
-    "document_link",
-]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page, with `html` replaced by what it shows.
 
-    Adds `rows` (the markup of the result rows), `row_count`, `state` ('results', 'empty' or
-    'unloaded'), `last_linked_page`, `header_label`, `header_value` and `misfiltered`.
+    Adds `rows`, `row_count`, `state` ('results', 'empty' or 'unloaded'), `last_linked_page`,
+    `header_label`, `header_value` and `misfiltered`.
     """
-    for step in _page_steps():
-        pages = pages.withColumns(step)
-    pages = _evaluated_once(pages, ["header_label", "header_value", "misfiltered"])
-    return pages.drop("html", "grid", "all_rows", "header")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns(["html"]).append_column("shown", read_pages(batch["html"]))
+
+    schema = pages.drop("html").schema.add("shown", from_arrow_type(PAGE_CONTENT))
+    return (
+        pages.mapInArrow(read, schema)
+        .selectExpr("* EXCEPT (shown)", "shown.*", "size(shown.rows) AS row_count")
+        .withColumn("misfiltered", _misfiltered())
+    )
 
 
 def parse_captures(pages: DataFrame) -> DataFrame:
@@ -61,19 +55,24 @@ def parse_captures(pages: DataFrame) -> DataFrame:
 
     `opens_page` marks one row of every page, so pages and rows can be counted in one pass.
     """
-    rows = parse_pages(pages).selectExpr("*", "posexplode_outer(rows) AS (pos, markup)")
-    for step in _row_steps():
-        rows = rows.withColumns(step)
-    typed = ["versionid", "snowflake_companyid", "pages", "listed_date", "complete"]
-    rows = _evaluated_once(rows.drop("rows", "markup", "cells", "values"), CELL_COLUMNS + typed)
-    return rows.selectExpr("*", f"pos IS NULL OR pos = {FIRST_POS} AS opens_page")
+    return (
+        parse_pages(pages)
+        .selectExpr("* EXCEPT (rows)", "posexplode_outer(rows) AS (index, row)")
+        .selectExpr("* EXCEPT (index, row)", f"index + {FIRST_POS} AS pos", "row.*")
+        .select("*", *_typed_columns())
+        .selectExpr(
+            "* EXCEPT (has_all_cells)",
+            "has_all_cells AND isnotnull(versionid) AND isnotnull(snowflake_companyid) AS complete",
+            f"pos IS NULL OR pos = {FIRST_POS} AS opens_page",
+        )
+    )
 
 
 def parse_rows(pages: DataFrame) -> DataFrame:
     """One row per result row, with the columns of its page.
 
-    Adds `pos`, the `CELL_COLUMNS`, and the typed `versionid`, `snowflake_companyid`, `pages` and
-    `listed_date`. A row is `complete` if it has all eight cells and both ids.
+    Adds `pos`, the texts and links of its cells, and the typed `versionid`, `snowflake_companyid`,
+    `pages` and `listed_date`. A row is `complete` if it has all eight cells and both ids.
     """
     return parse_captures(pages).where("pos IS NOT NULL")
 
@@ -89,50 +88,6 @@ def to_records(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 @cache
-def _record_columns() -> dict[str, Column]:
-    return {
-        "date_published": F.coalesce("listed_date", utc_day("captured_at")),
-        "report_type": F.col("doctype"),
-        "path_to_s3": archive_path(),
-    }
-
-
-@cache
-def _page_steps() -> list[dict[str, Column]]:
-    row_count = F.greatest(F.size("all_rows") - (FIRST_POS + 1), F.lit(0))
-    wide_cells = markup.elements("html", "td", "colspan", "16")
-    says_empty = F.exists(wide_cells, lambda cell: markup.text_of(cell) == NO_RESULTS)
-    state = F.when(F.col("row_count") > 0, "results").when(says_empty, "empty")
-    return [
-        {"html": markup.visible("html")},
-        {"grid": markup.first_element("html", "table", "id", GRID_ID), "header": _header()},
-        {"all_rows": markup.table_rows(F.col("grid"))},
-        {
-            "row_count": row_count,
-            "header_label": F.col("header.label"),
-            "header_value": F.col("header.value"),
-        },
-        {
-            "rows": F.slice("all_rows", FIRST_POS + 1, F.col("row_count")),
-            "state": state.otherwise("unloaded"),
-            "last_linked_page": _last_linked_page(F.try_element_at("all_rows", F.lit(-1))),
-            "misfiltered": _misfiltered(),
-        },
-    ]
-
-
-def _header() -> Column:
-    """Label and value of the first search criterion that names a country."""
-
-    def criterion(cell: Column) -> Column:
-        label = markup.text_of(markup.first_element(cell, "span", "class", LABEL_CLASS))
-        value = strip(F.substring_index(markup.text_of(cell), ":", -1))
-        return F.struct(label.alias("label"), value.alias("value"))
-
-    criteria = F.transform(markup.elements("html", "td", "class", HEADER_CLASS), criterion)
-    return F.get(F.filter(criteria, lambda c: c.label.isin(WATCH_LIST_LABEL, GEOGRAPHY_LABEL)), 0)
-
-
 def _misfiltered() -> Column:
     label, shown, searched = F.col("header_label"), F.col("header_value"), F.col("country")
     concerns_korea = (shown == KOREA_AS_SHOWN) | (searched == KOREA_AS_SEARCHED)
@@ -143,39 +98,25 @@ def _misfiltered() -> Column:
     )
 
 
-def _last_linked_page(pager: Column) -> Column:
-    links = markup.decode_entities(F.array_join(markup.all_hrefs(pager), " "))
-    return F.array_max(all_matches(links, r"Page\$([0-9]{1,9})(?![0-9])").cast("array<int>"))
-
-
 @cache
-def _row_steps() -> list[dict[str, Column]]:
-    cells = [markup.first_element("markup", "td", "class", f"{name}-column") for name in CELLS]
-    cell = {name: F.col("cells")[index] for index, name in enumerate(CELLS)}
-    texts = [markup.without_tags(cell[name]) for name in CELLS if name != "docimg"]
-    links = [markup.first_href(cell["company"]), markup.first_href(cell["docimg"])]
-    values = [F.col("values")[index] for index in range(len(CELL_COLUMNS))]
-    company_id = parse_id(parameter("company_link", "companyId"))
-    has_ids = F.expr("versionid IS NOT NULL AND snowflake_companyid IS NOT NULL")
+def _typed_columns() -> list[Column]:
+    linked = parse_id(parameter("company_link", "companyId"))
+    ids = F.struct(
+        parse_id(parameter("document_link", "versionId")).alias("versionid"),
+        F.when(F.col("company") == "", NO_COMPANY).otherwise(linked).alias("snowflake_companyid"),
+    )
+    # Catalyst copies a projected expression into every filter on it; a generator's is computed once.
     return [
-        {"pos": F.col("pos") + FIRST_POS, "cells": F.array(*cells)},
-        {"values": F.transform(F.array(*texts, *links), markup.decode_entities)},
-        dict(zip(CELL_COLUMNS, [*map(strip, values[: len(texts)]), *values[len(texts) :]])),
-        {
-            "versionid": parse_id(parameter("document_link", "versionId")),
-            "snowflake_companyid": F.when(F.col("company") == "", NO_COMPANY).otherwise(company_id),
-            "pages": parse_count("pages_text"),
-            "listed_date": listed_date("date_text"),
-        },
-        {"complete": F.forall("cells", F.isnotnull) & has_ids},
+        F.inline(F.array(ids)),
+        parse_count("pages_text").alias("pages"),
+        listed_date("date_text").alias("listed_date"),
     ]
 
 
-def _evaluated_once(frame: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep filters on these columns above their computation.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into it, which
-    would parse a page again for every test. It cannot push one through a generator.
-    """
-    names = ", ".join(columns)
-    return frame.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+@cache
+def _record_columns() -> dict[str, Column]:
+    return {
+        "date_published": F.coalesce("listed_date", utc_day("captured_at")),
+        "report_type": F.col("doctype"),
+        "path_to_s3": archive_path(),
+    }

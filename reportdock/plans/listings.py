@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportdock.operators.grid import CELL_COLUMNS, parse_rows, to_records, trusted
+from reportdock.operators.grid import parse_rows, to_records, trusted
 from reportdock.operators.joins import absent_from, flag_present
 from reportdock.operators.ordering import numbered, stretches
 from reportdock.operators.records import first_sightings
@@ -12,6 +12,7 @@ from reportdock.plans import steps
 from reportdock.schemas import CAPTURE_ORDER, LISTING_KEY, LISTING_ORDER, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
+from reportdock.sources.page_html import CELL_COLUMNS
 from reportdock.workspace import Workspace
 
 

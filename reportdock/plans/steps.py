@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportdock.functions.names import archive_path
 from reportdock.operators.backlog import backlog_rows
 from reportdock.operators.documents import as_documents, chosen_pdfs, with_outcome
-from reportdock.operators.grid import CELL_COLUMNS, parse_captures, to_records
+from reportdock.operators.grid import parse_captures, to_records
 from reportdock.operators.joins import in_range_of
 from reportdock.operators.records import first_sightings
 from reportdock.operators.screening import eligible, screen, until_first_known
@@ -17,6 +17,7 @@ from reportdock.schemas import RECORD
 from reportdock.sources.editions import Edition
 from reportdock.sources.folders import materialize
 from reportdock.sources.objects import put_objects
+from reportdock.sources.page_html import CELL_COLUMNS
 from reportdock.workspace import Workspace
 
 # Which report a row shows and where and when it was seen: all that the stop rule needs.
