@@ -9,6 +9,9 @@ from reportdock.operators.records import best_records
 from reportdock.schemas import COMPANY_KEY, NO_COMPANY
 from reportdock.settings import Settings
 
+# For the backlog, a report is loaded if its version id and company are, under any country.
+BACKLOG_KEY = ["versionid", "snowflake_companyid"]
+
 # Queue places are matched with the runs' ranges of places in blocks of this size.
 _BLOCK = 128
 
@@ -18,13 +21,12 @@ def open_rows(
 ) -> DataFrame:
     """Staged rows of the universe that are not loaded, whatever their date or named broker.
 
-    Here a report counts as loaded if its company and version id are, under any country. `links` says
-    in how many ways the row is tied to the universe.
+    `links` says in how many ways the row is tied to the universe.
     """
     wanted = staging.where("contributor IS NOT NULL").where(
         ~F.col("versionid").isin(*settings.backfill_excluded_versions)
     )
-    unloaded = absent_from(wanted, loaded, ["versionid", "snowflake_companyid"])
+    unloaded = absent_from(wanted, loaded, BACKLOG_KEY)
     links = F.expr(f"IF(snowflake_companyid = {NO_COMPANY}, 1, links)")
     return lookup(unloaded, universe, COMPANY_KEY).withColumn("links", links).where("links > 0")
 

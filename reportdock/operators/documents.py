@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportdock.functions.names import file_extension, file_versionid
+from reportdock.functions.names import file_extension, file_versionid, pdf_name
 from reportdock.functions.text import ascii_lower
 from reportdock.operators.joins import join_to_files, lookup
-from reportdock.operators.ordering import first_per_key, last_per_key
 
 ARRIVAL_ORDER = ["arrived_at", "file_id"]
 
@@ -25,7 +24,11 @@ def report_files(downloads: DataFrame) -> DataFrame:
 
 
 def deliveries(downloads: DataFrame) -> DataFrame:
-    """What has arrived for each report: `has_pdf`, `has_html`, `files` and `first_arrived_at`."""
+    """What has arrived for each report: `has_pdf`, `has_html`, `files` and `first_arrived_at`.
+
+    `file_id` names its newest PDF and `oldest_file_id` its oldest.
+    """
+    pdf = "IF(extension = 'pdf', struct(arrived_at, file_id), NULL)"
     return (
         report_files(downloads)
         .groupBy("versionid")
@@ -34,6 +37,8 @@ def deliveries(downloads: DataFrame) -> DataFrame:
             F.expr("bool_or(extension IN ('html', 'htm')) AS has_html"),
             F.expr("count(*) AS files"),
             F.expr("min(arrived_at) AS first_arrived_at"),
+            F.expr(f"max({pdf}).file_id AS file_id"),
+            F.expr(f"min({pdf}).file_id AS oldest_file_id"),
         )
     )
 
@@ -47,22 +52,19 @@ def outcome() -> Column:
 
 
 def with_outcome(rows: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add each report's `outcome`, and `has_pdf`, which holds even beside an HTML file."""
-    arrived = deliveries(downloads).select("versionid", "has_pdf", "has_html")
+    """Add each report's `outcome`; also `has_pdf` and that PDF's `file_id`, even beside HTML."""
+    arrived = deliveries(downloads).select("versionid", "has_pdf", "has_html", "file_id")
     columns = {"outcome": outcome(), "has_pdf": F.expr("has_pdf IS TRUE")}
     return lookup(rows, arrived, ["versionid"]).withColumns(columns).drop("has_html")
 
 
-def chosen_pdfs(targets: DataFrame, downloads: DataFrame, newest: bool = True) -> DataFrame:
-    """Give each row that has a `versionid` the `file_id` of that report's newest or oldest PDF."""
-    pdfs = report_files(downloads).where("extension = 'pdf'").select("versionid", *ARRIVAL_ORDER)
-    chosen = (last_per_key if newest else first_per_key)(pdfs, ["versionid"], ARRIVAL_ORDER)
-    return lookup(targets, chosen, ["versionid"], "inner")
-
-
 def as_documents(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Archive rows for pairs of `object_key` and `file_id`. Only here are the bytes read."""
-    files = join_to_files(downloads, chosen.select("object_key", "file_id"), ["file_id"])
+    """Archive rows for materialized choices of `object_key`, `versionid` and `file_id`.
+
+    All choosing is done on names and times, so only here are the documents' bytes read.
+    """
+    wanted = chosen.select("object_key", "file_id", pdf_name(F.col("versionid")).alias("file_name"))
+    files = join_to_files(downloads, wanted, ["file_id", "file_name"])
     return archive_rows(files, "file_id", "arrived_at")
 
 

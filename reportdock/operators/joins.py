@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportdock.sources.folders import materialize
-
 # Rows of a few short columns up to this number take some tens of megabytes on each executor.
 BROADCAST_ROWS = 500_000
 
@@ -53,10 +51,9 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_to_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of rows that hold whole files with narrow rows that say which are wanted.
 
-    The narrow rows are counted. If they are few they are broadcast and no file moves; otherwise the
-    files are shuffled once, but never sorted or held in memory.
+    The narrow rows, which should be materialized, are counted. If they are few they are broadcast
+    and no file moves; otherwise the files are shuffled once, but never sorted or held in memory.
     """
-    wanted = materialize(wanted)
     strategy = "broadcast" if wanted.count() <= BROADCAST_ROWS else "shuffle_hash"
     return files.join(wanted.hint(strategy), list(keys))
 

@@ -1,12 +1,14 @@
 """Filling the document archive and keeping it in step with the report table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportdock.functions.text import first_match
 from reportdock.operators.bundles import unpack_pdfs
-from reportdock.operators.documents import archive_rows, as_documents, chosen_pdfs
-from reportdock.operators.joins import join_to_files
+from reportdock.operators.documents import archive_rows, as_documents, deliveries
+from reportdock.operators.joins import join_to_files, lookup
 from reportdock.operators.ordering import last_per_key
 from reportdock.plans import steps
 from reportdock.schemas import TABLES
@@ -19,11 +21,30 @@ from reportdock.workspace import Workspace
 def archive_documents(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Archive the newest PDF of every loaded report, and write the list to `archive_manifest`."""
     work = Workspace(spark, source, settings)
-    stored = work.archive.written_by(steps.archive_pdfs(work, work.read("broker_research")))
+    stored = work.archive.written_by(steps.archive_newest_pdfs(work, work.read("broker_research")))
     manifest = stored.selectExpr("object_key", "source_id AS file_id", "size_bytes", "sha256")
     return work.publish("archive_manifest", manifest)
 
 
+def export_report_objects(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Archive the loaded reports' PDFs as one file each, for readers that open them by path.
+
+    The files go to `settings.object_store`, or else to `objects` in the workspace. Returns the
+    number of objects and bytes that were written per country.
+    """
+    folder = Workspace(spark, source, settings).folder
+    store = settings.object_store or f"{folder}/objects"
+    manifest = archive_documents(
+        spark, source, replace(settings, workspace=folder, object_store=store)
+    )
+    country = F.regexp_replace("object_key", r"/[^/]*/[^/]*\z", "").alias("country")
+    return manifest.groupBy(country).agg(
+        F.count("*").alias("objects"), F.sum("size_bytes").alias("total_bytes")
+    )
+
+
 def archive_if_absent(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Archive the first PDF of each staged report that has no object yet; existing objects win.
 
@@ -32,8 +53,10 @@ def archive_if_absent(spark: SparkSession, source: str, settings: Settings = DEF
     work = Workspace(spark, source, settings)
     downloads = work.read("downloaded_files")
     targets = steps.archive_targets(work.read("research_staging"))
-    vacant = targets.join(work.read("archive_objects"), "object_key", "left_anti")
-    documents = as_documents(chosen_pdfs(vacant, downloads, newest=False), downloads)
+    oldest = deliveries(downloads).selectExpr("versionid", "oldest_file_id AS file_id").dropna()
+    chosen = lookup(targets, oldest, ["versionid"], "inner")
+    vacant = materialize(chosen.join(work.read("archive_objects"), "object_key", "left_anti"))
+    documents = as_documents(vacant, downloads)
     added = f"edition = {steps.store_documents(work, documents, overwrite=False).number} AS added"
     return work.archive.read().selectExpr(*TABLES["archive_objects"], added)
 

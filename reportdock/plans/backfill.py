@@ -44,10 +44,11 @@ def missing_report_backfill(
     attempts = queue.where(F.col("place") <= quota)
     attempts = materialize(with_outcome(attempts, work.read("downloaded_files")))
     loaded = steps.from_backlog(attempts.where("has_pdf"))
+    failed = attempts.where("NOT has_pdf").select(*RECORD, "place", "outcome")
     concurrently(
         spark,
-        lambda: steps.archive_pdfs(work, loaded),
-        lambda: work.publish("failed_attempts", attempts.where("NOT has_pdf").drop("has_pdf")),
+        lambda: steps.archive_pdfs(work, attempts.where("has_pdf")),
+        lambda: work.publish("failed_attempts", failed),
         lambda: work.output("backfill_batches").publish(batch_file_writer(loaded)),
     )
     work.reports.upsert(loaded)
@@ -73,7 +74,7 @@ def backfill_quota_by_run(
     queue, used = concurrently(
         spark,
         lambda: materialize(backlog_queue(missing)),
-        lambda: materialize(steps.listed_reports_by_run(work)),
+        lambda: materialize(steps.reports_by_run(work)),
     )
     shared = share_queue(queue, unused_quota(work.read("scrape_runs"), used, settings.quota_jitter))
     lists = shared.select(*REPORT_KEY, "run_id", "slot").orderBy("run_id", "slot")
@@ -99,15 +100,15 @@ def backfill_until_drained(
     counts = {"place": F.lit(1), "successes": F.col("has_pdf").cast("int")}
     queue = materialize(running_totals(reports, [], queue_order(), counts))
 
-    loaded = steps.from_backlog(queue.where("has_pdf"))
+    arrived = queue.where("has_pdf")
     given_up = queue.where("NOT has_pdf").select(*REPORT_KEY, "outcome")
     reach, *_ = concurrently(
         spark,
         lambda: _reach_of_each_pass(queue),
-        lambda: steps.archive_pdfs(work, loaded),
+        lambda: steps.archive_pdfs(work, arrived),
         lambda: work.publish("backfill_exclusions", given_up),
     )
-    work.reports.upsert(loaded)
+    work.reports.upsert(steps.from_backlog(arrived))
 
     first = sum(((F.col("place") > end).cast("int") for end in reach), F.lit(1))
     return queue.withColumn("first_round", first).selectExpr(

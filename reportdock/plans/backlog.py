@@ -1,10 +1,12 @@
 """Reports on what is staged but not loaded."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportdock.functions.lists import broker_entries
-from reportdock.operators.backlog import open_rows
+from reportdock.operators.backlog import open_rows, queue_order
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.joins import absent_from, lookup
 from reportdock.operators.ordering import running_totals
@@ -32,6 +34,19 @@ def not_yet_loaded(spark: SparkSession, source: str, settings: Settings = DEFAUL
     return absent_from(work.read("research_staging"), work.read("broker_research"), REPORT_KEY)
 
 
+def backlog_top_n(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the reports that the next backfill would attempt first, without loading anything."""
+    reports = best_records(steps.backlog(Workspace(spark, source, settings)).select(*RECORD))
+    return reports.orderBy(*queue_order()).limit(settings.preview_reports)
+
+
+def date_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the staged rows that a search on the day `as_of` should show, by their dates."""
+    first_day = settings.as_of - timedelta(days=settings.search_days - 1)
+    staging = Workspace(spark, source, settings).read("research_staging")
+    return staging.where(F.col("date_published").between(first_day, settings.as_of))
+
+
 def backlog_aging(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break the missing reports down by country and age; `ready` counts those with a PDF."""
     work = Workspace(spark, source, settings)

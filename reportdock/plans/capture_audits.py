@@ -110,7 +110,7 @@ def ingest_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULT
     captures = steps.screened(work).select(*steps.SIGHTING, "rejection")
     captures = materialize(captures.withColumn("capture_day", utc_day("captured_at")))
     rows = until_first_known(eligible(captures), steps.loaded_near(work, eligible(captures)))
-    rows = materialize(with_outcome(rows, work.read("downloaded_files")))
+    rows = materialize(with_outcome(rows, work.read("downloaded_files")).drop("file_id"))
 
     group = ["capture_day", "country"]
     listed = captures.groupBy(*group).agg(

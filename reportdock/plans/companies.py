@@ -33,17 +33,19 @@ def company_list_export(
     return active
 
 
+def company_info(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every company with its market code, its ISIN and its country."""
+    companies = Workspace(spark, source, settings).read("companyinfo")
+    return companies.selectExpr("companyid", "bbgcode", "isincode", "listingcountry AS country")
+
+
 def company_file_clean(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the codes of the companies in the countries of interest to `company_file`, as CSV."""
-    work = Workspace(spark, source, settings)
-    codes = (
-        work.read("companyinfo")
-        .where(F.col("listingcountry").isin(*settings.countries_of_interest))
-        .selectExpr("companyid", "bbgcode", "isincode", "listingcountry AS country")
-    )
-    work.output("company_file").publish(csv_writer(codes))
+    of_interest = F.col("country").isin(*settings.countries_of_interest)
+    codes = company_info(spark, source, settings).where(of_interest)
+    Workspace(spark, source, settings).output("company_file").publish(csv_writer(codes))
     return codes
 
 

@@ -7,8 +7,9 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportdock.operators.backlog import backlog_queue, unused_quota
+from reportdock.operators.backlog import BACKLOG_KEY, backlog_queue, unused_quota
 from reportdock.operators.documents import with_outcome
+from reportdock.operators.joins import absent_from
 from reportdock.plans import steps
 from reportdock.plans.runs import COMPLETED_SUBJECT, ERROR_SUBJECT
 from reportdock.schemas import RECORD, REPORT_KEY
@@ -54,39 +55,50 @@ def daily_listing_ingest(
     Returns the new records with the run that found each.
     """
     work = Workspace(spark, source, settings)
-    listed = _listed_reports(work)
-    steps.archive_pdfs(work, listed)
-    work.reports.upsert(listed)
+    found = _newly_listed(work)
+    listed = steps.with_pdf_only(found)
+    concurrently(
+        spark, lambda: steps.archive_pdfs(work, listed), lambda: _list_skipped(work, found)
+    )
+    work.reports.upsert(steps.from_page(listed))
     return listed.select(*RECORD, "run_id")
 
 
-def _listed_reports(work: Workspace) -> DataFrame:
-    """The table rows that the listings yield. What cannot be loaded is set aside on the way."""
+def _newly_listed(work: Workspace) -> DataFrame:
+    """The new records with their outcome. Unusable pages and rows are quarantined on the way."""
     captures = materialize(steps.screened(work))
+    found, *_ = concurrently(
+        work.spark,
+        lambda: materialize(steps.newly_listed(work, steps.eligible_records(captures))),
+        *steps.quarantine_actions(work, captures),
+    )
+    return found
 
-    def find() -> DataFrame:
-        found = materialize(steps.newly_listed(work, steps.eligible_records(captures)))
-        skipped = found.where("outcome <> 'pdf'").select(*steps.SIGHTING, "outcome")
-        work.publish("skipped_reports", skipped)
-        return steps.from_page(steps.with_pdf_only(found))
 
-    return concurrently(work.spark, find, *steps.quarantine_actions(work, captures))[0]
+def _list_skipped(work: Workspace, found: DataFrame) -> None:
+    skipped = found.where("outcome <> 'pdf'").select(*steps.SIGHTING, "outcome")
+    work.publish("skipped_reports", skipped)
 
 
 def _load_both_phases(work: Workspace, label: str) -> Edition:
-    listed = _listed_reports(work)
-    loaded = work.read("broker_research").unionByName(listed.select(*RECORD))
-    queue, quota = concurrently(
+    found, missing = concurrently(
+        work.spark, lambda: _newly_listed(work), lambda: materialize(steps.backlog(work))
+    )
+    listed = steps.with_pdf_only(found)
+    queue, quota, *_ = concurrently(
         work.spark,
-        lambda: backlog_queue(steps.backlog(work, loaded)),
+        lambda: backlog_queue(absent_from(missing, listed, BACKLOG_KEY)),
         lambda: _quota_left(work, listed),
+        lambda: steps.archive_pdfs(work, listed),
+        lambda: _list_skipped(work, found),
     )
     attempts = with_outcome(queue.where(F.col("place") <= quota), work.read("downloaded_files"))
-    backfilled = materialize(steps.from_backlog(attempts.where("has_pdf")))
+    backfilled = materialize(attempts.where("has_pdf"))
+    steps.archive_pdfs(work, backfilled)
 
-    steps.archive_pdfs(work, listed.unionByName(backfilled, allowMissingColumns=True))
-    unreplaced = listed.join(backfilled, REPORT_KEY, "left_anti")
-    return work.reports.upsert(unreplaced.unionByName(backfilled, allowMissingColumns=True), label)
+    unreplaced = steps.from_page(listed).join(backfilled, REPORT_KEY, "left_anti")
+    rows = unreplaced.unionByName(steps.from_backlog(backfilled), allowMissingColumns=True)
+    return work.reports.upsert(rows, label)
 
 
 def _quota_left(work: Workspace, listed: DataFrame) -> int:
@@ -96,7 +108,7 @@ def _quota_left(work: Workspace, listed: DataFrame) -> int:
     covered = [int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)]
     if covered:
         runs = runs.where(F.unix_micros("started_at") > max(covered))
-    remainders = unused_quota(runs, steps.count_by_run(listed), work.settings.quota_jitter)
+    remainders = unused_quota(runs, steps.reports_by_run(work, listed), work.settings.quota_jitter)
     return remainders.agg(F.sum("remainder")).first()[0] or 0
 
 
@@ -114,5 +126,5 @@ def _report_outcome(work: Workspace, load: Edition) -> None:
 
 def _send_notice(work: Workspace, subject: str, message: str, label: str = "") -> None:
     body = f"<html><body><p>{html.escape(message)}</p></body></html>"
-    notice = json.dumps({"subject": subject, "body": body})
+    notice = json.dumps({"to": work.settings.notify, "subject": subject, "body": body})
     work.output("outbox").publish_text("notice.json", notice, label)

@@ -17,7 +17,7 @@ from reportdock.operators.office import Converter, convert_files, text_only_pdf
 from reportdock.operators.ordering import last_per_key
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
-from reportdock.sources.portal import ATTEMPTS, FETCHED, Transport, fetch, url_transport
+from reportdock.sources.portal import ATTEMPTS, Transport, fetch, url_transport
 from reportdock.workspace import Workspace
 
 
@@ -48,9 +48,10 @@ def fetch_documents(
     settings: Settings = DEFAULTS,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Fetch the document of every staged report that has no file yet, into `fetched_documents`.
+    """Fetch the document of every staged report that has no file yet.
 
-    Links that name another report are not followed. Reports that an earlier call got are left out.
+    The files join the workspace's downloads, where the loads find them. Links that name another
+    report are not followed.
     """
     work = Workspace(spark, source, settings)
     requests = _open_requests(work).where("id_matches")
@@ -63,24 +64,31 @@ def fetch_requests(work: Workspace, requests: DataFrame, transport: Transport) -
     A report gets four attempts of 30 seconds; if all fail it is skipped and the job goes on.
     Returns one row per report with its attempts and either the file's name and size or the error.
     """
-    fetched = work.table("fetched_documents", FETCHED, ["versionid"])
-    wanted = absent_from(requests, fetched.read().where("error IS NULL"), ["versionid"])
     # Spark applies a rank limit before the shuffle too, so a report with many links costs nothing.
     best_first = Window.partitionBy("versionid").orderBy(
         ~F.col("link_format").eqNullSafe(PDF_FORMAT), "url"
     )
     per_report = (
-        wanted.withColumn("attempt", F.row_number().over(best_first))
+        requests.withColumn("attempt", F.row_number().over(best_first))
         .where(F.col("attempt") <= ATTEMPTS)
         .groupBy("versionid")
         .agg(F.expr("sort_array(collect_list(struct(attempt, url))).url AS urls"))
     )
     tasks = work.settings.fetch_tasks or work.spark.sparkContext.defaultParallelism
-    edition = fetched.upsert(fetch(per_report.repartition(tasks, "versionid"), transport))
-    return fetched.written_by(edition).selectExpr(
-        "versionid",
-        "error IS NULL AS fetched",
+    fetched = fetch(per_report.repartition(tasks, "versionid"), transport)
+    outside_runs = fetched.withColumn("run_id", F.lit(None).cast("bigint"))
+    return _add_downloads(work, outside_runs).drop("source_name")
+
+
+def _add_downloads(work: Workspace, results: DataFrame) -> DataFrame:
+    """Append new files, and the failures to get one, to the downloads; return how each went."""
+    rows = results.withColumn("file_id", F.xxhash64("versionid", "arrived_at"))
+    edition = work.downloads.upsert(rows.withColumnRenamed("versionid", "report_id"))
+    return work.downloads.written_by(edition).selectExpr(
+        "report_id AS versionid",
+        "source_name",
         "attempts",
+        "error IS NULL AS succeeded",
         "file_name",
         "bigint(length(content)) AS size_bytes",
         "error",
@@ -139,26 +147,18 @@ def convert_office_documents(
 ) -> DataFrame:
     """Convert to PDF the newest Word or Excel file of each report that has no PDF.
 
-    The results go to `converted_documents`. A file that cannot be converted is reported with its
-    error, and the job goes on.
+    The PDFs join the workspace's downloads, where the loads find them. A file that cannot be
+    converted is reported with its error, and the job goes on.
     """
     work = Workspace(spark, source, settings)
     downloads = work.read("downloaded_files")
-    files = report_files(downloads).select("versionid", "extension", *ARRIVAL_ORDER)
+    files = report_files(downloads).select("versionid", "extension", "file_name", *ARRIVAL_ORDER)
     office = files.where("extension IN ('docx', 'xlsx')")
     newest = last_per_key(office, ["versionid"], ARRIVAL_ORDER).drop("arrived_at")
-    wanted = absent_from(newest, files.where("extension = 'pdf'"), ["versionid"])
+    wanted = materialize(absent_from(newest, files.where("extension = 'pdf'"), ["versionid"]))
     converted = (
-        convert_files(join_to_files(downloads, wanted, ["file_id"]), converter)
+        convert_files(join_to_files(downloads, wanted, ["file_id", "file_name"]), converter)
         .withColumnRenamed("file_name", "source_name")
         .withColumn("file_name", F.when(F.col("error").isNull(), pdf_name(F.col("versionid"))))
     )
-    return work.publish("converted_documents", converted.drop("extension")).selectExpr(
-        "versionid",
-        "file_id",
-        "source_name",
-        "error IS NULL AS converted",
-        "file_name",
-        "bigint(length(content)) AS size_bytes",
-        "error",
-    )
+    return _add_downloads(work, converted.drop("extension")).drop("attempts")

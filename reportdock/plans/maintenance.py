@@ -13,6 +13,7 @@ from reportdock.plans import steps
 from reportdock.schemas import CAPTURE_ORDER, COMPANY_KEY, LINEAGE, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
+from reportdock.tasks import concurrently
 from reportdock.workspace import Workspace
 
 _STORED = [*RECORD, *LINEAGE]
@@ -67,20 +68,22 @@ def target_validation(spark: SparkSession, source: str, settings: Settings = DEF
     """
     work = Workspace(spark, source, settings)
     reports = work.read("broker_research")
-    repeated = reports.groupBy(*REPORT_KEY).count().where("count > 1")
+    repeated, outside = concurrently(
+        spark, lambda: _repeated_keys(reports), lambda: _outside_universe(work, reports)
+    )
     rules = {
-        "repeated_key": F.expr("count > 1"),
+        "repeated_key": F.expr("copies > 1"),
         "no_contributor": F.expr("coalesce(contributor, '') = ''"),
         "excluded_contributor": F.col("contributor") == settings.excluded_contributor,
         "no_date": F.expr("date_published IS NULL"),
         "bad_pages": F.expr("coalesce(pages, 0) < 1"),
-        "outside_universe": F.expr("NOT in_universe"),
+        "outside_universe": F.expr("snowflake_companyid IS NULL OR NOT in_universe"),
         "wrong_path": F.coalesce(F.col("path_to_s3") != archive_path(), F.lit(True)),
     }
     broken = F.concat_ws(",", *(F.when(test, rule) for rule, test in rules.items()))
     offending = work.publish(
         "rule_violations",
-        flag_in_universe(lookup(reports, repeated, REPORT_KEY), steps.universe(work))
+        lookup(lookup(reports, repeated, REPORT_KEY), outside, COMPANY_KEY)
         .where(broken != "")
         .select(*RECORD, F.split(broken, ",").alias("rules")),
     )
@@ -98,18 +101,32 @@ def target_compaction(spark: SparkSession, source: str, settings: Settings = DEF
     """
     work = Workspace(spark, source, settings)
     rows = work.reports.read().select(*_STORED)
-    kept = materialize(best_records(rows, REPORT_KEY, F.count("*").alias("copies")))
-    record = f"struct({', '.join(RECORD)})"
-    winners = kept.where("copies > 1").selectExpr(*REPORT_KEY, f"{record} AS winner")
+    repeated = _repeated_keys(rows)
+    rivals = materialize(lookup(rows, repeated, REPORT_KEY, "left_semi"))
+    winners = best_records(rivals)
     dropped = (
-        lookup(rows, winners, REPORT_KEY, "inner")
+        rivals.selectExpr(*RECORD, "1 AS copies")
+        .union(winners.selectExpr(*RECORD, "-1 AS copies"))
         .groupBy(*RECORD)
-        .agg(F.expr(f"count(*) - max(int({record} <=> winner)) AS dropped_copies"))
-        .where("dropped_copies > 0")
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies > 0")
     )
     work.publish("dropped_repeats", dropped)
-    work.reports.replace(kept.drop("copies"))
-    return kept.select(*RECORD, "copies")
+    work.reports.replace(lookup(rows, repeated, REPORT_KEY, "left_anti").unionByName(winners))
+    compacted = work.read("broker_research").join(repeated, REPORT_KEY, "left")
+    return compacted.selectExpr(*RECORD, "coalesce(copies, 1) AS copies")
+
+
+def _repeated_keys(reports: DataFrame) -> DataFrame:
+    """The keys with several `copies`. If they prove few, joining them shuffles no whole row."""
+    copies = reports.groupBy(*REPORT_KEY).agg(F.count("*").alias("copies"))
+    return materialize(copies.where("copies > 1"))
+
+
+def _outside_universe(work: Workspace, reports: DataFrame) -> DataFrame:
+    """The companies that these reports name in a country where they are not listed."""
+    companies = flag_in_universe(distinct_keys(reports, COMPANY_KEY).dropna(), steps.universe(work))
+    return materialize(companies.where("NOT in_universe"))
 
 
 def loaded_date_repair(
@@ -143,9 +160,7 @@ def out_of_universe_purge(
     """
     work = Workspace(spark, source, settings)
     reports = work.reports.read()
-    companies = distinct_keys(reports, COMPANY_KEY).dropna()
-    outside = flag_in_universe(companies, steps.universe(work)).where("NOT in_universe")
-    outside = materialize(outside.select(*COMPANY_KEY))
+    outside = _outside_universe(work, reports)
     purged = work.publish("purged_reports", lookup(reports, outside, COMPANY_KEY, "left_semi"))
     remaining = lookup(reports, outside, COMPANY_KEY, "left_anti")
     # A key may have both purged and remaining rows; the latter are written back.

@@ -47,15 +47,15 @@ def resume_stopped_runs(
     unflushed = last_per_key(sound(parsed), REPORT_KEY, [*WRITE_ORDER, "record_no"])
     known = steps.loaded_near(work, listed).select(*REPORT_KEY)
     hidden = absent_from(listed, known.union(sound(parsed).select(*REPORT_KEY)), REPORT_KEY)
-    hidden = steps.with_pdf_only(with_outcome(hidden, work.read("downloaded_files")))
-    hidden = materialize(steps.from_page(hidden))
+    hidden = materialize(steps.with_pdf_only(with_outcome(hidden, work.read("downloaded_files"))))
 
     concurrently(
         spark,
         lambda: steps.archive_pdfs(work, hidden),
         lambda: work.publish("quarantine/unsound_records", unsound(parsed)),
     )
-    load = work.reports.upsert(steps.from_batch_file(unflushed).unionByName(hidden))
+    rows = steps.from_batch_file(unflushed).unionByName(steps.from_page(hidden))
+    load = work.reports.upsert(rows)
     recovered.upsert(stopped)
     return work.reports.written_by(load).select(*RECORD, "origin", "run_id")
 
@@ -67,15 +67,15 @@ def replay_days_in_order(
 
     A day's listings stop at reports that the days before it loaded. Pages are parsed and cut at the
     reports known beforehand only once, so each day works on the few rows that remain. Every day is
-    committed on its own, and a restart goes on with the first one that is not. Only rows are
-    replayed; `archive_documents` stores their PDFs. Returns the added records with their day.
+    committed on its own, and a restart goes on with the first one that is not. The PDFs of all
+    days are archived at the end, in one pass over the downloads. Returns the added records.
     """
     work = Workspace(spark, source, settings)
     captures = materialize(steps.screened(work))
     load_days = captures.groupBy(*LISTING_KEY).agg(utc_day(F.min("captured_at")).alias("load_day"))
     rows = steps.eligible_records(captures)
     rows = lookup(until_first_known(rows, steps.loaded_near(work, rows)), load_days, LISTING_KEY)
-    rows = with_outcome(rows, work.read("downloaded_files"))
+    rows = with_outcome(rows, work.read("downloaded_files")).drop("file_id")
     rows = materialize(rows.hint("rebalance", "load_day").sortWithinPartitions("load_day"))
 
     commits = []
@@ -85,7 +85,10 @@ def replay_days_in_order(
             todays = until_first_known(todays, work.reports.written_by(*commits))
         added = steps.from_page(first_sightings(steps.with_pdf_only(todays)))
         commits.append(work.reports.upsert(added, f"{_REPLAY_LABEL}{day}"))
-    return _replayed_records(work)
+
+    records = _replayed_records(work)
+    steps.archive_newest_pdfs(work, records)
+    return records
 
 
 def _replayed_records(work: Workspace) -> DataFrame:
@@ -115,9 +118,10 @@ def company_history_ingest(
     named = first_sightings(named, [*REPORT_KEY, "company"])
     matched = first_sightings(lookup(named, tracked, ["company", "country"], "inner"), history_key)
     arrived = steps.with_pdf_only(with_outcome(matched, work.read("downloaded_files")))
-    records = materialize(arrived.withColumn("path_to_s3", archive_path()).select(*RECORD))
+    arrived = materialize(arrived.withColumn("path_to_s3", archive_path()))
+    records = arrived.select(*RECORD)
 
-    steps.archive_pdfs(work, records)
+    steps.archive_pdfs(work, arrived)
     work.table("company_history", RECORD, history_key).upsert(records)
     work.tracking.delete(tracked)
     return records

@@ -68,7 +68,7 @@ def run_alert_messages(
     failed = F.format_string(_ERROR_BODY, "run_id", "reports")
     messages = materialize(
         work.read("scrape_runs")
-        .join(steps.listed_reports_by_run(work), "run_id", "left")
+        .join(steps.reports_by_run(work), "run_id", "left")
         .fillna(0, "reports")
         .withColumn("minutes", ((elapsed - rest) / _MICROS_PER_MINUTE).cast("bigint"))
         .withColumn("seconds", F.bround(rest / 1_000_000).cast("int"))

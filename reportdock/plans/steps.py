@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reportdock.functions.names import archive_path
 from reportdock.operators.backlog import backlog_rows
-from reportdock.operators.documents import as_documents, chosen_pdfs, with_outcome
+from reportdock.operators.documents import as_documents, with_outcome
 from reportdock.operators.grid import parse_captures, to_records
 from reportdock.operators.joins import in_range_of
 from reportdock.operators.records import first_sightings
@@ -30,10 +30,10 @@ def universe(work: Workspace) -> DataFrame:
     return listed_companies(work.read("company_mapping"), work.read("companyinfo"))
 
 
-def backlog(work: Workspace, loaded: DataFrame | None = None) -> DataFrame:
-    """The staged rows that the backfill may load, judged against `loaded` or the report table."""
-    loaded = work.read("broker_research") if loaded is None else loaded
-    return backlog_rows(work.read("research_staging"), loaded, universe(work), work.settings)
+def backlog(work: Workspace) -> DataFrame:
+    """The staged rows that the backfill may load."""
+    staging, loaded = work.read("research_staging"), work.read("broker_research")
+    return backlog_rows(staging, loaded, universe(work), work.settings)
 
 
 def screened(work: Workspace, pages: DataFrame | None = None) -> DataFrame:
@@ -64,17 +64,14 @@ def with_pdf_only(rows: DataFrame) -> DataFrame:
     return rows.where("outcome = 'pdf'")
 
 
-def listed_reports_by_run(work: Workspace) -> DataFrame:
-    """How many `reports` each run's listings yield, whether loaded by now or still due."""
-    rows = materialize(eligible(screened(work)).select(*SIGHTING))
-    due = with_pdf_only(newly_listed(work, rows))
+def reports_by_run(work: Workspace, due: DataFrame | None = None) -> DataFrame:
+    """How many `reports` each run's listings yield: those loaded by now, and those still `due`."""
+    if due is None:
+        rows = materialize(eligible(screened(work)).select(*SIGHTING))
+        due = with_pdf_only(newly_listed(work, rows))
     loaded = work.reports.read().where("origin = 'listing'")
-    return count_by_run(due.select("run_id").union(loaded.select("run_id")))
-
-
-def count_by_run(rows: DataFrame) -> DataFrame:
-    """The number of rows of each run, as `reports`."""
-    return rows.groupBy("run_id").agg(F.expr("count(*) AS reports"))
+    runs = due.select("run_id").union(loaded.select("run_id"))
+    return runs.groupBy("run_id").agg(F.expr("count(*) AS reports"))
 
 
 def from_page(records: DataFrame, origin: str = "listing") -> DataFrame:
@@ -102,19 +99,23 @@ def archive_targets(records: DataFrame) -> DataFrame:
 
 
 def archive_pdfs(work: Workspace, records: DataFrame) -> Edition:
-    """Store the newest PDF of each record under its archive path."""
+    """Store the PDF that each materialized record's `file_id` names under its archive path."""
+    chosen = records.withColumn("object_key", archive_path())
+    return store_documents(work, as_documents(chosen, work.read("downloaded_files")))
+
+
+def archive_newest_pdfs(work: Workspace, records: DataFrame) -> Edition:
+    """Look up the newest PDF of any records, and store those found under their archive paths."""
     downloads = work.read("downloaded_files")
-    chosen = chosen_pdfs(archive_targets(records), downloads)
+    chosen = materialize(with_outcome(archive_targets(records), downloads).where("has_pdf"))
     return store_documents(work, as_documents(chosen, downloads))
 
 
-def store_documents(
-    work: Workspace, documents: DataFrame, label: str = "", overwrite: bool = True
-) -> Edition:
+def store_documents(work: Workspace, documents: DataFrame, overwrite: bool = True) -> Edition:
     """Put documents into the object store, if there is one, and then into the archive table."""
     if work.settings.object_store:
         put_objects(documents, work.settings.object_store, overwrite)
-    return work.archive.upsert(documents, label)
+    return work.archive.upsert(documents)
 
 
 def quarantine_pages(work: Workspace, pages: DataFrame, label: str = "") -> DataFrame:

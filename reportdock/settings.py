@@ -18,6 +18,8 @@ class Settings:
     object_store: str | None = None
     # The encoding of exported records: "UTF-16" or "UTF-8".
     csv_encoding: str = "UTF-16"
+    # Who gets the daily load's completion or error notice.
+    notify: tuple[str, ...] = ()
 
     portal_url: str = "https://portal.example"
     # How many tasks fetch from the portal at once; by default, one per core.
@@ -31,6 +33,8 @@ class Settings:
     backfill_from: date = date(2022, 1, 1)
     backfill_excluded_brokers: tuple[str, ...] = ("Hesdorek Markets",)
     backfill_excluded_versions: tuple[int, ...] = (897914408, 1054671450, 1054663014)
+    # How many of the next reports `backlog_top_n` shows.
+    preview_reports: int = 50
     # Each run's quota is moved up or down by at most this many reports.
     quota_jitter: int = 0
 

@@ -12,6 +12,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, so that it means the same outside Spark."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, path = _resolve(spark, location)

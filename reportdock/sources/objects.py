@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reportdock.functions.names import REPORT_EXTENSIONS
+from reportdock.sources.folders import qualified
 from reportdock.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -40,12 +41,15 @@ def read_download_folder(
 def put_objects(documents: DataFrame, root: str, overwrite: bool = True) -> None:
     """Write each row's `content` to `<root>/<object_key>`, from the executors.
 
-    `root` is an absolute path on a shared disk or a URI that Arrow knows (`s3://`, `gs://`,
+    `root` is a path on Spark's default file system or a URI that Arrow knows (`s3://`, `gs://`,
     `hdfs://`). A task that is run again writes the same objects again.
     """
+    uri = root if "://" in root else qualified(documents.sparkSession, root)
+    # Hadoop and Arrow have different names for the same store.
+    uri = uri.replace("s3a://", "s3://", 1)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pyarrow.fs.FileSystem.from_uri(root)
+        store, base = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
                 _put(store, f"{base}/{_safe_key(key)}", content.as_buffer(), overwrite)

@@ -31,7 +31,7 @@ EXTENSIONS = {
     "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet": "xlsx",
 }
 
-FETCHED = {
+_FETCHED = {
     "versionid": "bigint",
     "attempts": "int",
     "error": "string",
@@ -72,7 +72,7 @@ def fetch(requests: DataFrame, transport: Transport, threads: int = 4) -> DataFr
     Returns `versionid` and `attempts`, with `file_name`, `arrived_at` and `content` on success and
     the last `error` otherwise. Evaluating the result sends the requests, so write it exactly once.
     """
-    schema = StructType.fromDDL(ddl(FETCHED))
+    schema = StructType.fromDDL(ddl(_FETCHED))
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportdock.functions.names import archive_path
 from reportdock.operators.backlog import backlog_rows
 from reportdock.operators.documents import ARRIVAL_ORDER, as_documents, report_files, with_outcome
-from reportdock.operators.joins import flag_present, in_range_of, lookup
+from reportdock.operators.joins import flag_present, in_range_of, lookup, present_in
 from reportdock.operators.ordering import last_per_key
 from reportdock.operators.records import first_sightings
 from reportdock.plans import steps
@@ -48,22 +48,21 @@ def stream_listing_ingest(
     Returns the rows that the stream has added, with their page.
     """
     work = Workspace(spark, source, settings)
-    captured = "struct(source_at, source_id)"
+    streamed = f"IF(origin = '{_STREAMED}', struct(source_at, source_id), NULL)"
 
     def load(captures: DataFrame, label: str) -> None:
         records = steps.eligible_records(captures)
         held = (
             steps.loaded_near(work, records)
             .groupBy(*REPORT_KEY)
-            .agg(F.expr(f"max(IF(origin = '{_STREAMED}', {captured}, NULL)) AS streamed"))
+            .agg(F.expr(f"max({streamed}) AS streamed"))
             .withColumn("held", F.lit(True))
         )
         arrived = with_outcome(first_sightings(records), work.read("downloaded_files"))
-        offered = steps.from_page(steps.with_pdf_only(arrived), _STREAMED)
-        rows = lookup(offered, held, REPORT_KEY).where(f"held IS NULL OR {captured} < streamed")
-        rows = materialize(rows.drop("held", "streamed"))
-        steps.archive_pdfs(work, rows)
-        work.reports.upsert(rows, label)
+        offered = lookup(steps.with_pdf_only(arrived), held, REPORT_KEY)
+        taken = materialize(offered.where("held IS NULL OR (captured_at, page_id) < streamed"))
+        steps.archive_pdfs(work, taken)
+        work.reports.upsert(steps.from_page(taken, _STREAMED), label)
 
     def apply(pages: DataFrame, label: str) -> None:
         captures = materialize(steps.screened(work, pages))
@@ -121,15 +120,15 @@ def stream_archive_documents(
     def apply(files: DataFrame, label: str) -> None:
         pdfs = report_files(files).where("extension = 'pdf'").select("versionid", *ARRIVAL_ORDER)
         newest = last_per_key(pdfs, ["versionid"], ARRIVAL_ORDER, F.count("*").alias("copies"))
-        newest = materialize(newest)
-        nearby = in_range_of(newest, "versionid")
+        nearby = in_range_of(pdfs, "versionid")
         targets = steps.archive_targets(work.read("research_staging").where(nearby))
-        offers = materialize(lookup(targets, newest, ["versionid"], "inner"))
-        held = manifest.read().where(nearby).join(offers, "object_key", "left_semi").drop("edition")
+        offers = lookup(targets, newest, ["versionid"], "inner")
+        held = present_in(manifest.read().where(nearby), pdfs, ["versionid"]).drop("edition")
 
         contenders = offers.unionByName(held, allowMissingColumns=True)
-        winners = last_per_key(contenders, ["object_key"], ARRIVAL_ORDER, F.sum("copies").alias("n"))
-        winners = winners.drop("copies").withColumnRenamed("n", "copies")
+        total = F.sum("copies").alias("total")
+        winners = last_per_key(contenders, ["object_key"], ARRIVAL_ORDER, total)
+        winners = materialize(winners.drop("copies").withColumnRenamed("total", "copies"))
         # Only the entries that are held already have a checksum.
         new = winners.where("sha256 IS NULL").drop("size_bytes", "sha256")
         stored = work.archive.written_by(steps.store_documents(work, as_documents(new, files)))

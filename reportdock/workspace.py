@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportdock.schemas import DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, ddl
+from reportdock.schemas import ATTEMPT, DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, ddl
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.editions import Editions
 from reportdock.sources.folders import new_shared_folder, size_in_bytes
@@ -21,7 +21,7 @@ class Workspace:
     """The source folder, which is only read, and the workspace folder, which takes all writes.
 
     The source folder holds `<table>.parquet`, a file or a folder of files, for each table in
-    `schemas.TABLES`. Four of these tables change; their changes are kept in the workspace.
+    `schemas.TABLES`. Five of these tables change; their changes are kept in the workspace.
     """
 
     def __init__(self, spark: SparkSession, source: str, settings: Settings = DEFAULTS):
@@ -34,14 +34,16 @@ class Workspace:
         self.staging = self._seeded("research_staging", REPORT_KEY)
         self.tracking = self._seeded("company_track", ["snowflake_companyid"])
         self.archive = self._seeded("archive_objects", ["object_key"], DOCUMENT)
+        self.downloads = self._seeded("downloaded_files", [], ATTEMPT)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with the columns of its source schema."""
-        if name in self._changing:
-            return self._changing[name].read().selectExpr(*TABLES[name])
-        if name == "downloaded_files" and self.settings.download_folder:
-            return read_download_folder(self.spark.read, self.settings.download_folder)
-        return self._spread(name, self._delivered(name))
+        if name not in self._changing:
+            return self._spread(name, self._delivered(name))
+        rows = self._changing[name].read()
+        if name == "downloaded_files":
+            rows = rows.where("error IS NULL")
+        return rows.selectExpr(*TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         """A source table as a stream of its arriving files."""
@@ -76,6 +78,8 @@ class Workspace:
         return self.spark.read.parquet(self.output(name).latest().path)
 
     def _delivered(self, name: str) -> DataFrame:
+        if name == "downloaded_files" and self.settings.download_folder:
+            return read_download_folder(self.spark.read, self.settings.download_folder)
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.source_path(name))
 
     def _seeded(self, name: str, keys: list[str], optional: Schema | None = None) -> StoredTable:
