@@ -1,33 +1,46 @@
 """A naive Bayes classifier over lists of tokens.
 
-Training is a single aggregation, so it is cheap and repeatable, and hashing bounds the model's size
-however many distinct tokens there are.
+Training only counts, so it is cheap and repeatable, and the model's size is bounded by its
+vocabulary however many distinct tokens there are.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HASH_BUCKETS = 1 << 15
-_SMOOTHING = 0.1
+# Tokens in a smaller share of the examples, such as company names, are noise and are left out.
+_LEAST_SHARE = 0.005
+_VOCABULARY_SIZE = 10_000
+_SMOOTHING = 0.3
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
-    """Learn the string column `answer` from the array column `tokens`; None without examples.
+    """Learn `answer`, one of a few texts, from the array column `tokens`; None without examples.
 
-    The model's `transform` needs only `tokens` and adds `predicted` and `probability`.
+    The model's `transform` needs only `tokens` and adds `predicted` and `probability`. `examples`
+    is read three times and should be materialized.
     """
-    if examples.isEmpty():
+    sizes = dict(examples.groupBy("answer").count().collect())
+    if not sizes:
         return None
-    answers = StringIndexer(inputCol="answer", outputCol="label", stringOrderType="alphabetAsc")
-    indexer = answers.fit(examples)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(hasher.transform(indexer.transform(examples)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([hasher, bayes, namer])
+    answers = sorted(sizes)
+    vocabulary = _common_tokens(examples, _LEAST_SHARE * sum(sizes.values()))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    label = F.array_position(F.lit(answers), F.col("answer")) - 1
+    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(
+        counter.transform(examples).withColumn("label", label)
+    )
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
+    return PipelineModel([counter, bayes, namer])
+
+
+def _common_tokens(examples: DataFrame, least: float) -> list[str]:
+    counts = examples.select(F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word")
+    common = counts.count().where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return [row.word for row in common.limit(_VOCABULARY_SIZE).collect()]
 
 
 def probability_of(model: PipelineModel, answer: str) -> Column:

@@ -29,7 +29,8 @@ def report_type_tokens() -> Column:
         token("contributor", F.col("contributor")),
         token("no_company", F.col("snowflake_companyid").eqNullSafe(NO_COMPANY)),
     )
-    return F.concat(F.array_distinct(words), traits)
+    # The words of one phrase all say the same, so the traits count twice to keep their weight.
+    return F.concat(F.array_distinct(words), traits, traits)
 
 
 def report_type_model(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

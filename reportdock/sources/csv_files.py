@@ -34,4 +34,5 @@ def read_csv(
 def _dialect(encoding: str) -> dict:
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {ENCODINGS}, not {encoding!r}")
-    return {"encoding": encoding, "header": True, "escape": '"', "lineSep": "\n"}
+    doubled_quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return {"encoding": encoding, "header": True, "lineSep": "\n", **doubled_quotes}

@@ -6,7 +6,7 @@ ever overwritten, moved or deleted. One writer at a time is assumed.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -20,7 +20,7 @@ _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class Edition:
     """One write, kept in the subfolder `<number>` or `<number>-<label>`."""
 
-    path: str
+    path: str = field(compare=False)
     number: int
     label: str
 

@@ -25,7 +25,8 @@ def read_download_folder(
 ) -> DataFrame:
     """The files with these extensions, in the shape of the `downloaded_files` table.
 
-    Their bytes are read only if `content` is used.
+    Their bytes are read only if `content` is used. Spark does not list files of zero bytes, so an
+    empty one counts as not having arrived.
     """
     pattern = "*.{" + ",".join(extensions) + "}"
     files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern)

@@ -53,6 +53,8 @@ _ATTRIBUTES = r"""[^<>"]*+(?:"[^"]*+"[^<>"]*+)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:=(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ANY_TAG = re.compile(rf"</?[A-Za-z]({_ATTRIBUTES})>")
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1>|\Z))", re.DOTALL)
+_HIDDEN_OR_TAG = re.compile(rf"{_HIDDEN.pattern}|<(?P<tag>[A-Za-z]{_ATTRIBUTES}>)", re.DOTALL)
+_BRACKET_IN_VALUE = re.compile(r'="[^"<]*+<')
 _TAGS = {
     name: re.compile(rf"<(/?){name}(?=[\s>])({_ATTRIBUTES})>")
     for name in ("table", "tr", "td", "span", "a")
@@ -77,7 +79,7 @@ class _CellNames(dict):
 
 
 def _read_page(page: str, cell_names: _CellNames) -> tuple:
-    page = _HIDDEN.sub("", page)
+    page = _visible(page)
     tables = _elements(page, "table")
     grid = next((table for tag, table in tables if _attribute(tag, "id") == GRID_ID), "")
     if "<table" in grid:
@@ -91,6 +93,13 @@ def _read_page(page: str, cell_names: _CellNames) -> tuple:
     return *_header(page), state, _last_linked_page(grid_rows[-1] if grid_rows else ""), rows
 
 
+def _visible(page: str) -> str:
+    """The page without comments, scripts and styles, and with no `<` inside an attribute."""
+    if not _BRACKET_IN_VALUE.search(page):
+        return _HIDDEN.sub("", page)
+    return _HIDDEN_OR_TAG.sub(lambda m: m["tag"] and "<" + m["tag"].replace("<", "&lt;"), page)
+
+
 def _read_row(cells: list[tuple[str, str]], cell_names: _CellNames) -> tuple:
     first = {name: cell for tag, cell in reversed(cells) for name in cell_names[tag]}
     texts = [_text(first[name]) if name in first else None for name in CELLS[:-1]]

@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from reportdock import Settings, Workspace, build_session
+from reportdock.sources.editions import Editions
 from tests.tables import write_source
 
 
@@ -55,3 +57,34 @@ def workspace(spark, tmp_path):
         return Workspace(spark, source, Settings(str(tmp_path / "work"), **(settings or {})))
 
     return build
+
+
+@pytest.fixture
+def many_slices(configure):
+    """Spread even a few rows over many partitions, so that groups straddle their borders."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "7",
+        }
+    )
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """A context in which the job dies as it is about to write to a folder with that ending."""
+
+    @contextmanager
+    def context(ending: str):
+        begin = Editions._next
+
+        def begin_or_die(editions, label):
+            if editions.folder.endswith(ending) or label == ending:
+                raise RuntimeError("stopped by the test")
+            return begin(editions, label)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Editions, "_next", begin_or_die)
+            yield
+
+    return context
