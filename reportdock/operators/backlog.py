@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportdock.operators.joins import absent_from, lookup
-from reportdock.operators.ordering import numbered, running_totals
+from reportdock.operators.ordering import first_rows, numbered, running_totals
 from reportdock.operators.records import best_records
 from reportdock.schemas import COMPANY_KEY, NO_COMPANY
 from reportdock.settings import Settings
@@ -47,13 +47,15 @@ def queue_order() -> list[Column]:
 
 
 def backlog_queue(backlog: DataFrame) -> DataFrame:
-    """One row per missing report, with its `place` in the queue.
-
-    A quota is a filter on `place`. Unlike `limit`, that does not gather the rows in one task.
-    """
+    """One row per missing report, with its `place` in the queue."""
     return numbered(best_records(backlog.drop("links")), [], queue_order(), "place")
 
 
+def front_of_queue(backlog: DataFrame, quota: int) -> DataFrame:
+    """One row for each of the first `quota` missing reports."""
+    return first_rows(best_records(backlog.drop("links")), queue_order(), quota)
+
+
 def daily_quota(jitter: int) -> Column:
     """A run's `download_count`, moved by up to `jitter` in a way that a restart repeats."""
     return F.expr(
@@ -71,8 +73,9 @@ def unused_quota(runs: DataFrame, loaded_by_run: DataFrame, jitter: int = 0) ->
 def share_queue(queue: DataFrame, remainders: DataFrame) -> DataFrame:
     """Hand the queue out from the front: each run, by start time, takes its remainder.
 
-    Adds `run_id` and `slot`. Running totals give each run a range of places. The ranges are cut into
-    blocks, so that an equi-join finds each place's run and a large quota is spread over many tasks.
+    Adds `run_id` and `slot`. Running totals give each run a range of places. The ranges are cut
+    into blocks, so that an equi-join finds each place's run and a large quota is spread over many
+    tasks.
     """
     takers = remainders.where("remainder > 0")
     ranges = running_totals(takers, [], ["started_at", "run_id"], {"last": F.col("remainder")})

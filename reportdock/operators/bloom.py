@@ -1,8 +1,8 @@
 """A blocked Bloom filter that is itself a table.
 
-A key hashes to one block of 256 bits and sets two bits in each of its four words. Blocks are built by
-a grouped bitwise OR and probed by a join, so the filter never has to fit on one machine. With 16 keys
-to a block, a key costs 2.5 bytes and about one absent key in 750 is taken for present.
+A key hashes to one block of 256 bits and sets two bits in each of its four words. Blocks are built
+by a grouped bitwise OR and probed by a join, so the filter never has to fit on one machine. With 16
+keys to a block, a key costs 2.5 bytes and about one absent key in 750 is taken for present.
 """
 
 from collections.abc import Sequence

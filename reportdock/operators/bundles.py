@@ -17,8 +17,8 @@ send_with_tasks(__name__)
 def unpack_pdfs(bundles: DataFrame) -> DataFrame:
     """One row per PDF at any folder depth: `member_no`, `object_key` and its own `content`.
 
-    A bundle without PDFs gives one row with these null. So does one that cannot be unpacked in full,
-    for which `readable` is false.
+    A bundle without PDFs gives one row with these null. So does one that cannot be unpacked in
+    full, for which `readable` is false.
     """
     unzip = F.arrow_udf(_unzip_all, "array<struct<name: string, content: binary>>")
     company = F.coalesce("snowflake_companyid", F.lit(NO_COMPANY))

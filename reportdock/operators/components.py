@@ -54,5 +54,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node either is a centre or has a single edge, to a centre."""
     ends = edges.selectExpr("stack(2, node, 1, other, 0) AS (id, upper_end)")
-    degrees = ends.groupBy("id").agg(F.expr("count(*) AS edges"), F.expr("max(upper_end) AS is_leaf"))
-    return degrees.where("is_leaf = 1 AND edges > 1").isEmpty()
+    degrees = ends.groupBy("id").agg(F.expr("count(*) AS edges"), F.expr("max(upper_end) AS leaf"))
+    return degrees.where("leaf = 1 AND edges > 1").isEmpty()

@@ -4,8 +4,8 @@ Research follows the working week of each market and the quarterly earnings seas
 
     volume = trend(week) x season(week of the quarter) x share(country, weekday)
 
-Trend and season are pooled over the countries, which keeps them stable for small markets. All inputs
-are daily totals, so their size depends on the calendar and not on the number of reports.
+Trend and season are pooled over the countries, which keeps them stable for small markets. All
+inputs are daily totals, so their size depends on the calendar and not on the number of reports.
 """
 
 from datetime import date

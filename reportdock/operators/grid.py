@@ -1,7 +1,7 @@
 """From captured search pages to typed result rows and report records.
 
-Python only picks the texts and links out of the markup, in the task that reads the page. Typing them
-and every rule about them are column expressions.
+Python only picks the texts and links out of the markup, in the task that reads the page. Typing
+them and every rule about them are column expressions.
 """
 
 from collections.abc import Iterator
@@ -105,7 +105,7 @@ def _typed_columns() -> list[Column]:
         parse_id(parameter("document_link", "versionId")).alias("versionid"),
         F.when(F.col("company") == "", NO_COMPANY).otherwise(linked).alias("snowflake_companyid"),
     )
-    # Catalyst copies a projected expression into every filter on it; a generator's is computed once.
+    # Catalyst copies a projected expression into every filter on it, but not a generator's.
     return [
         F.inline(F.array(ids)),
         parse_count("pages_text").alias("pages"),

@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds much of the data.
 
-The side that is looked up is reduced to one row per key before it is shuffled. A hot key on the other
-side is left to adaptive execution, which splits it over many tasks, or avoids the shuffle if the
-looked-up side turns out to be small. Where both sides are already unique per key, a plain `join` is
-cheaper and just as safe. As in SQL, a null key matches nothing.
+The side that is looked up is reduced to one row per key before it is shuffled. A hot key on the
+other side is left to adaptive execution, which splits it over many tasks, or avoids the shuffle if
+the looked-up side turns out to be small. Where both sides are already unique per key, a plain
+`join` is cheaper and just as safe. As in SQL, a null key matches nothing.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Add the other columns of `per_key`, which has one or a few rows per key, to `rows`."""
     renamed = {key: f"_key_{key}" for key in keys}
     # Spark splits a hot key only in a join whose shuffle is not shared with an aggregate before or

@@ -41,7 +41,7 @@ def text_only_pdf(content: bytes, extension: str) -> bytes:
 
 
 def convert_files(files: DataFrame, converter: Converter = text_only_pdf) -> DataFrame:
-    """Replace `content` by its PDF and add `error`. A file that fails has an error and no content."""
+    """Replace `content` by its PDF and add `error`. A file that fails has no content."""
 
     def attempt(content: bytes, extension: str) -> tuple[bytes | None, str | None]:
         try:

@@ -1,8 +1,8 @@
 """Picking, numbering and summing rows in order, without giving one task a whole group.
 
 A window partitioned by a key sends all rows of that key to one task. Picking is therefore done with
-aggregates, which shrink each group before the shuffle. Numbering cuts the ordered rows into slices of
-similar size, works inside each slice and passes only one summary row per slice and group across.
+aggregates, which shrink each group before the shuffle. Numbering cuts the ordered rows into slices
+of similar size, works inside each slice and passes only one summary row per slice and group across.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +14,9 @@ from reportdock.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
+# Up to this many first rows are found by Spark's top-k, which ends in a single task.
+ONE_TASK_ROWS = 10_000
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -29,6 +32,22 @@ def last_per_key(
     return _pick(F.max, rows, keys, order, aggregates)
 
 
+def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """Like `orderBy(...).limit(count)`, but for a count that is too large for one task.
+
+    The leading slices are taken whole, and only the slice in which the count ends is sorted.
+    """
+    if count <= ONE_TASK_ROWS:
+        return rows.orderBy(*order).limit(count)
+    sliced = _in_slices(rows, order)
+    for number, size in sorted(sliced.groupBy("_slice").count().collect()):
+        if size >= count:
+            last = sliced.where(F.col("_slice") == number).orderBy(*order).limit(count)
+            return sliced.where(F.col("_slice") < number).union(last).drop("_slice")
+        count -= size
+    return sliced.drop("_slice")
+
+
 def numbered(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add each row's place, from 1, in its group. With no group, all rows are numbered together."""
     return running_totals(rows, group, order, {name: F.lit(1)})
@@ -43,12 +62,16 @@ def running_totals(
     """
     sliced = _in_slices(rows, [*group, *order])
     part = ["_slice", *group]
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    start = Window.unboundedPreceding
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(start, -1)
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(start, 0)
 
     subtotals = sliced.groupBy(*part).agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
     carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
-    totals = {name: F.col(f"_carried.{name}") + F.sum(x).over(so_far) for name, x in amounts.items()}
+    totals = {
+        name: F.col(f"_carried.{name}") + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
     with_carried = sliced.join(subtotals.select(*part, carried.alias("_carried")), part)
     return with_carried.withColumns(totals).drop("_slice", "_carried")
 
@@ -59,7 +82,8 @@ def stretches(
     """Collapse each longest stretch of consecutive rows with equal `values` into one row.
 
     Returns the group, `stretch_no` from 1, the values, `length`, and `start`, a struct of the order
-    columns of the stretch's first row. Null values equal each other; group columns must not be null.
+    columns of the stretch's first row. Null values equal each other; group columns must not be
+    null.
     """
     packed = rows.select(*group, *order, F.struct(*values).alias("value"))
     sliced = _in_slices(packed, [*group, *order])

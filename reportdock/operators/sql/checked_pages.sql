@@ -2,7 +2,8 @@
 -- Each page with its state and its header.
 WITH headers AS (
     SELECT l.page_id, l.text AS header_label,
-           regexp_replace(regexp_extract(c.text, '[^:]*$'), '^[\pZ\t-\r\x1c-\x1f\x85]+', '') AS header_value
+           regexp_replace(regexp_extract(c.text, '[^:]*$'), '^[\pZ\t-\r\x1c-\x1f\x85]+', '')
+               AS header_value
     FROM page_texts l JOIN page_texts c USING (page_id, pos)
     WHERE l.field = 'label' AND c.field = 'criterion' AND l.text IN ('Watch Lists:', 'Geographies:')
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY pos) = 1

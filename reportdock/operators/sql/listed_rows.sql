@@ -26,12 +26,16 @@ WITH cells AS (
     FROM cells
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(version_text, '[0-9]{1,18}') THEN CAST(version_text AS BIGINT) END AS versionid,
+           CASE
+               WHEN regexp_full_match(version_text, '[0-9]{1,18}') THEN CAST(version_text AS BIGINT)
+           END AS versionid,
            CASE
                WHEN company = '' THEN -1
                WHEN regexp_full_match(company_text, '[0-9]{1,18}') THEN CAST(company_text AS BIGINT)
            END AS snowflake_companyid,
-           CASE WHEN regexp_full_match(pages_text, '[0-9]{1,9}') THEN CAST(pages_text AS INTEGER) END AS pages,
+           CASE
+               WHEN regexp_full_match(pages_text, '[0-9]{1,9}') THEN CAST(pages_text AS INTEGER)
+           END AS pages,
            CASE
                WHEN regexp_full_match(date_line, '(?i)[a-z]{3} \d\d?, \d{4} \d\d?:\d\d? [ap]m')
                THEN CAST(try_strptime(date_line, '%b %d, %Y %I:%M %p') AS DATE)

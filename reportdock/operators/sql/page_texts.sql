@@ -13,7 +13,8 @@ WITH grid_cells AS (
 ), named_cells AS (
     SELECT page_id, pos, token, arg_min(td, td_no) AS td
     FROM (
-        SELECT *, unnest(string_split(regexp_extract(td, '^<td[^>]* class="([^"]*)"', 1), ' ')) token
+        SELECT *,
+               unnest(string_split(regexp_extract(td, '^<td[^>]* class="([^"]*)"', 1), ' ')) token
         FROM grid_cells
     )
     GROUP BY ALL
@@ -37,7 +38,8 @@ WITH grid_cells AS (
     SELECT page_id, pos, 'label', regexp_extract(td, '(?s)<span[^>]*[" ]cLabel[" ].*?</span>')
     FROM criteria
     UNION ALL
-    SELECT page_id, 0, 'wide', unnest(regexp_extract_all(markup, '(?s)<td[^>]* colspan="16".*?</td>'))
+    SELECT page_id, 0, 'wide',
+           unnest(regexp_extract_all(markup, '(?s)<td[^>]* colspan="16".*?</td>'))
     FROM page_grids
 ), decoded AS (
     SELECT page_id, pos, field, array_to_string([
@@ -50,7 +52,9 @@ WITH grid_cells AS (
             WHEN piece LIKE '&#%' THEN chr(CAST('0' || piece[3:-2] AS INTEGER))
             ELSE piece
         END
-        FOR piece IN regexp_extract_all(regexp_replace(markup, '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+')
+        FOR piece IN regexp_extract_all(
+            regexp_replace(markup, '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+'
+        )
     ], '') AS text
     FROM raw
 )

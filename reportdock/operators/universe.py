@@ -10,23 +10,18 @@ from reportdock.schemas import COMPANY_KEY, NO_COMPANY
 def listed_companies(mapping: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per portal id and country in which it is listed.
 
-    `links` counts the pairs of a mapping row and a company row that say so. Both sides are counted
-    before they are joined, so repeats multiply a number rather than rows.
+    `links` counts the pairs of a mapping row and a company row that say so. The company rows are
+    counted before the join, so their repeats raise a number rather than multiply rows.
     """
-    mapped = mapping.groupBy("snowflake_companyid", "companyid").agg(F.expr("count(*) AS mapped"))
-    listed = companies.groupBy("companyid", F.expr("listingcountry AS country")).agg(
-        F.expr("count(*) AS listed")
-    )
-    pairs = lookup(mapped, listed, ["companyid"], "inner").dropna(subset=COMPANY_KEY)
-    return pairs.groupBy(*COMPANY_KEY).agg(F.expr("sum(mapped * listed) AS links"))
+    listings = companies.groupBy("companyid", F.expr("listingcountry AS country")).count()
+    pairs = lookup(mapping, listings, ["companyid"], "inner").dropna(subset=COMPANY_KEY)
+    return pairs.groupBy(*COMPANY_KEY).agg(F.expr("sum(count) AS links"))
 
 
 def flag_in_universe(rows: DataFrame, universe: DataFrame) -> DataFrame:
     """Add `in_universe`: the row's company is listed in its country, or it is about no company."""
-    return lookup(rows, universe.selectExpr(*COMPANY_KEY, "true AS listed"), COMPANY_KEY).selectExpr(
-        "* EXCEPT (listed)",
-        f"listed IS NOT NULL OR snowflake_companyid <=> {NO_COMPANY} AS in_universe",
-    )
+    in_universe = f"links IS NOT NULL OR snowflake_companyid <=> {NO_COMPANY} AS in_universe"
+    return lookup(rows, universe, COMPANY_KEY).selectExpr("* EXCEPT (links)", in_universe)
 
 
 def is_active() -> Column:

@@ -9,6 +9,7 @@ from reportdock.functions.dates import utc_day
 from reportdock.operators.backlog import (
     backlog_queue,
     daily_quota,
+    front_of_queue,
     queue_order,
     share_queue,
     unused_quota,
@@ -38,13 +39,10 @@ def missing_report_backfill(
     are also written as a batch file to `backfill_batches`, and returned.
     """
     work = Workspace(spark, source, settings)
-    queue, quota = concurrently(
-        spark, lambda: backlog_queue(steps.backlog(work)), lambda: _latest_days_quota(work)
-    )
-    attempts = queue.where(F.col("place") <= quota)
+    attempts = front_of_queue(steps.backlog(work), _latest_days_quota(work))
     attempts = materialize(with_outcome(attempts, work.read("downloaded_files")))
     loaded = steps.from_backlog(attempts.where("has_pdf"))
-    failed = attempts.where("NOT has_pdf").select(*RECORD, "place", "outcome")
+    failed = attempts.where("NOT has_pdf").select(*RECORD, "outcome")
     concurrently(
         spark,
         lambda: steps.archive_pdfs(work, attempts.where("has_pdf")),

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportdock.operators.backlog import BACKLOG_KEY, backlog_queue, unused_quota
+from reportdock.operators.backlog import BACKLOG_KEY, front_of_queue, unused_quota
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.joins import absent_from
 from reportdock.plans import steps
@@ -85,15 +85,18 @@ def _load_both_phases(work: Workspace, label: str) -> Edition:
         work.spark, lambda: _newly_listed(work), lambda: materialize(steps.backlog(work))
     )
     listed = steps.with_pdf_only(found)
-    queue, quota, *_ = concurrently(
+
+    def attempt_backfill() -> DataFrame:
+        still_missing = absent_from(missing, listed, BACKLOG_KEY)
+        attempts = front_of_queue(still_missing, _quota_left(work, listed))
+        return materialize(with_outcome(attempts, work.read("downloaded_files")).where("has_pdf"))
+
+    backfilled, *_ = concurrently(
         work.spark,
-        lambda: backlog_queue(absent_from(missing, listed, BACKLOG_KEY)),
-        lambda: _quota_left(work, listed),
+        attempt_backfill,
         lambda: steps.archive_pdfs(work, listed),
         lambda: _list_skipped(work, found),
     )
-    attempts = with_outcome(queue.where(F.col("place") <= quota), work.read("downloaded_files"))
-    backfilled = materialize(attempts.where("has_pdf"))
     steps.archive_pdfs(work, backfilled)
 
     unreplaced = steps.from_page(listed).join(backfilled, REPORT_KEY, "left_anti")

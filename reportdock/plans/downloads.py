@@ -51,10 +51,11 @@ def fetch_documents(
     """Fetch the document of every staged report that has no file yet.
 
     The files join the workspace's downloads, where the loads find them. Links that name another
-    report are not followed.
+    report or lead to another host are not followed.
     """
     work = Workspace(spark, source, settings)
-    requests = _open_requests(work).where("id_matches")
+    on_portal = F.col("url").startswith(f"{settings.portal_url}/")
+    requests = _open_requests(work).where(F.col("id_matches") & on_portal)
     return fetch_requests(work, requests, transport or url_transport())
 
 
@@ -75,7 +76,8 @@ def fetch_requests(work: Workspace, requests: DataFrame, transport: Transport) -
         .agg(F.expr("sort_array(collect_list(struct(attempt, url))).url AS urls"))
     )
     tasks = work.settings.fetch_tasks or work.spark.sparkContext.defaultParallelism
-    fetched = fetch(per_report.repartition(tasks, "versionid"), transport)
+    per_task = per_report.repartition(tasks, "versionid")
+    fetched = fetch(per_task, transport, work.settings.retry_seconds)
     outside_runs = fetched.withColumn("run_id", F.lit(None).cast("bigint"))
     return _add_downloads(work, outside_runs).drop("source_name")
 
@@ -113,7 +115,7 @@ def document_outcomes(spark: SparkSession, source: str, settings: Settings = DEF
 def download_integrity(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge each downloaded file by its name and bytes, and quarantine those that are not 'ok'."""
+    """Check each downloaded file by its name and bytes, and quarantine those that are not 'ok'."""
     work = Workspace(spark, source, settings)
     judged = inspect_files(work.read("downloaded_files"))
     # The bytes are read once, and kept only for the files that go to quarantine.

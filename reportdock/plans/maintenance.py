@@ -25,8 +25,8 @@ def upsert_staging(spark: SparkSession, source: str, settings: Settings = DEFAUL
     Returns the whole table, with `origin` 'kept', 'updated' or 'inserted'.
     """
     work = Workspace(spark, source, settings)
-    # Reading with a given schema would fill absent columns with null, so check the files' own.
-    work.reports.check_fit(spark.read.parquet(work.source_path("research_staging")))
+    # Reading with a given schema would fill absent columns with null, so check its own.
+    work.reports.check_fit(work.as_declared("research_staging"))
     batch = work.read("research_staging").withColumn("path_to_s3", archive_path())
     batch = flag_present(batch, work.read("broker_research"), REPORT_KEY, "known")
     batch = batch.selectExpr(*RECORD, "IF(known, 'updated', 'inserted') AS origin")

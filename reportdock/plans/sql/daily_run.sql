@@ -9,7 +9,9 @@ WITH queue AS (
                  headline DESC, report_type DESC, pages DESC
     )
 ), attempts AS (
-    SELECT * REPLACE (country || '/' || snowflake_companyid || '/' || versionid || '.pdf' AS path_to_s3)
+    SELECT * REPLACE (
+        country || '/' || snowflake_companyid || '/' || versionid || '.pdf' AS path_to_s3
+    )
     FROM queue
     QUALIFY row_number() OVER (ORDER BY date_published DESC, versionid DESC, country)
         <= (SELECT sum(remainder) FROM run_results)

@@ -15,7 +15,9 @@ WITH stopped AS (
     SEMI JOIN pdf_only_reports USING (versionid)
     ANTI JOIN from_files USING (country, versionid)
     WHERE verdict = 'new'
-    QUALIFY row_number() OVER (PARTITION BY country, versionid ORDER BY captured_at, page_id, pos) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY country, versionid ORDER BY captured_at, page_id, pos
+    )
 )
 SELECT contributor, analyst, date_published, snowflake_companyid, country, headline, report_type,
        pages, versionid, path_to_s3, origin, run_id

@@ -1,9 +1,12 @@
-SELECT *, 'kept' AS origin FROM broker_research ANTI JOIN research_staging USING (country, versionid)
+SELECT *, 'kept' AS origin
+FROM broker_research ANTI JOIN research_staging USING (country, versionid)
 UNION ALL
-SELECT * REPLACE (country || '/' || snowflake_companyid || '/' || versionid || '.pdf' AS path_to_s3),
+SELECT * REPLACE (
+           country || '/' || snowflake_companyid || '/' || versionid || '.pdf' AS path_to_s3
+       ),
        IF(
-           EXISTS (FROM broker_research b WHERE b.country = s.country AND b.versionid = s.versionid),
+           (country, versionid) IN (SELECT country, versionid FROM broker_research),
            'updated',
            'inserted'
        )
-FROM research_staging s
+FROM research_staging

@@ -10,6 +10,8 @@ _CONFIG = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more stages than the default of 100 generated classes, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows may hold whole documents, of which the default 4096 would not fit into memory at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

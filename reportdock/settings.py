@@ -1,7 +1,7 @@
 """Everything about a job that its operator may choose."""
 
 import json
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from datetime import date
 
 
@@ -12,6 +12,9 @@ class Settings:
     # Folder of the stored tables, outputs and stream progress. Without one, each call works in a
     # new folder under `spark.checkpoint.dir`, which makes it a trial run.
     workspace: str | None = None
+    # Tables that are not Parquet in the source folder, each with the options of Spark's reader, as
+    # in {"companyinfo": {"format": "csv", "path": "...", "header": "true"}}.
+    readers: dict[str, dict[str, str]] = field(default_factory=dict)
     # If set, the reports in this folder take the place of the `downloaded_files` table.
     download_folder: str | None = None
     # If set, every archived document is also put there as an object of its own.
@@ -24,6 +27,7 @@ class Settings:
     portal_url: str = "https://portal.example"
     # How many tasks fetch from the portal at once; by default, one per core.
     fetch_tasks: int | None = None
+    retry_seconds: float = 3
     # A search covers this many days, ending with the day of the run.
     search_days: int = 3
     # Listed reports of this broker are never loaded.
@@ -59,7 +63,7 @@ class Settings:
     @classmethod
     def from_json(cls, text: str) -> "Settings":
         """Read settings from a JSON object, with dates written as `yyyy-MM-dd`."""
-        dates = {field.name for field in fields(cls) if field.type is date}
+        dates = {setting.name for setting in fields(cls) if setting.type is date}
         values = json.loads(text)
         for name, value in values.items():
             if name in dates:

@@ -19,14 +19,15 @@ def csv_writer(rows: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
 
 def batch_file_writer(records: DataFrame, encoding: str = "UTF-16") -> DataFrameWriter:
     """A writer of batch files: the record columns in table order, the last spelt `path_to_S3`."""
-    return csv_writer(records.select(*RECORD).withColumnRenamed("path_to_s3", "path_to_S3"), encoding)
+    columns = records.select(*RECORD).withColumnRenamed("path_to_s3", "path_to_S3")
+    return csv_writer(columns, encoding)
 
 
 def read_csv(
     spark: SparkSession, paths: str | list[str], schema: Schema, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Read what `csv_writer` wrote; a wrong header or a bad value fails the read."""
-    # Without multiLine, Spark splits at line breaks inside quotes and in the middle of UTF-16 units.
+    # Without multiLine, Spark splits at line breaks inside quotes and inside UTF-16 units.
     options = _dialect(encoding) | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(ddl(schema)).options(**options).csv(paths)
 

@@ -1,8 +1,8 @@
 """Outputs that are published whole or not at all.
 
-Overwriting a folder first destroys what is there, so a failed write leaves nothing. Here every write
-goes to a new numbered subfolder, which counts only once Spark has put `_SUCCESS` into it. Nothing is
-ever overwritten, moved or deleted. One writer at a time is assumed.
+Overwriting a folder first destroys what is there, so a failed write leaves nothing. Here every
+write goes to a new numbered subfolder, which counts only once Spark has put `_SUCCESS` into it.
+Nothing is ever overwritten, moved or deleted. One writer at a time is assumed.
 """
 
 from collections.abc import Callable
@@ -34,8 +34,8 @@ class Edition:
 class Editions:
     """The numbered writes in one folder.
 
-    A write may carry a label, such as a day or a stream's batch number. A second write with the same
-    label is skipped, which makes a repeated step harmless.
+    A write may carry a label, such as a day or a stream's batch number. A second write with the
+    same label is skipped, which makes a repeated step harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,7 +65,9 @@ class Editions:
         """Run a prepared write as the next edition."""
         return self.publish_numbered(lambda _: writer, label)
 
-    def publish_numbered(self, writer: Callable[[int], DataFrameWriter], label: str = "") -> Edition:
+    def publish_numbered(
+        self, writer: Callable[[int], DataFrameWriter], label: str = ""
+    ) -> Edition:
         """Like `publish`, for a write that needs to know its edition's number."""
         edition = self.labelled(label)
         if edition is None:

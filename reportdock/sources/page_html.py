@@ -148,9 +148,9 @@ def _classes(attributes: str) -> list[str]:
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
-    for name, *value in _ATTRIBUTE.findall(attributes):
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name == wanted:
-            return _decode("".join(value))
+            return _decode(double_quoted or single_quoted or bare)
     return None
 
 

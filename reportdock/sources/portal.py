@@ -66,28 +66,32 @@ def url_transport(headers: Mapping[str, str] | None = None) -> Transport:
     return get
 
 
-def fetch(requests: DataFrame, transport: Transport, threads: int = 4) -> DataFrame:
-    """Try each report's `urls` in turn, four times in all, with `threads` requests open per task.
+def fetch(requests: DataFrame, transport: Transport, pause: float, threads: int = 4) -> DataFrame:
+    """Try each report's `urls` in turn, four times in all and `pause` seconds apart.
 
     Returns `versionid` and `attempts`, with `file_name`, `arrived_at` and `content` on success and
-    the last `error` otherwise. Evaluating the result sends the requests, so write it exactly once.
+    the last `error` otherwise. Each task keeps `threads` requests open. Evaluating the result sends
+    the requests, so write it exactly once.
     """
     schema = StructType.fromDDL(ddl(_FETCHED))
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 for start in range(0, len(batch), _DOCUMENTS_PER_BATCH):
                     wanted = batch.slice(start, _DOCUMENTS_PER_BATCH).to_pylist()
-                    results = pool.map(partial(_fetch_one, transport), wanted)
-                    yield pa.RecordBatch.from_pylist(list(results), to_arrow_schema(schema))
+                    results = pool.map(partial(_fetch_one, transport, pause), wanted)
+                    yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
     return requests.select("versionid", "urls").mapInArrow(fetch_batches, schema)
 
 
-def _fetch_one(transport: Transport, request: dict) -> dict:
+def _fetch_one(transport: Transport, pause: float, request: dict) -> dict:
     versionid, urls = request["versionid"], request["urls"]
     for attempt in range(ATTEMPTS):
+        if attempt and pause:
+            time.sleep(pause)
         try:
             media_type, content = transport(urls[attempt % len(urls)], SECONDS_PER_ATTEMPT)
         except (OSError, HTTPException, ValueError) as failure:

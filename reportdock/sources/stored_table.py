@@ -21,12 +21,12 @@ class SchemaMismatch(ValueError):
 class StoredTable:
     """A base table plus the batches of changes made since.
 
-    A change costs as much as its batch, however large the table is, and takes effect whole or not at
-    all. Reading applies the changes with an anti join: for each key the newest batch decides. The
-    base is `seed`, which is only ever read, until `replace` or `compact` writes a new one.
+    A change costs as much as its batch, however large the table is, and takes effect whole or not
+    at all. Reading applies the changes with an anti join: for each key the newest batch decides.
+    The base is `seed`, which is only ever read, until `replace` or `compact` writes a new one.
 
-    A batch must have all of `columns` and may have any of `optional`. Without `keys`, no row replaces
-    another, so the table is a log.
+    A batch must have all of `columns` and may have any of `optional`. Without `keys`, no row
+    replaces another, so the table is a log.
     """
 
     def __init__(
@@ -92,7 +92,8 @@ class StoredTable:
     def superseded(self) -> list[Edition]:
         """The editions that `read` no longer uses, for the operator's retention rule to expire."""
         snapshot, _ = self._current()
-        return [old for old in self.editions.complete() if snapshot and old.number < snapshot.number]
+        first_used = snapshot.number if snapshot else 0
+        return [edition for edition in self.editions.complete() if edition.number < first_used]
 
     def check_fit(self, rows: DataFrame) -> None:
         """Raise `SchemaMismatch` for absent, unknown or differently typed columns."""
@@ -104,7 +105,7 @@ class StoredTable:
             elif data_type != self.schema[name]:
                 problems.append(f"{name} is {data_type}, not {self.schema[name]}")
         if problems:
-            raise SchemaMismatch(f"batch does not fit {self.editions.folder}: {'; '.join(problems)}")
+            raise SchemaMismatch(f"unfit for {self.editions.folder}: {'; '.join(problems)}")
 
     def _current(self) -> tuple[Edition | None, list[Edition]]:
         snapshot, changes = None, []

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportdock.schemas import ATTEMPT, DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, ddl
 from reportdock.settings import DEFAULTS, Settings
@@ -46,7 +47,7 @@ class Workspace:
         return rows.selectExpr(*TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
-        """A source table as a stream of its arriving files."""
+        """A source table as a stream of the files that arrive in the source folder."""
         reader = self.spark.readStream
         if self.settings.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
@@ -56,6 +57,11 @@ class Workspace:
         rows = reader.schema(ddl(TABLES[name])).parquet(f"{self.source}/{{{name}.parquet}}")
         return self._spread(name, rows)
 
+    def as_declared(self, name: str) -> DataFrame:
+        """A source table with the columns and types that it declares itself."""
+        parquet = {"format": "parquet", "path": self.source_path(name)}
+        return self.spark.read.load(**self.settings.readers.get(name, parquet))
+
     def source_path(self, name: str) -> str:
         """Where a source table lies."""
         return f"{self.source}/{name}.parquet"
@@ -80,6 +86,9 @@ class Workspace:
     def _delivered(self, name: str) -> DataFrame:
         if name == "downloaded_files" and self.settings.download_folder:
             return read_download_folder(self.spark.read, self.settings.download_folder)
+        if name in self.settings.readers:
+            typed = [F.col(column).cast(data_type) for column, data_type in TABLES[name].items()]
+            return self.as_declared(name).select(*typed).toDF(*TABLES[name])
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.source_path(name))
 
     def _seeded(self, name: str, keys: list[str], optional: Schema | None = None) -> StoredTable:
@@ -91,7 +100,7 @@ class Workspace:
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share a small table of files among all cores. A large one is never shuffled."""
-        if name not in _FILE_TABLES:
+        if name not in _FILE_TABLES or name in self.settings.readers:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         if size_in_bytes(self.spark, self.source_path(name)) >= cores * _SMALLEST_SPLIT:

@@ -42,7 +42,8 @@ def test_exported_objects_lie_at_their_reports_paths(workspace):
 def test_bundles_match_unpacking_them_one_after_another(spark, data_root):
     source = data_root / "sf0.01"
     existing = {row["object_key"] for row in read_source(source, "archive_objects")}
-    bundles = sorted(read_source(source, "zip_bundles"), key=itemgetter("downloaded_at", "bundle_id"))
+    bundles = read_source(source, "zip_bundles")
+    bundles.sort(key=itemgetter("downloaded_at", "bundle_id"))
     expected = {}
     for bundle in bundles:
         if not zipfile.is_zipfile(io.BytesIO(bundle["content"])):

@@ -15,7 +15,8 @@ def test_a_job_runs_with_settings_from_a_file(spark, workspace, tmp_path, monkey
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     work = workspace(research_staging=[staged(1), staged(2, contributor="B")], **UNIVERSE)
     settings, output = tmp_path / "settings.json", str(tmp_path / "output")
-    settings.write_text(json.dumps({"backfill_from": "2024-03-01", "backfill_excluded_brokers": ["B"]}))
+    rules = {"backfill_from": "2024-03-01", "backfill_excluded_brokers": ["B"]}
+    settings.write_text(json.dumps(rules))
     folders = ["--source", work.source, "--workspace", work.folder, "--output", output]
     command_line.main(["missing_backlog", *folders, "--settings", str(settings)])
     assert values(spark.read.parquet(output), "versionid") == [1]

@@ -98,7 +98,7 @@ ARCHIVED = [path_of(2, company=-1), path_of(1), path_of(12), path_of(2)]
 
 
 @pytest.mark.parametrize("step", ["archive_objects", "broker_research", "daily_counts"])
-def test_a_stopped_daily_run_reports_it_and_ends_the_same_after_a_restart(day, stopped_before, step):
+def test_a_stopped_daily_run_says_so_and_a_restart_ends_the_same(day, stopped_before, step):
     with stopped_before(step):
         run(daily_run, day)
     assert latest_json(day, "outbox")["subject"] == ERROR_SUBJECT
@@ -108,7 +108,8 @@ def test_a_stopped_daily_run_reports_it_and_ends_the_same_after_a_restart(day, s
     assert values(run(daily_run, day), "versionid", "origin") == LOADED
     assert values(day.archive.read(), "object_key") == ARCHIVED
     assert latest_json(day, "outbox")["subject"] == COMPLETED_SUBJECT
-    assert latest_json(day, "daily_counts") == {"countries": {COUNTRY: 1}, "backfill": 2, "total": 3}
+    counts = latest_json(day, "daily_counts")
+    assert counts == {"countries": {COUNTRY: 1}, "backfill": 2, "total": 3}
 
 
 def test_the_next_day_spends_only_its_own_quota(day):

@@ -18,7 +18,8 @@ def word_file(*paragraphs: str) -> bytes:
 
 
 def lines_of(document: bytes) -> list[str]:
-    return [bytes.fromhex(x.decode()).decode("cp1252") for x in re.findall(rb"<(\w*)> Tj", document)]
+    shown = re.findall(r"<(\w*)> Tj", document.decode())
+    return [bytes.fromhex(line).decode("cp1252") for line in shown]
 
 
 def test_fetching_retries_skips_and_remembers(workspace):
@@ -32,11 +33,13 @@ def test_fetching_retries_skips_and_remembers(workspace):
         return ("application/pdf", b"%PDF-") if "formatType=4" in url else ("text/html", b"<p>")
 
     work = workspace(
+        {"retry_seconds": 0.01},
         research_staging=[
             *map(staged, [1, 1, 2, 3, 4]),
             staged(1, path_to_s3="/get?formatType=1&versionId=1"),
             staged(5, path_to_s3="/get?formatType=1&versionId=5"),
             staged(6, path_to_s3=link_to(7)),
+            staged(8, path_to_s3=".elsewhere.test" + link_to(8)),
         ],
         downloaded_files=pdfs(4),
     )
@@ -47,7 +50,8 @@ def test_fetching_retries_skips_and_remembers(workspace):
         (3, 4, None, "TimeoutError: no answer"),
         (5, 1, "5.html", None),
     ]
-    assert values(work.read("downloaded_files"), "file_name") == ["1.pdf", "2.pdf", "4.pdf", "5.html"]
+    names = values(work.read("downloaded_files"), "file_name")
+    assert names == ["1.pdf", "2.pdf", "4.pdf", "5.html"]
     assert values(run(downloads.fetch_documents, work, transport=portal), "versionid") == [3]
 
 
@@ -93,8 +97,9 @@ def test_bad_downloads_are_quarantined_with_their_bytes(workspace):
     work = workspace(downloaded_files=files)
     verdicts = values(run(downloads.download_integrity, work), "file_id", "verdict")
     assert verdicts == [(n, case[2]) for n, case in enumerate(cases)]
-    quarantined = values(work.published("quarantine/bad_downloads"), "file_name", "content", "verdict")
-    assert quarantined == sorted(case for case in cases if case[2] != "ok")
+    quarantined = work.published("quarantine/bad_downloads")
+    bad = sorted(case for case in cases if case[2] != "ok")
+    assert values(quarantined, "file_name", "content", "verdict") == bad
 
 
 def test_converted_files_become_their_reports_pdfs(workspace):
@@ -132,4 +137,5 @@ def test_workbooks_show_shared_inline_and_numeric_cells():
         "xl/sharedStrings.xml": '<sst xmlns="urn:x"><si><t>x</t></si><si><t>Sales</t></si></sst>',
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="urn:x"><row>{cells}</row></worksheet>',
     }
-    assert lines_of(text_only_pdf(zipped(workbook), "xlsx")) == ["Sheets: Model", "", "Sales | 2 | bn"]
+    document = text_only_pdf(zipped(workbook), "xlsx")
+    assert lines_of(document) == ["Sheets: Model", "", "Sales | 2 | bn"]

@@ -22,7 +22,8 @@ def test_coverage_counts_are_within_five_percent(spark, source):
     exact = query(
         source,
         """SELECT country, period, count(DISTINCT versionid),
-                  count(DISTINCT nullif(snowflake_companyid, -1)), count(DISTINCT nullif(analyst, ''))
+                  count(DISTINCT nullif(snowflake_companyid, -1)),
+                  count(DISTINCT nullif(analyst, ''))
            FROM (SELECT *, unnest([strftime(date_published, '%Y-%m'), 'all']) AS period
                  FROM broker_research WHERE date_published IS NOT NULL)
            GROUP BY ALL""",

@@ -30,7 +30,8 @@ def test_strip_removes_exactly_pythons_white_space(spark):
 
 def test_ids_and_counts_are_ascii_digits_of_bounded_length(spark):
     rejected = dict.fromkeys(["", "-1", "+1", "1.0", " 1", "1\n", "12a", "²", "٣", None])
-    check(spark, text.parse_count, {"007": 7, "0": 0, "9" * 9: 10**9 - 1, "1" * 10: None} | rejected)
+    counts = {"007": 7, "0": 0, "9" * 9: 10**9 - 1, "1" * 10: None}
+    check(spark, text.parse_count, counts | rejected)
     check(spark, text.parse_id, {"9" * 18: 10**18 - 1, "1" * 19: None} | rejected)
 
 

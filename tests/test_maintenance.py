@@ -86,18 +86,23 @@ def test_a_purge_spares_other_rows_of_the_same_key_and_their_objects(workspace):
     assert purged == [(1, False), (2, True), (2, True), (3, False)]
     assert values(work.published("purged_reports"), "versionid") == [1, 2, 2, 3]
     assert values(work.published("objects_to_remove")) == [path_of(2)]
-    assert values(work.reports.read(), "versionid", "snowflake_companyid") == [(1, COMPANY), (4, None)]
+    remaining = values(work.reports.read(), "versionid", "snowflake_companyid")
+    assert remaining == [(1, COMPANY), (4, None)]
 
 
 def test_staging_is_refreshed_once(workspace):
-    work = workspace(research_staging=[staged(1, path_to_s3=None)], listing_pages=[page(1, [1, 2, 2])])
+    work = workspace(
+        research_staging=[staged(1, path_to_s3=None)], listing_pages=[page(1, [1, 2, 2])]
+    )
     assert values(run(listings.staging_refresh, work), "versionid") == [2]
     assert run(listings.staging_refresh, work).isEmpty()
     assert values(work.staging.read(), "versionid", "path_to_s3") == [(1, None), (2, link_to(2))]
 
 
 def test_deleting_tracked_companies_may_empty_the_table(workspace):
-    work = workspace(company_track=[{"snowflake_companyid": COMPANY}] * 2, broker_research=[record(1)])
+    work = workspace(
+        company_track=[{"snowflake_companyid": COMPANY}] * 2, broker_research=[record(1)]
+    )
     for _ in range(2):
         assert run(companies.delete_tracked_companies, work).isEmpty()
         assert work.tracking.read().isEmpty()

@@ -44,7 +44,8 @@ def test_replay_matches_a_walk_through_the_days(spark, data_root):
     days = {}
     for captured in sorted(read_source(source, "listing_pages"), key=itemgetter("captured_at")):
         days.setdefault(listing_of(captured), captured["captured_at"].date())
-    rows = [r for r in stated(source, "judged_rows").to_pylist() if r["verdict"] in ("new", "known")]
+    rows = stated(source, "judged_rows").to_pylist()
+    rows = [row for row in rows if row["verdict"] in ("new", "known")]
     rows.sort(key=itemgetter(*LISTING_KEY, *LISTING_ORDER))
 
     known, added = set(map(key_of, read_source(source, "broker_research"))), {}

@@ -26,7 +26,8 @@ def frame(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, frame):
-    return StoredTable(spark, str(tmp_path / "a table"), COLUMNS, ["key"], seed=lambda: frame(*SEED))
+    folder = str(tmp_path / "a table")
+    return StoredTable(spark, folder, COLUMNS, ["key"], seed=lambda: frame(*SEED))
 
 
 def content(table):

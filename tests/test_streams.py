@@ -24,7 +24,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_interrupted_and_compacted(name, workspace, data_root, stopped_before, monkeypatch):
+def test_shuffled_interrupted_and_compacted(
+    name, workspace, data_root, stopped_before, monkeypatch
+):
     monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     inputs, last_write = STREAMS[name]
     tables = {table: read_source(data_root / "sf0.01", table) for table in TABLES}
