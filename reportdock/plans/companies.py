@@ -24,11 +24,13 @@ def company_list_export(
     work = Workspace(spark, source, settings)
     active = active_universe(work.read("company_mapping"), work.read("companyinfo"))
     ids = active.select(_PORTAL_ID, "companyid")
-    lists = active.drop("companyid").where("country IS NOT NULL").hint("rebalance", "country")
+    # The folders are named in ASCII, which a JVM can write whatever its locale.
+    lists = active.drop("companyid").dropna().withColumn("list", F.url_encode("country"))
+    list_writer = csv_writer(lists.hint("rebalance", "list")).partitionBy("list")
     concurrently(
         spark,
         lambda: work.output("universe_ids").publish(csv_writer(ids)),
-        lambda: work.output("country_lists").publish(csv_writer(lists).partitionBy("country")),
+        lambda: work.output("country_lists").publish(list_writer),
     )
     return active
 

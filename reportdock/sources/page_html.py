@@ -6,7 +6,8 @@ elements, so searching for a few tags is enough and is many times faster than bu
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 
@@ -38,6 +39,7 @@ CELL_COLUMNS = [
     "company_link",
     "document_link",
 ]
+_COMPANY = CELLS.index("company")
 _ROW = pa.struct({name: pa.string() for name in CELL_COLUMNS} | {"has_all_cells": pa.bool_()})
 PAGE_CONTENT = pa.struct(
     {
@@ -55,8 +57,8 @@ _ANY_TAG = re.compile(rf"</?[A-Za-z]({_ATTRIBUTES})>")
 _HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1>|\Z))", re.DOTALL)
 _HIDDEN_OR_TAG = re.compile(rf"{_HIDDEN.pattern}|<(?P<tag>[A-Za-z]{_ATTRIBUTES}>)", re.DOTALL)
 _BRACKET_IN_VALUE = re.compile(r'="[^"<]*+<')
-_TAGS = {
-    name: re.compile(rf"<(/?){name}(?=[\s>])({_ATTRIBUTES})>")
+_OPENING = {
+    name: re.compile(rf"<{name}(?=[\s>])({_ATTRIBUTES})>")
     for name in ("table", "tr", "td", "span", "a")
 }
 _FLAT_CELL = re.compile(rf"<td(?=[\s>])({_ATTRIBUTES})>([^<]*+(?:<(?!/?td[\s>])[^<]*+)*+)")
@@ -66,29 +68,19 @@ _PAGE_LINK = re.compile(r"Page\$([0-9]{1,9})(?![0-9])")
 
 def read_pages(pages: pa.Array) -> pa.Array:
     """What each page of HTML shows, as `PAGE_CONTENT`."""
-    cell_names = _CellNames()
-    return pa.array([_read_page(page.as_py() or "", cell_names) for page in pages], PAGE_CONTENT)
+    read_row = _row_reader()
+    return pa.array([_read_page(page.as_py() or "", read_row) for page in pages], PAGE_CONTENT)
 
 
-class _CellNames(dict):
-    """Which cells a `td`'s attributes make it. The same few attribute texts recur in every row."""
-
-    def __missing__(self, attributes: str) -> list[str]:
-        classes = _classes(attributes)
-        return self.setdefault(attributes, [name for name in CELLS if f"{name}-column" in classes])
-
-
-def _read_page(page: str, cell_names: _CellNames) -> tuple:
+def _read_page(page: str, read_row: Callable[[Iterable], tuple]) -> tuple:
     page = _visible(page)
-    tables = _elements(page, "table")
-    grid = next((table for tag, table in tables if _attribute(tag, "id") == GRID_ID), "")
+    grid = next(_having(page, "table", "id", GRID_ID), "")
     if "<table" in grid:
         grid_rows = [row for _, row in _elements(grid, "tr")]
-        cells = [list(_elements(row, "td")) for row in grid_rows[FIRST_POS:-1]]
+        rows = [read_row(_elements(row, "td")) for row in grid_rows[FIRST_POS:-1]]
     else:
         grid_rows = _FLAT_ROW.split(grid)[1:]
-        cells = map(_FLAT_CELL.findall, grid_rows[FIRST_POS:-1])
-    rows = [_read_row(row, cell_names) for row in cells]
+        rows = [read_row(_FLAT_CELL.findall(row)) for row in grid_rows[FIRST_POS:-1]]
     state = "results" if rows else "empty" if _says_no_results(page) else "unloaded"
     return *_header(page), state, _last_linked_page(grid_rows[-1] if grid_rows else ""), rows
 
@@ -100,25 +92,37 @@ def _visible(page: str) -> str:
     return _HIDDEN_OR_TAG.sub(lambda m: m["tag"] and "<" + m["tag"].replace("<", "&lt;"), page)
 
 
-def _read_row(cells: list[tuple[str, str]], cell_names: _CellNames) -> tuple:
-    first = {name: cell for tag, cell in reversed(cells) for name in cell_names[tag]}
-    texts = [_text(first[name]) if name in first else None for name in CELLS[:-1]]
-    links = _link(first.get("company", "")), _link(first.get("docimg", ""))
-    return *texts, *links, len(first) == len(CELLS)
+def _row_reader() -> Callable[[Iterable], tuple]:
+    """A function from a row's `td` elements to its values. It remembers the markup that recurs."""
+    places, text, link = cache(_places), cache(_text), cache(_link)
+
+    def read_row(cells: Iterable[tuple[str, str]]) -> tuple:
+        found = [None] * len(CELLS)
+        for attributes, content in cells:
+            for place in places(attributes):
+                if found[place] is None:
+                    found[place] = content
+        return *map(text, found[:-1]), link(found[_COMPANY]), link(found[-1]), None not in found
+
+    return read_row
+
+
+def _places(attributes: str) -> list[int]:
+    classes = _words(attributes, "class")
+    return [place for place, name in enumerate(CELLS) if f"{name}-column" in classes]
 
 
 def _header(page: str) -> tuple[str | None, str | None]:
     """Label and value of the first search criterion that names a country."""
-    for cell in _of_class(page, "td", HEADER_CLASS):
-        label = _text(next(_of_class(cell, "span", LABEL_CLASS), ""))
+    for cell in _having(page, "td", "class", HEADER_CLASS):
+        label = _text(next(_having(cell, "span", "class", LABEL_CLASS), None))
         if label in (WATCH_LIST_LABEL, GEOGRAPHY_LABEL):
             return label, _text(cell).rpartition(":")[2].strip()
     return None, None
 
 
 def _says_no_results(page: str) -> bool:
-    wide = (cell for tag, cell in _elements(page, "td") if _attribute(tag, "colspan") == "16")
-    return NO_RESULTS in map(_text, wide)
+    return NO_RESULTS in map(_text, _having(page, "td", "colspan", "16"))
 
 
 def _last_linked_page(pager: str) -> int | None:
@@ -128,23 +132,30 @@ def _last_linked_page(pager: str) -> int | None:
 
 def _elements(markup: str, name: str) -> Iterator[tuple[str, str]]:
     """The attributes and the content of each element of that name, at any depth, in order."""
-    tags = _TAGS[name]
-    for opening in (tag for tag in tags.finditer(markup) if not tag[1]):
-        depth, end = 1, len(markup)
-        for tag in tags.finditer(markup, opening.end()):
-            depth += -1 if tag[1] else 1
-            if depth == 0:
-                end = tag.start()
-                break
-        yield opening[2], markup[opening.end() : end]
+    return ((tag[1], _content(markup, name, tag.end())) for tag in _OPENING[name].finditer(markup))
+
+
+def _having(markup: str, name: str, attribute: str, word: str) -> Iterator[str]:
+    """The content of each element of that name with `word` in one of its attributes."""
+    for tag in _OPENING[name].finditer(markup):
+        if word in tag[1] and word in _words(tag[1], attribute):
+            yield _content(markup, name, tag.end())
 
 
-def _of_class(markup: str, name: str, token: str) -> Iterator[str]:
-    return (content for tag, content in _elements(markup, name) if token in _classes(tag))
+def _content(markup: str, name: str, start: int) -> str:
+    """From `start` to the closing tag that balances the element opened just before."""
+    position, depth = start, 1
+    while depth:
+        end = markup.find(f"</{name}>", position)
+        if end < 0:
+            return markup[start:]
+        depth += len(_OPENING[name].findall(markup, position, end)) - 1
+        position = end + 1
+    return markup[start:end]
 
 
-def _classes(attributes: str) -> list[str]:
-    return (_attribute(attributes, "class") or "").split()
+def _words(attributes: str, name: str) -> list[str]:
+    return (_attribute(attributes, name) or "").split()
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
@@ -154,16 +165,17 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
-def _link(cell: str) -> str | None:
-    anchor = _TAGS["a"].search(cell)
-    return _attribute(anchor[2], "href") if anchor else None
+def _link(cell: str | None) -> str | None:
+    anchor = _OPENING["a"].search(cell or "")
+    return _attribute(anchor[1], "href") if anchor else None
 
 
-def _text(markup: str) -> str:
-    text = _ANY_TAG.sub("", markup) if "<" in markup else markup
-    return (_decode(text) if "&" in text else text).strip()
+def _text(markup: str | None) -> str | None:
+    return markup and _decode(_ANY_TAG.sub("", markup)).strip()
 
 
 def _decode(text: str) -> str:
+    if "&" not in text:
+        return text
     only_ampersands = text.count("&") == text.count("&amp;")
     return text.replace("&amp;", "&") if only_ampersands else html.unescape(text)
