@@ -1,6 +1,6 @@
 """Loading missing reports, newest first, within a quota."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,15 @@ from reportdock.schemas import RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.csv_files import batch_file_writer
 from reportdock.sources.folders import materialize
+from reportdock.sources.objects import put_objects
 from reportdock.sources.portal import ATTEMPTS
 from reportdock.tasks import concurrently
 from reportdock.workspace import Workspace
 
 # While draining, one pass attempts the queue's first length divided by this.
 _DRAIN_PARTS = 3
+# A longer work list goes on in further files.
+_SLOTS_PER_FILE = 10_000
 
 
 def missing_report_backfill(
@@ -64,8 +67,8 @@ def backfill_quota_by_run(
 ) -> DataFrame:
     """Share the missing reports among the finished runs by the quota that their listings left.
 
-    No report goes to two runs. Each run's list is written to `work_lists` as one stretch of rows,
-    which `work_list` reads alone; a folder per run would mean millions of tiny files.
+    No report goes to two runs. Each run finds its list, as JSON lines, in its own folder of
+    `work_lists`.
     """
     work = Workspace(spark, source, settings)
     missing = steps.backlog(work).select(*REPORT_KEY, "date_published")
@@ -75,13 +78,12 @@ def backfill_quota_by_run(
         lambda: materialize(steps.reports_by_run(work)),
     )
     shared = share_queue(queue, unused_quota(work.read("scrape_runs"), used, settings.quota_jitter))
-    lists = shared.select(*REPORT_KEY, "run_id", "slot").orderBy("run_id", "slot")
-    return work.publish("work_lists", lists)
-
-
-def work_list(work: Workspace, run_id: int) -> DataFrame:
-    """The reports that `backfill_quota_by_run` last gave to one run."""
-    return work.published("work_lists").where(F.col("run_id") == run_id)
+    shared = materialize(shared.select(*REPORT_KEY, "run_id", "slot"))
+    file_name = f"format_string('run_id=%s/%06d.json', run_id, (slot - 1) DIV {_SLOTS_PER_FILE})"
+    lines = "listagg(to_json(struct(slot, country, versionid)), '\\n') WITHIN GROUP (ORDER BY slot)"
+    files = shared.groupBy(F.expr(f"{file_name} AS object_key")).agg(F.expr(f"{lines} AS content"))
+    work.output("work_lists").publish_files(partial(put_objects, files))
+    return shared
 
 
 def backfill_until_drained(

@@ -28,7 +28,8 @@ def daily_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -
 
     Documents are archived first, and the rows of both phases then enter the table in one step. A
     job that stops before that step starts over with the same result; one that stops after it only
-    has the notice left to send. Quota is spent once: a later load counts only the runs since.
+    has the notice left to send. A further load takes place once a newer run has started, and spends
+    only the quota of the runs since.
 
     Returns the whole report table, with `origin` 'listing', 'backfill' or 'kept'.
     """

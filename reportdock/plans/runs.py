@@ -1,5 +1,7 @@
 """The runs of the daily job: their settings, their mails and their overlaps."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from reportdock.plans import steps
 from reportdock.schemas import REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
+from reportdock.sources.objects import put_objects
 from reportdock.workspace import Workspace
 
 # The subjects that the recipients' mail rules match on.
@@ -58,7 +61,7 @@ def run_alert_messages(
 ) -> DataFrame:
     """Compose each run's completion or error mail, and put it with its recipients into `outbox`.
 
-    The outbox holds one JSON line per message, for a mail relay to send.
+    Each message is a JSON file of its own, for a mail relay to pick up.
     """
     work = Workspace(spark, source, settings)
     finished = F.col("finished_at").isNotNull()
@@ -83,8 +86,11 @@ def run_alert_messages(
             F.array_remove(bracketed_items("cc_email"), "").alias("cc"),
         )
     )
-    mails = messages.select("run_id", "to", "cc", "subject", "body")
-    work.output("outbox").publish(mails.write.format("json"))
+    mails = messages.select(
+        F.format_string("run-%s.json", "run_id").alias("object_key"),
+        F.to_json(F.struct("run_id", "to", "cc", "subject", "body")).alias("content"),
+    )
+    work.output("outbox").publish_files(partial(put_objects, mails))
     return messages.drop("to", "cc")
 
 

@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that `materialize` has made inside the current `scratch_scope`.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
@@ -57,9 +63,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in the block at its end, for applications that never end."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,4 +1,4 @@
-"""Documents as single files: a download folder to read, and an object store to fill."""
+"""Rows as single files: a download folder to read, and an object store or a folder to fill."""
 
 import uuid
 from collections.abc import Iterator, Sequence
@@ -40,7 +40,7 @@ def read_download_folder(
 
 
 def put_objects(documents: DataFrame, root: str, overwrite: bool = True) -> None:
-    """Write each row's `content` to `<root>/<object_key>`, from the executors.
+    """Write each row's `content`, bytes or text, to `<root>/<object_key>`, from the executors.
 
     `root` is a path on Spark's default file system or a URI that Arrow knows (`s3://`, `gs://`,
     `hdfs://`). A task that is run again writes the same objects again.

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from reportdock.operators.joins import in_range_of, present_in
+from reportdock.sources.folders import scratch_scope
 from reportdock.sources.stored_table import StoredTable
 from reportdock.workspace import Workspace
 
@@ -30,7 +31,8 @@ def follow(
     """Call `apply(batch, label)` for everything that has arrived since the stream last ran."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, f"{name}-{batch_id}")
+        with scratch_scope(work.spark):
+            apply(batch, f"{name}-{batch_id}")
         for table in own_tables:
             table.compact(after=COMPACT_AFTER)
 

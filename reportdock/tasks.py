@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Returns their results in order. A failure is raised once all of them have ended.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [future.result() for future in futures]

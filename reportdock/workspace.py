@@ -83,6 +83,10 @@ class Workspace:
         """The latest Parquet edition of an output."""
         return self.spark.read.parquet(self.output(name).latest().path)
 
+    def ever_published(self, name: str) -> DataFrame:
+        """All Parquet editions of an output, such as everything that a stream has quarantined."""
+        return self.spark.read.parquet(*(edition.path for edition in self.output(name).complete()))
+
     def _delivered(self, name: str) -> DataFrame:
         if name == "downloaded_files" and self.settings.download_folder:
             return read_download_folder(self.spark.read, self.settings.download_folder)

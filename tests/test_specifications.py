@@ -2,12 +2,14 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from reportdock import specifications
 from reportdock.jobs import JOBS
 from reportdock.schemas import TABLES
+from tests.extremes import extreme_tables
 from tests.tables import assert_same, read_source, stated, write_source
 
 STATED = sorted(JOBS.keys() & specifications.names())
@@ -51,6 +53,7 @@ def sources(data_root, tmp_path_factory):
     tables = {name: roughened(name, read_source(data_root / "sf0.01", name)) for name in TABLES}
     return {
         "rough": write_source(tmp_path_factory.mktemp("rough"), **tables),
+        "extreme": write_source(tmp_path_factory.mktemp("extreme"), **extreme_tables(seed=1)),
         "empty": write_source(tmp_path_factory.mktemp("empty")),
     }
 
@@ -69,7 +72,7 @@ def results(spark, sources, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name, source", [(name, "rough") for name in STATED])
+@pytest.mark.parametrize("name, source", list(product(STATED, ["rough", "extreme"])))
 def test_job_matches_its_statement(results, sources, name, source):
     expected = stated(sources[source], name)
     assert expected.num_rows > 0

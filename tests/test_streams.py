@@ -1,6 +1,7 @@
 """Streams end the same, however their input is ordered, cut into batches and interrupted."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -78,3 +79,28 @@ def test_a_run_is_alerted_once_though_late_files_move_its_overrun(workspace):
     deliver(work.source, "downloaded_files", files[:1])
     assert values(run(monitors.stream_quota_overrun, work)) == [(1, 7, 5, at(5))]
     assert values(work.table("quota_alerts", {"run_id": "bigint"}).read(), "run_id") == [1]
+
+
+def test_a_stream_keeps_its_quarantine_but_no_scratch_and_idles_without_new_pages(workspace):
+    work = workspace(listing_pages=[page(1, [1], "Geographies: Oskarind")])
+    shared = Path(work.spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.iterdir())
+    run(loads.stream_listing_ingest, work)
+    deliver(work.source, "listing_pages", [page(2, [1], "Geographies: Oskarind")])
+    run(loads.stream_listing_ingest, work)
+    assert values(work.ever_published("quarantine/misfiltered_pages"), "page_id") == [1, 2]
+    assert set(shared.iterdir()) == scratch
+
+    written = set(Path(work.folder).rglob("*"))
+    run(loads.stream_listing_ingest, work)
+    assert set(Path(work.folder).rglob("*")) == written
+
+
+def test_documents_can_be_streamed_from_a_download_folder(workspace, tmp_path):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    work = workspace({"download_folder": str(folder)}, research_staging=[staged(1), staged(2)])
+    for versionid in (1, 2):
+        (folder / f"{versionid}.pdf").write_bytes(pdf(versionid))
+        run(loads.stream_archive_documents, work)
+    assert values(work.archive.read(), "content") == [pdf(1), pdf(2)]
