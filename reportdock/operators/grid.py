@@ -5,7 +5,6 @@ them and every rule about them are column expressions.
 """
 
 from collections.abc import Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -84,10 +83,14 @@ def trusted(rows: DataFrame) -> DataFrame:
 
 def to_records(rows: DataFrame, *keep: str) -> DataFrame:
     """Complete rows as report records. An unreadable date falls back to the day of the capture."""
-    return rows.withColumns(_record_columns()).selectExpr(*RECORD, *keep)
+    derived = {
+        "date_published": F.coalesce("listed_date", utc_day("captured_at")),
+        "report_type": F.col("doctype"),
+        "path_to_s3": archive_path(),
+    }
+    return rows.withColumns(derived).selectExpr(*RECORD, *keep)
 
 
-@cache
 def _misfiltered() -> Column:
     label, shown, searched = F.col("header_label"), F.col("header_value"), F.col("country")
     concerns_korea = (shown == KOREA_AS_SHOWN) | (searched == KOREA_AS_SEARCHED)
@@ -98,7 +101,6 @@ def _misfiltered() -> Column:
     )
 
 
-@cache
 def _typed_columns() -> list[Column]:
     linked = parse_id(parameter("company_link", "companyId"))
     ids = F.struct(
@@ -111,12 +113,3 @@ def _typed_columns() -> list[Column]:
         parse_count("pages_text").alias("pages"),
         listed_date("date_text").alias("listed_date"),
     ]
-
-
-@cache
-def _record_columns() -> dict[str, Column]:
-    return {
-        "date_published": F.coalesce("listed_date", utc_day("captured_at")),
-        "report_type": F.col("doctype"),
-        "path_to_s3": archive_path(),
-    }

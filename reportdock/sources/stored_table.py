@@ -90,10 +90,15 @@ class StoredTable:
             self.replace(self.read().drop("edition"))
 
     def superseded(self) -> list[Edition]:
-        """The editions that `read` no longer uses, for the operator's retention rule to expire."""
+        """The editions that are no longer needed, for the operator's retention rule to expire.
+
+        The last one of each kind of label is not among them: it tells a job how far it has come.
+        """
         snapshot, _ = self._current()
-        first_used = snapshot.number if snapshot else 0
-        return [edition for edition in self.editions.complete() if edition.number < first_used]
+        editions = self.editions.complete()
+        last = {edition.label.partition("-")[0]: edition for edition in editions if edition.label}
+        unread = editions[: editions.index(snapshot)] if snapshot else []
+        return [edition for edition in unread if edition not in last.values()]
 
     def check_fit(self, rows: DataFrame) -> None:
         """Raise `SchemaMismatch` for absent, unknown or differently typed columns."""

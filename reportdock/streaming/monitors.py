@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reportdock.functions.dates import micros_between, period_no, utc_hour
 from reportdock.operators.documents import report_files
 from reportdock.operators.grid import parse_captures, parse_rows
-from reportdock.operators.joins import flag_present, lookup
+from reportdock.operators.joins import absent_from, flag_present, lookup
 from reportdock.operators.ordering import numbered
 from reportdock.operators.screening import flag_before_stop
 from reportdock.plans import steps
@@ -148,13 +148,14 @@ def _match_in_time(facts: DataFrame) -> DataFrame:
     arrivals = facts.where("file_id IS NOT NULL").selectExpr(
         *keys[:2], "stack(2, period, period - 1) AS period", "file_id", "moment AS arrived_at"
     )
-    timely = (
+    timely = materialize(
         requests.join(arrivals, keys)
         .withColumn("wait", micros_between("moment", "arrived_at"))
         .where(F.col("wait").between(0, _DOWNLOAD_SECONDS * 1_000_000))
-        .selectExpr("page_id", "pos", "file_id", "wait DIV 1000 AS wait_ms")
+        .selectExpr(*_ROW, "file_id", "wait DIV 1000 AS wait_ms")
     )
-    return requests.select(*_ROW).join(timely, ["page_id", "pos"], "left")
+    timed_out = absent_from(requests.select(*_ROW), timely, ["page_id", "pos"])
+    return timely.unionByName(timed_out, allowMissingColumns=True)
 
 
 def stream_quota_overrun(

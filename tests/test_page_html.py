@@ -103,7 +103,7 @@ grid_row = st.lists(cell, max_size=9).map(lambda cells: f"<tr>{''.join(cells)}</
 header = st.builds("{}{}".format, st.sampled_from(["Watch Lists:", "Geographies:", "By:"]), markup)
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.lists(grid_row | st.just(row(1)), max_size=4), header, markup)
 def test_odd_markup_reads_as_its_tree_does(rows, criterion, pager):
     page = page_html(rows, criterion, pager)

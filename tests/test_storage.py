@@ -87,6 +87,7 @@ def test_a_labelled_append_happens_once_even_after_compaction(spark, tmp_path, f
         log.upsert(frame((1, label)), label)
         log.compact(after=2)
     assert content(log) == [(1, "day-1"), (1, "day-2")]
+    assert [edition.label for edition in log.superseded()] == ["day-1"]
 
 
 def test_an_unfinished_edition_does_not_count(spark, tmp_path):
