@@ -76,8 +76,7 @@ def fetch_requests(work: Workspace, requests: DataFrame, transport: Transport) -
         .agg(F.expr("sort_array(collect_list(struct(attempt, url))).url AS urls"))
     )
     tasks = work.settings.fetch_tasks or work.spark.sparkContext.defaultParallelism
-    per_task = per_report.repartition(tasks, "versionid")
-    fetched = fetch(per_task, transport, work.settings.retry_seconds)
+    fetched = fetch(per_report.repartition(tasks), transport, work.settings.retry_seconds)
     outside_runs = fetched.withColumn("run_id", F.lit(None).cast("bigint"))
     return _add_downloads(work, outside_runs).drop("source_name")
 

@@ -4,6 +4,7 @@ import re
 import urllib.error
 
 import pytest
+from pyspark import TaskContext
 
 from reportdock.operators.office import text_only_pdf
 from reportdock.plans import downloads
@@ -55,6 +56,15 @@ def test_fetching_retries_skips_and_remembers(workspace):
     assert values(run(downloads.fetch_documents, work, transport=portal), "versionid") == [3]
 
 
+def test_fetching_uses_as_many_tasks_as_asked_for(workspace):
+    def portal(url, seconds):
+        return "application/pdf", b"%d" % TaskContext.get().partitionId()
+
+    work = workspace({"fetch_tasks": 4}, research_staging=[*map(staged, range(40))])
+    run(downloads.fetch_documents, work, transport=portal)
+    assert len(set(values(work.read("downloaded_files"), "content"))) == 4
+
+
 def test_the_url_transport_reads_whole_documents_within_its_time(tmp_path):
     document = tmp_path / "a report.pdf"
     document.write_bytes(pdf("x" * 3_000_000))
