@@ -6,6 +6,10 @@ _CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Copies of one report compress well, so a hot key shows at a small number of bytes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # With over 2000 partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Joins whose lookup side proves this small per task use a hash table and skip both sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more stages than the default of 100 generated classes, and streams repeat them.

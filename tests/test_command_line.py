@@ -1,6 +1,7 @@
 """The command line and its settings file."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +29,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_a_misspelt_setting_is_an_error():
     with pytest.raises(TypeError, match="workspce"):
         Settings.from_json('{"workspce": "x"}')
