@@ -42,7 +42,7 @@ def missing_report_backfill(
     are also written as a batch file to `backfill_batches`, and returned.
     """
     work = Workspace(spark, source, settings)
-    attempts = front_of_queue(steps.backlog(work), _latest_days_quota(work))
+    attempts = front_of_queue(steps.backlog_to_attempt(work), _latest_days_quota(work))
     attempts = materialize(with_outcome(attempts, work.read("downloaded_files")))
     loaded = steps.from_backlog(attempts.where("has_pdf"))
     failed = attempts.where("NOT has_pdf").select(*RECORD, "outcome")
@@ -71,7 +71,7 @@ def backfill_quota_by_run(
     `work_lists`.
     """
     work = Workspace(spark, source, settings)
-    missing = steps.backlog(work).select(*REPORT_KEY, "date_published")
+    missing = steps.backlog_to_attempt(work).select(*REPORT_KEY, "date_published")
     queue, used = concurrently(
         spark,
         lambda: materialize(backlog_queue(missing)),
@@ -91,22 +91,22 @@ def backfill_until_drained(
 ) -> DataFrame:
     """Work the whole backlog off in passes, each over a third of it, and say how each report fared.
 
-    A report without a PDF keeps its place and is given up after its fourth attempt; those are
-    written to `backfill_exclusions`. The others are archived and loaded.
+    A report without a PDF keeps its place and is given up after its fourth attempt; those go to
+    `backfill_exclusions` and use no quota from then on. The others are archived and loaded.
     """
     work = Workspace(spark, source, settings)
-    reports = best_records(steps.backlog(work).select(*RECORD))
+    reports = best_records(steps.backlog_to_attempt(work).select(*RECORD))
     reports = with_outcome(reports, work.read("downloaded_files"))
     counts = {"place": F.lit(1), "successes": F.col("has_pdf").cast("int")}
     queue = materialize(running_totals(reports, [], queue_order(), counts))
 
     arrived = queue.where("has_pdf")
-    given_up = queue.where("NOT has_pdf").select(*REPORT_KEY, "outcome")
+    failed = queue.where("NOT has_pdf").select(*REPORT_KEY, "outcome")
     reach, *_ = concurrently(
         spark,
         lambda: _reach_of_each_pass(queue),
         lambda: steps.archive_pdfs(work, arrived),
-        lambda: work.publish("backfill_exclusions", given_up),
+        lambda: steps.given_up(work).upsert(failed),
     )
     work.reports.upsert(steps.from_backlog(arrived))
 

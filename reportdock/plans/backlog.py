@@ -37,7 +37,7 @@ def not_yet_loaded(spark: SparkSession, source: str, settings: Settings = DEFAUL
 def backlog_top_n(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the reports that the next backfill would attempt first, without loading anything."""
     work = Workspace(spark, source, settings)
-    return front_of_queue(steps.backlog(work), settings.preview_reports)
+    return front_of_queue(steps.backlog_to_attempt(work), settings.preview_reports)
 
 
 def date_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

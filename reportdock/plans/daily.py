@@ -83,7 +83,7 @@ def _list_skipped(work: Workspace, found: DataFrame) -> None:
 
 def _load_both_phases(work: Workspace, label: str) -> Edition:
     found, missing = concurrently(
-        work.spark, lambda: _newly_listed(work), lambda: materialize(steps.backlog(work))
+        work.spark, lambda: _newly_listed(work), lambda: materialize(steps.backlog_to_attempt(work))
     )
     listed = steps.with_pdf_only(found)
 

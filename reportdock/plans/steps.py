@@ -13,11 +13,12 @@ from reportdock.operators.joins import in_range_of
 from reportdock.operators.records import first_sightings
 from reportdock.operators.screening import eligible, screen, until_first_known
 from reportdock.operators.universe import listed_companies
-from reportdock.schemas import RECORD
+from reportdock.schemas import RECORD, REPORT_KEY
 from reportdock.sources.editions import Edition
 from reportdock.sources.folders import materialize
 from reportdock.sources.objects import put_objects
 from reportdock.sources.page_html import CELL_COLUMNS
+from reportdock.sources.stored_table import StoredTable
 from reportdock.workspace import Workspace
 
 # Which report a row shows and where and when it was seen: all that the stop rule needs.
@@ -30,12 +31,26 @@ def universe(work: Workspace) -> DataFrame:
     return listed_companies(work.read("company_mapping"), work.read("companyinfo"))
 
 
+def given_up(work: Workspace) -> StoredTable:
+    """The reports that the backfill no longer attempts. Delete a key to have it tried again."""
+    columns = {"country": "string", "versionid": "bigint", "outcome": "string"}
+    return work.table("backfill_exclusions", columns, REPORT_KEY)
+
+
 def backlog(work: Workspace) -> DataFrame:
-    """The staged rows that the backfill may load."""
+    """The staged rows that are missing from the report table."""
     staging, loaded = work.read("research_staging"), work.read("broker_research")
     return backlog_rows(staging, loaded, universe(work), work.settings)
 
 
+def backlog_to_attempt(work: Workspace) -> DataFrame:
+    """The `backlog` without the reports that were `given_up`."""
+    exclusions = given_up(work)
+    if not exclusions.editions.complete():
+        return backlog(work)
+    return absent_from(backlog(work), exclusions.read(), REPORT_KEY)
+
+
 def screened(work: Workspace, pages: DataFrame | None = None) -> DataFrame:
     """The parsed captures of `pages`, or of all pages, each with its `rejection`."""
     captures = parse_captures(work.read("listing_pages") if pages is None else pages)

@@ -1,5 +1,6 @@
 """Resuming stopped runs, replaying days, and collecting company histories."""
 
+from collections import Counter
 from datetime import date
 from itertools import groupby, takewhile
 from operator import itemgetter
@@ -10,8 +11,9 @@ from reportdock.plans.recovery import (
     resume_stopped_runs,
 )
 from reportdock.schemas import CAPTURE_ORDER, LISTING_KEY, LISTING_ORDER, RECORD, REPORT_KEY
+from tests.extremes import extreme_tables
 from tests.samples import COUNTRY, UNIVERSE, at, batch_file, page, path_of, pdfs, record, scrape_run
-from tests.tables import bag, read_source, run, stated, values
+from tests.tables import bag, read_source, run, stated, values, write_source
 
 
 def test_resuming_is_safe_to_interrupt_and_happens_once(workspace, stopped_before):
@@ -38,8 +40,7 @@ def test_resuming_is_safe_to_interrupt_and_happens_once(workspace, stopped_befor
     assert values(work.archive.read(), "object_key") == [path_of(3)]
 
 
-def test_replay_matches_a_walk_through_the_days(spark, data_root):
-    source = data_root / "sf0.01"
+def walk_through_the_days(source) -> Counter:
     listing_of, key_of = itemgetter(*LISTING_KEY), itemgetter(*REPORT_KEY)
     days = {}
     for captured in sorted(read_source(source, "listing_pages"), key=itemgetter("captured_at")):
@@ -59,7 +60,12 @@ def test_replay_matches_a_walk_through_the_days(spark, data_root):
             if row["versionid"] in arrived:
                 added.setdefault(key_of(row), (*itemgetter(*RECORD)(row), day))
         known |= added.keys()
-    assert bag(replay_days_in_order(spark, str(source))) == dict.fromkeys(added.values(), 1)
+    return Counter(added.values())
+
+
+def test_replay_matches_a_walk_through_the_days(spark, data_root, tmp_path):
+    for source in [str(data_root / "sf0.01"), write_source(tmp_path, **extreme_tables(seed=2))]:
+        assert bag(replay_days_in_order(spark, source)) == walk_through_the_days(source) != {}
 
 
 def test_replay_goes_on_with_the_first_uncommitted_day(workspace, stopped_before):
