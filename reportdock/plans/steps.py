@@ -9,7 +9,7 @@ from reportdock.functions.names import archive_path
 from reportdock.operators.backlog import backlog_rows
 from reportdock.operators.documents import as_documents, with_outcome
 from reportdock.operators.grid import parse_captures, to_records
-from reportdock.operators.joins import in_range_of
+from reportdock.operators.joins import absent_from, in_range_of
 from reportdock.operators.records import first_sightings
 from reportdock.operators.screening import eligible, screen, until_first_known
 from reportdock.operators.universe import listed_companies

@@ -15,8 +15,9 @@ class Settings:
     # Tables that are not Parquet in the source folder, each with the options of Spark's reader, as
     # in {"companyinfo": {"format": "csv", "path": "...", "header": "true"}}.
     readers: dict[str, dict[str, str]] = field(default_factory=dict)
-    # If set, the reports in this folder take the place of the `downloaded_files` table.
-    download_folder: str | None = None
+    # Folders of plain files that take the place of `listing_pages`, `downloaded_files`,
+    # `batch_files` or `zip_bundles`, as in {"downloaded_files": "/data/downloads"}.
+    folders: dict[str, str] = field(default_factory=dict)
     # If set, every archived document is also put there as an object of its own.
     object_store: str | None = None
     # The encoding of exported records: "UTF-16" or "UTF-8".

@@ -1,43 +1,17 @@
-"""Rows as single files: a download folder to read, and an object store or a folder to fill."""
+"""Writing rows as one file or object each, for readers that are not Spark."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
-from reportdock.functions.names import REPORT_EXTENSIONS
 from reportdock.sources.folders import qualified
 from reportdock.tasks import send_with_tasks
 
 send_with_tasks(__name__)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_download_folder(
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    extensions: Sequence[str] = REPORT_EXTENSIONS,
-) -> DataFrame:
-    """The files with these extensions, in the shape of the `downloaded_files` table.
-
-    Their bytes are read only if `content` is used. Spark does not list files of zero bytes, so an
-    empty one counts as not having arrived.
-    """
-    pattern = "*.{" + ",".join(extensions) + "}"
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        "content",
-    )
-
 
 def put_objects(documents: DataFrame, root: str, overwrite: bool = True) -> None:
     """Write each row's `content`, bytes or text, to `<root>/<object_key>`, from the executors.

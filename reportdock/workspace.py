@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reportdock.schemas import ATTEMPT, DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, ddl
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.editions import Editions
+from reportdock.sources.file_tables import read_file_table
 from reportdock.sources.folders import new_shared_folder, size_in_bytes
-from reportdock.sources.objects import read_download_folder
 from reportdock.sources.stored_table import StoredTable
 
 # Tables whose rows are whole files that are costly to decode, with their id columns.
-_FILE_TABLES = {"listing_pages": "page_id", "batch_files": "batch_id", "zip_bundles": "bundle_id"}
+_DECODED = {"listing_pages": "page_id", "batch_files": "batch_id", "zip_bundles": "bundle_id"}
 # By default Spark gives a scan task no less than this, however costly its rows are.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -51,8 +51,8 @@ class Workspace:
         reader = self.spark.readStream
         if self.settings.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
-        if name == "downloaded_files" and self.settings.download_folder:
-            return read_download_folder(reader, self.settings.download_folder)
+        if name in self.settings.folders:
+            return read_file_table(reader, name, self.settings.folders[name])
         # As a glob, the path may name a single file as well as a folder.
         rows = reader.schema(ddl(TABLES[name])).parquet(f"{self.source}/{{{name}.parquet}}")
         return self._spread(name, rows)
@@ -88,8 +88,8 @@ class Workspace:
         return self.spark.read.parquet(*(edition.path for edition in self.output(name).complete()))
 
     def _delivered(self, name: str) -> DataFrame:
-        if name == "downloaded_files" and self.settings.download_folder:
-            return read_download_folder(self.spark.read, self.settings.download_folder)
+        if name in self.settings.folders:
+            return read_file_table(self.spark.read, name, self.settings.folders[name])
         if name in self.settings.readers:
             typed = [F.col(column).cast(data_type) for column, data_type in TABLES[name].items()]
             return self.as_declared(name).select(*typed).toDF(*TABLES[name])
@@ -104,9 +104,9 @@ class Workspace:
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share a small table of files among all cores. A large one is never shuffled."""
-        if name not in _FILE_TABLES or name in self.settings.readers:
+        if name not in _DECODED or name in self.settings.readers | self.settings.folders:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         if size_in_bytes(self.spark, self.source_path(name)) >= cores * _SMALLEST_SPLIT:
             return rows
-        return rows.repartition(cores, _FILE_TABLES[name])
+        return rows.repartition(cores, _DECODED[name])

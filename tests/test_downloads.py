@@ -81,7 +81,8 @@ def test_outcomes_can_come_from_the_non_empty_files_of_a_folder(workspace, tmp_p
     for name in ["1.pdf", "2.pdf", "2.htm", "3.xlsx", "4.pdf.crdownload", "4 (1).pdf", "4.PDF"]:
         (folder / name).write_bytes(b"x")
     (folder / "5.pdf").write_bytes(b"")
-    work = workspace({"download_folder": str(folder)}, research_staging=[*map(staged, range(1, 6))])
+    settings = {"folders": {"downloaded_files": str(folder)}}
+    work = workspace(settings, research_staging=[*map(staged, range(1, 6))])
     assert values(run(downloads.document_outcomes, work), "versionid", "outcome", "files") == [
         (1, "pdf", 1),
         (2, "html", 2),

@@ -99,7 +99,8 @@ def test_a_stream_keeps_its_quarantine_but_no_scratch_and_idles_without_new_page
 def test_documents_can_be_streamed_from_a_download_folder(workspace, tmp_path):
     folder = tmp_path / "downloads"
     folder.mkdir()
-    work = workspace({"download_folder": str(folder)}, research_staging=[staged(1), staged(2)])
+    settings = {"folders": {"downloaded_files": str(folder)}}
+    work = workspace(settings, research_staging=[staged(1), staged(2)])
     for versionid in (1, 2):
         (folder / f"{versionid}.pdf").write_bytes(pdf(versionid))
         run(loads.stream_archive_documents, work)
