@@ -1,6 +1,6 @@
 -- uses: listed_rows, company_listings
 -- Each result row with its verdict, and whether it is eligible and above its listing's stop.
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE
                WHEN misfiltered THEN 'misfiltered'
@@ -23,4 +23,4 @@ SELECT *,
        verdict = 'new' AND NOT bool_or(verdict = 'known') OVER (
            PARTITION BY run_id, country ORDER BY page_no, page_id, pos
        ) AS due
-FROM judged
+FROM checked

@@ -116,11 +116,11 @@ def download_integrity(
 ) -> DataFrame:
     """Check each downloaded file by its name and bytes, and quarantine those that are not 'ok'."""
     work = Workspace(spark, source, settings)
-    judged = inspect_files(work.read("downloaded_files"))
+    files = inspect_files(work.read("downloaded_files"))
     # The bytes are read once, and kept only for the files that go to quarantine.
-    judged = materialize(judged.withColumn("content", F.expr("IF(verdict = 'ok', NULL, content)")))
-    work.publish("quarantine/bad_downloads", judged.where("verdict <> 'ok'"))
-    return judged.select("file_id", "extension", "size_bytes", "kind", "verdict")
+    files = materialize(files.withColumn("content", F.expr("IF(verdict = 'ok', NULL, content)")))
+    work.publish("quarantine/bad_downloads", files.where("verdict <> 'ok'"))
+    return files.select("file_id", "extension", "size_bytes", "kind", "verdict")
 
 
 def rename_titled_downloads(

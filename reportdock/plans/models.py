@@ -1,4 +1,4 @@
-"""Models learnt from earlier reports and judged on later ones."""
+"""Models learnt from earlier reports and tested on later ones."""
 
 import json
 

@@ -1,10 +1,10 @@
--- uses: checked_pages, judged_rows, pdf_only_reports
+-- uses: checked_pages, screened_rows, pdf_only_reports
 WITH staged AS (
     SELECT page_id, pos, verdict, due, usable,
            row_number() OVER (
                PARTITION BY country, versionid, usable ORDER BY captured_at, page_id, pos
            ) AS sighting
-    FROM (SELECT *, due AND versionid IN (FROM pdf_only_reports) AS usable FROM judged_rows)
+    FROM (SELECT *, due AND versionid IN (FROM pdf_only_reports) AS usable FROM screened_rows)
 )
 SELECT capture_day, country, count(pos) AS listed,
        count(*) FILTER (verdict IN ('known', 'new')) AS eligible,

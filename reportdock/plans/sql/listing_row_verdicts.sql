@@ -1,2 +1,2 @@
--- uses: judged_rows
-SELECT page_id, pos, country, versionid, verdict FROM judged_rows
+-- uses: screened_rows
+SELECT page_id, pos, country, versionid, verdict FROM screened_rows

@@ -1,4 +1,4 @@
--- uses: batch_records, judged_rows, pdf_only_reports
+-- uses: batch_records, screened_rows, pdf_only_reports
 WITH stopped AS (
     SELECT run_id FROM scrape_runs WHERE finished_at IS NULL
 ), from_files AS (
@@ -10,7 +10,7 @@ WITH stopped AS (
     )
 ), from_pages AS (
     SELECT *, 'listing' AS origin
-    FROM judged_rows
+    FROM screened_rows
     SEMI JOIN stopped USING (run_id)
     SEMI JOIN pdf_only_reports USING (versionid)
     ANTI JOIN from_files USING (country, versionid)

@@ -1,5 +1,5 @@
 -- uses: company_listings
-WITH judged AS (
+WITH checked AS (
     SELECT country, snowflake_companyid, count(*) AS reports,
            CASE
                WHEN snowflake_companyid = -1 THEN 'no_company'
@@ -17,4 +17,4 @@ WITH judged AS (
     WHERE snowflake_companyid IS NOT NULL
     GROUP BY country, snowflake_companyid
 )
-SELECT *, status IN ('no_company', 'listed') AS accepted FROM judged
+SELECT *, status IN ('no_company', 'listed') AS accepted FROM checked

@@ -28,6 +28,7 @@ class Settings:
     portal_url: str = "https://portal.example"
     # How many tasks fetch from the portal at once; by default, one per core.
     fetch_tasks: int | None = None
+    # The pause between two attempts to fetch a document.
     retry_seconds: float = 3
     # A search covers this many days, ending with the day of the run.
     search_days: int = 3
@@ -52,7 +53,7 @@ class Settings:
         "São Torvão",
     )
 
-    # Models learn from reports published before these days and are judged on the rest.
+    # Models learn from reports published before these days and are tested on the rest.
     train_before: date = date(2023, 9, 1)
     forecast_from: date = date(2024, 1, 22)
 
@@ -64,12 +65,14 @@ class Settings:
     @classmethod
     def from_json(cls, text: str) -> "Settings":
         """Read settings from a JSON object, with dates written as `yyyy-MM-dd`."""
-        dates = {setting.name for setting in fields(cls) if setting.type is date}
+        types = {setting.name: setting.type for setting in fields(cls)}
         values = json.loads(text)
         for name, value in values.items():
-            if name in dates:
+            if types.get(name) is date:
                 values[name] = date.fromisoformat(value)
-            elif isinstance(value, list):
+            elif types.get(name) == tuple[str, ...]:
+                if not isinstance(value, list):
+                    raise TypeError(f"{name} must be a list, not {value!r}")
                 values[name] = tuple(value)
         return cls(**values)
 

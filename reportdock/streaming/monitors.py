@@ -84,7 +84,7 @@ def stream_listing_progress(
     """Keep `listing_progress`: each listing's first loaded report, and the new ones above it.
 
     Once a listing has a stop, its remaining pages need not be captured. Whether a report is loaded
-    is judged when its page arrives, so loading the new ones later does not move the stop.
+    is settled when its page arrives, so loading the new ones later does not move the stop.
     """
     work = Workspace(spark, source, settings)
     log = work.table("listing_facts", _LISTING_FACTS)

@@ -36,7 +36,9 @@ def deliver(source: Path | str, name: str, rows: list[dict]) -> None:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
     folder = Path(source) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def read_source(source: Path | str, name: str) -> list[dict]:

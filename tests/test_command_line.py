@@ -34,6 +34,7 @@ def test_the_readme_describes_every_job():
     assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
 
 
-def test_a_misspelt_setting_is_an_error():
-    with pytest.raises(TypeError, match="workspce"):
-        Settings.from_json('{"workspce": "x"}')
+@pytest.mark.parametrize("name", ["workspce", "backfill_excluded_brokers"])
+def test_a_misspelt_setting_or_a_text_for_a_list_is_an_error(name):
+    with pytest.raises(TypeError, match=name):
+        Settings.from_json(json.dumps({name: "x"}))

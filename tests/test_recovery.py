@@ -45,7 +45,7 @@ def walk_through_the_days(source) -> Counter:
     days = {}
     for captured in sorted(read_source(source, "listing_pages"), key=itemgetter("captured_at")):
         days.setdefault(listing_of(captured), captured["captured_at"].date())
-    rows = stated(source, "judged_rows").to_pylist()
+    rows = stated(source, "screened_rows").to_pylist()
     rows = [row for row in rows if row["verdict"] in ("new", "known")]
     rows.sort(key=itemgetter(*LISTING_KEY, *LISTING_ORDER))
 

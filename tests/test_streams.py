@@ -1,6 +1,8 @@
 """Streams end the same, however their input is ordered, cut into batches and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from reportdock.jobs import JOBS
 from reportdock.schemas import TABLES
 from reportdock.streaming import loads, monitors, runner
-from tests.samples import at, download, page, path_of, pdf, scrape_run, staged
+from tests.samples import UNIVERSE, at, download, page, path_of, pdf, scrape_run, staged
 from tests.tables import assert_same, deliver, read_source, run, stated, values
 
 # Each stream's inputs, and the table that it writes last in a batch.
@@ -105,3 +107,21 @@ def test_documents_can_be_streamed_from_a_download_folder(workspace, tmp_path):
         (folder / f"{versionid}.pdf").write_bytes(pdf(versionid))
         run(loads.stream_archive_documents, work)
     assert values(work.archive.read(), "content") == [pdf(1), pdf(2)]
+
+
+def test_a_polling_stream_runs_until_it_is_stopped(spark, workspace):
+    work = workspace({"poll_seconds": 1}, **UNIVERSE)
+    with ThreadPoolExecutor(1) as pool:
+        queue = pool.submit(run, loads.stream_backlog, work)
+        while not (spark.streams.active or queue.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(work.source, "research_staging", [staged(1)])
+            # The first call may be answered by a poll that began before the delivery.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(queue.result(), "object_key") == [path_of(1)]
