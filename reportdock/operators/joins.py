@@ -53,11 +53,19 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_to_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of rows that hold whole files with narrow rows that say which are wanted.
 
-    The narrow rows, which should be materialized, are counted. If they are few they are broadcast
-    and no file moves; otherwise the files are shuffled once, but never sorted or held in memory.
+    The narrow rows should be materialized.
     """
-    strategy = "broadcast" if wanted.count() <= BROADCAST_ROWS else "shuffle_hash"
-    return files.join(wanted.hint(strategy), list(keys))
+    return files.join(sized_for_join(wanted), list(keys))
+
+
+def sized_for_join(narrow: DataFrame, entries: int | None = None) -> DataFrame:
+    """Choose by their number how narrow rows meet wide ones; they are counted unless it is given.
+
+    If they are few they are broadcast and no wide row moves. Otherwise the wide rows are shuffled
+    once, but never sorted or held in memory.
+    """
+    few = (narrow.count() if entries is None else entries) <= BROADCAST_ROWS
+    return narrow.hint("broadcast" if few else "shuffle_hash")
 
 
 def in_range_of(batch: DataFrame, column: str) -> Column:

@@ -52,6 +52,16 @@ def new_shared_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared.rstrip('/')}/reportdock-{prefix}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Make an empty folder in the shared one, to be removed when the application ends."""
+    folder = new_shared_folder(spark, "scratch")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and return a scan of it.
 
@@ -59,11 +69,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     only the columns it needs. The folder made for it is removed when the application ends.
     """
     spark = frame.sparkSession
-    folder = new_shared_folder(spark, "scratch")
-    frame.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
-    file_system.deleteOnExit(path)
-    _made_in_scope.get([]).append(folder)
+    folder = new_scratch_folder(spark)
+    frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
