@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from reportdock.functions.text import first_match
 
-# The portal's format code for PDF, and what a listed link must contain for its row to be loaded.
-PDF_FORMAT = "4"
+# The portal's format code for PDF, as a listed link must contain it for its row to be loaded.
 PDF_FORMAT_MARK = "formatType=4&"
 
 

@@ -19,11 +19,10 @@ from reportdock.operators.ordering import running_totals
 from reportdock.operators.records import best_records
 from reportdock.plans import steps
 from reportdock.schemas import RECORD, REPORT_KEY
-from reportdock.settings import DEFAULTS, Settings
+from reportdock.settings import ATTEMPTS, DEFAULTS, Settings
 from reportdock.sources.csv_files import batch_file_writer
 from reportdock.sources.folders import materialize
 from reportdock.sources.objects import put_objects
-from reportdock.sources.portal import ATTEMPTS
 from reportdock.tasks import concurrently
 from reportdock.workspace import Workspace
 

@@ -1,23 +1,14 @@
-"""Getting documents from the portal, and checking what has arrived."""
+"""Asking for documents, and checking what has arrived."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportdock.functions.links import PDF_FORMAT, document_url, parameter
+from reportdock.functions.links import document_url, parameter
 from reportdock.functions.names import file_title, pdf_name
-from reportdock.operators.documents import (
-    ARRIVAL_ORDER,
-    deliveries,
-    inspect_files,
-    outcome,
-    report_files,
-)
-from reportdock.operators.joins import absent_from, distinct_keys, join_to_files, lookup
-from reportdock.operators.office import Converter, convert_files, text_only_pdf
-from reportdock.operators.ordering import last_per_key
+from reportdock.operators.documents import deliveries, inspect_files, outcome, report_files
+from reportdock.operators.joins import absent_from, distinct_keys, lookup
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
-from reportdock.sources.portal import ATTEMPTS, Transport, fetch, url_transport
 from reportdock.workspace import Workspace
 
 
@@ -27,73 +18,16 @@ def download_requests(spark: SparkSession, source: str, settings: Settings = DEF
     `id_matches` is false where a link names another report than the row that holds it.
     """
     work = Workspace(spark, source, settings)
-    return work.publish("request_queue", _open_requests(work))
-
-
-def _open_requests(work: Workspace) -> DataFrame:
     links = work.read("research_staging").select("versionid", "path_to_s3").dropna()
     unfetched = absent_from(links, report_files(work.read("downloaded_files")), ["versionid"])
-    return unfetched.distinct().select(
+    requests = unfetched.distinct().select(
         "versionid",
-        document_url(work.settings.portal_url, "path_to_s3").alias("url"),
+        document_url(settings.portal_url, "path_to_s3").alias("url"),
         parameter("path_to_s3", "versionId").alias("link_version"),
         parameter("path_to_s3", "formatType").alias("link_format"),
         F.expr("link_version <=> string(versionid) AS id_matches"),
     )
-
-
-def fetch_documents(
-    spark: SparkSession,
-    source: str,
-    settings: Settings = DEFAULTS,
-    transport: Transport | None = None,
-) -> DataFrame:
-    """Fetch the document of every staged report that has no file yet.
-
-    The files join the workspace's downloads, where the loads find them. Links that name another
-    report or lead to another host are not followed.
-    """
-    work = Workspace(spark, source, settings)
-    on_portal = F.col("url").startswith(f"{settings.portal_url}/")
-    requests = _open_requests(work).where(F.col("id_matches") & on_portal)
-    return fetch_requests(work, requests, transport or url_transport())
-
-
-def fetch_requests(work: Workspace, requests: DataFrame, transport: Transport) -> DataFrame:
-    """Fetch one document per `versionid` from its `url`s, those whose `link_format` is PDF first.
-
-    A report gets four attempts of 30 seconds; if all fail it is skipped and the job goes on.
-    Returns one row per report with its attempts and either the file's name and size or the error.
-    """
-    # Spark applies a rank limit before the shuffle too, so a report with many links costs nothing.
-    best_first = Window.partitionBy("versionid").orderBy(
-        ~F.col("link_format").eqNullSafe(PDF_FORMAT), "url"
-    )
-    per_report = (
-        requests.withColumn("attempt", F.row_number().over(best_first))
-        .where(F.col("attempt") <= ATTEMPTS)
-        .groupBy("versionid")
-        .agg(F.expr("sort_array(collect_list(struct(attempt, url))).url AS urls"))
-    )
-    tasks = work.settings.fetch_tasks or work.spark.sparkContext.defaultParallelism
-    fetched = fetch(per_report.repartition(tasks), transport, work.settings.retry_seconds)
-    outside_runs = fetched.withColumn("run_id", F.lit(None).cast("bigint"))
-    return _add_downloads(work, outside_runs).drop("source_name")
-
-
-def _add_downloads(work: Workspace, results: DataFrame) -> DataFrame:
-    """Append new files, and the failures to get one, to the downloads; return how each went."""
-    rows = results.withColumn("file_id", F.xxhash64("versionid", "arrived_at"))
-    edition = work.downloads.upsert(rows.withColumnRenamed("versionid", "report_id"))
-    return work.downloads.written_by(edition).selectExpr(
-        "report_id AS versionid",
-        "source_name",
-        "attempts",
-        "error IS NULL AS succeeded",
-        "file_name",
-        "bigint(length(content)) AS size_bytes",
-        "error",
-    )
+    return work.publish("request_queue", requests)
 
 
 def document_outcomes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -138,28 +72,3 @@ def rename_titled_downloads(
     new_name = F.when(F.col("candidates") == 1, pdf_name(F.col("least")))
     titled = lookup(named, titles, ["file_name"], "inner")
     return titled.select("file_id", "file_name", "candidates", new_name.alias("new_name"))
-
-
-def convert_office_documents(
-    spark: SparkSession,
-    source: str,
-    settings: Settings = DEFAULTS,
-    converter: Converter = text_only_pdf,
-) -> DataFrame:
-    """Convert to PDF the newest Word or Excel file of each report that has no PDF.
-
-    The PDFs join the workspace's downloads, where the loads find them. A file that cannot be
-    converted is reported with its error, and the job goes on.
-    """
-    work = Workspace(spark, source, settings)
-    downloads = work.read("downloaded_files")
-    files = report_files(downloads).select("versionid", "extension", "file_name", *ARRIVAL_ORDER)
-    office = files.where("extension IN ('docx', 'xlsx')")
-    newest = last_per_key(office, ["versionid"], ARRIVAL_ORDER).drop("arrived_at")
-    wanted = materialize(absent_from(newest, files.where("extension = 'pdf'"), ["versionid"]))
-    converted = (
-        convert_files(join_to_files(downloads, wanted, ["file_id", "file_name"]), converter)
-        .withColumnRenamed("file_name", "source_name")
-        .withColumn("file_name", F.when(F.col("error").isNull(), pdf_name(F.col("versionid"))))
-    )
-    return _add_downloads(work, converted.drop("extension")).drop("attempts")

@@ -27,14 +27,6 @@ LINEAGE: Schema = {
 # What the archive holds beyond its listing. `source_id` names the downloaded file or the bundle.
 DOCUMENT: Schema = {"source_id": "bigint", "sha256": "string", "content": "binary"}
 
-# How the jobs here fared in getting a file, by fetching it or by converting `source_name`.
-ATTEMPT: Schema = {
-    "report_id": "bigint",
-    "attempts": "int",
-    "source_name": "string",
-    "error": "string",
-}
-
 TABLES: dict[str, Schema] = {
     "listing_pages": {
         "page_id": "bigint",

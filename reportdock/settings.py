@@ -4,6 +4,10 @@ import json
 from dataclasses import dataclass, field, fields
 from datetime import date
 
+# How often the crawler asks the portal for a document, and how long it waits each time.
+ATTEMPTS = 4
+SECONDS_PER_ATTEMPT = 30
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -26,10 +30,6 @@ class Settings:
     notify: tuple[str, ...] = ()
 
     portal_url: str = "https://portal.example"
-    # How many tasks fetch from the portal at once; by default, one per core.
-    fetch_tasks: int | None = None
-    # The pause between two attempts to fetch a document.
-    retry_seconds: float = 3
     # A search covers this many days, ending with the day of the run.
     search_days: int = 3
     # Listed reports of this broker are never loaded.

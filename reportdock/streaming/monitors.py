@@ -15,9 +15,8 @@ from reportdock.operators.ordering import numbered
 from reportdock.operators.screening import flag_before_stop
 from reportdock.plans import steps
 from reportdock.schemas import LISTING_KEY, REPORT_KEY
-from reportdock.settings import DEFAULTS, Settings
+from reportdock.settings import ATTEMPTS, DEFAULTS, SECONDS_PER_ATTEMPT, Settings
 from reportdock.sources.folders import materialize
-from reportdock.sources.portal import ATTEMPTS, SECONDS_PER_ATTEMPT
 from reportdock.streaming.runner import append_and_recall, follow
 from reportdock.workspace import Workspace
 

@@ -1,80 +1,10 @@
-"""Fetching, checking and converting documents. The portal and the broken files are made up."""
+"""Checking downloaded documents. The broken files are made up for the tests."""
 
-import re
-import urllib.error
-
-import pytest
-from pyspark import TaskContext
-
-from reportdock.operators.office import text_only_pdf
 from reportdock.plans import downloads
-from reportdock.sources.portal import url_transport
-from tests.samples import at, download, link_to, pdf, pdfs, staged, zipped
+from tests.samples import download, pdf, staged
 from tests.tables import run, values
 
 
-def word_file(*paragraphs: str) -> bytes:
-    body = "".join(f"<w:p><w:r><w:t>{text}</w:t></w:r></w:p>" for text in paragraphs)
-    return zipped({"word/document.xml": f'<w:document xmlns:w="urn:w">{body}</w:document>'})
-
-
-def lines_of(document: bytes) -> list[str]:
-    shown = re.findall(r"<(\w*)> Tj", document.decode())
-    return [bytes.fromhex(line).decode("cp1252") for line in shown]
-
-
-def test_fetching_retries_skips_and_remembers(workspace):
-    calls = []
-
-    def portal(url, seconds):
-        assert seconds == 30 and url.startswith("https://portal.example/get?")
-        calls.append(url)
-        if "versionId=3" in url or ("versionId=2" in url and calls.count(url) < 4):
-            raise TimeoutError("no answer")
-        return ("application/pdf", b"%PDF-") if "formatType=4" in url else ("text/html", b"<p>")
-
-    work = workspace(
-        {"retry_seconds": 0.01},
-        research_staging=[
-            *map(staged, [1, 1, 2, 3, 4]),
-            staged(1, path_to_s3="/get?formatType=1&versionId=1"),
-            staged(5, path_to_s3="/get?formatType=1&versionId=5"),
-            staged(6, path_to_s3=link_to(7)),
-            staged(8, path_to_s3=".elsewhere.test" + link_to(8)),
-        ],
-        downloaded_files=pdfs(4),
-    )
-    fetched = run(downloads.fetch_documents, work, transport=portal)
-    assert values(fetched, "versionid", "attempts", "file_name", "error") == [
-        (1, 1, "1.pdf", None),
-        (2, 4, "2.pdf", None),
-        (3, 4, None, "TimeoutError: no answer"),
-        (5, 1, "5.html", None),
-    ]
-    names = values(work.read("downloaded_files"), "file_name")
-    assert names == ["1.pdf", "2.pdf", "4.pdf", "5.html"]
-    assert values(run(downloads.fetch_documents, work, transport=portal), "versionid") == [3]
-
-
-def test_fetching_uses_as_many_tasks_as_asked_for(workspace):
-    def portal(url, seconds):
-        return "application/pdf", b"%d" % TaskContext.get().partitionId()
-
-    work = workspace({"fetch_tasks": 4}, research_staging=[*map(staged, range(40))])
-    run(downloads.fetch_documents, work, transport=portal)
-    assert len(set(values(work.read("downloaded_files"), "content"))) == 4
-
-
-def test_the_url_transport_reads_whole_documents_within_its_time(tmp_path):
-    document = tmp_path / "a report.pdf"
-    document.write_bytes(pdf("x" * 3_000_000))
-    assert url_transport()(f"file://{document}#", 30) == ("application/pdf", document.read_bytes())
-    with pytest.raises(TimeoutError):
-        url_transport()(document.as_uri(), 0)
-    with pytest.raises(urllib.error.URLError):
-        url_transport()((tmp_path / "absent.pdf").as_uri(), 30)
-
-
 def test_outcomes_can_come_from_the_non_empty_files_of_a_folder(workspace, tmp_path):
     folder = tmp_path / "downloads"
     folder.mkdir()
@@ -111,42 +41,3 @@ def test_bad_downloads_are_quarantined_with_their_bytes(workspace):
     quarantined = work.published("quarantine/bad_downloads")
     bad = sorted(case for case in cases if case[2] != "ok")
     assert values(quarantined, "file_name", "content", "verdict") == bad
-
-
-def test_converted_files_become_their_reports_pdfs(workspace):
-    files = [
-        download(1, "1.docx", content=word_file("Old")),
-        download(2, "1.docx", content=word_file("Café (new)"), arrived_at=at(1)),
-        download(3, "2.docx", content=b"<p>Sign in</p>"),
-        download(4, "3.docx", content=word_file("Not needed")),
-        download(5, "3.pdf"),
-        download(6, "4.docx", content=word_file("실적")),
-    ]
-    work = workspace(downloaded_files=files, research_staging=[staged(1), staged(2)])
-    converted = values(run(downloads.convert_office_documents, work), "versionid", "succeeded")
-    assert converted == [(1, True), (2, False), (4, False)]
-    (document,) = values(work.read("downloaded_files").where("file_name = '1.pdf'"), "content")
-    assert lines_of(document) == ["Café (new)"]
-    outcomes = values(run(downloads.document_outcomes, work), "versionid", "outcome")
-    assert outcomes == [(1, "pdf"), (2, "office")]
-
-
-def test_a_long_text_is_converted_whole_into_a_well_formed_pdf():
-    words = [f"word{n}" for n in range(5000)]
-    document = text_only_pdf(word_file(" ".join(words)), "docx")
-    assert " ".join(lines_of(document)).split() == words
-    offsets = [int(offset) for offset in re.findall(rb"(\d{10}) 00000 n", document)]
-    assert len(offsets) == document.count(b"endobj") > 5
-    assert all(document.startswith(b"%d 0 obj" % n, start) for n, start in enumerate(offsets, 1))
-    assert document.startswith(b"xref", int(document.split()[-2]))
-
-
-def test_workbooks_show_shared_inline_and_numeric_cells():
-    cells = '<c t="s"><v>1</v></c><c><f>1+1</f><v>2</v></c><c t="inlineStr"><is><t>bn</t></is></c>'
-    workbook = {
-        "xl/workbook.xml": '<workbook xmlns="urn:x"><sheet name="Model"/></workbook>',
-        "xl/sharedStrings.xml": '<sst xmlns="urn:x"><si><t>x</t></si><si><t>Sales</t></si></sst>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="urn:x"><row>{cells}</row></worksheet>',
-    }
-    document = text_only_pdf(zipped(workbook), "xlsx")
-    assert lines_of(document) == ["Sheets: Model", "", "Sales | 2 | bn"]
