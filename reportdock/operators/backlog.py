@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reportdock.operators.joins import absent_from, lookup
 from reportdock.operators.ordering import first_rows, numbered, running_totals
 from reportdock.operators.records import best_records
-from reportdock.schemas import COMPANY_KEY, NO_COMPANY
+from reportdock.schemas import COMPANY_KEY, NO_COMPANY, REPORT_KEY
 from reportdock.settings import Settings
 
 # For the backlog, a report is loaded if its version id and company are, under any country.
@@ -56,6 +56,17 @@ def front_of_queue(backlog: DataFrame, quota: int) -> DataFrame:
     return first_rows(best_records(backlog.drop("links")), queue_order(), quota)
 
 
+def preview_of_queue(backlog: DataFrame, count: int) -> DataFrame:
+    """The `front_of_queue`, in order, for a count small enough to be looked at.
+
+    Reports are ranked by key and date alone, and only the winners' whole rows are compared.
+    """
+    dated = backlog.groupBy(*REPORT_KEY).agg(F.max("date_published").alias("date_published"))
+    winners = dated.orderBy(*queue_order()).limit(count).select("versionid").collect()
+    rows = backlog.where(F.col("versionid").isin([winner.versionid for winner in winners]))
+    return best_records(rows.drop("links")).orderBy(*queue_order()).limit(count)
+
+
 def daily_quota(jitter: int) -> Column:
     """A run's `download_count`, moved by up to `jitter` in a way that a restart repeats."""
     return F.expr(

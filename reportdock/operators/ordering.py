@@ -14,9 +14,6 @@ from reportdock.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
-# Spark's top-k sends k rows of every partition to a single task. It is used up to this many in all.
-ONE_TASK_ROWS = 100_000
-
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -37,9 +34,6 @@ def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
     The leading slices are taken whole, and only the slice in which the count ends is sorted.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if count * partitions <= ONE_TASK_ROWS:
-        return rows.orderBy(*order).limit(count)
     sliced = _in_slices(rows, order)
     for number, size in sorted(sliced.groupBy("_slice").count().collect()):
         if size >= count:

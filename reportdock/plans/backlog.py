@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportdock.functions.lists import broker_entries
-from reportdock.operators.backlog import front_of_queue, open_rows
+from reportdock.operators.backlog import open_rows, preview_of_queue
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.joins import absent_from, lookup
 from reportdock.operators.ordering import running_totals
@@ -37,7 +37,7 @@ def not_yet_loaded(spark: SparkSession, source: str, settings: Settings = DEFAUL
 def backlog_top_n(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the reports that the next backfill would attempt first, without loading anything."""
     work = Workspace(spark, source, settings)
-    return front_of_queue(steps.backlog_to_attempt(work), settings.preview_reports)
+    return preview_of_queue(steps.backlog_to_attempt(work), settings.preview_reports)
 
 
 def date_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -24,12 +24,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create one small UTF-8 file without running a Spark job; fails if it exists."""
     file_system, path = _resolve(spark, location)

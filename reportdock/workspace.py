@@ -9,14 +9,9 @@ from reportdock.schemas import DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, dd
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.editions import Editions
 from reportdock.sources.file_tables import read_file_table
-from reportdock.sources.folders import new_shared_folder, size_in_bytes
+from reportdock.sources.folders import new_shared_folder
 from reportdock.sources.stored_table import StoredTable
 
-# Tables whose rows are whole files that are costly to decode, with their id columns.
-_DECODED = {"listing_pages": "page_id", "batch_files": "batch_id", "zip_bundles": "bundle_id"}
-# By default Spark gives a scan task no less than this, however costly its rows are.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 class Workspace:
     """The source folder, which is only read, and the workspace folder, which takes all writes.
@@ -39,7 +34,7 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with the columns of its source schema."""
         if name not in self._changing:
-            return self._spread(name, self._delivered(name))
+            return self._delivered(name)
         return self._changing[name].read().selectExpr(*TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
@@ -50,8 +45,7 @@ class Workspace:
         if name in self.settings.folders:
             return read_file_table(reader, name, self.settings.folders[name])
         # As a glob, the path may name a single file as well as a folder.
-        rows = reader.schema(ddl(TABLES[name])).parquet(f"{self.source}/{{{name}.parquet}}")
-        return self._spread(name, rows)
+        return reader.schema(ddl(TABLES[name])).parquet(f"{self.source}/{{{name}.parquet}}")
 
     def as_declared(self, name: str) -> DataFrame:
         """A source table with the columns and types that it declares itself."""
@@ -97,12 +91,3 @@ class Workspace:
             self.spark, folder, TABLES[name], keys, optional, seed=lambda: self._delivered(name)
         )
         return self._changing[name]
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share a small table of files among all cores. A large one is never shuffled."""
-        if name not in _DECODED or name in self.settings.readers | self.settings.folders:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        if size_in_bytes(self.spark, self.source_path(name)) >= cores * _SMALLEST_SPLIT:
-            return rows
-        return rows.repartition(cores, _DECODED[name])

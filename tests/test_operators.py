@@ -47,8 +47,7 @@ def test_running_totals_cross_slices(spark, many_slices):
 
 
 @pytest.mark.parametrize("count", [0, 3, 4, 57, 100, 2**40])
-def test_first_rows_with_and_without_slices(spark, many_slices, monkeypatch, count):
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 3 * 7)
+def test_first_rows_across_slices(spark, many_slices, count):
     first = ordering.first_rows(spark.range(100), [F.desc("id")], count)
     assert values(first) == list(range(max(100 - count, 0), 100))
 
