@@ -33,7 +33,7 @@ def download_requests(spark: SparkSession, source: str, settings: Settings = DEF
 def document_outcomes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each staged report whether it arrived as PDF, HTML or office file, or not at all.
 
-    Like every job, it lists a download folder by extension if `settings.folders` names one.
+    Like every job, it lists a download folder if `settings.folders` names one.
     """
     work = Workspace(spark, source, settings)
     expected = distinct_keys(work.read("research_staging"), ["versionid"])

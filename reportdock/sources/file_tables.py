@@ -1,37 +1,88 @@
 """Folders of pages, downloads, batch files or bundles, read as the source tables of those files."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reportdock.functions.names import REPORT_EXTENSIONS
 from reportdock.functions.text import first_match
 from reportdock.schemas import TABLES
+from reportdock.sources.folders import qualified
+from reportdock.tasks import send_with_tasks
+
+send_with_tasks(__name__)
 
-_EXTENSIONS = {
-    "listing_pages": ("html", "htm"),
-    "downloaded_files": REPORT_EXTENSIONS,
-    "batch_files": ("csv",),
-    "zip_bundles": ("zip",),
+# Whatever lies in a download folder is a download, however it is named.
+_NAMES = {
+    "listing_pages": "*.{html,htm}",
+    "downloaded_files": "*",
+    "batch_files": "*.csv",
+    "zip_bundles": "*.zip",
 }
 # A download need not belong to a run, nor a bundle to a company.
 _OPTIONAL = {("downloaded_files", "run_id"), ("zip_bundles", "snowflake_companyid")}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = pa.schema({"path": pa.string(), "millis": pa.int64(), "is_folder": pa.bool_()})
 
 
-def read_file_table(
-    reader: DataFrameReader | DataStreamReader, table: str, folder: str
-) -> DataFrame:
-    """One row of `table` for each file, at any depth, that has one of the table's extensions.
+def read_file_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """One row of `table` for each of its files, at any depth and even if empty.
 
     A row's id and time come from its file, and the columns that describe it from the folders above
     it, as in `run_id=7/country=Veldrany/page_no=2/page.html`. Bytes are read only if they are used.
-    Spark does not list files of zero bytes, so an empty one counts as not having arrived.
+    As everywhere in Spark, names that begin with `.` or `_` are hidden.
     """
-    pattern = "*.{" + ",".join(_EXTENSIONS[table]) + "}"
-    files = reader.load(
-        folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, recursiveFileLookup=True
-    )
+    files = _files(spark.read, table, folder).select("path", "modificationTime", "content")
+    return _as_table(files.union(_empty_files(spark, table, folder)), table)
+
+
+def stream_file_table(reader: DataStreamReader, table: str, folder: str) -> DataFrame:
+    """Like `read_file_table`, as a stream, which does not see empty files."""
+    return _as_table(_files(reader, table, folder), table)
+
+
+def _files(reader: DataFrameReader | DataStreamReader, table: str, folder: str) -> DataFrame:
+    options = {"pathGlobFilter": _NAMES[table], "recursiveFileLookup": True}
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, **options)
+
+
+def _empty_files(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The files that Spark's reader passes over. Executors list them, a subfolder at a time."""
+    uri = qualified(spark, folder)
+    extensions = _NAMES[table].strip("*.{}").split(",")
+    endings = tuple(f".{extension}" if extension else "" for extension in extensions)
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileSystem.from_uri(uri)
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                found = [entry]
+                if entry["is_folder"]:
+                    listing = store.get_file_info(FileSelector(root + entry["path"], False, recursive))
+                    found = [
+                        {
+                            "path": info.path.removeprefix(root),
+                            "millis": (info.mtime_ns or 0) // 1_000_000,
+                            "is_folder": not info.is_file,
+                        }
+                        for info in listing
+                        if (info.size == 0 and info.path.endswith(endings))
+                        or (info.type == FileType.Directory and not recursive)
+                    ]
+                yield pa.RecordBatch.from_pylist(found, _LISTED)
+
+        return entries.mapInArrow(expand, entries.schema).where(~F.col("path").rlike("/[._]"))
+
+    top = spark.sql("SELECT '' AS path, 0L AS millis, true AS is_folder")
+    below = opened(top, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
+    path = F.concat(F.lit(folder.rstrip("/")), "path")
+    return opened(below, recursive=True).select(path, F.timestamp_millis("millis"), F.lit(b""))
+
+
+def _as_table(files: DataFrame, table: str) -> DataFrame:
     id_column, *others = TABLES[table]
     row_id = F.xxhash64("path", "modificationTime").alias(id_column)
     return files.select(row_id, *(_column(table, name).alias(name) for name in others))

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can read, and the shared scratch folder."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +22,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, so that it means the same outside Spark."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    uri = file_system.makeQualified(path).toUri().toASCIIString()
+    # Hadoop has a name of its own for this store.
+    return re.sub(r"\As3a://", "s3://", uri)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

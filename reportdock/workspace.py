@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportdock.schemas import DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, ddl
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.editions import Editions
-from reportdock.sources.file_tables import read_file_table
+from reportdock.sources.file_tables import read_file_table, stream_file_table
 from reportdock.sources.folders import new_shared_folder
 from reportdock.sources.stored_table import StoredTable
 
@@ -43,7 +43,7 @@ class Workspace:
         if self.settings.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
         if name in self.settings.folders:
-            return read_file_table(reader, name, self.settings.folders[name])
+            return stream_file_table(reader, name, self.settings.folders[name])
         # As a glob, the path may name a single file as well as a folder.
         return reader.schema(ddl(TABLES[name])).parquet(f"{self.source}/{{{name}.parquet}}")
 
@@ -79,7 +79,7 @@ class Workspace:
 
     def _delivered(self, name: str) -> DataFrame:
         if name in self.settings.folders:
-            return read_file_table(self.spark.read, name, self.settings.folders[name])
+            return read_file_table(self.spark, name, self.settings.folders[name])
         if name in self.settings.readers:
             typed = [F.col(column).cast(data_type) for column, data_type in TABLES[name].items()]
             return self.as_declared(name).select(*typed).toDF(*TABLES[name])

@@ -2,24 +2,35 @@
 
 from reportdock.plans import downloads
 from tests.samples import download, pdf, staged
-from tests.tables import run, values
+from tests.tables import assert_same, run, values
 
 
-def test_outcomes_can_come_from_the_non_empty_files_of_a_folder(workspace, tmp_path):
-    folder = tmp_path / "downloads"
-    folder.mkdir()
-    for name in ["1.pdf", "2.pdf", "2.htm", "3.xlsx", "4.pdf.crdownload", "4 (1).pdf", "4.PDF"]:
-        (folder / name).write_bytes(b"x")
-    (folder / "5.pdf").write_bytes(b"")
-    settings = {"folders": {"downloaded_files": str(folder)}}
-    work = workspace(settings, research_staging=[*map(staged, range(1, 6))])
-    assert values(run(downloads.document_outcomes, work), "versionid", "outcome", "files") == [
+def test_a_folder_gives_the_same_answers_as_a_table_of_its_files(spark, workspace, tmp_path):
+    files = dict.fromkeys(["1.pdf", "2.pdf", "4.pdf.crdownload", "4 (1).pdf", "4.PDF"], pdf())
+    files |= {"3.xlsx": b"PK", "download": b"x", "5.pdf": b"", "run_id=7/late/2.html": b""}
+    for name, content in (files | {"_SUCCESS": b"", ".trash/6.pdf": b""}).items():
+        (tmp_path / "the folder" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "the folder" / name).write_bytes(content)
+    work = workspace(
+        {"folders": {"downloaded_files": str(tmp_path / "the folder")}},
+        research_staging=[*map(staged, range(1, 7))],
+        downloaded_files=[
+            download(n, name.rpartition("/")[2], content=files[name]) for n, name in enumerate(files)
+        ],
+    )
+    outcomes = run(downloads.document_outcomes, work).drop("first_arrived_at")
+    assert values(outcomes) == [
         (1, "pdf", 1),
         (2, "html", 2),
         (3, "office", 1),
         (4, "missing", 0),
-        (5, "missing", 0),
+        (5, "pdf", 1),
+        (6, "missing", 0),
     ]
+    assert_same(outcomes, downloads.document_outcomes(spark, work.source).drop("first_arrived_at"))
+    verdicts = run(downloads.download_integrity, work).drop("file_id")
+    assert_same(verdicts, downloads.download_integrity(spark, work.source).drop("file_id"))
+    assert values(work.read("downloaded_files").where("run_id = 7"), "file_name") == ["2.html"]
 
 
 def test_bad_downloads_are_quarantined_with_their_bytes(workspace):
