@@ -3,19 +3,19 @@
 import argparse
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 from reportdock.jobs import JOBS
 from reportdock.session import build_session
-from reportdock.settings import DEFAULTS, Settings
+from reportdock.settings import Settings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     arguments = _parser().parse_args(argv)
-    settings = DEFAULTS
-    if arguments.settings:
-        settings = Settings.from_json(arguments.settings.read_text(encoding="utf-8"))
+    given = arguments.settings.read_text(encoding="utf-8") if arguments.settings else "{}"
+    settings = Settings.from_json(given, as_of=datetime.now(UTC).date())
     if arguments.workspace:
         settings = replace(settings, workspace=arguments.workspace)
 

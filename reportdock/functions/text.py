@@ -13,11 +13,6 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Column) -> Column:
-    """Remove outer white space of every kind; Spark's `trim` removes only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other letters alone."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

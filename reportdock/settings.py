@@ -44,7 +44,8 @@ class Settings:
     # Each run's quota is moved up or down by at most this many reports.
     quota_jitter: int = 0
 
-    # The day from which ages and look-back periods are counted.
+    # The day from which ages and look-back periods are counted. It is fixed so that calls can be
+    # repeated; the command line takes the current UTC day instead.
     as_of: date = date(2024, 3, 6)
     countries_of_interest: tuple[str, ...] = (
         "South Korea",
@@ -63,8 +64,8 @@ class Settings:
     poll_seconds: int | None = None
 
     @classmethod
-    def from_json(cls, text: str) -> "Settings":
-        """Read settings from a JSON object, with dates written as `yyyy-MM-dd`."""
+    def from_json(cls, text: str, **defaults) -> "Settings":
+        """Read settings from a JSON object, with dates written as `yyyy-MM-dd`, over `defaults`."""
         types = {setting.name: setting.type for setting in fields(cls)}
         values = json.loads(text)
         for name, value in values.items():
@@ -74,7 +75,7 @@ class Settings:
                 if not isinstance(value, list):
                     raise TypeError(f"{name} must be a list, not {value!r}")
                 values[name] = tuple(value)
-        return cls(**values)
+        return cls(**defaults | values)
 
 
 DEFAULTS = Settings()

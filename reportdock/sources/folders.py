@@ -1,11 +1,13 @@
 """Small file operations on any file system that Spark can read, and the shared scratch folder."""
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +46,7 @@ def new_shared_folder(spark: SparkSession, prefix: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reportdock-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/reportdock-{prefix}-{uuid.uuid4().hex}"
 
 
@@ -86,6 +87,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="reportdock-")
+    logging.getLogger(__name__).warning("spark.checkpoint.dir is not set; using %s", folder)
+    return folder
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

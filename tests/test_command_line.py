@@ -1,6 +1,7 @@
 """The command line and its settings file."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,14 @@ def test_a_job_runs_with_settings_from_a_file(spark, workspace, tmp_path, monkey
     assert values(spark.read.parquet(output), "versionid") == [1]
 
 
+def test_the_command_line_counts_from_today(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    today = staged(2, date_published=datetime.now(UTC).date())
+    source, output = workspace(research_staging=[staged(1), today]).source, str(tmp_path / "output")
+    command_line.main(["date_window", "--source", source, "--output", output])
+    assert values(spark.read.parquet(output), "versionid") == [2]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         command_line.main(["--help"])

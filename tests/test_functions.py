@@ -1,7 +1,6 @@
 """The column functions, against Python's own parsers wherever one exists."""
 
 import random
-import sys
 from datetime import UTC, date, datetime
 from itertools import product
 from urllib.parse import parse_qs
@@ -21,13 +20,6 @@ def check(spark, function, expected, data_type="string"):
     assert evaluate(spark, function, list(expected), data_type) == expected
 
 
-def test_strip_removes_exactly_pythons_white_space(spark):
-    spaces = [char for char in map(chr, range(sys.maxunicode)) if char.isspace()]
-    others = ["\N{ZERO WIDTH SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}", "\0", "é", ""]
-    padded = [f"{char}{char}a{char}b{char}" for char in spaces + others]
-    check(spark, text.strip, {value: value.strip() for value in padded})
-
-
 def test_ids_and_counts_are_ascii_digits_of_bounded_length(spark):
     rejected = dict.fromkeys(["", "-1", "+1", "1.0", " 1", "1\n", "12a", "²", "٣", None])
     counts = {"007": 7, "0": 0, "9" * 9: 10**9 - 1, "1" * 10: None}
