@@ -1,54 +1,59 @@
-"""A naive Bayes classifier over lists of tokens.
+"""A naive Bayes classifier over lists of tokens, kept and applied as tables.
 
-Training only counts, so it is cheap and repeatable, and the model's size is bounded by its
-vocabulary however many distinct tokens there are.
+Training only counts. Every token and every answer is learnt, however rare, and nothing is collected,
+so neither the vocabulary nor the number of answers is bounded. Each answer's token frequencies are
+smoothed towards those of all examples, which keeps rare tokens from favouring rare answers.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tokens in a smaller share of the examples, such as company names, are noise and are left out.
-_LEAST_SHARE = 0.005
-_VOCABULARY_SIZE = 10_000
-_SMOOTHING = 0.3
+from reportdock.operators.joins import lookup, present_in
+from reportdock.sources.folders import materialize
+
+# Each answer is taken to have this many more tokens, distributed like those of all examples.
+_SMOOTHING = 300.0
+# Every example has this token besides its own, so its counts are those of the answers.
+_EVERY = ""
+
+
+def train(examples: DataFrame) -> DataFrame:
+    """Learn `answer` from the array column `tokens`.
+
+    The model has a row per `token` and `answer` that occur together. `gain` is what the token adds
+    to the answer's log-likelihood, beyond the `cost` that any token has for that answer.
+    """
+    counts = materialize(_each_token(examples).groupBy("token", "answer").count())
+    is_own = F.col("token") != _EVERY
+    total = counts.where(is_own).agg(F.sum("count")).first()[0] or 1
+    of_token = counts.groupBy("token").agg((F.sum("count") / total).alias("share"))
+    length = F.sum(F.when(is_own, F.col("count")).otherwise(0))
+    of_answer = counts.groupBy("answer").agg((-F.log1p(length / _SMOOTHING)).alias("cost"))
+    evidence = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
+    gain = F.when(is_own, evidence).otherwise(F.log("count"))
+    weighed = lookup(lookup(counts, of_token, ["token"]), of_answer, ["answer"])
+    return weighed.select("token", "answer", gain.alias("gain"), "cost")
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Learn `answer`, one of a few texts, from the array column `tokens`; None without examples.
+def log_likelihoods(rows: DataFrame, model: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """For each row, told apart by the columns to `keep`, every `answer` with its `score`.
 
-    The model's `transform` needs only `tokens` and adds `predicted` and `probability`. `examples`
-    is read three times and should be materialized.
+    Tokens that no example had say nothing. Scores are rounded to hide the order of summation.
     """
-    sizes = dict(examples.groupBy("answer").count().collect())
-    if not sizes:
-        return None
-    answers = sorted(sizes)
-    vocabulary = _common_tokens(examples, _LEAST_SHARE * sum(sizes.values()))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    label = F.array_position(F.lit(answers), F.col("answer")) - 1
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(
-        counter.transform(examples).withColumn("label", label)
-    )
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
-    return PipelineModel([counter, bayes, namer])
-
-
-def _common_tokens(examples: DataFrame, least: float) -> list[str]:
-    counts = examples.select(F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word")
-    common = counts.count().where(F.col("count") >= least).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.limit(_VOCABULARY_SIZE).collect()]
-
-
-def probability_of(model: PipelineModel, answer: str) -> Column:
-    """The chance of one answer in the model's output, rounded to hide the order of summation."""
-    answers = model.stages[-1].getLabels()
-    if answer not in answers:
-        return F.lit(0.0)
-    return F.round(vector_to_array(F.col("probability"))[answers.index(answer)], 6)
+    tokens = _each_token(rows.select(F.struct(*keep).alias("row"), "tokens"))
+    known = present_in(tokens, model, ["token"])
+    lengths = known.groupBy("row").agg((F.count("*") - 1).alias("length"))
+    matched = lookup(tokens, model, ["token"], "inner")
+    gains = matched.groupBy("row", "answer", "cost").agg(F.sum("gain").alias("gain"))
+    score = F.round(F.col("gain") + F.col("length") * F.col("cost"), 8)
+    return gains.join(lengths, "row").select("row.*", "answer", score.alias("score"))
+
+
+def likeliest_answer() -> Column:
+    """Aggregates a row's `log_likelihoods`; of equally likely answers, the greatest."""
+    return F.max(F.struct("score", "answer"))["answer"]
 
 
 def token(name: str, value: Column) -> Column:
@@ -59,3 +64,7 @@ def token(name: str, value: Column) -> Column:
 def size_band(size: Column) -> Column:
     """Sizes in bands that widen by a factor of about 1.4; null unless the size is positive."""
     return F.floor(F.log2(size) * 2)
+
+
+def _each_token(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("token", F.explode(F.array_append("tokens", _EVERY))).drop("tokens")

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HISTORY_WEEKS = 156
 _SEASON_WEEKS = 13
 # Each season factor is pulled towards 1 as if this many more reports had shown no season.
 _SEASON_PRIOR = 50
@@ -27,7 +26,7 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int) -> DataFram
     )
     history = past.selectExpr(
         "country", "volume", "floor(offset / 7) AS week", "pmod(offset, 7) AS weekday"
-    ).where(f"week >= -{_HISTORY_WEEKS}")
+    )
     weekly = dict(history.groupBy("week").agg(F.sum("volume")).collect())
     growth = _weeks_ahead(weekly, -(-days // 7))
 
@@ -48,10 +47,13 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int) -> DataFram
 
 
 def _weeks_ahead(weekly: dict[int, int], count: int) -> list[float]:
-    """The expected total of weeks 0, 1, ... as fractions of the total of the past weeks given."""
+    """The expected total of weeks 0, 1, ... as fractions of the total of the past weeks given.
+
+    Weeks after the last one given are unknown rather than empty; the trend is not carried over them.
+    """
     if not weekly:
         return [0.0] * count
-    weeks = np.arange(min(weekly), 0)
+    weeks = np.arange(min(weekly), max(weekly) + 1)
     totals = np.array([weekly.get(week, 0) for week in weeks], dtype=float)
     # A slope fitted to less than two seasons would mistake the season for growth.
     line = np.polyfit(weeks, totals, 1 if len(weeks) >= 2 * _SEASON_WEEKS else 0)
@@ -60,6 +62,6 @@ def _weeks_ahead(weekly: dict[int, int], count: int) -> list[float]:
     def expected(week: int) -> float:
         alike = (weeks - week) % _SEASON_WEEKS == 0
         season = (totals[alike].sum() + _SEASON_PRIOR) / (fitted[alike].sum() + _SEASON_PRIOR)
-        return max(np.polyval(line, week), 0) * season
+        return max(np.polyval(line, weeks[-1] + 1 + week), 0) * season
 
     return [float(expected(week) / totals.sum()) for week in range(count)]

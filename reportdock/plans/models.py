@@ -2,14 +2,19 @@
 
 import json
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportdock.functions.links import parameter
 from reportdock.functions.text import all_matches, ascii_lower
-from reportdock.operators.classifier import probability_of, size_band, token, train
+from reportdock.operators.classifier import (
+    likeliest_answer,
+    log_likelihoods,
+    size_band,
+    token,
+    train,
+)
 from reportdock.operators.documents import deliveries
 from reportdock.operators.forecast import forecast_volumes
 from reportdock.operators.records import best_records
@@ -41,13 +46,14 @@ def report_type_model(spark: SparkSession, source: str, settings: Settings = DEF
     work = Workspace(spark, source, settings)
     reports = best_records(work.read("broker_research").drop("path_to_s3"))
     examples, others = _split(work, reports, REPORT_KEY, report_type_tokens(), F.col("report_type"))
-    actual = [*REPORT_KEY, "answer AS actual_type"]
-    model = train(examples)
-    if model is None:
-        return others.selectExpr(*actual, "string(NULL) AS predicted_type")
-
-    predictions = model.transform(others).selectExpr(*actual, "predicted AS predicted_type")
-    predictions = materialize(predictions)
+    others = others.withColumnRenamed("answer", "actual_type")
+    shown = [*REPORT_KEY, "actual_type"]
+    if examples.isEmpty():
+        return others.selectExpr(*shown, "string(NULL) AS predicted_type")
+
+    model = materialize(train(examples))
+    scores = log_likelihoods(others, model, shown).groupBy(*shown)
+    predictions = materialize(scores.agg(likeliest_answer().alias("predicted_type")))
     accuracy = predictions.selectExpr("avg(int(actual_type = predicted_type))").first()[0]
     _save(work, "report_type", model, {"accuracy": accuracy})
     return predictions
@@ -76,12 +82,13 @@ def download_failure_model(
     failed = F.expr("string(NOT has_pdf)")
     examples, others = _split(work, reports, ["versionid"], download_failure_tokens(), failed)
     others = others.withColumn("failed", F.col("answer").cast("boolean"))
-    model = train(examples)
-    if model is None:
+    if examples.isEmpty():
         return others.select("versionid", "failed", F.lit(0.5).alias("risk"))
 
-    risk = probability_of(model, "true").alias("risk")
-    risks = materialize(model.transform(others).select("versionid", "failed", risk))
+    model = materialize(train(examples))
+    scores = log_likelihoods(others, model, ["versionid", "failed"]).groupBy("versionid", "failed")
+    risk = "round(sum(IF(answer = 'true', exp(score), 0)) / sum(exp(score)), 6) AS risk"
+    risks = materialize(scores.agg(F.expr(risk)))
     known = risks.dropna().selectExpr("double(failed) AS label", "risk AS rawPrediction")
     area = None if known.isEmpty() else BinaryClassificationEvaluator(numBins=0).evaluate(known)
     _save(work, "download_failure", model, {"area_under_roc": area})
@@ -106,10 +113,10 @@ def daily_volume_forecast(
     )
 
 
-def load_model(work: Workspace, name: str) -> PipelineModel:
-    """The latest saved 'report_type' or 'download_failure' model. It scores a `tokens` column."""
+def load_model(work: Workspace, name: str) -> DataFrame:
+    """The latest saved 'report_type' or 'download_failure' model, for `log_likelihoods`."""
     folder = work.output(f"models/{name}").latest().path
-    return PipelineModel.load(f"{folder}/model")
+    return work.spark.read.parquet(f"{folder}/model")
 
 
 def _split(
@@ -122,9 +129,9 @@ def _split(
     return prepared.where("trains"), prepared.where("NOT trains")
 
 
-def _save(work: Workspace, name: str, model: PipelineModel, metrics: dict) -> None:
+def _save(work: Workspace, name: str, model: DataFrame, metrics: dict) -> None:
     def write(folder: str) -> None:
-        model.save(f"{folder}/model")
+        model.write.parquet(f"{folder}/model")
         write_text(work.spark, f"{folder}/metrics.json", json.dumps(metrics))
 
     work.output(f"models/{name}").publish_files(write)

@@ -7,9 +7,10 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from reportdock.operators.classifier import likeliest_answer, log_likelihoods
 from reportdock.plans import models
 from reportdock.settings import DEFAULTS
-from tests.samples import pdfs, record, staged
+from tests.samples import download, pdfs, record, staged
 from tests.tables import assert_same, query, read_source, run, values, write_source
 
 
@@ -34,8 +35,8 @@ def test_report_types(spark, workspace, data_root, tmp_path):
     assert_same(again.drop("actual_type"), predicted.drop("actual_type"))
 
     tokens = work.read("broker_research").withColumn("tokens", models.report_type_tokens())
-    scored = models.load_model(work, "report_type").transform(tokens)
-    saved = set(values(scored, "versionid", "predicted"))
+    scored = log_likelihoods(tokens, models.load_model(work, "report_type"), ["versionid"])
+    saved = set(values(scored.groupBy("versionid").agg(likeliest_answer())))
     assert saved >= set(values(predicted, "versionid", "predicted_type"))
 
 
@@ -67,6 +68,27 @@ def test_models_with_no_or_one_kind_of_example(workspace, earlier, answer, risk)
     assert values(run(models.download_failure_model, work)) == [(2, None, risk)]
 
 
+def test_a_type_and_a_broker_with_a_tiny_share_are_learnt(workspace):
+    rare = {"report_type": "Initiation", "headline": "Initiating coverage", "contributor": "Tiny"}
+    early = {"date_published": date(2023, 1, 1)}
+    rows = [staged(n, **early, **(rare if n < 20 else {})) for n in range(10_000)]
+    rows += [staged(20_000, **rare), staged(20_001)]
+    files = [download(n, f"{n}.html" if n < 20 else f"{n}.pdf") for n in range(10_000)]
+    staging = [row | {"report_type": "Update"} for row in rows]
+    work = workspace(broker_research=rows, research_staging=staging, downloaded_files=files)
+    predicted = values(run(models.report_type_model, work), "versionid", "predicted_type")
+    assert predicted == [(20_000, "Initiation"), (20_001, "Update")]
+    risks = dict(values(run(models.download_failure_model, work), "versionid", "risk"))
+    assert risks[20_000] > 0.5 > risks[20_001]
+
+
+def test_history_older_than_three_years_counts(workspace):
+    first = DEFAULTS.forecast_from
+    rows = [record(n, date_published=first - timedelta(weeks=200 + n % 40)) for n in range(120)]
+    forecast = run(models.daily_volume_forecast, workspace(broker_research=rows))
+    assert sum(values(forecast, "forecast")) == pytest.approx(4 * 3)
+
+
 @pytest.mark.parametrize("scale, most", [("sf0.01", 1.0), ("sf0.1", 0.5)])
 def test_the_forecast_beats_last_months_mean(spark, data_root, scale, most):
     means = query(
