@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,9 +35,12 @@ def unpack_pdfs(bundles: DataFrame) -> DataFrame:
     )
 
 
-def _unzip_all(contents: pa.Array) -> pa.Array:
-    member = pa.struct([("name", pa.string()), ("content", pa.binary())])
-    return pa.array([_unzip(content) for content in contents.to_pylist()], pa.list_(member))
+def _unzip_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Hands each bundle's PDFs on before the next is unpacked."""
+    members = pa.list_(pa.struct([("name", pa.string()), ("content", pa.binary())]))
+    for contents in batches:
+        for content in contents:
+            yield pa.array([_unzip(content.as_py())], members)
 
 
 def _unzip(content: bytes) -> list[tuple[str, bytes]] | None:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportdock.functions.names import file_extension, file_versionid, pdf_name
+from reportdock.functions.names import file_extension, file_versionid
 from reportdock.functions.text import ascii_lower
-from reportdock.operators.joins import join_to_files, lookup
+from reportdock.operators.joins import lookup, present_in, wanted_files
 
 ARRIVAL_ORDER = ["arrived_at", "file_id"]
 
@@ -23,22 +23,24 @@ def report_files(downloads: DataFrame) -> DataFrame:
     return downloads.withColumns(parsed).where("versionid IS NOT NULL")
 
 
-def deliveries(downloads: DataFrame) -> DataFrame:
+def deliveries(downloads: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """What has arrived for each report: `has_pdf`, `has_html`, `files` and `first_arrived_at`.
 
-    `file_id` names its newest PDF and `oldest_file_id` its oldest.
+    `pdf` names its newest PDF and `oldest_pdf` its oldest, each by `arrived_at` and `file_id`. With
+    `among`, only the files of its version ids are grouped.
     """
     pdf = "IF(extension = 'pdf', struct(arrived_at, file_id), NULL)"
+    files = report_files(downloads)
     return (
-        report_files(downloads)
+        (files if among is None else present_in(files, among, ["versionid"]))
         .groupBy("versionid")
         .agg(
             F.expr("bool_or(extension = 'pdf') AS has_pdf"),
             F.expr("bool_or(extension IN ('html', 'htm')) AS has_html"),
             F.expr("count(*) AS files"),
             F.expr("min(arrived_at) AS first_arrived_at"),
-            F.expr(f"max({pdf}).file_id AS file_id"),
-            F.expr(f"min({pdf}).file_id AS oldest_file_id"),
+            F.expr(f"max({pdf}) AS pdf"),
+            F.expr(f"min({pdf}) AS oldest_pdf"),
         )
     )
 
@@ -51,20 +53,22 @@ def outcome() -> Column:
     )
 
 
-def with_outcome(rows: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add each report's `outcome`; also `has_pdf` and that PDF's `file_id`, even beside HTML."""
-    arrived = deliveries(downloads).select("versionid", "has_pdf", "has_html", "file_id")
+def with_outcome(rows: DataFrame, downloads: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add each report's `outcome`; also `has_pdf` and that `pdf`, even beside HTML.
+
+    A small load passes materialized rows with all its version ids as `among`; see `deliveries`.
+    """
+    arrived = deliveries(downloads, among).select("versionid", "has_pdf", "has_html", "pdf")
     columns = {"outcome": outcome(), "has_pdf": F.expr("has_pdf IS TRUE")}
     return lookup(rows, arrived, ["versionid"]).withColumns(columns).drop("has_html")
 
 
 def as_documents(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Archive rows for materialized choices of `object_key`, `versionid` and `file_id`.
+    """Archive rows for materialized choices of `object_key` and `pdf`.
 
     All choosing is done on names and times, so only here are the documents' bytes read.
     """
-    wanted = chosen.select("object_key", "file_id", pdf_name(F.col("versionid")).alias("file_name"))
-    files = join_to_files(downloads, wanted, ["file_id", "file_name"])
+    files = wanted_files(downloads, chosen.select("object_key", "pdf.*"), "file_id", "arrived_at")
     return archive_rows(files, "file_id", "arrived_at")
 
 

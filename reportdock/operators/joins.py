@@ -7,12 +7,14 @@ the looked-up side turns out to be small. Where both sides are already unique pe
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a few short columns up to this number take some tens of megabytes on each executor.
 BROADCAST_ROWS = 500_000
+_TIME_RANGES = 16
 
 
 def lookup(
@@ -79,3 +81,23 @@ def in_range_of(batch: DataFrame, column: str) -> Column:
     value = f"unix_micros({column})" if is_instant else column
     bounds = [F.lit(end) for end in batch.selectExpr(f"min({value})", f"max({value})").first()]
     return F.col(column).between(*(map(F.timestamp_micros, bounds) if is_instant else bounds))
+
+
+def wanted_files(files: DataFrame, wanted: DataFrame, file_id: str, time: str) -> DataFrame:
+    """Join whole files with materialized narrow rows that name them by id and time of arrival.
+
+    Files are stored as they arrive, so the times are pushed into the scan, which then skips all
+    other files unread. They form at most `_TIME_RANGES` ranges, split at their widest gaps, so one
+    old file does not bring in the history since. If nothing is wanted, nothing is read.
+    """
+    instants = wanted.select(F.unix_micros(time).alias("at"))
+    by_day = instants.groupBy(F.expr("at DIV 86400000000"))
+    days = sorted(row[1:] for row in by_day.agg(F.min("at"), F.max("at"), F.count("*")).collect())
+    widest = sorted(range(1, len(days)), key=lambda day: days[day - 1][1] - days[day][0])
+    cuts = sorted({0, *widest[: _TIME_RANGES - 1], len(days)})
+    in_ranges = F.lit(False)
+    for first, stop in pairwise(cuts):
+        ends = (F.timestamp_micros(F.lit(end)) for end in (days[first][0], days[stop - 1][1]))
+        in_ranges |= F.col(time).between(*ends)
+    narrow = sized_for_join(wanted, sum(count for _, _, count in days))
+    return files.where(in_ranges).join(narrow, [file_id, time])

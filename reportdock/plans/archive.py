@@ -53,7 +53,7 @@ def archive_if_absent(spark: SparkSession, source: str, settings: Settings = DEF
     work = Workspace(spark, source, settings)
     downloads = work.read("downloaded_files")
     targets = steps.archive_targets(work.read("research_staging"))
-    oldest = deliveries(downloads).selectExpr("versionid", "oldest_file_id AS file_id").dropna()
+    oldest = deliveries(downloads).selectExpr("versionid", "oldest_pdf AS pdf").dropna()
     chosen = lookup(targets, oldest, ["versionid"], "inner")
     vacant = materialize(chosen.join(work.read("archive_objects"), "object_key", "left_anti"))
     documents = as_documents(vacant, downloads)

@@ -8,7 +8,7 @@ from reportdock.functions.names import archive_path
 from reportdock.operators.batches import WRITE_ORDER, parse_batches, sound, unsound
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.grid import parse_rows, to_records
-from reportdock.operators.joins import absent_from, lookup
+from reportdock.operators.joins import absent_from, lookup, wanted_files
 from reportdock.operators.ordering import last_per_key
 from reportdock.operators.records import first_sightings
 from reportdock.operators.screening import until_first_known
@@ -37,8 +37,12 @@ def resume_stopped_runs(
     stopped = work.read("scrape_runs").where("finished_at IS NULL").select("run_id")
     stopped = materialize(stopped.join(recovered.read(), "run_id", "left_anti"))
 
-    files = work.read("batch_files").join(stopped, "run_id", "left_semi")
-    pages = work.read("listing_pages").join(stopped, "run_id", "left_semi")
+    def left_by_stopped(table: str, file_id: str, time: str) -> DataFrame:
+        left = work.read(table).join(stopped, "run_id", "left_semi").select(file_id, time)
+        return wanted_files(work.read(table), materialize(left), file_id, time)
+
+    files = left_by_stopped("batch_files", "batch_id", "written_at")
+    pages = left_by_stopped("listing_pages", "page_id", "captured_at")
     parsed, listed = concurrently(
         spark,
         lambda: materialize(parse_batches(files)),
@@ -47,7 +51,8 @@ def resume_stopped_runs(
     unflushed = last_per_key(sound(parsed), REPORT_KEY, [*WRITE_ORDER, "record_no"])
     known = steps.loaded_near(work, listed).select(*REPORT_KEY)
     hidden = absent_from(listed, known.union(sound(parsed).select(*REPORT_KEY)), REPORT_KEY)
-    hidden = materialize(steps.with_pdf_only(with_outcome(hidden, work.read("downloaded_files"))))
+    hidden = with_outcome(hidden, work.read("downloaded_files"), listed)
+    hidden = materialize(steps.with_pdf_only(hidden))
 
     concurrently(
         spark,

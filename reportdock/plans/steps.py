@@ -114,7 +114,7 @@ def archive_targets(records: DataFrame) -> DataFrame:
 
 
 def archive_pdfs(work: Workspace, records: DataFrame) -> Edition:
-    """Store the PDF that each materialized record's `file_id` names under its archive path."""
+    """Store the PDF that each materialized record's `pdf` names under its archive path."""
     chosen = records.withColumn("object_key", archive_path())
     return store_documents(work, as_documents(chosen, work.read("downloaded_files")))
 
@@ -129,6 +129,7 @@ def archive_newest_pdfs(work: Workspace, records: DataFrame) -> Edition:
 def store_documents(work: Workspace, documents: DataFrame, overwrite: bool = True) -> Edition:
     """Put documents into the object store, if there is one, and then into the archive table."""
     if work.settings.object_store:
+        documents = materialize(documents)
         put_objects(documents, work.settings.object_store, overwrite)
     return work.archive.upsert(documents)
 

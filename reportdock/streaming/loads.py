@@ -53,12 +53,12 @@ def stream_listing_ingest(
     def load(captures: DataFrame, label: str) -> None:
         records = steps.eligible_records(captures)
         held = (
-            steps.loaded_near(work, records)
+            present_in(steps.loaded_near(work, records), records, REPORT_KEY)
             .groupBy(*REPORT_KEY)
             .agg(F.expr(f"max({streamed}) AS streamed"))
             .withColumn("held", F.lit(True))
         )
-        arrived = with_outcome(first_sightings(records), work.read("downloaded_files"))
+        arrived = with_outcome(first_sightings(records), work.read("downloaded_files"), records)
         offered = lookup(steps.with_pdf_only(arrived), held, REPORT_KEY)
         taken = materialize(offered.where("held IS NULL OR (captured_at, page_id) < streamed"))
         steps.archive_pdfs(work, taken)
@@ -131,7 +131,8 @@ def stream_archive_documents(
         winners = materialize(winners.drop("copies").withColumnRenamed("total", "copies"))
         # Only the entries that are held already have a checksum.
         new = winners.where("sha256 IS NULL").drop("size_bytes", "sha256")
-        stored = work.archive.written_by(steps.store_documents(work, as_documents(new, files)))
+        documents = as_documents(new.withColumn("pdf", F.struct(*ARRIVAL_ORDER)), files)
+        stored = work.archive.written_by(steps.store_documents(work, documents))
         entries = new.join(stored, "object_key").select(*_MANIFEST)
         manifest.upsert(entries.unionByName(winners.where("sha256 IS NOT NULL")), label)
 
