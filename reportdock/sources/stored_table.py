@@ -10,7 +10,12 @@ from reportdock.operators.joins import absent_from, present_in
 from reportdock.schemas import Schema, ddl
 from reportdock.sources.editions import Edition, Editions
 
+# So many batches of changes are merged into one, and so many of those in turn.
+MERGE_AFTER = 16
+
 _SNAPSHOT = "snapshot"
+# A merge is labelled with this, its tier, and the number of the first edition that it stands for.
+_MERGED = "merged"
 _BOOKKEEPING: Schema = {"edition": "int", "deleted": "boolean"}
 
 
@@ -52,13 +57,9 @@ class StoredTable:
         base = base.drop("deleted")
         if not changes:
             return base
-        changed = self._scan(changes)
         if self.keys:
-            base = absent_from(base, changed, self.keys)
-        if self.keys and len(changes) > 1:
-            newest = changed.groupBy(*self.keys).agg(F.max("edition").alias("edition"))
-            changed = present_in(changed, newest, [*self.keys, "edition"])
-        return base.unionByName(changed.where("NOT deleted").drop("deleted"))
+            base = absent_from(base, self._scan(changes), self.keys)
+        return base.unionByName(self._last_changes(changes).where("NOT deleted").drop("deleted"))
 
     def written_by(self, *editions: Edition) -> DataFrame:
         """The rows that these changes wrote, whether or not they have been replaced since."""
@@ -81,7 +82,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> Edition:
         """Make `rows` the whole table."""
         self.check_fit(rows)
-        snapshot = self._widen(rows, "false AS deleted")
+        snapshot = self._in_ranges(self._widen(rows, "false AS deleted"))
         return self._write(snapshot, f"{_SNAPSHOT}-{uuid.uuid4().hex}")
 
     def compact(self, after: int = 1) -> None:
@@ -89,16 +90,29 @@ class StoredTable:
         if len(self._current()[1]) >= after:
             self.replace(self.read().drop("edition"))
 
+    def merge_changes(self) -> None:
+        """Merge the newest batches once there are enough of one tier, leaving the base alone.
+
+        Called after each write, this keeps the folders that a read opens, and the times that a row
+        is rewritten, logarithmic in the number of writes.
+        """
+        while len(newest := self._current()[1][-MERGE_AFTER:]) == MERGE_AFTER:
+            tier, *others = set(map(_tier, newest))
+            if others:
+                return
+            merged = self._in_ranges(self._last_changes(newest)).write.format("parquet")
+            self.editions.publish(merged, f"{_MERGED}-{tier + 1}-{newest[0].number}")
+
     def superseded(self) -> list[Edition]:
         """The editions that are no longer needed, for the operator's retention rule to expire.
 
         The last one of each kind of label is not among them: it tells a job how far it has come.
         """
-        snapshot, _ = self._current()
+        snapshot, changes = self._current()
         editions = self.editions.complete()
         last = {edition.label.partition("-")[0]: edition for edition in editions if edition.label}
-        unread = editions[: editions.index(snapshot)] if snapshot else []
-        return [edition for edition in unread if edition not in last.values()]
+        needed = [snapshot, *changes, *last.values()]
+        return [edition for edition in editions if edition not in needed]
 
     def check_fit(self, rows: DataFrame) -> None:
         """Raise `SchemaMismatch` for absent, unknown or differently typed columns."""
@@ -117,10 +131,31 @@ class StoredTable:
         for edition in self.editions.complete():
             if edition.label.startswith(_SNAPSHOT):
                 snapshot, changes = edition, []
+            elif _tier(edition):
+                first = int(edition.label.rpartition("-")[2])
+                changes = [*(change for change in changes if change.number < first), edition]
             else:
                 changes.append(edition)
         return snapshot, changes
 
+    def _last_changes(self, changes: Sequence[Edition]) -> DataFrame:
+        """For each key, the rows or the removal of the last of these batches that has it."""
+        changed = self._scan(changes)
+        if not self.keys or len(changes) == 1:
+            return changed
+        newest = changed.groupBy(*self.keys).agg(F.max("edition").alias("edition"))
+        return present_in(changed, newest, [*self.keys, "edition"])
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out by their first key that is not text, by which readers skip files.
+
+        A hash of the other columns spreads a key that has very many rows.
+        """
+        columns = self.keys or list(self.schema)
+        first = next((name for name in columns if self.schema[name] != "string"), columns[0])
+        narrow = [name for name, data_type in self.schema.items() if data_type != "binary"]
+        return rows.repartitionByRange(first, F.xxhash64(*narrow)).sortWithinPartitions(first)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         self.check_fit(rows)
         null_key = " OR ".join(f"{key} IS NULL" for key in self.keys) or "false"
@@ -152,3 +187,9 @@ class StoredTable:
 
     def _nothing(self) -> DataFrame:
         return self.spark.range(0).select().limit(0)
+
+
+def _tier(edition: Edition) -> int:
+    """How many times the rows of a batch have been merged."""
+    kind, *numbers = edition.label.split("-")
+    return int(numbers[0]) if kind == _MERGED else 0

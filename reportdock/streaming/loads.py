@@ -69,7 +69,8 @@ def stream_listing_ingest(
         quarantines = steps.quarantine_actions(work, captures, label)
         concurrently(spark, lambda: load(captures, label), *quarantines)
 
-    follow(work, "listing_ingest", work.stream("listing_pages"), apply)
+    pages = work.stream("listing_pages")
+    follow(work, "listing_ingest", pages, apply, [work.reports, work.archive])
     added = work.reports.read().where(F.col("origin") == _STREAMED)
     return added.selectExpr(*RECORD, "source_id AS page_id")
 
@@ -83,7 +84,8 @@ def stream_batch_upsert(
     report table already had.
     """
     work = Workspace(spark, source, settings)
-    follow(work, "batch_upsert", work.stream("batch_files"), partial(load_batch_files, work))
+    apply = partial(load_batch_files, work)
+    follow(work, "batch_upsert", work.stream("batch_files"), apply, [work.reports])
     from_files = work.reports.read().where("origin = 'batch_file'")
     rows = from_files.selectExpr(*RECORD, "source_id AS batch_id")
     return flag_present(rows, work.reports.seed(), REPORT_KEY, "replaced")
@@ -136,5 +138,6 @@ def stream_archive_documents(
         entries = new.join(stored, "object_key").select(*_MANIFEST)
         manifest.upsert(entries.unionByName(winners.where("sha256 IS NOT NULL")), label)
 
-    follow(work, "archive_documents", work.stream("downloaded_files"), apply, [manifest])
+    arriving = work.stream("downloaded_files")
+    follow(work, "archive_documents", arriving, apply, [manifest, work.archive])
     return manifest.read().select("object_key", "file_id", "size_bytes", "sha256", "copies")

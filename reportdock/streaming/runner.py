@@ -17,24 +17,24 @@ from reportdock.sources.folders import scratch_scope
 from reportdock.sources.stored_table import StoredTable
 from reportdock.workspace import Workspace
 
-# A stream's own tables are compacted after this many batches, so that reading them stays cheap.
-COMPACT_AFTER = 64
-
 
 def follow(
     work: Workspace,
     name: str,
     stream: DataFrame,
     apply: Callable[[DataFrame, str], object],
-    own_tables: Sequence[StoredTable] = (),
+    written: Sequence[StoredTable],
 ) -> None:
-    """Call `apply(batch, label)` for everything that has arrived since the stream last ran."""
+    """Call `apply(batch, label)` for everything that has arrived since the stream last ran.
+
+    The changes to the `written` tables are merged along the way, so that reading them stays cheap.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(work.spark):
             apply(batch, f"{name}-{batch_id}")
-        for table in own_tables:
-            table.compact(after=COMPACT_AFTER)
+        for table in written:
+            table.merge_changes()
 
     pause = work.settings.poll_seconds
     trigger = {"processingTime": f"{pause} seconds"} if pause else {"availableNow": True}

@@ -7,7 +7,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from reportdock.sources import stored_table
 from reportdock.sources.csv_files import csv_writer, read_csv
 from reportdock.sources.editions import Editions
 from reportdock.sources.folders import materialize, new_shared_folder
@@ -55,6 +57,28 @@ def test_any_series_of_changes_matches_a_list(table, frame):
     assert [edition.number for edition in table.superseded()] == [1, 2, 3, 4, 5]
 
 
+def test_merging_keeps_the_rows_the_base_and_few_folders(table, frame, monkeypatch):
+    monkeypatch.setattr(stored_table, "MERGE_AFTER", 3)
+    table.delete(frame((1, None)))
+    for step in range(9):
+        for _ in range(2):
+            table.upsert(frame((3 + step % 2, str(step))), f"batch-{step}")
+            table.merge_changes()
+    assert content(table) == [(None, "keyless"), (2, "b"), (3, "8"), (4, "7")]
+    folders = {Path(file).parent.name[9:] for file in table.read().inputFiles()}
+    assert folders == {"merged-2-4", "batch-8"}
+    assert len(table.editions.complete()) - len(table.superseded()) == 2
+
+
+def test_a_compacted_table_lies_in_ranges_of_its_key(table, frame, many_slices):
+    table.upsert(frame(*((n * 37 % 200, "x") for n in range(200))))
+    table.compact()
+    files = table.read().dropna().groupBy(F.input_file_name())
+    ranges = values(files.agg(F.min("key"), F.max("key")), "min(key)", "max(key)")
+    ends = [end for both in ranges for end in both]
+    assert len(ranges) > 3 and ends == sorted(ends)
+
+
 def test_a_delete_may_empty_the_table(spark, tmp_path, frame):
     table = StoredTable(spark, str(tmp_path), COLUMNS, ["key"])
     table.upsert(frame((1, "a")))

@@ -9,6 +9,7 @@ import pytest
 
 from reportdock.jobs import JOBS
 from reportdock.schemas import TABLES
+from reportdock.sources import stored_table
 from reportdock.streaming import loads, monitors, runner
 from tests.samples import UNIVERSE, at, download, page, path_of, pdf, scrape_run, staged
 from tests.tables import assert_same, deliver, read_source, run, stated, values
@@ -30,7 +31,7 @@ STREAMS = {
 def test_shuffled_interrupted_and_compacted(
     name, workspace, data_root, stopped_before, monkeypatch
 ):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(stored_table, "MERGE_AFTER", 2)
     inputs, last_write = STREAMS[name]
     tables = {table: read_source(data_root / "sf0.01", table) for table in TABLES}
     arriving = {table: tables.pop(table) for table in inputs}
@@ -56,7 +57,7 @@ def test_a_batch_that_is_repeated_after_all_its_writes_counts_once(workspace, mo
     newest = download(1, "1.pdf", arrived_at=at(9))
     work = workspace(research_staging=[staged(1)], downloaded_files=[newest])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(runner.StoredTable, "compact", die)
+        patch.setattr(runner.StoredTable, "merge_changes", die)
         run(loads.stream_archive_documents, work)
     deliver(work.source, "downloaded_files", [download(2, "1.pdf")])
     assert values(run(loads.stream_archive_documents, work), "file_id", "copies") == [(1, 2)]
