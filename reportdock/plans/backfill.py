@@ -1,5 +1,6 @@
 """Loading missing reports, newest first, within a quota."""
 
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from reportdock.sources.objects import put_objects
 from reportdock.tasks import concurrently
 from reportdock.workspace import Workspace
 
+# A backfill is committed under this label, its day, and the attempts made on that day so far.
+_LABEL = "backfill-"
 # While draining, one pass attempts the queue's first length divided by this.
 _DRAIN_PARTS = 3
 # A longer work list goes on in further files.
@@ -38,27 +41,35 @@ def missing_report_backfill(
     """Load missing reports up to the summed quota of the latest day's runs.
 
     An attempt without a PDF uses quota too, and is listed in `failed_attempts`. The loaded records
-    are also written as a batch file to `backfill_batches`, and returned.
+    are also written as a batch file to `backfill_batches`, and returned. A further call on the same
+    day spends only what is left of its quota.
     """
     work = Workspace(spark, source, settings)
-    attempts = front_of_queue(steps.backlog_to_attempt(work), _latest_days_quota(work))
-    attempts = materialize(with_outcome(attempts, work.read("downloaded_files")))
+    day, quota = _latest_days_quota(work)
+    prefix = f"{_LABEL}{day}-"
+    labels = [edition.label for edition in work.reports.editions.complete()]
+    spent = max([0, *(int(x.removeprefix(prefix)) for x in labels if x.startswith(prefix))])
+    attempts = front_of_queue(steps.backlog_to_attempt(work), max(quota - spent, 0))
+    attempts = materialize(with_outcome(attempts, work.read("downloaded_files"), attempts))
     loaded = steps.from_backlog(attempts.where("has_pdf"))
     failed = attempts.where("NOT has_pdf").select(*RECORD, "outcome")
+    attempted = attempts.count()
+    if spent and not attempted:
+        return loaded.select(*RECORD)
     concurrently(
         spark,
         lambda: steps.archive_pdfs(work, attempts.where("has_pdf")),
         lambda: work.publish("failed_attempts", failed),
         lambda: work.output("backfill_batches").publish(batch_file_writer(loaded)),
     )
-    work.reports.upsert(loaded)
+    work.reports.upsert(loaded, f"{prefix}{spent + attempted}")
     return loaded.select(*RECORD)
 
 
-def _latest_days_quota(work: Workspace) -> int:
+def _latest_days_quota(work: Workspace) -> tuple[date | None, int]:
     quota = F.greatest(daily_quota(work.settings.quota_jitter), F.lit(0))
     days = work.read("scrape_runs").groupBy(utc_day("started_at").alias("day"))
-    return days.agg(F.sum(quota).alias("quota")).agg(F.max_by("quota", "day")).first()[0] or 0
+    return days.agg(F.sum(quota)).orderBy(F.desc("day")).first() or (None, 0)
 
 
 def backfill_quota_by_run(

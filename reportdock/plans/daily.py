@@ -2,47 +2,61 @@
 
 import html
 import json
+import time
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportdock.operators.backlog import BACKLOG_KEY, front_of_queue, unused_quota
 from reportdock.operators.documents import with_outcome
-from reportdock.operators.joins import absent_from
+from reportdock.operators.joins import absent_from, present_in, wanted_files
 from reportdock.plans import steps
-from reportdock.plans.runs import COMPLETED_SUBJECT, ERROR_SUBJECT
-from reportdock.schemas import RECORD, REPORT_KEY
+from reportdock.plans.runs import COMPLETED_SUBJECT, ERROR_SUBJECT, subject_tags
+from reportdock.schemas import LISTING_KEY, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
-from reportdock.sources.editions import Edition
 from reportdock.sources.folders import materialize
+from reportdock.sources.ledger import Ledger
+from reportdock.sources.stored_table import StoredTable
 from reportdock.tasks import concurrently
 from reportdock.workspace import Workspace
 
-# A daily load is labelled with this and the start, in microseconds, of the last run that it covers.
-_LABEL = "daily-"
+_SKIPPED = RECORD | {
+    "run_id": "bigint",
+    "page_no": "int",
+    "page_id": "bigint",
+    "pos": "int",
+    "captured_at": "timestamp",
+    "outcome": "string",
+}
 
 
 def daily_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the newly listed reports, spend the unused quota on missing ones, and send a notice.
 
-    Documents are archived first, and the rows of both phases then enter the table in one step. A
-    job that stops before that step starts over with the same result; one that stops after it only
-    has the notice left to send. A further load takes place once a newer run has started, and spends
-    only the quota of the runs since.
+    Each call takes up the pages and the finished runs that no call before it has, however late they
+    come, so every quota is spent exactly once. Documents are archived first, and the rows of both
+    phases then enter the table in one step. A job that stops before that step starts over with the
+    same result; one that stops after it only has the notice left to send.
 
     Returns the whole report table, with `origin` 'listing', 'backfill' or 'kept'.
     """
-    work = Workspace(spark, source, settings)
+    work, started = Workspace(spark, source, settings), time.monotonic()
     try:
-        last_start = work.read("scrape_runs").selectExpr("unix_micros(max(started_at))").first()[0]
-        label = f"{_LABEL}{last_start or 0}"
-        load = work.reports.editions.labelled(label) or _load_both_phases(work, label)
-        _report_outcome(work, load)
+        ledger = _ledger(work)
+        _report_outcome(work, ledger, started)
+        pages = work.read("listing_pages").selectExpr("'page' AS kind", "page_id AS id")
+        finished = work.read("scrape_runs").where("finished_at IS NOT NULL")
+        pending = materialize(ledger.pending(pages.union(finished.selectExpr("'run'", "run_id"))))
+        if not ledger.last or not pending.isEmpty():
+            _load_both_phases(work, ledger, pending)
+            ledger = _ledger(work)
+            _report_outcome(work, ledger, started)
     except Exception as error:
         _send_notice(work, ERROR_SUBJECT, f"The daily load failed: {error}")
         raise
-    origin = f"IF(edition = {load.number}, origin, 'kept') AS origin"
+    origin = f"IF(edition = {ledger.last.number}, origin, 'kept') AS origin"
     return work.reports.read().selectExpr(*RECORD, origin)
 
 
@@ -52,80 +66,116 @@ def daily_listing_ingest(
     """Load the reports that stand above the first already loaded one in each captured listing.
 
     A row must be eligible, and its report must have arrived as PDF. Wrongly filtered pages and
-    incomplete rows go to quarantine, and reports without a usable document to `skipped_reports`.
-    Returns the new records with the run that found each.
+    incomplete rows go to quarantine. Reports without a usable document wait in `skipped_reports`
+    until they are loaded. Returns the new records with the run that found each.
     """
     work = Workspace(spark, source, settings)
-    found = _newly_listed(work)
+    found = _newly_listed(work, work.read("listing_pages"))
     listed = steps.with_pdf_only(found)
-    concurrently(
-        spark, lambda: steps.archive_pdfs(work, listed), lambda: _list_skipped(work, found)
-    )
-    work.reports.upsert(steps.from_page(listed))
+    _commit(work, found, listed, steps.from_page(listed))
     return listed.select(*RECORD, "run_id")
 
 
-def _newly_listed(work: Workspace) -> DataFrame:
+def skipped_reports(work: Workspace) -> StoredTable:
+    """The listed reports that wait for a PDF, with their `outcome`. Every load tries them again."""
+    return work.table("skipped_reports", _SKIPPED, REPORT_KEY)
+
+
+def _ledger(work: Workspace) -> Ledger:
+    return work.ledger("daily_load", {"kind": "string", "id": "bigint"}, work.reports.editions)
+
+
+def _newly_listed(work: Workspace, pages: DataFrame) -> DataFrame:
     """The new records with their outcome. Unusable pages and rows are quarantined on the way."""
-    captures = materialize(steps.screened(work))
+    captures = materialize(steps.screened(work, pages))
+    waiting = skipped_reports(work).read().drop("outcome", "edition")
     found, *_ = concurrently(
         work.spark,
-        lambda: materialize(steps.newly_listed(work, steps.eligible_records(captures))),
+        lambda: materialize(steps.newly_listed(work, steps.eligible_records(captures), waiting)),
         *steps.quarantine_actions(work, captures),
     )
     return found
 
 
-def _list_skipped(work: Workspace, found: DataFrame) -> None:
-    skipped = found.where("outcome <> 'pdf'").select(*steps.SIGHTING, "outcome")
-    work.publish("skipped_reports", skipped)
+def _pages_to_read(work: Workspace, pending: DataFrame) -> DataFrame:
+    """All pages of the listings that have a pending one, since any of them may hold the stop."""
+    pages = work.read("listing_pages")
+    new = pages.join(_ids(pending, "page"), "page_id", "left_semi")
+    wanted = materialize(present_in(pages, new, LISTING_KEY).select("page_id", "captured_at"))
+    return wanted_files(pages, wanted, "page_id", "captured_at")
 
 
-def _load_both_phases(work: Workspace, label: str) -> Edition:
-    found, missing = concurrently(
-        work.spark, lambda: _newly_listed(work), lambda: materialize(steps.backlog_to_attempt(work))
+def _load_both_phases(work: Workspace, ledger: Ledger, pending: DataFrame) -> None:
+    found, missing, label = concurrently(
+        work.spark,
+        lambda: _newly_listed(work, _pages_to_read(work, pending)),
+        lambda: materialize(steps.backlog_to_attempt(work)),
+        partial(ledger.claim, pending),
     )
     listed = steps.with_pdf_only(found)
+    used = steps.reports_by_run(work, listed)
+    remainders = unused_quota(_runs(work, pending), used, work.settings.quota_jitter)
+    quota = remainders.agg(F.sum("remainder")).first()[0] or 0
+    attempts = front_of_queue(absent_from(missing, listed, BACKLOG_KEY), quota)
+    attempts = with_outcome(attempts, work.read("downloaded_files"), attempts)
+    backfilled = materialize(attempts.where("has_pdf"))
 
-    def attempt_backfill() -> DataFrame:
-        still_missing = absent_from(missing, listed, BACKLOG_KEY)
-        attempts = front_of_queue(still_missing, _quota_left(work, listed))
-        return materialize(with_outcome(attempts, work.read("downloaded_files")).where("has_pdf"))
+    unreplaced = steps.from_page(listed).join(backfilled, REPORT_KEY, "left_anti")
+    rows = unreplaced.unionByName(steps.from_backlog(backfilled), allowMissingColumns=True)
+    _commit(work, found, listed.unionByName(backfilled, allowMissingColumns=True), rows, label)
 
-    backfilled, *_ = concurrently(
+
+def _commit(
+    work: Workspace, found: DataFrame, with_pdfs: DataFrame, rows: DataFrame, label: str = ""
+) -> None:
+    """Archive the PDFs in one pass and list what was skipped; only then load the rows."""
+    skipped = skipped_reports(work)
+    waited = skipped.read() if skipped.editions.complete() else None
+    still_skipped = found.where("outcome <> 'pdf'").join(rows, REPORT_KEY, "left_anti")
+    concurrently(
         work.spark,
-        attempt_backfill,
-        lambda: steps.archive_pdfs(work, listed),
-        lambda: _list_skipped(work, found),
+        lambda: steps.archive_pdfs(work, with_pdfs),
+        lambda: skipped.upsert(still_skipped.select(*_SKIPPED)),
     )
-    steps.archive_pdfs(work, backfilled)
+    work.reports.upsert(rows, label)
+    if waited is not None:
+        skipped.delete(present_in(waited, steps.loaded_near(work, waited), REPORT_KEY))
+    for table in (skipped, work.archive, work.reports):
+        table.merge_changes()
 
-    unreplaced = steps.from_page(listed).join(backfilled, REPORT_KEY, "left_anti")
-    rows = unreplaced.unionByName(steps.from_backlog(backfilled), allowMissingColumns=True)
-    return work.reports.upsert(rows, label)
+
+def _ids(claims: DataFrame, kind: str) -> DataFrame:
+    return claims.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id")
 
 
-def _quota_left(work: Workspace, listed: DataFrame) -> int:
-    """The unused quota of the runs that no earlier daily load has covered."""
-    runs = work.read("scrape_runs")
-    labels = [edition.label for edition in work.reports.editions.complete()]
-    covered = [int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)]
-    if covered:
-        runs = runs.where(F.unix_micros("started_at") > max(covered))
-    remainders = unused_quota(runs, steps.reports_by_run(work, listed), work.settings.quota_jitter)
-    return remainders.agg(F.sum("remainder")).first()[0] or 0
+def _runs(work: Workspace, claims: DataFrame) -> DataFrame:
+    return work.read("scrape_runs").join(_ids(claims, "run"), "run_id", "left_semi")
 
 
-def _report_outcome(work: Workspace, load: Edition) -> None:
+def _report_outcome(work: Workspace, ledger: Ledger, started: float) -> None:
+    """Write the counts and the notice of the last load, unless that has been done."""
+    load = ledger.last
+    if not load or work.output("outbox").labelled(load.label):
+        return
+    runs = _runs(work, ledger.claims.read().where(F.col("pass_no") == ledger.passes))
+    per_country, tags = concurrently(
+        work.spark,
+        work.reports.written_by(load).groupBy("origin", "country").count().collect,
+        partial(subject_tags, runs),
+    )
     counts = {"listing": Counter(), "backfill": Counter()}
-    per_country = work.reports.written_by(load).groupBy("origin", "country").count()
-    for origin, country, reports in sorted(per_country.collect()):
+    for origin, country, reports in sorted(per_country):
         counts[origin][country] = reports
     listed, backfilled = counts["listing"].total(), counts["backfill"].total()
     summary = {"countries": counts["listing"], "backfill": backfilled, "total": listed + backfilled}
     work.output("daily_counts").publish_text("counts.json", json.dumps(summary), load.label)
-    message = f"Loaded {listed + backfilled} reports: {listed} newly listed, {backfilled} missing."
-    _send_notice(work, COMPLETED_SUBJECT, message, load.label)
+
+    minutes, seconds = divmod(round(time.monotonic() - started), 60)
+    message = (
+        f"Loaded {listed + backfilled} reports: {listed} newly listed, {backfilled} missing. "
+        f"It took {minutes} minutes and {seconds} seconds."
+    )
+    _send_notice(work, COMPLETED_SUBJECT + tags, message, load.label)
 
 
 def _send_notice(work: Workspace, subject: str, message: str, label: str = "") -> None:

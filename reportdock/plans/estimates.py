@@ -27,12 +27,15 @@ _LEAST_SHARE, _TOP_COMPANIES = 0.0075, 160
 
 
 def approx_coverage_counts(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    increment: DataFrame | None = None,
 ) -> DataFrame:
     """Estimate the distinct reports, companies and analysts per country, by month and in all.
 
-    The monthly sketches are merged into those kept in `coverage_sketches`. Seeing a row again
-    changes nothing, so a later source may hold the whole table or only its new rows.
+    The monthly sketches of the whole table replace those in `coverage_sketches`. Given the records
+    of a later load as `increment`, only those are read, and merged into the kept sketches.
     """
     work = Workspace(spark, source, settings)
     sketches = [
@@ -40,13 +43,13 @@ def approx_coverage_counts(
         for name, value in _COUNTED.items()
     ]
     monthly = (
-        work.read("broker_research")
+        (work.read("broker_research") if increment is None else increment)
         .where("date_published IS NOT NULL")
         .groupBy("country", F.trunc("date_published", "month").alias("month"))
         .agg(*sketches)
     )
     merged = [F.hll_union_agg(name).alias(name) for name in _COUNTED]
-    if work.output("coverage_sketches").complete():
+    if increment is not None:
         earlier = work.published("coverage_sketches")
         monthly = monthly.unionByName(earlier).groupBy("country", "month").agg(*merged)
     stored = work.publish("coverage_sketches", monthly)

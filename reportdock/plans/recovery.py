@@ -1,5 +1,8 @@
 """Loads outside the daily routine: after a stop, day by day, or company by company."""
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,12 @@ from reportdock.operators.screening import until_first_known
 from reportdock.plans import steps
 from reportdock.schemas import CAPTURE_ORDER, COMPANY_KEY, LISTING_KEY, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
+from reportdock.sources.editions import Edition
 from reportdock.sources.folders import materialize
 from reportdock.tasks import concurrently
 from reportdock.workspace import Workspace
 
-# A replayed day is committed under this label followed by its date.
+# A replayed day is committed under this label, its date, and a number for each further part.
 _REPLAY_LABEL = "replay-"
 
 
@@ -71,36 +75,53 @@ def replay_days_in_order(
     """Load the captured days one after another, as if the daily load had run on each.
 
     A day's listings stop at reports that the days before it loaded. Pages are parsed and cut at the
-    reports known beforehand only once, so each day works on the few rows that remain. Every day is
-    committed on its own, and a restart goes on with the first one that is not. The PDFs of all
-    days are archived at the end, in one pass over the downloads. Returns the added records.
+    reports known beforehand only once, so each day works on the few rows that remain. The PDFs of
+    all days are archived in one pass, and then every day is committed on its own. Another call
+    commits only what is still lacking: the days after a stop, or a late listing as a further part of
+    its day. Returns the records that all calls have added.
     """
     work = Workspace(spark, source, settings)
     captures = materialize(steps.screened(work))
     load_days = captures.groupBy(*LISTING_KEY).agg(utc_day(F.min("captured_at")).alias("load_day"))
-    rows = steps.eligible_records(captures)
-    rows = lookup(until_first_known(rows, steps.loaded_near(work, rows)), load_days, LISTING_KEY)
-    rows = with_outcome(rows, work.read("downloaded_files")).drop("file_id")
+    rows, replayed = steps.eligible_records(captures), _replayed_records(work)
+    known_before = absent_from(steps.loaded_near(work, rows), replayed, REPORT_KEY)
+    above_stop = lookup(until_first_known(rows, known_before), load_days, LISTING_KEY)
+    rows = with_outcome(above_stop, work.read("downloaded_files"), rows)
     rows = materialize(rows.hint("rebalance", "load_day").sortWithinPartitions("load_day"))
 
-    commits = []
-    for (day,) in sorted(rows.select("load_day").distinct().collect()):
-        todays = rows.where(F.col("load_day") == day)
-        if commits:
-            todays = until_first_known(todays, work.reports.written_by(*commits))
-        added = steps.from_page(first_sightings(steps.with_pdf_only(todays)))
-        commits.append(work.reports.upsert(added, f"{_REPLAY_LABEL}{day}"))
+    added = rows.limit(0)
+    for day in _days(rows):
+        todays = until_first_known(rows.where(F.col("load_day") == day), added)
+        added = added.union(materialize(first_sightings(steps.with_pdf_only(todays))))
+
+    lacking = materialize(absent_from(added, replayed, REPORT_KEY).sortWithinPartitions("load_day"))
+    steps.archive_pdfs(work, lacking)
+    parts = Counter(map(_day_of, _replay_commits(work)))
+    for day in _days(lacking):
+        part = f"-{parts[str(day)] + 1}" if parts[str(day)] else ""
+        records = steps.from_page(lacking.where(F.col("load_day") == day))
+        work.reports.upsert(records, f"{_REPLAY_LABEL}{day}{part}")
+    return _replayed_records(work)
+
+
+def _days(rows: DataFrame) -> list[date]:
+    return sorted(day for (day,) in rows.select("load_day").distinct().collect())
+
+
+def _replay_commits(work: Workspace) -> list[Edition]:
+    editions = work.reports.editions.complete()
+    return [edition for edition in editions if edition.label.startswith(_REPLAY_LABEL)]
+
 
-    records = _replayed_records(work)
-    steps.archive_newest_pdfs(work, records)
-    return records
+def _day_of(commit: Edition) -> str:
+    return commit.label.removeprefix(_REPLAY_LABEL)[: len("yyyy-MM-dd")]
 
 
 def _replayed_records(work: Workspace) -> DataFrame:
-    days = [day for day in work.reports.editions.complete() if day.label.startswith(_REPLAY_LABEL)]
-    pairs = ",".join(f"{day.number}:{day.label.removeprefix(_REPLAY_LABEL)}" for day in days)
+    commits = _replay_commits(work)
+    pairs = ",".join(f"{commit.number}:{_day_of(commit)}" for commit in commits)
     load_day = F.str_to_map(F.lit(pairs))[F.col("edition").cast("string")].cast("date")
-    return work.reports.written_by(*days).select(*RECORD, load_day.alias("load_day"))
+    return work.reports.written_by(*commits).select(*RECORD, load_day.alias("load_day"))
 
 
 def company_history_ingest(
@@ -108,9 +129,10 @@ def company_history_ingest(
 ) -> DataFrame:
     """Collect the listed reports of every tracked company, under the id that it is tracked by.
 
-    Rows are matched by company name and need only a PDF and a permitted broker. The companies leave
-    the tracking table once their documents are archived and their records are in `company_history`,
-    so a restart takes up exactly those that are left. Returns the records.
+    Rows are matched by company name and need only a PDF and a permitted broker. A company leaves
+    the tracking table once its documents are archived and its records are in `company_history`. It
+    stays while its country has no captured page or one of its reports still waits for a PDF, so a
+    later call takes up exactly those that are left. Returns the records.
     """
     work = Workspace(spark, source, settings)
     history_key = [*COMPANY_KEY, "versionid"]
@@ -122,11 +144,15 @@ def company_history_ingest(
     named = to_records(rows, "company", *CAPTURE_ORDER).drop("snowflake_companyid", "path_to_s3")
     named = first_sightings(named, [*REPORT_KEY, "company"])
     matched = first_sightings(lookup(named, tracked, ["company", "country"], "inner"), history_key)
-    arrived = steps.with_pdf_only(with_outcome(matched, work.read("downloaded_files")))
-    arrived = materialize(arrived.withColumn("path_to_s3", archive_path()))
-    records = arrived.select(*RECORD)
+    matched = with_outcome(matched, work.read("downloaded_files"))
+    matched = materialize(matched.withColumn("path_to_s3", archive_path()))
+    arrived = steps.with_pdf_only(matched)
+    unseen = absent_from(tracked, work.read("listing_pages"), ["country"])
+    waiting = matched.where("outcome IN ('missing', 'office')")
+    company = ["snowflake_companyid"]
+    unfinished = unseen.select(*company).union(waiting.select(*company))
 
     steps.archive_pdfs(work, arrived)
-    work.table("company_history", RECORD, history_key).upsert(records)
-    work.tracking.delete(tracked)
-    return records
+    work.table("company_history", RECORD, history_key).upsert(arrived.select(*RECORD))
+    work.tracking.delete(absent_from(tracked, unfinished, company))
+    return arrived.select(*RECORD)

@@ -61,7 +61,8 @@ def run_alert_messages(
 ) -> DataFrame:
     """Compose each run's completion or error mail, and put it with its recipients into `outbox`.
 
-    Each message is a JSON file of its own, for a mail relay to pick up.
+    Each message is a JSON file of its own, for a mail relay to pick up. A run's error and its
+    completion are each written once, so the relay sends every edition of the outbox.
     """
     work = Workspace(spark, source, settings)
     finished = F.col("finished_at").isNotNull()
@@ -86,14 +87,26 @@ def run_alert_messages(
             F.array_remove(bracketed_items("cc_email"), "").alias("cc"),
         )
     )
-    mails = messages.select(
-        F.format_string("run-%s.json", "run_id").alias("object_key"),
-        F.to_json(F.struct("run_id", "to", "cc", "subject", "body")).alias("content"),
-    )
-    work.output("outbox").publish_files(partial(put_objects, mails))
+    outbox = work.output("outbox")
+    ledger = work.ledger("run_mails", {"run_id": "bigint", "finished": "boolean"}, outbox)
+    unsent = ledger.pending(messages.withColumn("finished", F.col("minutes").isNotNull()))
+    if not unsent.isEmpty():
+        name = "format_string('run-%s-%s.json', run_id, IF(finished, 'completed', 'error'))"
+        content = F.to_json(F.struct("run_id", "to", "cc", "subject", "body"))
+        mails = unsent.select(F.expr(f"{name} AS object_key"), content.alias("content"))
+        outbox.publish_files(partial(put_objects, mails), ledger.claim(unsent))
     return messages.drop("to", "cc")
 
 
+def subject_tags(runs: DataFrame) -> str:
+    """For the subject of one mail on these runs: each country once, with its saved searches."""
+    searched = runs.withColumn("country", F.explode(searched_countries(F.col("country_list"))))
+    lists = F.countDistinct("broker_list")
+    named = F.when(lists > 1, F.format_string("%s lists", lists)).otherwise(F.max("broker_list"))
+    tags = searched.groupBy("country").agg(named.alias("broker_list")).select(_tag(F.col("country")))
+    return "".join(sorted(tag for (tag,) in tags.collect()))
+
+
 def _completed_subject() -> Column:
     backfill = F.when(F.col("download_count") > F.col("reports"), _tag(F.lit("missing")))
     countries = F.transform(searched_countries(F.col("country_list")), _tag)

@@ -68,10 +68,21 @@ def loaded_near(work: Workspace, rows: DataFrame) -> DataFrame:
     return work.reports.read().where(in_range_of(rows, "versionid"))
 
 
-def newly_listed(work: Workspace, rows: DataFrame) -> DataFrame:
-    """Of materialized eligible rows, each report's first above a stop, with its `outcome`."""
-    above_stop = until_first_known(rows, loaded_near(work, rows))
-    return with_outcome(first_sightings(above_stop), work.read("downloaded_files"))
+def newly_listed(work: Workspace, rows: DataFrame, waiting: DataFrame | None = None) -> DataFrame:
+    """Of materialized eligible rows, each unloaded report's first above a stop, with its `outcome`.
+
+    What the daily load has added stops no listing, or a late page would be hidden by those before
+    it. `waiting` rows, which stood above a stop earlier, are considered again.
+    """
+
+    def and_waiting(found: DataFrame) -> DataFrame:
+        return found if waiting is None else found.unionByName(waiting)
+
+    loaded = loaded_near(work, and_waiting(rows))
+    added = F.expr("(origin IN ('listing', 'backfill')) IS TRUE")
+    above_stop = until_first_known(rows, loaded.where(~added))
+    unloaded = absent_from(first_sightings(and_waiting(above_stop)), loaded, REPORT_KEY)
+    return with_outcome(unloaded, work.read("downloaded_files"), and_waiting(rows))
 
 
 def with_pdf_only(rows: DataFrame) -> DataFrame:

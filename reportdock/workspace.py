@@ -10,6 +10,7 @@ from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.editions import Editions
 from reportdock.sources.file_tables import read_file_table, stream_file_table
 from reportdock.sources.folders import new_shared_folder
+from reportdock.sources.ledger import Ledger
 from reportdock.sources.stored_table import StoredTable
 
 
@@ -60,6 +61,10 @@ class Workspace:
         """A table that a job keeps for itself; it starts empty."""
         return StoredTable(self.spark, f"{self.folder}/tables/{name}", columns, keys)
 
+    def ledger(self, name: str, item: Schema, commits: Editions) -> Ledger:
+        """The record of which items, told apart by these columns, a job has dealt with."""
+        return Ledger(self.table(f"{name}_ledger", item | {"pass_no": "bigint"}), commits, name)
+
     def output(self, name: str) -> Editions:
         """The editions of a report, export or quarantine."""
         return Editions(self.spark, f"{self.folder}/{name}")

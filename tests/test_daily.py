@@ -1,12 +1,14 @@
 """The daily load: its rules, what it leaves behind, and restarts."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from reportdock.plans.daily import daily_listing_ingest, daily_run
+from reportdock.plans.backfill import missing_report_backfill
+from reportdock.plans.daily import daily_listing_ingest, daily_run, skipped_reports
 from reportdock.plans.runs import COMPLETED_SUBJECT, ERROR_SUBJECT, run_alert_messages
 from tests.samples import (
     COUNTRY,
@@ -22,7 +24,7 @@ from tests.samples import (
     scrape_run,
     staged,
 )
-from tests.tables import deliver, run, values
+from tests.tables import deliver, run, values, write_source
 
 
 def latest_json(work, output):
@@ -64,7 +66,7 @@ def test_listing_ingest_loads_archives_and_sets_aside(workspace, tmp_path):
     ]
     assert values(work.published("quarantine/misfiltered_pages"), "page_id") == [1]
     assert values(work.published("quarantine/incomplete_rows"), "page_id", "pos") == [(3, 8)]
-    skipped = values(work.published("skipped_reports"), "versionid", "outcome")
+    skipped = values(skipped_reports(work).read(), "versionid", "outcome")
     assert skipped == [(7, "html"), (8, "office"), (9, "missing")]
 
     assert run(daily_listing_ingest, work).isEmpty()
@@ -107,7 +109,9 @@ def test_a_stopped_daily_run_says_so_and_a_restart_ends_the_same(day, stopped_be
 
     assert values(run(daily_run, day), "versionid", "origin") == LOADED
     assert values(day.archive.read(), "object_key") == ARCHIVED
-    assert latest_json(day, "outbox")["subject"] == COMPLETED_SUBJECT
+    notice = latest_json(day, "outbox")
+    assert notice["subject"] == f"{COMPLETED_SUBJECT}: {COUNTRY} (List A)"
+    assert re.search(r"Loaded 3 reports.*took \d+ minutes and \d+ seconds", notice["body"])
     counts = latest_json(day, "daily_counts")
     assert counts == {"countries": {COUNTRY: 1}, "backfill": 2, "total": 3}
 
@@ -123,3 +127,72 @@ def test_the_next_day_spends_only_its_own_quota(day):
 def test_mails_count_a_runs_reports_also_after_they_are_loaded(day):
     run(daily_listing_ingest, day)
     assert values(run(run_alert_messages, day), "run_id", "reports") == [(1, 2), (2, 0)]
+
+
+def loaded(work) -> list[int]:
+    return values(run(daily_run, work), "versionid")
+
+
+def test_late_pages_are_loaded_without_a_newer_run(workspace):
+    work = workspace(
+        scrape_runs=[scrape_run(1)],
+        listing_pages=[page(1, [5]), page(3, [2, 90], page_no=3)],
+        broker_research=[record(90)],
+        downloaded_files=pdfs(1, 2, 3, 5),
+        **UNIVERSE,
+    )
+    assert loaded(work) == [2, 5, 90]
+    deliver(work.source, "listing_pages", [page(2, [3], page_no=2), page(4, [1], page_no=4)])
+    assert loaded(work) == loaded(work) == [2, 3, 5, 90]
+    assert len(work.reports.editions.complete()) == len(work.output("outbox").complete()) == 2
+
+
+def test_a_late_run_and_one_that_finishes_late_spend_their_quota_once(workspace, tmp_path):
+    tables = {"research_staging": [*map(staged, range(9))], "downloaded_files": pdfs(*range(9))}
+    newest = scrape_run(1, started_at=at(days=2), download_count=1)
+    slow, late = scrape_run(2, download_count=2), scrape_run(3, download_count=3)
+    work = workspace(scrape_runs=[newest, slow | {"finished_at": None}], **tables, **UNIVERSE)
+    assert loaded(work) == [8]
+    deliver(work.source, "scrape_runs", [late])
+    assert loaded(work) == [5, 6, 7, 8]
+    runs = [newest, slow, late]
+    work.source = write_source(tmp_path / "later", scrape_runs=runs, **tables, **UNIVERSE)
+    assert loaded(work) == loaded(work) == [3, 4, 5, 6, 7, 8]
+
+
+def test_a_repeated_backfill_spends_only_what_is_left_of_the_days_quota(workspace):
+    work = workspace(
+        scrape_runs=[scrape_run(1, download_count=2)],
+        research_staging=[*map(staged, range(9))],
+        downloaded_files=pdfs(*range(9)),
+        **UNIVERSE,
+    )
+    assert values(run(missing_report_backfill, work), "versionid") == [7, 8]
+    assert run(missing_report_backfill, work).isEmpty()
+    deliver(work.source, "scrape_runs", [scrape_run(2, download_count=1)])
+    assert values(run(missing_report_backfill, work), "versionid") == [6]
+    deliver(work.source, "scrape_runs", [scrape_run(3, download_count=2, started_at=at(days=1))])
+    assert values(run(missing_report_backfill, work), "versionid") == [4, 5]
+
+
+def test_a_skipped_report_stays_listed_until_its_pdf_comes(workspace):
+    work = workspace(listing_pages=[page(1, [2, 1])], downloaded_files=pdfs(2), **UNIVERSE)
+    assert loaded(work) == [2]
+    run(daily_listing_ingest, work)
+    assert values(skipped_reports(work).read(), "versionid", "outcome") == [(1, "missing")]
+    deliver(work.source, "downloaded_files", pdfs(1))
+    deliver(work.source, "scrape_runs", [scrape_run(2)])
+    assert loaded(work) == [1, 2]
+    assert skipped_reports(work).read().isEmpty()
+
+
+def test_each_outcome_of_a_run_is_mailed_once(workspace, stopped_before, tmp_path):
+    work = workspace(scrape_runs=[scrape_run(1), scrape_run(2, finished_at=None)])
+    with stopped_before("outbox"):
+        run(run_alert_messages, work)
+    run(run_alert_messages, work)
+    work.source = write_source(tmp_path / "later", scrape_runs=[scrape_run(1), scrape_run(2)])
+    for _ in range(2):
+        assert run(run_alert_messages, work).count() == 2
+    mails = sorted(file.stem for file in Path(work.folder).glob("outbox/*/*.json"))
+    assert mails == ["run-1-completed", "run-2-completed", "run-2-error"]

@@ -34,12 +34,20 @@ def test_coverage_counts_are_within_five_percent(spark, source):
         assert guess[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
+def test_coverage_forgets_deleted_reports(workspace):
+    work = workspace(broker_research=[*map(record, range(100))])
+    run(estimates.approx_coverage_counts, work)
+    work.reports.delete(work.read("broker_research").where("versionid >= 20"))
+    assert values(run(estimates.approx_coverage_counts, work), "reports") == [20, 20]
+
+
 def test_coverage_ignores_repeats_and_order_and_merges_later_loads(spark, workspace, tmp_path):
     rows = [record(n, date_published=date(2024, 1 + n % 2, 1), analyst=None) for n in range(20_000)]
     work = workspace(broker_research=rows[:12_000])
     run(estimates.approx_coverage_counts, work)
     later = write_source(tmp_path / "later", broker_research=rows[8_000:])
-    merged = estimates.approx_coverage_counts(spark, later, work.settings)
+    increment = spark.read.parquet(f"{later}/broker_research.parquet")
+    merged = run(estimates.approx_coverage_counts, work, increment=increment)
     for name, table in {"plain": rows, "repeated": rows[::-1] + rows}.items():
         at_once = write_source(tmp_path / name, broker_research=table)
         assert_same(estimates.approx_coverage_counts(spark, at_once), merged)

@@ -12,8 +12,19 @@ from reportdock.plans.recovery import (
 )
 from reportdock.schemas import CAPTURE_ORDER, LISTING_KEY, LISTING_ORDER, RECORD, REPORT_KEY
 from tests.extremes import extreme_tables
-from tests.samples import COUNTRY, UNIVERSE, at, batch_file, page, path_of, pdfs, record, scrape_run
-from tests.tables import bag, read_source, run, stated, values, write_source
+from tests.samples import (
+    COUNTRY,
+    UNIVERSE,
+    at,
+    batch_file,
+    download,
+    page,
+    path_of,
+    pdfs,
+    record,
+    scrape_run,
+)
+from tests.tables import bag, deliver, read_source, run, stated, values, write_source
 
 
 def test_resuming_is_safe_to_interrupt_and_happens_once(workspace, stopped_before):
@@ -77,6 +88,7 @@ def test_replay_goes_on_with_the_first_uncommitted_day(workspace, stopped_before
     with stopped_before("replay-2024-03-02"):
         run(replay_days_in_order, work)
     assert values(work.reports.read(), "versionid") == [1, 2]
+    assert {path_of(1), path_of(2)} <= set(values(work.archive.read(), "object_key"))
 
     replayed = values(run(replay_days_in_order, work), "versionid", "load_day")
     assert replayed == [(1, date(2024, 3, 1)), (2, date(2024, 3, 1)), (3, date(2024, 3, 2))]
@@ -84,12 +96,40 @@ def test_replay_goes_on_with_the_first_uncommitted_day(workspace, stopped_before
     assert values(work.archive.read(), "object_key") == [path_of(1), path_of(2), path_of(3)]
 
 
+def test_a_late_listing_becomes_a_further_part_of_its_day(workspace):
+    work = workspace(listing_pages=[page(1, [2, 1])], downloaded_files=pdfs(1, 2, 3), **UNIVERSE)
+    run(replay_days_in_order, work)
+    deliver(work.source, "listing_pages", [page(2, [2, 3], run_id=2, captured_at=at(60))])
+    for _ in range(2):
+        replayed = values(run(replay_days_in_order, work), "versionid", "load_day")
+        assert replayed == [(n, date(2024, 3, 1)) for n in (1, 2, 3)]
+    labels = [edition.label for edition in work.reports.editions.complete()]
+    assert labels == ["replay-2024-03-01", "replay-2024-03-01-2"]
+
+
+def test_a_company_without_pages_or_with_a_pdf_to_come_stays_tracked(workspace):
+    work = workspace(
+        company_track=[
+            {"snowflake_companyid": 5, "company_name": "Acme", "country": COUNTRY},
+            {"snowflake_companyid": 6, "company_name": "Acme", "country": "Oskarind"},
+            {"snowflake_companyid": 7, "company_name": "Never listed", "country": COUNTRY},
+        ],
+        listing_pages=[page(1, [1, 2])],
+        downloaded_files=pdfs(1),
+    )
+    assert values(run(company_history_ingest, work), "versionid") == [1]
+    assert values(work.tracking.read(), "snowflake_companyid") == [5, 6]
+    deliver(work.source, "downloaded_files", pdfs(2))
+    assert values(run(company_history_ingest, work), "versionid") == [1, 2]
+    assert values(work.tracking.read(), "snowflake_companyid") == [6]
+
+
 def test_companies_stay_tracked_until_their_history_is_stored(workspace, stopped_before):
     tracked = {"company_name": "Acme", "country": COUNTRY}
     work = workspace(
         company_track=[tracked | {"snowflake_companyid": number} for number in (5, 6, None)],
         listing_pages=[page(1, [1, 2])],
-        downloaded_files=pdfs(1),
+        downloaded_files=[*pdfs(1), download(2, "2.html")],
     )
     with stopped_before("company_history"):
         run(company_history_ingest, work)
