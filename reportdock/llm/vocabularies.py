@@ -1,44 +1,55 @@
-"""Public subword vocabularies, applied word by word."""
+"""Public subword vocabularies, applied once to each distinct word of a block of texts."""
 
 import base64
 import os
 from collections.abc import Callable
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import SparkSession
 
-from reportdock.llm.texts import Words, positions
+from reportdock.llm.texts import Words, lists_by_row
 
-# The pattern by which byte-level BPE rank files split a text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# How many words' tokens a task remembers.
-_CACHED_WORDS = 1 << 17
-# Merging is quadratic in a word's length, so longer words are tokenised in pieces of this many.
-_PIECE_CHARS = 4096
+# How byte-level BPE splits a text before merging, with no piece reaching across a space.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+| ?[^\S ]+"""
+# How many words' tokens a task remembers. Frequent words are among the first that it meets.
+_CACHED_WORDS = 400_000
 
+# Gives the list of token ids of each word, read with a space before it.
+Encoder = Callable[[list[str]], pa.Array]
+_TOKEN_LISTS = pa.list_(pa.uint32())
 
-class Vocabulary(NamedTuple):
+
+class Vocabulary:
     """A tokeniser of words. `is_fallback` marks the ids that stand for parts of a character."""
 
-    packed_ids: Callable[[str], bytes]
-    is_fallback: np.ndarray
+    def __init__(self, encode: Encoder, is_fallback: np.ndarray):
+        self.is_fallback = is_fallback
+        self._encode = encode
+        self._words = pa.array([], pa.string())
+        self._tokens = pa.array([], _TOKEN_LISTS)
 
     def tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of a block's words, each with a space before it, and their count per text."""
-        packed = list(map(self.packed_ids, words.vocabulary.to_numpy(zero_copy_only=False)))
-        ids = np.frombuffer(b"".join(packed), np.uint32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        starts, lengths = (np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids]
-        counts = words.total(lengths).astype(np.int64)
-        return ids[np.repeat(starts, lengths) + positions(lengths)], counts
+        """The token ids of all words of a block, and their number per text."""
+        distinct = words.vocabulary.cast(pa.string())
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        known = pa.concat_arrays([self._tokens, encoded])
+        self._words = pa.concat_arrays([self._words, new])[:_CACHED_WORDS]
+        self._tokens = known[:_CACHED_WORDS]
+
+        per_word = known.take(places[words.ids])
+        counts = words.total(per_word.value_lengths().to_numpy()).astype(np.int64)
+        return per_word.flatten().to_numpy(), counts
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
-    """A vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    """A vocabulary file in `folder`, a path or URI; by default the one that `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError("name the folder of the vocabulary files, or set TOKENIZER_DIR")
@@ -52,25 +63,33 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 def load_vocabulary(name: str, content: bytes) -> Vocabulary:
     """Open a SentencePiece `.model` or a `.tiktoken` file of byte-level BPE ranks."""
     if name.endswith(".model"):
-        model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        encode = model.encode
-        fallback = [model.is_byte(at) or model.is_unknown(at) for at in range(len(model))]
-    elif name.endswith(".tiktoken"):
-        entries = map(bytes.split, content.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        fallback = [False] * encoding.n_vocab
-        for token, rank in ranks.items():
-            fallback[rank] = token.decode(errors="ignore").encode() != token
-
-        def encode(word: str) -> list[int]:
-            return encoding.encode_ordinary(f" {word}")
-
-    else:
-        raise ValueError(f"{name} is neither a .model nor a .tiktoken file")
-
-    def packed_ids(word: str) -> bytes:
-        pieces = (word[at : at + _PIECE_CHARS] for at in range(0, len(word), _PIECE_CHARS))
-        return b"".join(np.array(encode(piece), np.uint32).tobytes() for piece in pieces)
-
-    return Vocabulary(lru_cache(_CACHED_WORDS)(packed_ids), np.array(fallback))
+        return _sentence_pieces(content)
+    if name.endswith(".tiktoken"):
+        return _byte_pairs(name, content)
+    raise ValueError(f"{name} is neither a .model nor a .tiktoken file")
+
+
+def _sentence_pieces(content: bytes) -> Vocabulary:
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(words: list[str]) -> pa.Array:
+        return pa.array(model.encode(words, num_threads=1), _TOKEN_LISTS)
+
+    fallback = [model.is_byte(token) or model.is_unknown(token) for token in range(len(model))]
+    return Vocabulary(encode, np.array(fallback))
+
+
+def _byte_pairs(name: str, content: bytes) -> Vocabulary:
+    entries = map(bytes.split, content.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    encoding = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fallback, opens_word = np.zeros((2, encoding.n_vocab), bool)
+    for token, rank in ranks.items():
+        fallback[rank] = token.decode(errors="ignore").encode() != token
+        opens_word[rank] = token.startswith(b" ")
+
+    def encode(words: list[str]) -> pa.Array:
+        ids = encoding.encode_to_numpy(" ".join(["", *words]), disallowed_special=())
+        return lists_by_row(np.cumsum(opens_word[ids]) - 1, ids, len(words))
+
+    return Vocabulary(encode, fallback)
