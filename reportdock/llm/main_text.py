@@ -19,6 +19,8 @@ from reportdock.llm.rows import add_measures
 _WHOLE_PAGE = ("html", "body")
 # A line with a greater share of its text in links is navigation, unless it is a paragraph.
 _MAX_LINK_SHARE = 0.6
+# Content counts this many times if it lies in an `article`, and again if a headline stands with it.
+_ARTICLE_SIGN_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -119,9 +121,14 @@ def _snap_to_article(
             votes[holder.parent] += content[at] / 3
         styles[_style(lines[at].block)] += content[at]
     articles = _enclosing_articles(elements)
-    declared = [element for element in votes if articles[element]]
-    best = max(declared or votes, key=votes.get)
-    parts = [articles[best]] if declared else _with_like_siblings(best, elements)
+    headlines = np.cumsum([0, *(eligible & [line.block.tag == "h1" for line in lines])]).tolist()
+
+    def standing(element: Element) -> float:
+        signs = bool(articles[element]) + (headlines[element.stop] > headlines[element.first])
+        return votes[element] * _ARTICLE_SIGN_WEIGHT**signs
+
+    best = max(votes, key=standing)
+    parts = [articles[best]] if articles[best] else _with_like_siblings(best, elements)
 
     inside = np.zeros(len(lines), bool)
     for part in parts:
