@@ -17,6 +17,9 @@ from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
 from reportdock.workspace import Workspace
 
+# A row is repeated in blocks of this many, so that no array has to hold all its repeats.
+_REPEAT_BLOCK = 65_536
+
 
 def missing_backlog(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the staged rows that belong to the universe but are not loaded.
@@ -25,7 +28,9 @@ def missing_backlog(spark: SparkSession, source: str, settings: Settings = DEFAU
     it to its country. The backfill itself takes each report once.
     """
     backlog = steps.backlog(Workspace(spark, source, settings))
-    return backlog.selectExpr("*", "explode(sequence(1, links))").select(*RECORD)
+    blocks = backlog.selectExpr("*", f"explode(sequence(1, links, {_REPEAT_BLOCK})) AS first")
+    repeats = f"explode(sequence(first, least(links, first + {_REPEAT_BLOCK - 1})))"
+    return blocks.selectExpr("*", repeats).select(*RECORD)
 
 
 def not_yet_loaded(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,6 +77,7 @@ def backlog_size_by_run(
 
     Runs are never paired with staged rows. The rows are first counted per broker and day; a run's
     backlog is then the total from its start date on, less that of each broker that it excludes.
+    That is worked out for one run of each distinct start date and list, and joined to the others.
     """
     work = Workspace(spark, source, settings)
     staging, loaded = work.read("research_staging"), work.read("broker_research")
@@ -81,11 +87,10 @@ def backlog_size_by_run(
         .groupBy("contributor", F.col("date_published").alias("day"))
         .agg(F.count("*").alias("open"))
     )
-    runs = work.read("scrape_runs").select(
-        "run_id",
-        F.col("start_date").alias("day"),
-        F.array_distinct(broker_entries(F.col("missing_broker"))).alias("excluded"),
-    )
+    excluded = F.array_distinct(broker_entries(F.col("missing_broker"))).alias("excluded")
+    rules = F.struct(F.col("start_date").alias("day"), excluded).alias("rules")
+    all_runs = work.read("scrape_runs").select("run_id", rules)
+    runs = all_runs.groupBy("rules").agg(F.min("run_id").alias("run_id")).select("*", "rules.*")
     calendar = materialize(_totals_from_each_day(daily, runs))
     runs = lookup(runs, calendar.select("day", "open_since", "day_no"), ["day"])
     exclusions = runs.where("open_since > 0").withColumn("contributor", F.explode("excluded"))
@@ -96,13 +101,14 @@ def backlog_size_by_run(
         .join(_excluded_first_days(exclusions, daily.join(open_days, "day")), "run_id", "left")
         .fillna(0, ["open_since", "excluded_rows", "excluded_days"])
         .selectExpr(
-            "run_id",
+            "rules",
             "open_since - excluded_rows AS backlog_rows",
             "day_no - excluded_days AS day_no",
         )
     )
     oldest = open_days.selectExpr("day_no", "day AS oldest_date")
-    return lookup(sized, oldest, ["day_no"]).drop("day_no")
+    answers = lookup(sized, oldest, ["day_no"]).drop("day_no")
+    return lookup(all_runs, answers, ["rules"]).drop("rules")
 
 
 def _totals_from_each_day(daily: DataFrame, runs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reportdock.functions.dates import utc_day
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.grid import parse_captures, parse_pages
-from reportdock.operators.joins import absent_from, flag_present, present_in
+from reportdock.operators.joins import distinct_keys, present_in
 from reportdock.operators.records import first_sightings
 from reportdock.operators.screening import eligible, flag_before_stop, until_first_known
 from reportdock.plans import steps
@@ -143,5 +143,9 @@ def stop_rule_gaps(spark: SparkSession, source: str, settings: Settings = DEFAUL
         .where("NOT reached")
         .drop("reached")
     )
-    gaps = absent_from(unreached, loaded, REPORT_KEY)
-    return flag_present(gaps, work.read("research_staging"), REPORT_KEY, "staged")
+    staged = distinct_keys(work.read("research_staging"), REPORT_KEY)
+    return (
+        unreached.join(distinct_keys(loaded, REPORT_KEY), REPORT_KEY, "left_anti")
+        .join(staged.withColumn("staged", F.lit(True)), REPORT_KEY, "left")
+        .fillna(False)
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reportdock.operators.components import connected_components, links_through
 from reportdock.operators.joins import distinct_keys, flag_present, lookup, present_in
-from reportdock.operators.universe import active_universe, flag_in_universe
+from reportdock.operators.universe import active_universe
 from reportdock.plans import steps
 from reportdock.schemas import COMPANY_KEY, NO_COMPANY
 from reportdock.settings import DEFAULTS, Settings
@@ -65,8 +65,10 @@ def universe_lookup(spark: SparkSession, source: str, settings: Settings = DEFAU
         f"CASE WHEN {_PORTAL_ID} = {NO_COMPANY} THEN 'no_company' WHEN in_universe THEN 'listed'"
         " WHEN known THEN 'other_country' WHEN NOT known THEN 'no_info' ELSE 'unmapped' END"
     )
-    checked = flag_in_universe(reported, steps.universe(work))
-    return lookup(checked, mapped, [_PORTAL_ID]).selectExpr(
+    in_universe = F.col("links").isNotNull() | (F.col(_PORTAL_ID) == NO_COMPANY)
+    listed = reported.join(steps.universe(work), COMPANY_KEY, "left")
+    checked = listed.join(mapped, _PORTAL_ID, "left")
+    return checked.withColumn("in_universe", in_universe).selectExpr(
         *COMPANY_KEY, "reports", f"{status} AS status", "in_universe AS accepted"
     )
 

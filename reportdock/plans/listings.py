@@ -1,15 +1,15 @@
 """What the captured search pages show, from raw cells to the rows that are due for loading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportdock.operators.grid import parse_rows, to_records, trusted
-from reportdock.operators.joins import absent_from, flag_present
-from reportdock.operators.ordering import numbered, stretches
+from reportdock.operators.joins import distinct_keys, flag_present
+from reportdock.operators.ordering import stretches
 from reportdock.operators.records import first_sightings
 from reportdock.operators.screening import eligible, until_first_known
 from reportdock.plans import steps
-from reportdock.schemas import CAPTURE_ORDER, LISTING_KEY, LISTING_ORDER, RECORD, REPORT_KEY
+from reportdock.schemas import CAPTURE_ORDER, LISTING_KEY, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
 from reportdock.sources.page_html import CELL_COLUMNS
@@ -50,8 +50,14 @@ def stop_at_known(spark: SparkSession, source: str, settings: Settings = DEFAULT
     work = Workspace(spark, source, settings)
     rows = materialize(eligible(steps.screened(work)).select(*steps.SIGHTING).drop("captured_at"))
     due = until_first_known(rows, steps.loaded_near(work, rows))
-    placed = numbered(due, LISTING_KEY, LISTING_ORDER, "place")
-    return placed.select(*LISTING_KEY, "page_id", "pos", "versionid", "place")
+    # Rows are numbered inside their page, so a listing's window holds only one count per page.
+    page = [*LISTING_KEY, "page_no", "page_id"]
+    so_far = F.sum("count").over(Window.partitionBy(*LISTING_KEY).orderBy("page_no", "page_id"))
+    counts = due.groupBy(*page).count()
+    earlier = counts.select("page_id", (so_far - F.col("count")).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("page_id").orderBy("pos"))
+    placed = due.join(earlier, "page_id")
+    return placed.select(*LISTING_KEY, "page_id", "pos", "versionid", place.alias("place"))
 
 
 def non_company_row_selection(
@@ -118,5 +124,6 @@ def staging_refresh(spark: SparkSession, source: str, settings: Settings = DEFAU
     rows = trusted(parse_rows(work.read("listing_pages")))
     records = to_records(rows, "document_link", *CAPTURE_ORDER)
     linked = records.drop("path_to_s3").withColumnRenamed("document_link", "path_to_s3")
-    unstaged = absent_from(first_sightings(linked), work.read("research_staging"), REPORT_KEY)
+    staged = distinct_keys(work.read("research_staging"), REPORT_KEY)
+    unstaged = first_sightings(linked).join(staged, REPORT_KEY, "left_anti")
     return work.staging.written_by(work.staging.upsert(unstaged.select(*RECORD))).select(*RECORD)

@@ -8,9 +8,8 @@ from reportdock.operators.grid import parse_rows, trusted
 from reportdock.operators.joins import absent_from, distinct_keys, flag_present, lookup, present_in
 from reportdock.operators.ordering import last_per_key
 from reportdock.operators.records import best_records
-from reportdock.operators.universe import flag_in_universe
 from reportdock.plans import steps
-from reportdock.schemas import CAPTURE_ORDER, COMPANY_KEY, LINEAGE, RECORD, REPORT_KEY
+from reportdock.schemas import CAPTURE_ORDER, COMPANY_KEY, LINEAGE, NO_COMPANY, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
 from reportdock.tasks import concurrently
@@ -125,8 +124,9 @@ def _repeated_keys(reports: DataFrame) -> DataFrame:
 
 def _outside_universe(work: Workspace, reports: DataFrame) -> DataFrame:
     """The companies that these reports name in a country where they are not listed."""
-    companies = flag_in_universe(distinct_keys(reports, COMPANY_KEY).dropna(), steps.universe(work))
-    return materialize(companies.where("NOT in_universe"))
+    named = distinct_keys(reports, COMPANY_KEY).where(F.col("snowflake_companyid") != NO_COMPANY)
+    outside = named.join(steps.universe(work), COMPANY_KEY, "left_anti")
+    return materialize(outside.withColumn("in_universe", F.lit(False)))
 
 
 def loaded_date_repair(

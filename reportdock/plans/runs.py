@@ -35,6 +35,7 @@ _ERROR_BODY = (
     "<p>Check its log for the error, then start resume_stopped_runs.</p></body></html>"
 )
 _MICROS_PER_MINUTE = 60_000_000
+_IDS_PER_PACK = 65_536
 
 
 def run_settings_parse(
@@ -154,22 +155,22 @@ def overlapping_runs(spark: SparkSession, source: str, settings: Settings = DEFA
 
 
 def _shared_reports(pairs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Look the reports of each pair's smaller run up in the larger one."""
+    """Count the reports that both runs of a pair saw.
+
+    Reports that only one run saw are dropped first. The others are packed by run and range of ids,
+    and a pair intersects whole packs, so it costs a row per range rather than per report.
+    """
     involved = materialize(pairs.selectExpr("stack(2, run_a, run_b) AS run_id").distinct())
     rows = parse_rows(pages.join(involved, "run_id", "left_semi"))
     seen = materialize(rows.select("run_id", *REPORT_KEY).dropna().distinct())
-    sizes = seen.groupBy("run_id").count()
-    for run in ("run_a", "run_b"):
-        pairs = lookup(pairs, sizes.toDF(run, f"{run}_size"), [run], "inner")
-    probes = pairs.selectExpr(
-        "run_a",
-        "run_b",
-        "IF(run_a_size <= run_b_size, run_a, run_b) AS run_id",
-        "IF(run_a_size <= run_b_size, run_b, run_a) AS larger",
-    )
-    return (
-        probes.join(seen, "run_id")
-        .join(seen.withColumnRenamed("run_id", "larger"), ["larger", *REPORT_KEY], "left_semi")
-        .groupBy("run_a", "run_b")
-        .agg(F.count("*").alias("shared_reports"))
+    contested = seen.groupBy(*REPORT_KEY).count().where("count > 1")
+    pack = ["country", "id_range"]
+    packs = (
+        lookup(seen, contested, REPORT_KEY, "left_semi")
+        .groupBy("run_id", "country", F.expr(f"versionid DIV {_IDS_PER_PACK}"))
+        .agg(F.collect_list("versionid"))
     )
+    with_first = lookup(pairs, packs.toDF("run_a", *pack, "first"), ["run_a"], "inner")
+    both = lookup(with_first, packs.toDF("run_b", *pack, "second"), ["run_b", *pack], "inner")
+    shared = F.sum(F.size(F.array_intersect("first", "second")))
+    return both.groupBy("run_a", "run_b").agg(shared.alias("shared_reports"))
