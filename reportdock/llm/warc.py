@@ -87,7 +87,8 @@ def write_archives(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and `length` of every `.warc.gz` file in or below a folder; no file is opened."""
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": "true"}
-    return spark.read.load(folder, "binaryFile", **options).select("path", "length")
+    uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("path")
+    return spark.read.load(folder, "binaryFile", **options).select(uri, "length")
 
 
 def read_archives(files: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
