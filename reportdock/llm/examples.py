@@ -1,8 +1,9 @@
 """The bounded sample of labelled documents that the classifiers learn from."""
 
-from functools import reduce
+from bisect import bisect_right
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportdock.llm.rows import whole_text
@@ -26,24 +27,22 @@ def labelled_examples(
         .where("agreed")
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    drawn = reduce(
-        DataFrame.union,
-        (
-            usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
-            for label in (0, 1)
-        ),
+    of_label = [F.col("label") == label for label in (0, 1)]
+    negative, positive = (
+        usable.where(own).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for own in of_label
     )
-    texts = (
+    drawn = materialize(
         docs.select("doc_id", whole_text().alias("text"))
-        .where(F.octet_length("text") <= bytes_per_label)
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(negative.union(positive)), "doc_id")
         .select(F.xxhash64("text", "label").alias("example"), "label", "text")
+        .withColumn("size", F.octet_length("text"))
+        .where(F.col("size") <= bytes_per_label)
         .distinct()
     )
-    so_far = Window.partitionBy("label").orderBy("example")
-    fits = (F.row_number().over(so_far) <= rows_per_label) & (
-        F.sum(F.octet_length("text")).over(so_far) <= bytes_per_label
-    )
-    examples = texts.withColumn("fits", fits).where("fits").drop("fits")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return materialize(examples.repartition(cores, "example"))
+
+    def within_bounds(own: Column) -> Column:
+        sizes = drawn.where(own).select("example", "size").orderBy("example").take(rows_per_label)
+        fitting = bisect_right(list(accumulate(size for _, size in sizes)), bytes_per_label)
+        return own & (F.col("example") <= sizes[fitting - 1].example) if fitting else F.lit(False)
+
+    return drawn.where(within_bounds(of_label[0]) | within_bounds(of_label[1])).drop("size")
