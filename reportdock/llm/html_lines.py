@@ -113,6 +113,8 @@ class _LineParser(HTMLParser):
             self.elements.append(element)
             self._open.append([element])
         else:
+            # Marked words count like links: they do no harm in a paragraph, but are no text alone.
+            element.in_link |= bool(element.marked_as)
             self._open[-1].append(element)
 
     def handle_endtag(self, tag):

@@ -19,7 +19,7 @@ from reportdock.llm.rows import add_measures
 _WHOLE_PAGE = ("html", "body")
 # A line with a greater share of its text in links is navigation, unless it is a paragraph.
 _MAX_LINK_SHARE = 0.6
-# Content counts this many times if it lies in an `article`, and again if a headline stands with it.
+# Content counts this many times inside `article` or `main`, and again if it has a headline.
 _ARTICLE_SIGN_WEIGHT = 4
 
 
@@ -72,21 +72,20 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 def _eligible(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """Per line, whether it is neither a row of links nor inside an element marked as furniture."""
+    title_tag = "h1" if any(element.tag == "h1" for element in elements) else "article"
     around_main, around_title = set(), set()
     for element in reversed(elements):
         if element.tag == "main" or element in around_main:
             around_main.add(element.parent)
-        if element.tag in ("h1", "article") or element in around_title:
+        if element.tag == title_tag or element in around_title:
             around_title.update([element, element.parent])
     ends = np.cumsum([0, *(len(line.text) for line in lines)]).tolist()
-    titles = [element for element in elements if element.tag == "h1"]
 
     def wraps_article(element: Element) -> bool:
         """Some sites put the whole page into a form, or name a layout after its sidebar."""
         if element.marked_as == "comments" or element.tag in ("aside", "footer", "nav"):
             return False
-        has_title = not titles or any(element.first <= h1.first < element.stop for h1 in titles)
-        return has_title and 2 * (ends[element.stop] - ends[element.first]) > ends[-1]
+        return element in around_title and 2 * (ends[element.stop] - ends[element.first]) > ends[-1]
 
     marks, in_article = {None: ""}, set()
     for element in elements:
@@ -95,7 +94,7 @@ def _eligible(lines: list[Line], elements: list[Element]) -> np.ndarray:
             in_article.add(element)
         if mark == "header" and element in in_article:
             mark = "title"
-        elif mark and (element in around_main or element in around_title and wraps_article(element)):
+        elif mark and (element in around_main or wraps_article(element)):
             mark = ""
         inherited = marks[element.parent]
         marks[element] = (mark or inherited) if inherited in ("", "title") else inherited
@@ -120,15 +119,19 @@ def _snap_to_article(
         if holder.parent and holder.parent.tag not in _WHOLE_PAGE:
             votes[holder.parent] += content[at] / 3
         styles[_style(lines[at].block)] += content[at]
-    articles = _enclosing_articles(elements)
+    articles, mains = _enclosing(elements, "article"), _enclosing(elements, "main")
     headlines = np.cumsum([0, *(eligible & [line.block.tag == "h1" for line in lines])]).tolist()
 
+    def has_headline(element: Element) -> bool:
+        return headlines[element.stop] > headlines[element.first]
+
     def standing(element: Element) -> float:
-        signs = bool(articles[element]) + (headlines[element.stop] > headlines[element.first])
+        signs = bool(articles[element] or mains[element]) + has_headline(element)
         return votes[element] * _ARTICLE_SIGN_WEIGHT**signs
 
     best = max(votes, key=standing)
-    parts = [articles[best]] if articles[best] else _with_like_siblings(best, elements)
+    whole = articles[best] or (None if has_headline(best) else mains[best])
+    parts = [whole] if whole else _with_like_siblings(best, elements)
 
     inside = np.zeros(len(lines), bool)
     for part in parts:
@@ -151,20 +154,20 @@ def _holder(block: Element) -> Element:
     return block
 
 
-def _enclosing_articles(elements: list[Element]) -> dict[Element | None, Element | None]:
-    """For each element, the outermost `article` that it is or lies in."""
-    articles = {None: None}
+def _enclosing(elements: list[Element], tag: str) -> dict[Element | None, Element | None]:
+    """For each element, the outermost one with this tag that it is or lies in."""
+    outermost = {None: None}
     for element in elements:
-        own = element if element.tag == "article" else None
-        articles[element] = articles[element.parent] or own
-    return articles
+        outermost[element] = outermost[element.parent] or (element if element.tag == tag else None)
+    return outermost
 
 
 def _with_like_siblings(part: Element, elements: list[Element]) -> list[Element]:
     """An article may be cut into sections that share a tag and a class."""
     if not part.classes and part.tag != "section":
         return [part]
-    return [each for each in elements if each.parent is part.parent and _style(each) == _style(part)]
+    siblings = (element for element in elements if element.parent is part.parent)
+    return [sibling for sibling in siblings if _style(sibling) == _style(part)]
 
 
 def _style(element: Element) -> tuple[str, str]:
