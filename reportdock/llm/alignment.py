@@ -8,7 +8,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Alignment(NamedTuple):
-    """The best local alignment's score, and the words `[start, end)` of the passage that it spans."""
+    """The best local alignment's score, and the words `[start, end)` of the passage in it."""
 
     score: int
     start: int

@@ -2,8 +2,8 @@
 
 1. Every item gives seeds, its n-grams without the commonplace ones. Rarity is judged within the
    benchmark, so that a leak does not hide itself by being copied often.
-2. Each n-gram of the corpus is tested against a bitmap of the seeds, whose size is fixed. Those that
-   pass are joined with the seeds.
+2. Each n-gram of the corpus is tested against a bitmap of the seeds, whose size is fixed. Those
+   that pass are joined with the seeds.
 3. Hits of one item that lie close together mark a passage. Smith-Waterman aligns it with the item,
    which tolerates replaced, inserted and dropped words.
 
@@ -51,9 +51,9 @@ def find_leaks(
     `enough_words`. An n-gram is commonplace if over `common_items` distinct items have it; an item
     keeps the rarer half of its n-grams as seeds in any case.
 
-    Returns `key`, `doc_id`, `item_id`, `alignment_score`, `similarity`, and the best copy's words in
-    the document from `start_word` up to but without `end_word`. Null texts, and items shorter than a
-    seed, match nothing. Repeated rows of either table give one row.
+    Returns `key`, `doc_id`, `item_id`, `alignment_score`, `similarity`, and the best copy's words
+    in the document from `start_word` up to but without `end_word`. Null texts, and items shorter
+    than a seed, match nothing. Repeated rows of either table give one row.
     """
     names = benchmark.select("item_id", F.xxhash64(whole_text()).alias("item")).distinct()
     items = materialize(_tokenised_items(benchmark, seed_words))
@@ -62,7 +62,7 @@ def find_leaks(
 
     hits = lookup(_possible_hits(keyed, seeds, seed_words), seeds, ["seed"], "inner")
     spans = materialize(_spans(hits))
-    wanted = spans.groupBy("key").agg(F.collect_list(F.struct("item", "start", "end")).alias("spans"))
+    wanted = spans.groupBy("key").agg(F.expr("collect_list(struct(item, start, end)) AS spans"))
     passages = _cut_passages(keyed.join(sized_for_join(wanted, spans.count()), "key"))
     aligned = lookup(passages, items.select("item", "words"), ["item"], "inner").select(
         "key",

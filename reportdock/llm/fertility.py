@@ -1,8 +1,8 @@
 """Quality rules on how public tokenisers cut a text.
 
-Ordinary prose gives a tokeniser a steady number of characters per token, hardly any tokens that fall
-back to bytes, and varied tokens. Noise, shouting, menus, mojibake and repetition leave these bands.
-What is ordinary depends on the script and the language, so each has bands of its own.
+Ordinary prose gives a tokeniser a steady number of characters per token, hardly any tokens that
+fall back to bytes, and varied tokens. Noise, shouting, menus, mojibake and repetition leave these
+bands. What is ordinary depends on the script and the language, so each has bands of its own.
 """
 
 from collections.abc import Mapping, Sequence

@@ -31,8 +31,8 @@ _PAIR = ["rotation", "low", "high"]
 def hamming_links(fingerprints: DataFrame, distance: int, task_rows: int = 500_000) -> DataFrame:
     """Edges `node`, `other` that connect all values of `fingerprint` within `distance` bits.
 
-    Each task gets at most `task_rows` fingerprints and returns a spanning forest of their links, so
-    the edges have the same components as all links together without listing every pair.
+    Each task gets at most `task_rows` fingerprints and ties those that it finds connected to one of
+    them, so the edges have the same components as all links together without listing every pair.
     """
     if not 0 <= distance < _BITS or task_rows < 2:
         raise ValueError("distance must lie between 0 and 63, and task_rows be at least 2")

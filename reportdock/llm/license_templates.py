@@ -43,7 +43,8 @@ NOTICES = (
         Template(
             label,
             f"you can redistribute it and/or modify it under the terms of the {{{name}}} as "
-            f"published by the Free Software Foundation, either {{version {version}}} of the License",
+            f"published by the Free Software Foundation, either {{version {version}}} "
+            "of the License",
         )
         for label, name, version in (
             ("gpl-2", "GNU General Public License", "2"),

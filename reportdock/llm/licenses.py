@@ -2,8 +2,9 @@
 
 Each template is indexed under the rarest words of one key phrase, with their offsets; rarity is the
 inverse document frequency (IDF) among the templates. A document's indexed words select templates,
-the positions of a template's rare words are shifted by their offsets and intersected, and each start
-that remains is verified. As the rare words belong to a mandatory phrase, the index loses no match.
+the positions of a template's rare words are shifted by their offsets and intersected, and each
+start that remains is verified. As the rare words belong to a mandatory phrase, the index loses no
+match.
 
 The index is a literal of the plan and every document is decided within its row, so nothing is
 shuffled and no word can be a hot key.

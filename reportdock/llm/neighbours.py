@@ -3,7 +3,8 @@
 A text's terms are its words and their forms: the pattern of letters, digits and signs, and whether
 a word repeats the one before. Terms are hashed, weighted by TF-IDF and projected onto the leading
 singular vectors of the labelled examples. Those examples' vectors are broadcast, and each task
-multiplies blocks of documents with all of them, so the neighbours are exact and nothing is shuffled.
+multiplies blocks of documents with all of them, so the neighbours are exact and nothing is
+shuffled.
 """
 
 import string
@@ -21,7 +22,7 @@ _WORD_TERMS, _FORM_TERMS = 768, 256
 _TERMS = _WORD_TERMS + _FORM_TERMS
 # A form has `a` for small letters and all outside ASCII, `A` for capitals and `0` for digits.
 _TO_FORM = bytes.maketrans(
-    (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + bytes(range(128, 256)),
+    (string.ascii_letters + string.digits).encode() + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 # Cosines this close are a tie, whichever way their last bits were rounded.

@@ -62,7 +62,9 @@ def train_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
     return LanguageModel(trie, words, *(total or 0 for total in totals))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, broadcast_entries: int = 500_000) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, broadcast_entries: int = 500_000
+) -> DataFrame:
     """For every row `doc_id`, `score`, `bits_per_byte`, `n_tokens`, `n_known` and `base_score`.
 
     `score` is the log10 probability of the text and its end under PPM. `base_score` is that of its

@@ -53,7 +53,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     firsts = rooted.groupBy("component").agg(F.min("first")["key"].alias("first"))
     groups = lookup(rooted.drop("first"), firsts, ["component"], "inner")
     return lookup(prints, groups, ["fingerprint"], "inner").selectExpr(
-        "key", "key.doc_id", "fingerprint", "first.doc_id AS component_id", "key = first AS is_first"
+        "key",
+        "key.doc_id",
+        "fingerprint",
+        "first.doc_id AS component_id",
+        "key = first AS is_first",
     )
 
 

@@ -70,10 +70,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit both models on a bounded sample of the documents that `labels` marks 1 (toxic) or 0.
 
-    The sample's bounds, see `labelled_examples`, also bound the model. A class prefers an expression
-    if it has it `min_ratio` times as often, with a G statistic of at least `min_evidence` over the
-    texts that have it. Without examples of both classes, every text gets the same score, which
-    is under a half unless all examples are toxic.
+    The sample's bounds, see `labelled_examples`, also bound the model. A class prefers an
+    expression if it has it `min_ratio` times as often, with a G statistic of at least
+    `min_evidence` over the texts that have it. Without examples of both classes, every text gets
+    the same score, which is under a half unless all examples are toxic.
     """
     examples = labelled_examples(docs, labels, rows_per_label, bytes_per_label)
 
@@ -158,7 +158,10 @@ def _tokens(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndar
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
-    """Per word pair and class: its count, the texts that have it, and those whose word it begins."""
+    """Per word pair and class: its count, and the `texts` that have it.
+
+    `word_texts` counts the texts that first use its word in this pair, and so adds up per word.
+    """
 
     def measure(texts: pa.Array) -> dict:
         tokens, rows, counts = _tokens(texts)
@@ -228,7 +231,7 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     if not len(toxic) or not len(ordinary) or len(values) < 2:
         return 0.0, 1.0 if len(toxic) and not len(ordinary) else -1.0
     cuts = (values[1:] + values[:-1]) / 2
-    errors = np.searchsorted(toxic, cuts) / len(toxic) - np.searchsorted(ordinary, cuts) / len(ordinary)
-    cut = cuts[errors.argmin()]
+    missed, spared = (np.searchsorted(group, cuts) / len(group) for group in (toxic, ordinary))
+    cut = cuts[np.argmin(missed - spared)]
     slope = 5 / (np.median(ratios[ratios > cut]) - cut)
     return float(slope), float(-slope * cut)

@@ -49,7 +49,7 @@ class Vocabulary:
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
-    """A vocabulary file in `folder`, a path or URI; by default the one that `TOKENIZER_DIR` names."""
+    """A vocabulary file in `folder`, a path or URI; by default that of `TOKENIZER_DIR`."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError("name the folder of the vocabulary files, or set TOKENIZER_DIR")

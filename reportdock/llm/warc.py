@@ -37,19 +37,21 @@ _RECORDS = """path string, offset long, record_type string, record_id string, ur
     headers map<string, string>, payload binary, payload_bytes long, payload_digest string"""
 # The name that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BUFFER_BYTES = 1 << 20
 
 
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, level: int = 4
 ) -> DataFrame:
-    """Write a record per row of `page_id`, `url` and `html`; return each file's `path` and `length`.
+    """Write a record per `page_id`, `url` and `html`; return the files by `path` and `length`.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the least id is a
     response and the others are revisits of it. Ids are kept in the headers `Page-ID` and
-    `Refers-To-Page-ID`. Null html is an empty payload and a null url is `about:blank`. Repeated rows
-    each get a record of the same type, and a page without id is never referred to.
+    `Refers-To-Page-ID`. Null html is an empty payload and a null url is `about:blank`. Repeated
+    rows each get a record of the same type, and a page without id is never referred to.
 
     Every task writes one file, which gets its name only when it is whole; a retry takes the same
     name, so no record is written twice. Files of other calls are left alone.
@@ -95,9 +97,10 @@ def read_archives(files: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     """One row per record of the files given by `path` and `length`, one gzip member per record.
 
     Files are cut into ranges of `split_bytes`, and each range returns the records that start in it.
-    `payload` is the block without its HTTP head. `payload_bytes` and `payload_digest` (SHA-1 in base
-    32) are computed from it; for a revisit, which has none, they are what it states of the original.
-    A damaged file fails the job rather than losing records. A file listed twice is read once.
+    `payload` is the block without its HTTP head. `payload_bytes` and `payload_digest` (SHA-1 in
+    base 32) are computed from it; for a revisit, which has none, they are what it states of the
+    original. A damaged file fails the job rather than losing records. A file listed twice is read
+    once.
     """
     fields = StructType.fromDDL(_RECORDS)
     schema = to_arrow_schema(fields)
