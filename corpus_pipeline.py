@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the
-tables `documents`, `labels` and `benchmark`. All but the last return their input's columns, whatever
-those are, and all accept nulls in any column, repeated rows and an empty table.
+tables `documents`, `labels` and `benchmark`. All but the last return their input's columns,
+whatever those are, and all accept nulls in any column, repeated rows and an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,11 @@ from reportdock.llm.queries import TOXIC_FROM, read_table, standard_mix, toxicit
 from reportdock.llm.rows import keep_rows
 from reportdock.llm.simhash import drop_near_duplicates
 from reportdock.llm.toxicity import score_toxicity
-from reportdock.sources.folders import materialize
+from reportdock.sources.folders import new_scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled documents finds toxic; null texts count as empty."""
+    """Drop what a model of the folder's labelled documents finds toxic; null counts as empty."""
     model = toxicity_model(spark, sf_dir)
     return keep_rows(docs, lambda rows: score_toxicity(rows, model), F.col("score") < TOXIC_FROM)
 
@@ -54,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder for the next."""
+    """Apply the stages to `documents`, writing each result to the shared folder for the next.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = new_scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
