@@ -9,17 +9,21 @@ from pathlib import Path
 from reportdock.jobs import JOBS
 from reportdock.session import build_session
 from reportdock.settings import Settings
+from reportdock.workspace import Workspace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or show the first rows."""
+    """Run one job or SQL query, then save its result or show the first rows."""
     arguments = _parser().parse_args(argv)
     given = arguments.settings.read_text(encoding="utf-8") if arguments.settings else "{}"
     settings = Settings.from_json(given, as_of=datetime.now(UTC).date())
     if arguments.workspace:
         settings = replace(settings, workspace=arguments.workspace)
 
-    result = JOBS[arguments.job](build_session(), arguments.source, settings)
+    if arguments.job == "sql":
+        result = Workspace(build_session(), arguments.source, settings).sql(arguments.statement)
+    else:
+        result = JOBS[arguments.job](build_session(), arguments.source, settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -35,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="reportdock")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    query = jobs.add_parser("sql", parents=[common], help="Answer a query over the tables by name.")
+    query.add_argument("statement")
     for name, job in JOBS.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         jobs.add_parser(name, parents=[common], help=summary, description=job.__doc__)

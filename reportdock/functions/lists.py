@@ -22,6 +22,13 @@ def searched_countries(text: Column) -> Column:
     return F.array_remove(country_entries(text), BACKFILL_ENTRY)
 
 
+def portal_code(text: Column, name: Column) -> Column:
+    """The code that `{'name': 'code', ...}` gives a name; of several, the last."""
+    names = _quoted_items(text, r"\{", rf"({_QUOTED})\s*:\s*{_QUOTED}", r"\}")
+    codes = _quoted_items(text, r"\{", rf"{_QUOTED}\s*:\s*({_QUOTED})", r"\}")
+    return F.get(F.reverse(codes), F.array_position(F.reverse(names), name).cast("int") - 1)
+
+
 def broker_entries(text: Column) -> Column:
     """The names in `('A', 'D''B')`. Empty text stands for `('')`."""
     names = _quoted_items(text, r"\(", f"({_SQL_STRING})", r"\)")

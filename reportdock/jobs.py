@@ -20,6 +20,7 @@ from reportdock.plans import (
     maintenance,
     models,
     recovery,
+    repair,
     runs,
 )
 from reportdock.streaming import loads, monitors
@@ -34,6 +35,7 @@ _MODULES = (
     batches,
     downloads,
     archive,
+    repair,
     companies,
     runs,
     maintenance,

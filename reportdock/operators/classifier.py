@@ -1,8 +1,9 @@
 """A naive Bayes classifier over lists of tokens, kept and applied as tables.
 
-Training only counts. Every token and every answer is learnt, however rare, and nothing is collected,
-so neither the vocabulary nor the number of answers is bounded. Each answer's token frequencies are
-smoothed towards those of all examples, which keeps rare tokens from favouring rare answers.
+Training only counts. Every token and every answer is learnt, however rare, and nothing is
+collected, so neither the vocabulary nor the number of answers is bounded. Each answer's token
+frequencies are smoothed towards those of all examples, which keeps rare tokens from favouring rare
+answers.
 """
 
 from collections.abc import Sequence

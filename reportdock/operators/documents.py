@@ -53,7 +53,9 @@ def outcome() -> Column:
     )
 
 
-def with_outcome(rows: DataFrame, downloads: DataFrame, among: DataFrame | None = None) -> DataFrame:
+def with_outcome(
+    rows: DataFrame, downloads: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
     """Add each report's `outcome`; also `has_pdf` and that `pdf`, even beside HTML.
 
     A small load passes materialized rows with all its version ids as `among`; see `deliveries`.

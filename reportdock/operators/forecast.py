@@ -49,7 +49,8 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int) -> DataFram
 def _weeks_ahead(weekly: dict[int, int], count: int) -> list[float]:
     """The expected total of weeks 0, 1, ... as fractions of the total of the past weeks given.
 
-    Weeks after the last one given are unknown rather than empty; the trend is not carried over them.
+    Weeks after the last one given are unknown rather than empty; the trend is not carried over
+    them.
     """
     if not weekly:
         return [0.0] * count

@@ -1,5 +1,7 @@
 """Checking, correcting and tidying the report table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reportdock.operators.joins import absent_from, distinct_keys, flag_present,
 from reportdock.operators.ordering import last_per_key
 from reportdock.operators.records import best_records
 from reportdock.plans import steps
+from reportdock.plans.batches import batch_file_load
 from reportdock.schemas import CAPTURE_ORDER, COMPANY_KEY, LINEAGE, NO_COMPANY, RECORD, REPORT_KEY
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.folders import materialize
@@ -17,6 +20,18 @@ from reportdock.workspace import Workspace
 
 _STORED = [*RECORD, *LINEAGE]
 
+COUNTRY_TOTALS = """
+    SELECT country, count(*) AS report_rows, count(DISTINCT versionid) AS reports,
+           count(listed) AS listed_rows, sum(coalesce(pages, 0)) AS total_pages,
+           max(date_published) AS latest_date
+    FROM broker_research
+    LEFT JOIN (
+        SELECT DISTINCT listingcountry AS country, snowflake_companyid, true AS listed
+        FROM company_mapping JOIN companyinfo USING (companyid)
+    ) USING (country, snowflake_companyid)
+    GROUP BY country
+"""
+
 
 def upsert_staging(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert all of staging into the report table, unless its columns or types don't fit.
@@ -173,3 +188,21 @@ def out_of_universe_purge(
     freed = work.publish("objects_to_remove", unused.toDF("object_key"))
     deleted = purged.select(*REPORT_KEY, "snowflake_companyid", *path)
     return flag_present(deleted, freed.toDF(*path), path, "frees_object")
+
+
+def stored_tables_sql(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the batch files and purge the table, and total it per country before and after each.
+
+    The same SQL statement answers at each `stage`: 'given', 'loaded' and 'purged'. An answer shows
+    the tables as they were when it was asked for, whatever is written later.
+    """
+    work = Workspace(spark, source, settings)
+
+    def totals(stage: str) -> DataFrame:
+        return work.sql(COUNTRY_TOTALS).select(F.lit(stage).alias("stage"), "*")
+
+    answers = totals("given")
+    for stage, change in [("loaded", batch_file_load), ("purged", out_of_universe_purge)]:
+        change(spark, source, replace(settings, workspace=work.folder))
+        answers = answers.union(totals(stage))
+    return answers

@@ -77,8 +77,8 @@ def replay_days_in_order(
     A day's listings stop at reports that the days before it loaded. Pages are parsed and cut at the
     reports known beforehand only once, so each day works on the few rows that remain. The PDFs of
     all days are archived in one pass, and then every day is committed on its own. Another call
-    commits only what is still lacking: the days after a stop, or a late listing as a further part of
-    its day. Returns the records that all calls have added.
+    commits only what is still lacking: the days after a stop, or a late listing as a further part
+    of its day. Returns the records that all calls have added.
     """
     work = Workspace(spark, source, settings)
     captures = materialize(steps.screened(work))

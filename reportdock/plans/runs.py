@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportdock.functions.dates import micros_between
+from reportdock.functions.dates import micros_between, utc_day
 from reportdock.functions.lists import (
     bracketed_items,
     broker_entries,
     country_entries,
+    portal_code,
     searched_countries,
 )
 from reportdock.operators.grid import parse_rows
@@ -35,6 +36,7 @@ _ERROR_BODY = (
     "<p>Check its log for the error, then start resume_stopped_runs.</p></body></html>"
 )
 _MICROS_PER_MINUTE = 60_000_000
+_FORM_DATE = "MM/dd/yyyy"
 _IDS_PER_PACK = 65_536
 
 
@@ -57,6 +59,34 @@ def run_settings_parse(
     )
 
 
+def run_search_plan(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write to `search_plan` what the crawler has to search for each run, as JSON lines.
+
+    A run has a search per country, in the order of its list, with the portal's code for the country
+    and the days to cover. `from_text` and `to_text` are those days as the search form takes them.
+    """
+    work = Workspace(spark, source, settings)
+    countries = F.posexplode(searched_countries(F.col("country_list"))).alias("place", "country")
+    last_day = utc_day("started_at")
+    first_day = F.date_sub(last_day, settings.search_days - 1)
+    searches = (
+        work.read("scrape_runs")
+        .select("*", countries)
+        .select(
+            "run_id",
+            (F.col("place") + 1).alias("search_no"),
+            "country",
+            portal_code(F.col("country_list"), F.col("country")).alias("portal_code"),
+            first_day.alias("date_from"),
+            last_day.alias("date_to"),
+            F.date_format(first_day, _FORM_DATE).alias("from_text"),
+            F.date_format(last_day, _FORM_DATE).alias("to_text"),
+        )
+    )
+    work.output("search_plan").publish(searches.write.format("json"))
+    return searches
+
+
 def run_alert_messages(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -104,8 +134,8 @@ def subject_tags(runs: DataFrame) -> str:
     searched = runs.withColumn("country", F.explode(searched_countries(F.col("country_list"))))
     lists = F.countDistinct("broker_list")
     named = F.when(lists > 1, F.format_string("%s lists", lists)).otherwise(F.max("broker_list"))
-    tags = searched.groupBy("country").agg(named.alias("broker_list")).select(_tag(F.col("country")))
-    return "".join(sorted(tag for (tag,) in tags.collect()))
+    countries = searched.groupBy("country").agg(named.alias("broker_list"))
+    return "".join(sorted(tag for (tag,) in countries.select(_tag(F.col("country"))).collect()))
 
 
 def _completed_subject() -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _NAMES = {
 # A download need not belong to a run, nor a bundle to a company.
 _OPTIONAL = {("downloaded_files", "run_id"), ("zip_bundles", "snowflake_companyid")}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED_SCHEMA = "path string, millis bigint, is_folder boolean"
 _LISTED = pa.schema({"path": pa.string(), "millis": pa.int64(), "is_folder": pa.bool_()})
 
 
@@ -57,24 +59,12 @@ def _empty_files(spark: SparkSession, table: str, folder: str) -> DataFrame:
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = FileSystem.from_uri(uri)
-            for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                found = [entry]
-                if entry["is_folder"]:
-                    listing = store.get_file_info(FileSelector(root + entry["path"], False, recursive))
-                    found = [
-                        {
-                            "path": info.path.removeprefix(root),
-                            "millis": (info.mtime_ns or 0) // 1_000_000,
-                            "is_folder": not info.is_file,
-                        }
-                        for info in listing
-                        if (info.size == 0 and info.path.endswith(endings))
-                        or (info.type == FileType.Directory and not recursive)
-                    ]
-                yield pa.RecordBatch.from_pylist(found, _LISTED)
-
-        return entries.mapInArrow(expand, entries.schema).where(~F.col("path").rlike("/[._]"))
+            for batch in batches:
+                yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTED)
+                for path in batch.filter(batch["is_folder"])["path"].to_pylist():
+                    yield _listing(uri, path, endings, recursive)
+
+        return entries.mapInArrow(expand, _LISTED_SCHEMA).where(~F.col("path").rlike("/[._]"))
 
     top = spark.sql("SELECT '' AS path, 0L AS millis, true AS is_folder")
     below = opened(top, recursive=False).repartition(spark.sparkContext.defaultParallelism, "path")
@@ -82,6 +72,22 @@ def _empty_files(spark: SparkSession, table: str, folder: str) -> DataFrame:
     return opened(below, recursive=True).select(path, F.timestamp_millis("millis"), F.lit(b""))
 
 
+def _listing(uri: str, below: str, endings: tuple[str, ...], recursive: bool) -> pa.RecordBatch:
+    """A subfolder's empty files, and the folders in it unless they are searched as well."""
+    store, root = FileSystem.from_uri(uri)
+    found = [
+        {
+            "path": info.path.removeprefix(root),
+            "millis": (info.mtime_ns or 0) // 1_000_000,
+            "is_folder": not info.is_file,
+        }
+        for info in store.get_file_info(FileSelector(root + below, recursive=recursive))
+        if (info.size == 0 and info.path.endswith(endings))
+        or (info.type == FileType.Directory and not recursive)
+    ]
+    return pa.RecordBatch.from_pylist(found, _LISTED)
+
+
 def _as_table(files: DataFrame, table: str) -> DataFrame:
     id_column, *others = TABLES[table]
     row_id = F.xxhash64("path", "modificationTime").alias(id_column)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reportdock.operators.joins import absent_from, present_in
@@ -50,6 +50,13 @@ class StoredTable:
         self.keys = list(keys)
         self.seed = seed or self._nothing
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredTable":
+        """A table without a seed, with the columns and keys of its last write."""
+        written = spark.read.parquet(Editions(spark, folder).latest().path).drop(*_BOOKKEEPING)
+        keys = [column.name for column in written.schema if column.metadata["key"]]
+        return cls(spark, folder, dict(written.dtypes), keys)
+
     def read(self) -> DataFrame:
         """The rows as of now, with the `edition` that wrote each; later writes don't affect it."""
         snapshot, changes = self._current()
@@ -100,7 +107,7 @@ class StoredTable:
             tier, *others = set(map(_tier, newest))
             if others:
                 return
-            merged = self._in_ranges(self._last_changes(newest)).write.format("parquet")
+            merged = self._writer(self._in_ranges(self._last_changes(newest)))
             self.editions.publish(merged, f"{_MERGED}-{tier + 1}-{newest[0].number}")
 
     def superseded(self) -> list[Edition]:
@@ -176,9 +183,14 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, label: str) -> Edition:
         return self.editions.publish_numbered(
-            lambda number: rows.withColumn("edition", F.lit(number)).write.format("parquet"), label
+            lambda number: self._writer(rows.withColumn("edition", F.lit(number))), label
         )
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        marks = {name: {"key": name in self.keys} for name in rows.columns}
+        marked = (F.col(name).alias(name, metadata=mark) for name, mark in marks.items())
+        return rows.select(*marked).write.format("parquet")
+
     def _scan(self, editions: Sequence[Edition]) -> DataFrame:
         if not editions:
             return self._widen(self._nothing(), "0 AS edition", "false AS deleted")

@@ -1,5 +1,6 @@
 """Where a job finds its inputs and leaves its outputs."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from reportdock.schemas import DOCUMENT, LINEAGE, REPORT_KEY, TABLES, Schema, dd
 from reportdock.settings import DEFAULTS, Settings
 from reportdock.sources.editions import Editions
 from reportdock.sources.file_tables import read_file_table, stream_file_table
-from reportdock.sources.folders import new_shared_folder
+from reportdock.sources.folders import matching_paths, new_shared_folder
 from reportdock.sources.ledger import Ledger
 from reportdock.sources.stored_table import StoredTable
 
@@ -38,6 +39,24 @@ class Workspace:
             return self._delivered(name)
         return self._changing[name].read().selectExpr(*TABLES[name])
 
+    def sql(self, statement: str, **parameters) -> DataFrame:
+        """Answer a query in which source tables and stored tables go by their names.
+
+        Each shows its rows as of this call. Parameters stand in the query as `:name`. Nothing is
+        registered in the session, and a statement that is not a query is refused.
+        """
+        words = set(re.findall(r"\w+", statement.lower()))
+        kept = matching_paths(self.spark, f"{self.folder}/tables/*")
+        tables = {name: self.read(name) for name in TABLES.keys() & words}
+        for name in {path.rpartition("/")[2] for path in kept} & words - TABLES.keys():
+            stored = StoredTable.open(self.spark, f"{self.folder}/tables/{name}")
+            tables[name] = stored.read().drop("edition")
+        if not tables:
+            raise ValueError("the statement names no table of this workspace")
+        named = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        query = statement.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {named} ({query}\n)", parameters, **tables)
+
     def stream(self, name: str) -> DataFrame:
         """A source table as a stream of the files that arrive in the source folder."""
         reader = self.spark.readStream

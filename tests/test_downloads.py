@@ -15,7 +15,8 @@ def test_a_folder_gives_the_same_answers_as_a_table_of_its_files(spark, workspac
         {"folders": {"downloaded_files": str(tmp_path / "the folder")}},
         research_staging=[*map(staged, range(1, 7))],
         downloaded_files=[
-            download(n, name.rpartition("/")[2], content=files[name]) for n, name in enumerate(files)
+            download(n, name.rpartition("/")[2], content=content)
+            for n, (name, content) in enumerate(files.items())
         ],
     )
     outcomes = run(downloads.document_outcomes, work).drop("first_arrived_at")
