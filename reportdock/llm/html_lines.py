@@ -42,6 +42,9 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# Python refuses to read a number of thousands of digits, which is no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -71,7 +74,7 @@ class Line:
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and its block elements in opening order, the page itself first."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.lines, parser.elements
 
@@ -141,6 +144,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
+        # A tag or comment that never ends is dropped; the base class would make it text, slowly.
+        if _CUT_MARKUP.match(self.rawdata):
+            self.reset()
         super().close()
         while self._open:
             self._close_block()

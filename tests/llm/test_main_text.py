@@ -72,6 +72,11 @@ def test_pages_without_an_article_give_no_text(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("ending", ["<a hre", "</p", "<!-- note", "<script>if (a <b", "<a "])
+def test_markup_that_never_ends_is_no_text(ending):
+    assert main_text(f"<p>{A} &#{'9' * 9000};{ending * 50_000}") == f"{A} \ufffd"
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article>{f'<p>{A}</p>' * 5000}</article>") == " ".join([A] * 5000)
     assert main_text("<div><b>" * 20_000 + A) == A
