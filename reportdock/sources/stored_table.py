@@ -108,7 +108,7 @@ class StoredTable:
             if others:
                 return
             merged = self._writer(self._in_ranges(self._last_changes(newest)))
-            self.editions.publish(merged, f"{_MERGED}-{tier + 1}-{newest[0].number}")
+            self.editions.publish(merged, f"{_MERGED}-{tier + 1}-{_first_number(newest[0])}")
 
     def superseded(self) -> list[Edition]:
         """The editions that are no longer needed, for the operator's retention rule to expire.
@@ -138,11 +138,9 @@ class StoredTable:
         for edition in self.editions.complete():
             if edition.label.startswith(_SNAPSHOT):
                 snapshot, changes = edition, []
-            elif _tier(edition):
-                first = int(edition.label.rpartition("-")[2])
-                changes = [*(change for change in changes if change.number < first), edition]
             else:
-                changes.append(edition)
+                first = _first_number(edition)
+                changes = [*(change for change in changes if change.number < first), edition]
         return snapshot, changes
 
     def _last_changes(self, changes: Sequence[Edition]) -> DataFrame:
@@ -205,3 +203,8 @@ def _tier(edition: Edition) -> int:
     """How many times the rows of a batch have been merged."""
     kind, *numbers = edition.label.split("-")
     return int(numbers[0]) if kind == _MERGED else 0
+
+
+def _first_number(edition: Edition) -> int:
+    """The number of the oldest write whose rows a batch holds."""
+    return int(edition.label.rpartition("-")[2]) if _tier(edition) else edition.number

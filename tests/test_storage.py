@@ -66,7 +66,7 @@ def test_merging_keeps_the_rows_the_base_and_few_folders(table, frame, monkeypat
             table.merge_changes()
     assert content(table) == [(None, "keyless"), (2, "b"), (3, "8"), (4, "7")]
     folders = {Path(file).parent.name[9:] for file in table.read().inputFiles()}
-    assert folders == {"merged-2-4", "batch-8"}
+    assert folders == {"merged-2-1", "batch-8"}
     assert len(table.editions.complete()) - len(table.superseded()) == 2
 
 
