@@ -33,10 +33,11 @@ _ENDS = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _COMMENT_WORDS = frozenset("comment comments commentlist discussion replies reply".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related share sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related share sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 # Class names that describe an element, such as `has-sidebar`, and do not say what it is.
 _DESCRIBING = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")

@@ -7,21 +7,14 @@ regions are then snapped to the element that holds most of them, which keeps the
 paragraphs and leaves out dense text elsewhere on the page.
 """
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reportdock.llm.html_lines import ARRANGING, HEADINGS, PROSE, Element, Line, parse_lines
+from reportdock.llm.html_lines import parse_lines
+from reportdock.llm.page_structure import Page
 from reportdock.llm.rows import add_measures
 
-_WHOLE_PAGE = ("html", "body")
-# A line with a greater share of its text in links is navigation, unless it is a paragraph.
-_MAX_LINK_SHARE = 0.6
-# Content counts this many times inside `article` or `main`, and again if it has a headline.
-_ARTICLE_SIGN_WEIGHT = 4
-
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Add `text`: the article in `html`, its blocks and their white space joined by single spaces.
@@ -39,8 +32,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     lines, elements = parse_lines(html)
-    eligible = _eligible(lines, elements)
-    chars = np.array([len(line.text) * (1 - line.link_share) for line in lines]) * eligible
+    page = Page(lines, elements)
+    chars = np.array([len(line.text) * (1 - line.link_share) for line in lines]) * page.eligible
     if not chars.any():
         return ""
     ratios = chars / np.maximum([line.tags for line in lines], 1)
@@ -48,7 +41,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = gaussian_smooth(np.log1p(ratios), sigma)
     dense = (smoothed >= two_means_threshold(smoothed)) & (chars > 0)
     dense[np.argmax(chars)] = True
-    chosen = _snap_to_article(lines, elements, chars * dense, eligible)
+    chosen = page.article(chars * dense)
     return " ".join(lines[at].text for at in np.flatnonzero(chosen))
 
 
@@ -68,107 +61,3 @@ def two_means_threshold(values: np.ndarray) -> float:
     falling = np.sort(values)[::-1]
     explained = np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1)
     return falling[np.argmax(explained)]
-
-
-def _eligible(lines: list[Line], elements: list[Element]) -> np.ndarray:
-    """Per line, whether it is neither a row of links nor inside an element marked as furniture."""
-    title_tag = "h1" if any(element.tag == "h1" for element in elements) else "article"
-    around_main, around_title = set(), set()
-    for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
-        if element.tag == title_tag or element in around_title:
-            around_title.update([element, element.parent])
-    ends = np.cumsum([0, *(len(line.text) for line in lines)]).tolist()
-
-    def wraps_article(element: Element) -> bool:
-        """Some sites put the whole page into a form, or name a layout after its sidebar."""
-        if element.marked_as == "comments" or element.tag in ("aside", "footer", "nav"):
-            return False
-        return element in around_title and 2 * (ends[element.stop] - ends[element.first]) > ends[-1]
-
-    marks, in_article = {None: ""}, set()
-    for element in elements:
-        mark = element.marked_as
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        if mark == "header" and element in in_article:
-            mark = "title"
-        elif mark and (element in around_main or wraps_article(element)):
-            mark = ""
-        inherited = marks[element.parent]
-        marks[element] = (mark or inherited) if inherited in ("", "title") else inherited
-
-    def allowed(line: Line) -> bool:
-        if line.block.tag in HEADINGS and line.block in in_article:
-            return marks[line.block] in ("", "title")
-        is_links = line.link_share > _MAX_LINK_SHARE and line.block.tag != "p"
-        return not marks[line.block] and not is_links
-
-    return np.array([allowed(line) for line in lines], bool)
-
-
-def _snap_to_article(
-    lines: list[Line], elements: list[Element], content: np.ndarray, eligible: np.ndarray
-) -> np.ndarray:
-    """Per line, whether it belongs to the article, given its characters in content regions."""
-    votes, styles = Counter(), Counter()
-    for at in np.flatnonzero(content).tolist():
-        holder = _holder(lines[at].block)
-        votes[holder] += content[at]
-        if holder.parent and holder.parent.tag not in _WHOLE_PAGE:
-            votes[holder.parent] += content[at] / 3
-        styles[_style(lines[at].block)] += content[at]
-    articles, mains = _enclosing(elements, "article"), _enclosing(elements, "main")
-    headlines = np.cumsum([0, *(eligible & [line.block.tag == "h1" for line in lines])]).tolist()
-
-    def has_headline(element: Element) -> bool:
-        return headlines[element.stop] > headlines[element.first]
-
-    def standing(element: Element) -> float:
-        signs = bool(articles[element] or mains[element]) + has_headline(element)
-        return votes[element] * _ARTICLE_SIGN_WEIGHT**signs
-
-    best = max(votes, key=standing)
-    whole = articles[best] or (None if has_headline(best) else mains[best])
-    parts = [whole] if whole else _with_like_siblings(best, elements)
-
-    inside = np.zeros(len(lines), bool)
-    for part in parts:
-        inside[part.first : part.stop] = True
-    before = parts[0].first - 1
-    if before >= 0 and lines[before].block.tag == "h1" and lines[before + 1].block.tag != "h1":
-        inside[before] = True
-    usual = max(styles, key=styles.get)
-    is_prose = [line.block.tag in PROSE or _style(line.block) == usual for line in lines]
-    return inside & eligible & ((content > 0) | is_prose)
-
-
-def _holder(block: Element) -> Element:
-    """The element of which a line's block is a paragraph."""
-    if block.parent and block.stop - block.first == 1 and block.tag not in ("article", "main"):
-        if block.tag in PROSE or block.parent.tag not in _WHOLE_PAGE:
-            block = block.parent
-    while block.tag in ARRANGING or block.tag in PROSE and block.tag != "td":
-        block = block.parent
-    return block
-
-
-def _enclosing(elements: list[Element], tag: str) -> dict[Element | None, Element | None]:
-    """For each element, the outermost one with this tag that it is or lies in."""
-    outermost = {None: None}
-    for element in elements:
-        outermost[element] = outermost[element.parent] or (element if element.tag == tag else None)
-    return outermost
-
-
-def _with_like_siblings(part: Element, elements: list[Element]) -> list[Element]:
-    """An article may be cut into sections that share a tag and a class."""
-    if not part.classes and part.tag != "section":
-        return [part]
-    siblings = (element for element in elements if element.parent is part.parent)
-    return [sibling for sibling in siblings if _style(sibling) == _style(part)]
-
-
-def _style(element: Element) -> tuple[str, str]:
-    return element.tag, element.classes

@@ -30,7 +30,10 @@ LAYOUTS = {
     "no hints in one wrapper": f"""<div class="x1"><div class="x2">{LINKS}</div>
         <div class="x3">{prose(7, 25)}</div><div class="x4">{STORY}</div>
         <div class="x5"><h3>Comments</h3>{COMMENT * 12}</div><div class="x6">© Us</div></div>""",
-    "straight in the body": f"<body><div>{LINKS}</div>{STORY}<div>{LINKS}</div><div>©</div></body>",
+    "straight in the body": f"<p>We use cookies.</p>{LINKS}{STORY}<div>{LINKS}</div><div>©</div>",
+    "unmarked comments in the article": f"<div>{STORY}<div>{COMMENT * 3}</div></div>",
+    "comments as articles": f"<article>{STORY}<article><p>{C}</p></article></article>",
+    "misleading class": f'<div class="share">{STORY}</div><div id="comments">{COMMENT * 9}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Buy now<tr><td>© Example Ltd</table>",
     "one form around all": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>©</footer></form>",
     "layout named after its sidebar": f"""<div class="sidebar-layout"><div>{STORY}</div>
