@@ -187,7 +187,6 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
     return (
         add_measures(examples, schema, measure)
         .select("label", F.inline("tokens"))
-        .repartition("pair")
         .groupBy(*expression, "label", "passage")
         .agg(F.max("first_pair").alias("first_pair"), F.max("first_word").alias("first_word"))
         .groupBy(*expression)
