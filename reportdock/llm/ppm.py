@@ -102,7 +102,7 @@ def score_texts(
 
     rare_words = partial.select("row", F.explode("rare_words").alias("word"))
     word_rest = (
-        lookup(rare_words, model.words.hint("shuffle_hash"), ["word"])
+        lookup(rare_words, model.words, ["word"])
         .groupBy("row")
         .agg(F.sum(unigram(F.col("n"))).alias("word_rest"), F.count_if(F.isnull("n")).alias("new"))
     )
