@@ -8,6 +8,7 @@ the shuffle, and gives the same scores for any split between the two ways.
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportdock.llm.ppm_trie import Trie, build_trie, log_probabilities
-from reportdock.llm.rows import add_measures, whole_text
+from reportdock.llm.rows import add_measures, use_small_batches, whole_text
 from reportdock.llm.texts import Words, as_bytes, blocks, lists_by_row, split_words, squeezed
 from reportdock.operators.joins import lookup
 from reportdock.sources.folders import materialize
@@ -26,7 +27,7 @@ from reportdock.sources.folders import materialize
 _END = b"\n"
 _MAX_ORDER = 6
 # A task merges the counts of this many blocks before it hands them to the shuffle.
-_BLOCKS_MERGED = 8
+_BLOCKS_MERGED = 12
 
 
 class LanguageModel(NamedTuple):
@@ -49,11 +50,11 @@ def train_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
         raise ValueError(f"order must lie between 0 and {_MAX_ORDER}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cut = list(blocks(batch.column(0)))
-            for first in range(0, len(cut), _BLOCKS_MERGED):
-                yield from _counts(cut[first : first + _BLOCKS_MERGED], order)
+        texts = (block for batch in batches for block in blocks(batch.column(0)))
+        while cut := list(islice(texts, _BLOCKS_MERGED)):
+            yield from _counts(cut, order)
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(whole_text()).mapInArrow(count, "word string, gram long, n long")
     counts = materialize(partial.groupBy("word", "gram").agg(F.sum("n").alias("n")))
     words = counts.where("word IS NOT NULL").select("word", "n")

@@ -38,9 +38,10 @@ class Words(NamedTuple):
 
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `BLOCK_BYTES`. No text is cut."""
-    ends = np.cumsum(byte_lengths(texts) + _ROW_BYTES)
-    cuts = (np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1).tolist()
+    """Consecutive slices of like size, about `BLOCK_BYTES` at most. No text is cut."""
+    sizes = byte_lengths(texts) + _ROW_BYTES
+    even = sizes.sum() // (sizes.sum() // BLOCK_BYTES + 1) + 1
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // even)) + 1).tolist()
     for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:stop]
 

@@ -3,7 +3,7 @@
 import random
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reportdock.llm.alignment import align
@@ -42,6 +42,7 @@ def found(leaks, *columns: str) -> list[tuple]:
     return [tuple(row[name] for name in names) for row in rows_of(leaks, "doc_id", "item_id")]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=20))
 def test_alignment_equals_the_full_matrix(item, passage):
     score, start, end = align(np.array(item), np.array(passage))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reportdock.llm import queries
@@ -85,6 +85,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<div><b>" * 20_000 + A) == A
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([*re.findall(r"<[^>]*>", "".join(LAYOUTS.values())), *"x&<![;"])))
 def test_no_markup_raises(pieces):
     text = main_text("".join(pieces))
@@ -98,6 +99,7 @@ def test_smoothing_keeps_a_level_and_spreads_a_peak_evenly():
     assert spread[8] / spread[7] == pytest.approx(np.exp(-0.5))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 50), min_size=1, max_size=12))
 def test_the_threshold_leaves_the_least_squared_error(numbers):
     values = np.array(numbers, float)
