@@ -23,7 +23,7 @@ _ALPHABET = 256
 
 
 class Trie(NamedTuple):
-    """`edges` has `depth`, `suffix`, `n` and `log_p`; `nodes` has `depth`, `context`, `log_escape`."""
+    """By `depth`: each edge's `suffix`, `n` and `log_p`; each node's `context` and `log_escape`."""
 
     order: int
     edges: DataFrame
@@ -60,15 +60,19 @@ def build_trie(grams: DataFrame, order: int) -> Trie:
 def log_probabilities(grams: DataFrame, trie: Trie) -> DataFrame:
     """`gram` and `log_p`, the log10 probability of its last byte, for each distinct `gram`.
 
-    A byte that a context has seen was also seen by all shorter ones, so the coder escapes from
-    exactly the known contexts that lack it.
+    Only a byte that its longest context has not seen goes down the trie. What a context has seen
+    was also seen by all shorter ones, so the coder escapes from exactly the known contexts that
+    lack it.
     """
-    steps = _suffixes(grams.select("gram").distinct(), trie.order)
+    longest = trie.edges.where(F.col("depth") == trie.order).selectExpr("suffix AS gram", "log_p")
+    direct = materialize(grams.select("gram").distinct().join(longest, "gram", "left"))
+    steps = _suffixes(direct.where("log_p IS NULL").select("gram"), trie.order)
     steps = lookup(lookup(steps, trie.edges, ["suffix", "depth"]), trie.nodes, ["context", "depth"])
     seen = F.col("log_p").isNotNull()
-    coded = F.coalesce(F.max_by("log_p", F.when(seen, F.col("depth"))), F.lit(-math.log10(_ALPHABET)))
+    uniform = F.lit(-math.log10(_ALPHABET))
+    coded = F.coalesce(F.max_by("log_p", F.when(seen, F.col("depth"))), uniform)
     escapes = F.zeroifnull(F.sum(F.when(~seen, F.col("log_escape"))))
-    return steps.groupBy("gram").agg((coded + escapes).alias("log_p"))
+    return direct.dropna().union(steps.groupBy("gram").agg(coded + escapes))
 
 
 def _suffixes(grams: DataFrame, order: int) -> DataFrame:
