@@ -16,6 +16,8 @@ _CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Rows may hold whole documents, of which the default 4096 would not fit into memory at once.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A megabyte of compressed pages takes seconds to parse, so splits may be smaller than 4 MB.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
