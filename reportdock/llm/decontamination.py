@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportdock.llm.alignment import MATCH, Alignment, align
-from reportdock.llm.rows import add_measures, identity, join_by_key, whole_text
+from reportdock.llm.measures import add_measures
+from reportdock.llm.rows import identity, join_by_key, whole_text
 from reportdock.llm.texts import (
     blocks,
     lists_by_row,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportdock.llm.rows import add_measures
+from reportdock.llm.measures import add_measures
 from reportdock.llm.text_statistics import STATISTICS, text_statistics
 from reportdock.llm.texts import Words, positions, split_words, sum_by_row
 from reportdock.llm.vocabularies import Vocabulary, load_vocabulary, read_vocabulary

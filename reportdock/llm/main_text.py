@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reportdock.llm.html_lines import parse_lines
+from reportdock.llm.measures import add_measures
 from reportdock.llm.page_structure import Page
-from reportdock.llm.rows import add_measures
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reportdock.llm.examples import labelled_examples
-from reportdock.llm.rows import add_measures
+from reportdock.llm.measures import add_measures
 from reportdock.llm.texts import as_bytes, hash_strings, positions, split_words
 
 _WORD_TERMS, _FORM_TERMS = 768, 256

@@ -1,18 +1,13 @@
-"""Adding results to document rows, and carrying decisions on narrow rows back to the documents."""
+"""Adding results to document rows, and carrying decisions on narrow rows back to the documents.
+
+All of it is done with DataFrame operations.
+"""
 
-import gc
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
-
-from reportdock.llm.texts import BLOCK_BYTES, blocks, structs
-
-_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -20,15 +15,6 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size.
-
-    Spark's default is 64 MB, of which each task holds several copies outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_OPTION, None) is None:
-        spark.conf.set(_BATCH_OPTION, 2 * BLOCK_BYTES)
-
-
 def add_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add a struct's fields, which are `names`, as columns, replacing columns of those names.
 
@@ -37,30 +23,6 @@ def add_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFra
     return rows.drop(*names).select("*", F.inline(F.array(struct)))
 
 
-def add_measures(
-    rows: DataFrame, schema: str, measure: Callable[[pa.Array], dict], column: str = "text"
-) -> DataFrame:
-    """Add the columns of `schema`, which `measure` returns by name for each block of texts.
-
-    Only the texts go to Python, and nothing is shuffled.
-    """
-    use_small_batches(rows.sparkSession)
-    fields = StructType.fromDDL(schema)
-    names, arrow_type = fields.names, to_arrow_type(fields)
-
-    def measured(block: pa.Array) -> pa.Array:
-        columns = measure(block)
-        return structs(**{name: columns[name] for name in names}).cast(arrow_type)
-
-    @F.arrow_udf(fields)
-    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(measured, blocks(texts))
-        _release_memory()
-
-    return add_fields(rows, measure_texts(whole_text(column)), names)
-
-
 def keep_rows(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
@@ -95,12 +57,5 @@ def one_row_per_key(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFram
     return distinct.join(chosen.withColumnRenamed("key", name), name).drop(name)
 
 
-def _release_memory() -> None:
-    """A worker outlives its task, and would keep that task's peak memory through later stages."""
-    gc.collect()
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
 def _unused_name() -> str:
     return f"key_{uuid.uuid4().hex}"

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportdock.llm.hamming_trie import hamming_links
-from reportdock.llm.rows import add_measures, identity, one_row_per_key
+from reportdock.llm.measures import add_measures
+from reportdock.llm.rows import identity, one_row_per_key
 from reportdock.llm.texts import as_bytes
 from reportdock.operators.components import connected_components
 from reportdock.operators.joins import lookup

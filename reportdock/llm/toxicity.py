@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportdock.llm.examples import labelled_examples
-from reportdock.llm.rows import add_measures
+from reportdock.llm.measures import add_measures
 from reportdock.llm.texts import (
     lists_by_row,
     plain_words,

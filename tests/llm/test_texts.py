@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reportdock.llm.rows import use_small_batches
+from reportdock.llm.measures import use_small_batches
 from reportdock.llm.texts import BLOCK_BYTES, blocks
 
 OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
