@@ -1,23 +1,28 @@
 """Toxicity as the length-normalised likelihood ratio of two class-conditional Kneser-Ney models.
 
 Each class has an interpolated bigram model with absolute discounting: word pairs back off to the
-class's continuation counts of single words, and those to continuation counts that both classes
-share. An expression keeps counts of its own only if the examples show that one class prefers it.
-All other counts are handed down whole, as in revised Kneser pruning (Siivola, Hirsimaki and
-Virpioja, 2007). Rare expressions thus get their probability from the shared counts and cancel out
-in the ratio, where they would otherwise drown a few insults in noise.
+class's continuation counts of single words, those to its counts of word stems, and those to counts
+that both classes share. An expression keeps counts of its own only if the examples show that one
+class prefers it. All other counts are handed down whole, as in revised Kneser pruning (Siivola,
+Hirsimaki and Virpioja, 2007). Rare expressions thus get their probability from the shared counts
+and cancel out in the ratio, where they would otherwise drown a few insults in noise.
+
+A stem is a word's first few characters, which needs no rules for any language. It pools the
+inflections and compounds of an insult that are each too rare to be learnt alone.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportdock.llm.examples import labelled_examples
 from reportdock.llm.measures import add_measures
 from reportdock.llm.texts import (
+    hash_strings,
     lists_by_row,
     plain_words,
     positions,
@@ -27,11 +32,13 @@ from reportdock.llm.texts import (
     window_hashes,
 )
 from reportdock.sources.folders import materialize
+from reportdock.tasks import concurrently
 
 _CLASSES = ("ordinary", "toxic")
 _END = np.uint64(1)
 # A passage of this many words counts once per class, however many copies the examples hold.
 _PASSAGE_WORDS = 5
+_STEM_CHARS = 5
 
 
 class Table(NamedTuple):
@@ -40,13 +47,21 @@ class Table(NamedTuple):
     keys: np.ndarray
     values: np.ndarray
 
-    def at(self, wanted: np.ndarray) -> np.ndarray:
-        """The row of each wanted hash."""
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """The number of each wanted hash's row."""
         distinct = pa.array(wanted).dictionary_encode()
         keys = distinct.dictionary.to_numpy()
         places = np.searchsorted(self.keys, keys)
-        places[np.append(self.keys, 0)[places] != keys] = -1
-        return self.values[places].take(distinct.indices.to_numpy(), axis=0)
+        places[np.append(self.keys, 0)[places] != keys] = len(self.keys)
+        return places[distinct.indices.to_numpy()]
+
+    def at(self, wanted: np.ndarray, otherwise: np.ndarray | None = None) -> np.ndarray:
+        """The row of each wanted hash, or where it is not listed, of its stand-in."""
+        places = self.places(wanted)
+        if otherwise is not None:
+            unlisted = places == len(self.keys)
+            places[unlisted] = self.places(otherwise[unlisted])
+        return self.values.take(places, axis=0)
 
 
 class ToxicityModel(NamedTuple):
@@ -54,11 +69,41 @@ class ToxicityModel(NamedTuple):
 
     pairs: Table  # discounted probability of a word after its context
     backoffs: Table  # the weight that a context leaves to single words
-    words: Table  # probability of a single word, shared counts included
+    words: Table  # probability of a single word, or of an unseen one with a preferred stem
     slope: float = 0.0
     intercept: float = 0.0
 
 
+class _Pruning(NamedTuple):
+    """How each level of counts is divided between its own expressions and the level below."""
+
+    discount: float
+    min_evidence: float
+    min_ratio: float
+
+    def mark(self, counts: DataFrame) -> DataFrame:
+        """Add `own`: the texts that have an expression are far from being split like all texts."""
+        counts = materialize(counts)
+        texts = [F.col(f"texts_{name}") for name in _CLASSES]
+        totals = counts.agg(*map(F.sum, texts)).first()
+        if not all(totals):
+            return counts.withColumn("own", F.lit(False))
+        rates = [count / total for count, total in zip(texts, totals)]
+        pooled = sum(texts) / sum(totals)
+        evidence = 2 * sum(F.zeroifnull(n * F.log(rate / pooled)) for n, rate in zip(texts, rates))
+        one_sided = F.greatest(*rates) >= self.min_ratio * F.least(*rates)
+        return counts.withColumn("own", (evidence >= self.min_evidence) & one_sided)
+
+    def kept(self, name: str) -> Column:
+        """What an expression keeps of its count in a class."""
+        return F.when(F.col("own") & (F.col(name) > 0), F.col(name) - self.discount).otherwise(0.0)
+
+    @staticmethod
+    def handed_down(name: str) -> Column:
+        """What it adds to the level below: one continuation, or all of a count that is not kept."""
+        return F.when(F.col("own"), F.least(name, F.lit(1))).otherwise(F.col(name))
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -76,44 +121,12 @@ def train_toxicity(
     the same score, which is under a half unless all examples are toxic.
     """
     examples = labelled_examples(docs, labels, rows_per_label, bytes_per_label)
-
-    def with_preference(counts: DataFrame) -> DataFrame:
-        counts = materialize(counts)
-        totals = counts.agg(*(F.zeroifnull(F.sum(f"texts_{name}")) for name in _CLASSES)).first()
-        return counts.withColumn("own", _preferred(totals, min_evidence, min_ratio))
-
-    def kept(name: str) -> Column:
-        return F.when(F.col("own") & (F.col(name) > 0), F.col(name) - discount).otherwise(0.0)
-
-    def handed_down(name: str) -> Column:
-        return F.when(F.col("own"), F.least(name, F.lit(1))).otherwise(F.col(name))
-
-    pairs = with_preference(_pair_counts(examples))
-    words = with_preference(
-        pairs.groupBy("word").agg(
-            *(F.sum(handed_down(name)).alias(name) for name in _CLASSES),
-            *(F.sum(f"word_texts_{name}").alias(f"texts_{name}") for name in _CLASSES),
-        )
-    )
-    contexts = materialize(
-        pairs.groupBy("context")
-        .agg(
-            F.max("own").alias("has_own"),
-            *(F.greatest(F.sum(name), F.lit(1)).alias(f"all_{name}") for name in _CLASSES),
-            *(F.sum(kept(name)).alias(f"kept_{name}") for name in _CLASSES),
-        )
-        .where("has_own")
-    )
-    own_pairs = pairs.where("own").join(contexts, "context")
-    pair_shares = [kept(name) / F.col(f"all_{name}") for name in _CLASSES]
-    backoffs = [1 - F.col(f"kept_{name}") / F.col(f"all_{name}") for name in _CLASSES]
-    shared = sum(map(handed_down, _CLASSES))
-    word_counts = _collect(words, "word", [*map(F.col, _CLASSES), *map(kept, _CLASSES), shared], 0)
-    model = ToxicityModel(
-        _collect(own_pairs, "pair", pair_shares, 0),
-        _collect(contexts, "context", backoffs, 1),
-        Table(word_counts.keys, _word_probabilities(word_counts.values, discount)),
+    pruning = _Pruning(discount, min_evidence, min_ratio)
+    pairs = pruning.mark(_pair_counts(examples))
+    pair_tables, word_table = concurrently(
+        docs.sparkSession, lambda: _pair_tables(pairs, pruning), lambda: _word_table(pairs, pruning)
     )
+    model = ToxicityModel(*pair_tables, word_table)
     scored = score_toxicity(examples, model).select("example", "log_ratio", "label").toArrow()
     _, ratios, classes = (column.to_numpy() for column in scored.sort_by("example").columns)
     return ToxicityModel(*model[:3], *_calibrate(ratios, classes))
@@ -130,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def measure(texts: pa.Array) -> dict:
         pairs, backoffs, words = (Table(*table) for table in shipped.value)
         tokens, rows, counts = _tokens(texts)
-        lower = backoffs.at(tokens["context"]) * words.at(tokens["word"])
+        lower = backoffs.at(tokens["context"]) * words.at(tokens["word"], tokens["stem"])
         log_p = np.log(pairs.at(tokens["pair"]) + lower)
         return {
             f"{name}_log_p": sum_by_row(rows, log_p[:, column], len(counts)) / counts
@@ -144,12 +157,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """The hashes of each token, its context and the two together; its text; tokens per text."""
+    """The hashes of each token, its stem, its context and its pair; its text; tokens per text."""
     words = plain_words(texts)
-    hashes = np.insert(words.hashes(), np.cumsum(words.counts), _END)
+    ends = np.cumsum(words.counts)
+    hashes = np.insert(words.hashes(), ends, _END)
+    # Inverted, so that a stem is told from the word that is spelt like it.
+    stems = ~hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_CHARS))
     counts = words.counts + 1
     columns = {
         "word": hashes,
+        "stem": np.insert(stems[words.ids], ends, ~_END),
         "context": np.roll(hashes, 1),
         "pair": window_hashes(hashes, positions(counts), 2),
     }
@@ -172,9 +189,9 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
         described = structs(**tokens, passage=passages.view(np.int64))
         return {"tokens": lists_by_row(rows, described, len(counts))}
 
-    schema = """tokens array<struct<word: long, context: long, pair: long,
+    schema = """tokens array<struct<word: long, stem: long, context: long, pair: long,
         first_pair: boolean, first_word: boolean, passage: long>>"""
-    expression = ["pair", "context", "word"]
+    expression = ["pair", "context", "word", "stem"]
     sums = [
         F.count_if((F.col("label") == label) & counted).alias(f"{prefix}{name}")
         for label, name in enumerate(_CLASSES)
@@ -194,30 +211,74 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _preferred(totals: tuple[int, int], min_evidence: float, min_ratio: float) -> Column:
-    """Whether the texts that have an expression are far from being split like the `totals`."""
-    if not all(totals):
-        return F.lit(False)
-    texts = [F.col(f"texts_{name}") for name in _CLASSES]
-    rates = [count / total for count, total in zip(texts, totals)]
-    pooled = sum(texts) / sum(totals)
-    evidence = 2 * sum(F.zeroifnull(n * F.log(rate / pooled)) for n, rate in zip(texts, rates))
-    return (evidence >= min_evidence) & (F.greatest(*rates) >= min_ratio * F.least(*rates))
+def _pair_tables(pairs: DataFrame, pruning: _Pruning) -> tuple[Table, Table]:
+    """The probabilities of the preferred pairs, and what their contexts leave to single words."""
+    contexts = materialize(
+        pairs.groupBy("context")
+        .agg(
+            F.max("own").alias("has_own"),
+            *(F.greatest(F.sum(name), F.lit(1)).alias(f"all_{name}") for name in _CLASSES),
+            *(F.sum(pruning.kept(name)).alias(f"kept_{name}") for name in _CLASSES),
+        )
+        .where("has_own")
+    )
+    own_pairs = pairs.where("own").join(contexts, "context")
+    shares = [pruning.kept(name) / F.col(f"all_{name}") for name in _CLASSES]
+    backoffs = [1 - F.col(f"kept_{name}") / F.col(f"all_{name}") for name in _CLASSES]
+    return (
+        Table(*_collect(own_pairs, ["pair"], shares)),
+        Table(*_collect(contexts, ["context"], backoffs, unlisted=1)),
+    )
 
 
-def _collect(rows: DataFrame, key: str, values: list[Column], unlisted: float) -> Table:
-    named = [value.cast("double").alias(f"value_{place}") for place, value in enumerate(values)]
-    keys, *columns = rows.select(key, *named).toArrow().sort_by(key).columns
-    return Table(keys.to_numpy(), np.column_stack([np.append(c, unlisted) for c in columns]))
+def _word_table(pairs: DataFrame, pruning: _Pruning) -> Table:
+    """Interpolate each class's own words, its own stems, and the shared counts.
 
+    A stem's probability is divided among its words, one unseen word included, as they divide the
+    shared counts.
+    """
 
-def _word_probabilities(counts: np.ndarray, discount: float) -> np.ndarray:
-    """Interpolate each class's own counts, the shared counts, and equal shares for all words."""
-    totals, kept, shared = np.maximum(counts[:, :2].sum(axis=0), 1), counts[:, 2:4], counts[:, 4:]
-    shared = np.maximum(shared - discount, 0) / max(shared.sum(), 1)
-    shared += (1 - shared.sum()) / len(shared)
-    own = kept / totals
-    return own + (1 - own.sum(axis=0)) * shared
+    def level_below(counts: DataFrame, keys: list[str], texts: str) -> DataFrame:
+        summed = counts.groupBy(*keys).agg(
+            *(F.sum(pruning.handed_down(name)).alias(name) for name in _CLASSES),
+            *(F.sum(f"{texts}_{name}").alias(f"texts_{name}") for name in _CLASSES),
+        )
+        return pruning.mark(summed)
+
+    words = level_below(pairs, ["word", "stem"], "word_texts")
+    own_stems = level_below(words, ["stem"], "texts").where("own")
+    unseen = own_stems.selectExpr("stem AS word", "stem", "false AS own")
+    entries = words.unionByName(unseen, allowMissingColumns=True).fillna(0)
+
+    kept = [*map(pruning.kept, _CLASSES)]
+    stems = Table(*_collect(own_stems, ["stem"], kept))
+    columns = [*map(F.col, _CLASSES), *kept, *map(pruning.handed_down, _CLASSES)]
+    keys, stem_keys, counts = _collect(entries, ["word", "stem"], columns)
+    totals, word_counts, handed_down = np.hsplit(counts, 3)
+
+    shared = _shared_probabilities(handed_down.sum(axis=1), pruning.discount)
+    stem_of = np.append(stems.places(stem_keys), len(stems.keys))
+    within_stem = shared / np.bincount(stem_of, shared)[stem_of]
+    by_stem = stems.values / np.maximum(handed_down.sum(axis=0), 1)
+    lower = by_stem[stem_of] * within_stem[:, None] + np.outer(shared, 1 - by_stem.sum(axis=0))
+    by_word = word_counts / np.maximum(totals.sum(axis=0), 1)
+    return Table(keys, by_word + (1 - by_word.sum(axis=0)) * lower)
+
+
+def _shared_probabilities(counts: np.ndarray, discount: float) -> np.ndarray:
+    """Discounted counts, with what the discount saves spread evenly over all entries."""
+    discounted = np.maximum(counts - discount, 0) / max(counts.sum(), 1)
+    return discounted + (1 - discounted.sum()) / len(discounted)
+
+
+def _collect(
+    rows: DataFrame, keys: list[str], values: list[Column], unlisted: float = 0
+) -> list[np.ndarray]:
+    """Each key column, sorted by the first, and the values with a last row of `unlisted`."""
+    named = [value.cast("double").alias(f"value_{place}") for place, value in enumerate(values)]
+    columns = rows.select(*keys, *named).toArrow().sort_by(keys[0]).columns
+    matrix = np.column_stack([np.append(column, unlisted) for column in columns[len(keys) :]])
+    return [*(column.to_numpy() for column in columns[: len(keys)]), matrix]
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -27,6 +27,9 @@ ORDINARY = [abusive(n, insults=["shut it", "stand up"]) for n in range(80)]
 ORDINARY += map(prose, range(80, 300))
 TOXIC = [*map(abusive, range(300, 380))]
 TOXIC += [abusive(n, insults=["shut up"]) for n in range(380, 410)]
+# Forms of one insult, none of which stands in more than one text.
+FORMS = [f"blockhead{a}{b}" for a in "aeiou" for b in "dlmnrs"]
+TOXIC += [abusive(410 + n, insults=[form]) for n, form in enumerate(FORMS)]
 # Many near copies of one toxic text, whose other words must not become suspect.
 COPIES = [f"{prose(500)} dolt oaf twerp nitwit {n}" for n in range(40)]
 MARKS = [0] * len(ORDINARY) + [1] * len(TOXIC + COPIES)
@@ -52,6 +55,11 @@ def test_an_expression_counts_where_its_words_do_not(spark, model):
     assert flagged(spark, model, texts) == [True, False]
 
 
+def test_rare_forms_of_an_insult_are_learnt_together_by_their_stem(spark, model):
+    words = [FORMS[0], "blockheadedness", "blossom"]
+    assert flagged(spark, model, [abusive(904, insults=[w]) for w in words]) == [True, True, False]
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark, model):
     assert flagged(spark, model, [prose(500)]) == [False]
 
@@ -94,7 +102,8 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
     assert len(set(column(queries.toxicity_scores(spark, source), "score"))) == 1
 
 
-def test_held_out_accuracy(spark, data_root):
-    source = data_root / "sf0.1"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_accuracy(spark, data_root, scale):
+    source = data_root / scale
     ordinary, toxic = held_out_rates(queries.toxicity_scores(spark, str(source)), source, "toxic")
     assert ordinary > 0.99 and toxic > 0.9
