@@ -87,8 +87,8 @@ def emit_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that agree in id, text and source are copies of one document and are numbered through.
     """
-    wanted = plan.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copy_no"))
-    taken = one_row_per_key(docs, identity("text", "source"), wanted)
+    wanted = plan.groupBy("key").agg(F.sum("copies").alias("copy_no"), F.count("*").alias("rows"))
+    taken = one_row_per_key(docs, identity("text", "source"), wanted.where("copy_no > 0"))
     return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copy_no")))
 
 

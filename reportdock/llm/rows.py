@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportdock.operators.joins import sized_for_join
+from reportdock.sources.folders import materialize
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text and broken UTF-8 replaced."""
@@ -47,14 +50,20 @@ def join_by_key(docs: DataFrame, key: Column, decisions: DataFrame, how: str) ->
 
 
 def one_row_per_key(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """One document row for each `key` of `chosen`, with the other columns of `chosen` added.
+    """One document row for each `key` of `chosen`, with its other columns but `rows` added.
 
-    Repeats of a row are merged before the texts are shuffled, which happens once.
+    `rows` says how many document rows have the key. Only repeated ones have to be merged, so all
+    other texts pass through a hash join and are never sorted.
     """
+    chosen = materialize(chosen)
+    singles, repeats = (chosen.where(test).drop("rows") for test in ("rows = 1", "rows > 1"))
+    taken = join_by_key(docs, key, singles.hint("shuffle_hash"), "inner")
+    if not (entries := repeats.count()):
+        return taken
+    repeated = join_by_key(docs, key, sized_for_join(repeats, entries), "inner")
+    # Wrapped, the key does not share the join's shuffle, in which Spark can then split a hot one.
     name = _unused_name()
-    added = [column for column in chosen.columns if column != "key"]
-    distinct = docs.withColumn(name, key).drop(*added).dropDuplicates([name])
-    return distinct.join(chosen.withColumnRenamed("key", name), name).drop(name)
+    return taken.union(repeated.withColumn(name, F.struct(key)).dropDuplicates([name]).drop(name))
 
 
 def _unused_name() -> str:

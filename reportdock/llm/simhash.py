@@ -65,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """Exactly one row of each group, that with the least id, even if that row is repeated."""
     firsts = near_duplicate_groups(docs, shingle_words, distance).where("is_first")
-    return one_row_per_key(docs, identity("text"), firsts.select("key").distinct())
+    chosen = firsts.groupBy("key").agg(F.count("*").alias("rows"))
+    return one_row_per_key(docs, identity("text"), chosen)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
