@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from reportdock.llm.html_marks import FURNITURE_TAGS, mark_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text, and those that arrange it inside an article.
 PROSE = HEADINGS | set("p li dt dd td th pre blockquote caption figcaption".split())
@@ -29,19 +31,7 @@ _ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 
-# Tags, and words in a class, id or role, by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_COMMENT_WORDS = frozenset("comment comments commentlist discussion replies reply".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related share sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
-)
-# Class names that describe an element, such as `has-sidebar`, and do not say what it is.
-_DESCRIBING = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LABEL_WORDS = 2
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read a number of thousands of digits, which is no character anyway.
@@ -55,9 +45,11 @@ class Element:
     tag: str
     parent: "Element | None"
     first: int
+    role: str  # its tag, unless it declares itself "article" or "main"
     stop: int = 0
     classes: str = ""
     marked_as: str = ""  # "comments", "header", "furniture" or nothing
+    is_body: bool = False  # named as the text of an article
     unseen: bool = False
     in_link: bool = False
 
@@ -70,6 +62,7 @@ class Line:
     link_share: float
     tags: int
     block: Element
+    is_menu: bool  # several links and no word between them
 
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
@@ -84,12 +77,14 @@ class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("html", None, 0)]
+        self.elements = [Element("html", None, 0, "html")]
         # One list per open block: the block, then the inline elements open in it.
         self._open = [[self.elements[0]]]
         self._open_tags = Counter()
         self._pieces: list[str] = []
+        self._unlinked: list[str] = []
         self._link_chars = 0
+        self._links = 0
         self._tags = 0
 
     def handle_starttag(self, tag, attrs):
@@ -101,14 +96,15 @@ class _LineParser(HTMLParser):
         elif tag == "br":
             self._pieces.append(" ")
         self._tags += 1
+        self._links += tag == "a"
         if tag in _VOID:
             return
 
         outer = self._open[-1][-1]
-        element = Element(tag, self._open[-1][0], len(self.lines))
+        element = Element(tag, self._open[-1][0], len(self.lines), tag)
         element.unseen = outer.unseen or tag in _UNSEEN
         element.in_link = outer.in_link
-        if tag in _FURNITURE_TAGS:
+        if tag in FURNITURE_TAGS:
             element.marked_as = "header" if tag == "header" else "furniture"
         if attrs:
             _apply_attributes(element, dict(attrs))
@@ -139,6 +135,8 @@ class _LineParser(HTMLParser):
             self._pieces.append(data)
             if element.in_link:
                 self._link_chars += len(data.strip())
+            else:
+                self._unlinked.append(data)
 
     def parse_marked_section(self, i, report=1):
         # Browsers read `<![...]>` as a comment, where the base class may raise.
@@ -164,29 +162,40 @@ class _LineParser(HTMLParser):
         return closed[0]
 
     def _end_line(self):
+        links, self._links = self._links, 0
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
             link_share = min(1.0, self._link_chars / len(text))
-            self.lines.append(Line(text, link_share, self._tags, self._open[-1][0]))
+            is_menu = links > 1 and not any(map(str.isalnum, "".join(self._unlinked)))
+            self.lines.append(Line(text, link_share, self._tags, self._open[-1][0], is_menu))
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._unlinked, self._link_chars = [], [], 0
 
 
 def _apply_attributes(element: Element, attributes: dict[str, str | None]) -> None:
     element.in_link |= element.tag == "a" and "href" in attributes
-    if element.tag in ("html", "body", "main"):
+    if attributes.get("role") in ("article", "main"):
+        element.role = attributes["role"]
+    if element.role in ("html", "body", "main"):
         return
     style = attributes.get("style")
     element.unseen |= "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
     element.classes = attributes.get("class") or ""
-    # A heading's id is commonly made from its own words.
-    own_id = None if element.tag in HEADINGS else attributes.get("id")
-    if names := " ".join(filter(None, [element.classes, own_id, attributes.get("role")])):
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING.sub("", names))}
-        if words & _COMMENT_WORDS:
-            element.marked_as = "comments"
-        elif words & _FURNITURE_WORDS:
-            element.marked_as = "furniture"
-        elif "header" in words and not element.marked_as:
-            element.marked_as = "header"
+    naming = ["class", "role", "itemprop"]
+    # A heading's id and a long label are commonly made from the words of a title.
+    if element.tag not in HEADINGS:
+        naming.append("id")
+    if len((attributes.get("aria-label") or "").split()) <= _LABEL_WORDS:
+        naming.append("aria-label")
+    names = " ".join(filter(None, map(attributes.get, naming)))
+    mark = mark_of(names) if names else ""
+    if mark == "body":
+        element.is_body = True
+    elif mark == "header":
+        # A heading or paragraph of this name heads a section, not the page.
+        element.marked_as = element.marked_as or ("" if element.tag in PROSE else mark)
+    elif mark:
+        element.marked_as = mark
+    elif attributes.get("aria-hidden") == "true":
+        element.marked_as = "furniture"

@@ -1,16 +1,20 @@
 """What a page's structure says about its lines: which are furniture, and where an article ends."""
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
 from reportdock.llm.html_lines import ARRANGING, HEADINGS, PROSE, Element, Line
+from reportdock.llm.html_marks import announces_comments
 
 _WHOLE_PAGE = ("html", "body")
 # A line with a greater share of its text in links is navigation, unless it is a paragraph.
 _MAX_LINK_SHARE = 0.6
 # Content counts this many times inside `article` or `main`, and again if it has a headline.
 _ARTICLE_SIGN_WEIGHT = 4
+# More paragraphs than a byline and a lead.
+_ARTICLE_PARAGRAPHS = 3
 # The line that names the author of a comment is at most this long.
 _BYLINE_CHARS = 60
 
@@ -24,32 +28,55 @@ class Page:
     def __init__(self, lines: list[Line], elements: list[Element]):
         self.lines, self.elements = lines, elements
         self._articles, self._mains = self._enclosing("article"), self._enclosing("main")
+        self._titles = [at for at, line in enumerate(lines) if line.block.tag == "h1"]
         marks = self._marks()
         self.eligible = np.array([self._allowed(line, marks[line.block]) for line in lines], bool)
+        for first, stop in self._comment_sections():
+            self.eligible[first:stop] = False
         is_headline = self.eligible & np.array([line.block.tag == "h1" for line in lines], bool)
         self._headlines_before = [0, *np.cumsum(is_headline).tolist()]
 
     def article(self, content: np.ndarray) -> np.ndarray:
         """Per line, whether it belongs to the article, given its characters in content regions."""
-        votes, styles = Counter(), Counter()
+        styles = Counter()
         for at in np.flatnonzero(content).tolist():
-            holder = _holder(self.lines[at].block)
-            votes[holder] += content[at]
-            if holder.parent and holder.parent.tag not in _WHOLE_PAGE:
-                votes[holder.parent] += content[at] / 3
             styles[_style(self.lines[at].block)] += content[at]
-
-        def standing(element: Element) -> float:
-            signs = self._is_declared(element) + self._has_headline(element)
-            return votes[element] * _ARTICLE_SIGN_WEIGHT**signs
-
-        best, usual = max(votes, key=standing), max(styles, key=styles.get)
+        usual = max(styles, key=styles.get)
         is_prose = [line.block.tag in PROSE or _style(line.block) == usual for line in self.lines]
+
+        best = self._best_holder(content, set(self._signed_entries(is_prose)))
         chosen = self._extent(best) & self.eligible & ((content > 0) | is_prose)
-        for entry in self._signed_entries(best, is_prose):
+        for entry in self._signed_entries(is_prose, spared_line=best.first):
             chosen[entry.first : entry.stop] = False
         return chosen
 
+    def _best_holder(self, content: np.ndarray, signed: set[Element]) -> Element:
+        """The element with the most content, weighed by its signs of being an article.
+
+        However much else a page holds, a headline with several paragraphs of its own comes first.
+        Signed entries do not add up in the element around them.
+        """
+        votes, paragraphs = Counter(), Counter()
+        for at in np.flatnonzero(content).tolist():
+            block = self.lines[at].block
+            holder = _holder(block)
+            votes[holder] += content[at]
+            paragraphs[holder] += block.tag == "p"
+            if holder.parent and holder.parent.tag not in _WHOLE_PAGE and holder not in signed:
+                votes[holder.parent] += content[at] / 3
+
+        headed = {_holder(self.lines[at].block) for at in self._titles if self.eligible[at]}
+        any_declared = any(self._is_declared(element) or element.is_body for element in votes)
+
+        def standing(element: Element) -> tuple[bool, float]:
+            declared = self._is_declared(element) or element.is_body
+            whole = element in headed and paragraphs[element] >= _ARTICLE_PARAGRAPHS
+            first = whole and declared >= any_declared and element.tag not in _WHOLE_PAGE
+            signs = declared + self._has_headline(element)
+            return first, votes[element] * _ARTICLE_SIGN_WEIGHT**signs
+
+        return max(votes, key=standing)
+
     def _extent(self, best: Element) -> np.ndarray:
         """The lines of the article that the element with the most content is part of."""
         inside = np.zeros(len(self.lines), bool)
@@ -70,24 +97,58 @@ class Page:
         siblings = (element for element in self.elements if element.parent is part.parent)
         return [sibling for sibling in siblings if _style(sibling) == _style(part)]
 
-    def _signed_entries(self, best: Element, is_prose: list[bool]) -> list[Element]:
+    def _signed_entries(self, is_prose: list[bool], spared_line: int = -1) -> list[Element]:
         """Unmarked comments: like elements side by side that each open with a short byline."""
         rows = defaultdict(list)
         for element in self.elements:
             first = element.first
-            if element.stop - first > 1 and not first <= best.first < element.stop:
+            if element.stop - first > 1 and not first <= spared_line < element.stop:
                 if not is_prose[first] and len(self.lines[first].text) <= _BYLINE_CHARS:
                     rows[element.parent, _style(element)].append(element)
         return [entry for row in rows.values() if len(row) > 1 for entry in row]
 
+    def _comment_sections(self) -> Iterator[tuple[int, int]]:
+        """The lines from a heading that announces comments to the end of the element around it.
+
+        It must follow some text, and no heading of its rank may follow it there: an article may
+        itself have a section on comments.
+        """
+        headings = [at for at, line in enumerate(self.lines) if line.block.tag in HEADINGS]
+        next_of_rank, first_text = {}, self.eligible.argmax() if self.lines else 0
+        for at in reversed(headings):
+            heading = around = self.lines[at].block
+            if at > first_text and announces_comments(self.lines[at].text):
+                while around.parent and around.stop - around.first == 1:
+                    around = around.parent
+                if next_of_rank.get(heading.tag, around.stop) >= around.stop:
+                    yield at, around.stop
+            elif self.eligible[at]:
+                next_of_rank |= {tag: at for tag in HEADINGS if tag >= heading.tag}
+
+    def _opens_text(self, element: Element) -> bool:
+        """Whether it holds the page's only `h1`, with a paragraph of its own parent right after."""
+        return (
+            len(self._titles) == 1
+            and element.first <= self._titles[0] < element.stop < element.parent.stop
+            and element.parent.tag not in _WHOLE_PAGE
+            and self.lines[element.stop].block.tag == "p"
+        )
+
+    def _is_title_part(self, header: Element) -> bool:
+        """Whether a header is that of an article rather than of the site, which has links."""
+        if self._is_declared(header):
+            return True
+        inside = range(header.first, header.stop)
+        return self._opens_text(header) and not any(self.lines[at].link_share for at in inside)
+
     def _marks(self) -> dict[Element | None, str]:
         """What each element is, or lies in: furniture, an article's "title" part, or nothing."""
         wrappers, marks = self._wrappers(), {None: ""}
         for element in self.elements:
             # An article within an article is a comment on it.
-            nested = element.tag == "article" and self._articles[element.parent]
+            nested = element.role == "article" and self._articles[element.parent]
             mark = element.marked_as or ("furniture" if nested else "")
-            if mark == "header" and self._is_declared(element):
+            if mark == "header" and self._is_title_part(element):
                 mark = "title"
             elif element in wrappers:
                 mark = ""
@@ -119,9 +180,11 @@ class Page:
         return self._around("main") | set(filter(holds_article, titled))
 
     def _allowed(self, line: Line, mark: str) -> bool:
-        if line.block.tag in HEADINGS and self._is_declared(line.block):
+        block = line.block
+        if block.tag in HEADINGS and (mark or self._is_declared(block) or self._opens_text(block)):
             return mark in ("", "title")
-        return not mark and (line.link_share <= _MAX_LINK_SHARE or line.block.tag == "p")
+        is_paragraph = block.tag == "p" and not line.is_menu
+        return not mark and (line.link_share <= _MAX_LINK_SHARE or is_paragraph)
 
     def _is_declared(self, element: Element) -> bool:
         return bool(self._articles[element] or self._mains[element])
@@ -129,19 +192,19 @@ class Page:
     def _has_headline(self, element: Element) -> bool:
         return self._headlines_before[element.stop] > self._headlines_before[element.first]
 
-    def _enclosing(self, tag: str) -> dict[Element | None, Element | None]:
-        """For each element, the outermost one with this tag that it is or lies in."""
+    def _enclosing(self, role: str) -> dict[Element | None, Element | None]:
+        """For each element, the outermost one with this role that it is or lies in."""
         outermost = {None: None}
         for element in self.elements:
-            own = element if element.tag == tag else None
+            own = element if element.role == role else None
             outermost[element] = outermost[element.parent] or own
         return outermost
 
-    def _around(self, tag: str) -> set[Element]:
-        """The elements that have this tag or hold one that has."""
+    def _around(self, role: str) -> set[Element]:
+        """The elements that have this role or hold one that has."""
         found = set()
         for element in reversed(self.elements[1:]):
-            if element.tag == tag or element in found:
+            if element.role == role or element in found:
                 found.update([element, element.parent])
         return found
 

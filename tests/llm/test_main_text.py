@@ -14,7 +14,9 @@ from reportdock.llm.main_text import gaussian_smooth, main_text, two_means_thres
 from tests.llm.corpus import prose, rows_of
 
 A, B, C = (prose(n, 60) for n in range(3))
-STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><h2>Next</h2><p>{B}</p><p>End.</p>"
+START, REST = f"<p>{A}</p><p>Short.</p>", f"<h2>Next</h2><p>{B}</p><p>End.</p>"
+STORY = f"<h1>Title</h1>{START}{REST}"
+OTHER = f"<p>{C}</p>"
 TEXT = f"Title {A} Short. Next {B} End."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 COMMENT = f"<div><b>reader</b><p>{prose(9, 40)}</p><a href='#r'>Reply</a></div>"
@@ -51,6 +53,37 @@ LAYOUTS = {
         <h2>Next</h2><div>{B}</div><div>End.</div></div>""",
     "breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{A}<br>Short.<br>Next<br>{B}<br>End.</div>",
     "nothing closed": f"<div><h1>Title</h1><p><b>{A}<br><p>Short.<h2>Next</h2><p>{B}<p>End.",
+    "class that states a setting": f'<article class="post comments-open ad-free">{STORY}</article>',
+    "class that names two parts": f"""<div class="article-and-comments"><div>{STORY}</div>
+        <div class="comments">{OTHER}</div></div>""",
+    "names run together": f"""<div>{STORY}<div class="adbox">{OTHER}</div>
+        <div id="commentlist">{OTHER}</div><div class="sitefooter">{OTHER}</div></div>""",
+    "names that only begin alike": f"""<article><h1>Title</h1><div class="address">{START}</div>
+        <div class="commentary naval">{REST}</div></article>""",
+    "names in other languages": f"""<article>{STORY}<div class="werbung">{OTHER}</div>
+        <div id="commentaires">{OTHER}</div></article>""",
+    "labels and properties": f"""<article aria-label="Cookies for a rainy day">{STORY}
+        <div aria-label="Advertisement">{OTHER}</div><div aria-hidden="true">{OTHER}</div>
+        <div itemprop="comment">{OTHER}</div></article>""",
+    "announced comments": f"<main>{STORY}<section><h3>2 Comments</h3>{OTHER * 2}</section></main>",
+    "announced comments run on": f"<div>{STORY}<h3>Comments (2)</h3>{OTHER * 2}</div>",
+    "far more plain comments": f"<div><div>{STORY}</div><div>{OTHER * 15}</div></div>",
+    "far more signed comments": f"""<div><div><h2>Title</h2>{START}{REST}</div>
+        <div>{COMMENT * 80}</div></div>""",
+    "header beside the body": f"""<div><div class="post-header"><h1>Title</h1></div>
+        <div class="post-body">{START}{REST}</div></div>""",
+    "heading named header": f"<div>{STORY.replace('<h2>', '<h2 class=subheader>')}</div>",
+    "two headers": f"""<header><a href="/">Site</a></header>
+        <div><header><h1>Title</h1></header>{START}{REST}</div>""",
+    "the only h1 is the site's": f"""<div><header><h1>Site</h1></header>
+        <div><h2>Title</h2>{START}{REST}</div></div>""",
+    "linked headline": f'<div>{LINKS}</div><div><h1><a href="/">Title</a></h1>{START}{REST}</div>',
+    "role": f'<div>{OTHER * 5}</div><div role="main"><h2>Title</h2>{START}{REST}</div>',
+    "named body": f'<div>{OTHER * 5}</div><div class="entry-content"><h2>Title</h2>{START}{REST}',
+    "paragraph of links": f'<article>{STORY}<p><a href="/1">Older</a> | <a href="/3">Newer</a></p>',
+    "cut by an advert": f"""<div><h1>Title</h1><div>{START}</div><div><a href="/buy">{C}</a></div>
+        <div>{REST}</div></div>""",
+    "teasers": f"<main><article>{STORY}</article>{f'<article>{OTHER}</article>' * 4}</main>",
 }
 
 
@@ -64,6 +97,16 @@ def test_references_are_decoded_once_and_inline_tags_split_no_word():
     assert main_text(page) == "a&lt;b 😀é unbelievable, link 1 < 2"
 
 
+def test_an_article_may_have_a_section_on_comments():
+    page = f"<div><h1>Comments</h1>{START}<h2>Comments</h2>{OTHER}{REST}</div>"
+    assert main_text(page) == f"Comments {A} Short. Comments {C} Next {B} End."
+
+
+def test_a_byline_and_a_lead_are_not_taken_for_the_whole_article():
+    page = f"<div><div><h1>Title</h1>{START}</div><div>{OTHER * 6}</div></div>"
+    assert main_text(page) == " ".join([f"Title {A} Short.", *[C] * 6])
+
+
 def test_lists_quotes_and_tables_of_an_article_stay():
     extras = "<ul><li>one<li>two</ul><blockquote><p>said</p></blockquote>"
     extras += "<table><tr><td>3<td>4</table>"
