@@ -30,7 +30,7 @@ from reportdock.llm.warc_records import (
     records_in_range,
     split_message,
 )
-from reportdock.operators.joins import lookup, sized_for_join
+from reportdock.operators.joins import lookup, present_in, sized_for_join
 from reportdock.sources.folders import materialize, qualified
 
 _RECORDS = """path string, offset long, record_type string, record_id string, url string,
@@ -41,6 +41,7 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _BUFFER_BYTES = 1 << 20
+_RANGES_PER_TASK = 16
 
 
 def write_archives(
@@ -100,7 +101,7 @@ def read_archives(files: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     `payload` is the block without its HTTP head. `payload_bytes` and `payload_digest` (SHA-1 in
     base 32) are computed from it; for a revisit, which has none, they are what it states of the
     original. A damaged file fails the job rather than losing records. A file listed twice is read
-    once.
+    once. The tasks grow in number with the bytes, so a lost one has only a few ranges to redo.
     """
     fields = StructType.fromDDL(_RECORDS)
     schema = to_arrow_schema(fields)
@@ -120,10 +121,25 @@ def read_archives(files: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     # A range is a tiny row but much work, so Spark must not merge the partitions by their bytes.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at_least = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_bytes = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(at_least, all_bytes // (split_bytes * _RANGES_PER_TASK))
     return ranges.repartition(tasks, "path", "start").mapInArrow(read, fields)
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The rows of `read_archives`, each revisit with the `payload` that its digest names.
+
+    It is null if no record has that payload, as when the original lies in an earlier crawl. Only
+    payloads that are revisited are grouped, and each once, however many records hold it.
+    """
+    records, key = materialize(records), ["payload_digest"]
+    whole = records.where("record_type <> 'revisit'")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    payloads = present_in(whole.select(*key, "payload"), revisits, key).dropDuplicates(key)
+    return whole.unionByName(lookup(revisits, payloads, key))
+
+
 def _record(page: dict, crawl: uuid.UUID, date: str) -> tuple[dict, bytes]:
     """The headers and the block of a page's record."""
     digest = base64.b32encode(page["digest"]).decode()

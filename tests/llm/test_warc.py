@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from reportdock.llm import queries
-from reportdock.llm.warc import list_archives, read_archives, write_archives
+from reportdock.llm.warc import list_archives, read_archives, restore_payloads, write_archives
 from reportdock.llm.warc_records import DamagedArchive, encode_record, records_in_range
 from tests.llm.corpus import ODD_TEXTS, column, frame, prose, rows_of, write_corpus
 
@@ -89,6 +89,22 @@ def test_archives_are_plain_gzip_and_give_back_their_payloads_in_small_ranges(sp
     assert restored == {page["url"]: (page["html"] or "").encode() for page in PAGES}
 
 
+def test_revisits_get_their_payload_back_unless_the_original_is_elsewhere(spark, tmp_path):
+    copies = [{"page_id": n, "url": f"http://a.test/{n}", "html": "hot"} for n in range(200, 500)]
+    pages = [*PAGES, copies[0], *copies]
+    records = read_archives(write_archives(frame(spark, "pages", pages), str(tmp_path)))
+    restored = restore_payloads(records).select("url", "payload").collect()
+    assert sorted(restored) == sorted((row["url"], (row["html"] or "").encode()) for row in pages)
+    orphans = restore_payloads(records.where("record_type = 'revisit'"))
+    assert set(column(orphans, "payload")) == {None}
+
+
+def test_larger_archives_are_read_by_more_tasks(spark):
+    # The file is only planned for and need not exist.
+    files = spark.sql(f"SELECT 'file:///crawl.warc.gz' AS path, {1 << 36} AS length")
+    assert read_archives(files).rdd.getNumPartitions() == 512
+
+
 def test_small_payloads_odd_urls_and_odd_ids(spark, tmp_path):
     pages = [
         {"page_id": 1, "url": None, "html": "tiny"},
