@@ -17,6 +17,30 @@ MENTIONS = (
     Template("cc-by-nc", "{CC BY-NC}"),
 )
 
+# Each label's SPDX identifier, without endings such as `-only` or `-3-Clause`.
+_SPDX = {
+    "agpl-3": "AGPL-3.0",
+    "apache-2": "Apache-2.0",
+    "artistic-2": "Artistic-2.0",
+    "bsd": "BSD",
+    "bsl-1": "BSL-1.0",
+    "cc-by": "CC-BY-4.0",
+    "cc-by-nd": "CC-BY-ND",
+    "cc-by-sa": "CC-BY-SA",
+    "cc0": "CC0-1.0",
+    "epl-2": "EPL-2.0",
+    "gfdl": "GFDL",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+
 # The standard notices and opening sentences of common public licences.
 NOTICES = (
     Template(
@@ -25,8 +49,7 @@ NOTICES = (
         'software and associated documentation files (the "Software"), to deal in the Software '
         "{without restriction}",
     ),
-    Template("mit", "{SPDX-License-Identifier: MIT}"),
-    Template("apache-2", "{SPDX-License-Identifier: Apache-2.0}"),
+    *(Template(label, f"{{SPDX-License-Identifier: {name}}}") for label, name in _SPDX.items()),
     Template(
         "bsd",
         "{Redistribution and use in source and binary forms}, with or without modification, "
@@ -61,12 +84,22 @@ NOTICES = (
     Template(
         "unlicense", "This is {free and unencumbered software} released into the {public domain}"
     ),
+    Template("artistic-2", "licensed under the {Artistic License 2.0}"),
+    Template("bsl-1", "Distributed under the {Boost Software License}, Version 1.0"),
+    Template("epl-2", "made available under the terms of the {Eclipse Public License 2.0}"),
+    Template("gfdl", "under the terms of the {GNU Free Documentation License}"),
+    Template(
+        "zlib",
+        "{The origin of this software must not be misrepresented}; you must not claim that you "
+        "wrote the original software",
+    ),
     Template("cc0", "dedicated under {CC0 1.0} Universal"),
     Template("cc-by", "licensed under {CC BY 4.0}"),
     Template("cc-by", "{Creative Commons Attribution 4.0} International License"),
     Template("cc-by-sa", "licensed under {CC BY-SA}"),
     Template("cc-by-sa", "{Creative Commons Attribution-ShareAlike} License"),
     Template("cc-by-nd", "licensed under {CC BY-ND}"),
+    Template("cc-by-nd", "{Creative Commons Attribution-NoDerivatives} License"),
     Template("cc-by-nc", "{Creative Commons Attribution-NonCommercial} License"),
     Template("all-rights-reserved", "{All rights reserved}"),
 )

@@ -64,6 +64,14 @@ def test_each_template_is_found_inside_prose_and_under_no_other_label(spark):
         assert {match["label"] for match in matches} == {template.label}
 
 
+def test_spdx_identifiers_count_with_any_ending_but_only_in_their_tag(spark):
+    names = ["GPL-2.0-or-later", "LGPL-2.1-only", "BSD-3-Clause", "GPL-1.0"]
+    texts = [*(f"// SPDX-License-Identifier: {name}\nint a;" for name in names), "import zlib"]
+    found = column(scan_licenses(documents(spark, texts)), "licenses")
+    labels = [[match["label"] for match in matches] for matches in found]
+    assert labels == [["gpl-2"], ["lgpl-2.1"], ["bsd"], [], []]
+
+
 def test_edits_lower_the_score_but_key_phrases_are_mandatory(spark):
     notice = Template("z", "you may freely share this {Zed Open Licence} work if {credit is given}")
     texts = [
