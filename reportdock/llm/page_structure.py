@@ -29,6 +29,7 @@ class Page:
         self.lines, self.elements = lines, elements
         self._articles, self._mains = self._enclosing("article"), self._enclosing("main")
         self._titles = [at for at, line in enumerate(lines) if line.block.tag == "h1"]
+        self._linked_before = [0, *np.cumsum([line.link_share > 0 for line in lines]).tolist()]
         marks = self._marks()
         self.eligible = np.array([self._allowed(line, marks[line.block]) for line in lines], bool)
         for first, stop in self._comment_sections():
@@ -136,10 +137,8 @@ class Page:
 
     def _is_title_part(self, header: Element) -> bool:
         """Whether a header is that of an article rather than of the site, which has links."""
-        if self._is_declared(header):
-            return True
-        inside = range(header.first, header.stop)
-        return self._opens_text(header) and not any(self.lines[at].link_share for at in inside)
+        has_links = self._linked_before[header.stop] > self._linked_before[header.first]
+        return self._is_declared(header) or (self._opens_text(header) and not has_links)
 
     def _marks(self) -> dict[Element | None, str]:
         """What each element is, or lies in: furniture, an article's "title" part, or nothing."""

@@ -126,6 +126,8 @@ def test_markup_that_never_ends_is_no_text(ending):
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article>{f'<p>{A}</p>' * 5000}</article>") == " ".join([A] * 5000)
     assert main_text("<div><b>" * 20_000 + A) == A
+    headers = "<header>" * 20_000 + "<h1>Title</h1>" + "<p>By us</p></header>" * 20_000
+    assert main_text(f"<div>{headers}<p>{A}</p></div>") == f"Title {A}"
 
 
 @settings(deadline=None)
