@@ -4,15 +4,14 @@ import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reportdock.llm.rows import add_fields, whole_text
-from reportdock.llm.texts import BLOCK_BYTES, blocks, structs
-
-_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+from reportdock.llm.texts import blocks, structs
+from reportdock.tasks import use_small_batches
 
 
 def add_measures(
@@ -39,15 +38,6 @@ def add_measures(
     return add_fields(rows, measure_texts(whole_text(column)), names)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size.
-
-    Spark's default is 64 MB, of which each task holds several copies outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_OPTION, None) is None:
-        spark.conf.set(_BATCH_OPTION, 2 * BLOCK_BYTES)
-
-
 def _release_memory() -> None:
     """A worker outlives its task, and would keep that task's peak memory through later stages."""
     gc.collect()

@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportdock.llm.measures import add_measures, use_small_batches
+from reportdock.llm.measures import add_measures
 from reportdock.llm.ppm_trie import Trie, build_trie, log_probabilities
 from reportdock.llm.rows import whole_text
 from reportdock.llm.texts import Words, as_bytes, blocks, lists_by_row, split_words, squeezed
 from reportdock.operators.joins import lookup
 from reportdock.sources.folders import materialize
+from reportdock.tasks import use_small_batches
 
 # White space is squeezed to spaces, which leaves this byte free to mark both ends of a text.
 _END = b"\n"

@@ -21,8 +21,10 @@ from reportdock.sources.page_html import (
     GEOGRAPHY_LABEL,
     PAGE_CONTENT,
     WATCH_LIST_LABEL,
+    page_blocks,
     read_pages,
 )
+from reportdock.tasks import use_small_batches
 
 # How a page's header spells the country that was searched for.
 WATCH_LIST_SUFFIX = " Investible"
@@ -34,12 +36,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page, with `html` replaced by what it shows.
 
     Adds `rows`, `row_count`, `state` ('results', 'empty' or 'unloaded'), `last_linked_page`,
-    `header_label`, `header_value` and `misfiltered`.
+    `header_label`, `header_value` and `misfiltered`. However many pages a task has, Python holds
+    only a few megabytes of them at a time, or a single longer page.
     """
+    use_small_batches(pages.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns(["html"]).append_column("shown", read_pages(batch["html"]))
+        for block in page_blocks(batches):
+            yield block.drop_columns(["html"]).append_column("shown", read_pages(block["html"]))
 
     schema = pages.drop("html").schema.add("shown", from_arrow_type(PAGE_CONTENT))
     return (
