missing_report_backfill: move texts only for the days the quota reaches

Symptom: The backfill shuffled about twice its input to attempt a few thousand reports.
Evidence: On 0.07 GB, whole staged rows went through both joins, the choice of one row per report and the ordering; the first of those shuffles alone wrote 55 MB.
Fix: Find the whole backlog by keys and dates, count its reports per day, and read whole rows only from the oldest day that the quota gets to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 428 -> 372 s, shuffle 1.41 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 127 MB; at 6 GB of input CPU 1062 -> 792 s, shuffle 8.97 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.44 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 420 -> 355 s, shuffle 1.61 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.40 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 253 -> 127 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportdock.operators.joins import absent_from, lookup
+from reportdock.operators.joins import absent_from, distinct_keys, lookup
 from reportdock.operators.ordering import first_rows, numbered, running_totals
 from reportdock.operators.records import best_records
 from reportdock.schemas import COMPANY_KEY, NO_COMPANY, REPORT_KEY
@@ -11,6 +11,8 @@ from reportdock.settings import Settings
 
 # For the backlog, a report is loaded if its version id and company are, under any country.
 BACKLOG_KEY = ["versionid", "snowflake_companyid"]
+# Apart from its broker, only these columns decide whether a staged row is in the backlog.
+BACKLOG_ENTRY = [*BACKLOG_KEY, "country", "date_published"]
 
 # Queue places are matched with the runs' ranges of places in blocks of this size.
 _BLOCK = 128
@@ -35,10 +37,18 @@ def backlog_rows(
     staging: DataFrame, loaded: DataFrame, universe: DataFrame, settings: Settings
 ) -> DataFrame:
     """The `open_rows` that are recent enough and not by a broker excluded from the backfill."""
-    excluded = settings.backfill_excluded_brokers or ("",)
-    recent = F.col("date_published") >= settings.backfill_from
-    wanted = staging.where(recent & ~F.col("contributor").isin(*excluded))
-    return open_rows(wanted, loaded, universe, settings)
+    return open_rows(staging.where(_due(settings)), loaded, universe, settings)
+
+
+def whole_rows(entries: DataFrame, staging: DataFrame, settings: Settings) -> DataFrame:
+    """The `backlog_rows` behind some materialized entries of the backlog, without `links`.
+
+    A job can thus find the backlog by `BACKLOG_ENTRY` alone, and move only the texts that it needs.
+    """
+    rows, wanted = staging.where(_due(settings)), distinct_keys(entries, BACKLOG_ENTRY)
+    # A row about no company is in the backlog even if its country is null.
+    same_entry = [rows[name].eqNullSafe(wanted[name]) for name in BACKLOG_ENTRY]
+    return rows.join(wanted, same_entry, "left_semi")
 
 
 def queue_order() -> list[Column]:
@@ -56,6 +66,21 @@ def front_of_queue(backlog: DataFrame, quota: int) -> DataFrame:
     return first_rows(best_records(backlog.drop("links")), queue_order(), quota)
 
 
+def within_reach(backlog: DataFrame, quota: int) -> Column:
+    """The condition that a row is dated on or after the oldest day that `quota` gets to.
+
+    A report is queued by its latest date, so no older row can change the `front_of_queue`.
+    `backlog` is read once here, and one count per day is collected.
+    """
+    # Days travel as numbers, since Python's dates end with the year 9999.
+    reports = backlog.groupBy(*REPORT_KEY).agg(F.expr("unix_date(max(date_published)) AS day"))
+    for day, count in sorted(reports.groupBy("day").count().collect(), reverse=True):
+        if count >= quota:
+            return F.col("date_published") >= F.date_from_unix_date(F.lit(day))
+        quota -= count
+    return F.lit(True)
+
+
 def preview_of_queue(backlog: DataFrame, count: int) -> DataFrame:
     """The `front_of_queue`, in order, for a count small enough to be looked at.
 
@@ -102,3 +127,10 @@ def share_queue(queue: DataFrame, remainders: DataFrame) -> DataFrame:
         .where("place > before AND place <= last")
         .selectExpr(*queue.columns, "run_id", "CAST(place - before AS int) AS slot")
     )
+
+
+def _due(settings: Settings) -> Column:
+    """The backfill's rules on a row's date and broker. A null in either fails them."""
+    excluded = settings.backfill_excluded_brokers or ("",)
+    recent = F.col("date_published") >= settings.backfill_from
+    return recent & ~F.col("contributor").isin(*excluded)

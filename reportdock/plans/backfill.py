@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from reportdock.functions.dates import utc_day
 from reportdock.operators.backlog import (
+    BACKLOG_ENTRY,
     backlog_queue,
     daily_quota,
     front_of_queue,
     queue_order,
     share_queue,
     unused_quota,
+    whole_rows,
+    within_reach,
 )
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.ordering import running_totals
@@ -49,8 +52,7 @@ def missing_report_backfill(
     prefix = f"{_LABEL}{day}-"
     labels = [edition.label for edition in work.reports.editions.complete()]
     spent = max([0, *(int(x.removeprefix(prefix)) for x in labels if x.startswith(prefix))])
-    attempts = front_of_queue(steps.backlog_to_attempt(work), max(quota - spent, 0))
-    attempts = materialize(with_outcome(attempts, work.read("downloaded_files"), attempts))
+    attempts = materialize(_attempts(work, max(quota - spent, 0)))
     loaded = steps.from_backlog(attempts.where("has_pdf"))
     failed = attempts.where("NOT has_pdf").select(*RECORD, "outcome")
     attempted = attempts.count()
@@ -66,6 +68,18 @@ def missing_report_backfill(
     return loaded.select(*RECORD)
 
 
+def _attempts(work: Workspace, quota: int) -> DataFrame:
+    """The first `quota` missing reports, each with its `outcome`.
+
+    The backlog is found without its texts, which are read only for the days that the quota reaches.
+    """
+    entries = materialize(steps.backlog_to_attempt(work).select(*BACKLOG_ENTRY))
+    reached = within_reach(entries, quota)
+    newest = materialize(entries.where(reached))
+    rows = whole_rows(newest, work.read("research_staging").where(reached), work.settings)
+    return with_outcome(front_of_queue(rows, quota), work.read("downloaded_files"), newest)
+
+
 def _latest_days_quota(work: Workspace) -> tuple[date | None, int]:
     quota = F.greatest(daily_quota(work.settings.quota_jitter), F.lit(0))
     days = work.read("scrape_runs").groupBy(utc_day("started_at").alias("day"))
