@@ -1,5 +1,7 @@
 """Reports that are known to exist but are not loaded, and the quota that may be spent on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,16 @@ def whole_rows(entries: DataFrame, staging: DataFrame, settings: Settings) -> Da
 
     A job can thus find the backlog by `BACKLOG_ENTRY` alone, and move only the texts that it needs.
     """
-    rows, wanted = staging.where(_due(settings)), distinct_keys(entries, BACKLOG_ENTRY)
-    # A row about no company is in the backlog even if its country is null.
-    same_entry = [rows[name].eqNullSafe(wanted[name]) for name in BACKLOG_ENTRY]
-    return rows.join(wanted, same_entry, "left_semi")
+    return grouped_with(staging.where(_due(settings)), entries, BACKLOG_ENTRY)
+
+
+def grouped_with(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`, where nulls equal each other as they do in grouping.
+
+    A row about no company is in the backlog even if its country is null.
+    """
+    wanted = distinct_keys(other, keys)
+    return rows.join(wanted, [rows[key].eqNullSafe(wanted[key]) for key in keys], "left_semi")
 
 
 def queue_order() -> list[Column]:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportdock.functions.lists import broker_entries
-from reportdock.operators.backlog import open_rows, preview_of_queue
+from reportdock.operators.backlog import (
+    BACKLOG_ENTRY,
+    grouped_with,
+    open_rows,
+    preview_of_queue,
+    whole_rows,
+)
 from reportdock.operators.documents import with_outcome
 from reportdock.operators.joins import absent_from, lookup
 from reportdock.operators.ordering import running_totals
@@ -55,7 +61,7 @@ def date_window(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def backlog_aging(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break the missing reports down by country and age; `ready` counts those with a PDF."""
     work = Workspace(spark, source, settings)
-    reports = best_records(steps.backlog(work).select(*RECORD).drop("path_to_s3"))
+    reports = _dates_and_pages(work)
     age = F.datediff(F.lit(settings.as_of), "date_published")
     band = F.when(age <= 7, "week").when(age <= 30, "month").when(age <= 365, "year")
     return (
@@ -70,6 +76,27 @@ def backlog_aging(spark: SparkSession, source: str, settings: Settings = DEFAULT
     )
 
 
+def _dates_and_pages(work: Workspace) -> DataFrame:
+    """The key, date and pages of each missing report's best row.
+
+    Texts matter only where the rows of a report's latest date differ in their pages, so only those
+    rows are compared whole. Their keys are materialized to show the planner how few they are.
+    """
+    dated = [*REPORT_KEY, "date_published"]
+    columns = [*dated, "pages"]
+    entries = materialize(steps.backlog(work).select(*BACKLOG_ENTRY, "pages"))
+    # Without its texts, the best row is the one with the most pages on the latest date.
+    fewest = F.expr("min(struct(-unix_date(date_published), pages)).pages AS fewest_pages")
+    latest = materialize(best_records(entries.select(*columns), REPORT_KEY, fewest))
+    agreed = F.expr("pages <=> fewest_pages")
+
+    disputed = materialize(latest.where(~agreed).select(*dated))
+    rivals = materialize(grouped_with(entries.drop("pages"), disputed, dated))
+    rows = whole_rows(rivals, work.read("research_staging"), work.settings)
+    settled = best_records(rows.drop("path_to_s3"))
+    return latest.where(agreed).select(*columns).union(settled.select(*columns))
+
+
 def backlog_size_by_run(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
