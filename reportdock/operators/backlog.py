backlog_size_by_run: shuffle the keys of loaded reports once

Symptom: Sizing the backlog shuffled nearly as much as its whole input, though it reads few columns.
Evidence: On 0.06 GB, the report table's keys wrote 9 MB to lose about 3% of repeats, and were then shuffled again for the anti join.
Fix: Count the keys in a fixed number of hash buckets and remove repeats only where a hot key crowds a bucket; all other keys go straight into the join. Every job that finds the backlog shares this.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 308 -> 266 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 711 -> 579 s, shuffle 3.04 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 308 -> 277 s, shuffle 0.52 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -30,7 +30,7 @@ def open_rows(
     wanted = staging.where("contributor IS NOT NULL").where(
         ~F.col("versionid").isin(*settings.backfill_excluded_versions)
     )
-    unloaded = absent_from(wanted, loaded, BACKLOG_KEY)
+    unloaded = absent_from(wanted, loaded, BACKLOG_KEY, few_repeats=True)
     links = F.expr(f"IF(snowflake_companyid = {NO_COMPANY}, 1, links)")
     return lookup(unloaded, universe, COMPANY_KEY).withColumn("links", links).where("links > 0")
 

@@ -8,6 +8,8 @@ the looked-up side turns out to be small. Where both sides are already unique pe
 
 from collections.abc import Sequence
 from itertools import pairwise
+from math import sqrt
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 # Rows of a few short columns up to this number take some tens of megabytes on each executor.
 BROADCAST_ROWS = 500_000
 _TIME_RANGES = 16
+# Hot keys are looked for in this many hash buckets, however large the table is.
+_BUCKETS = 1024
 
 
 def lookup(
@@ -36,9 +40,15 @@ def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, distinct_keys(other, keys), keys, "left_semi")
 
 
-def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `other`."""
-    return lookup(rows, distinct_keys(other, keys), keys, "left_anti")
+def absent_from(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], few_repeats: bool = False
+) -> DataFrame:
+    """The rows whose key does not occur in `other`.
+
+    If `other` is large and has `few_repeats`, `thinned_keys` saves one of its two shuffles.
+    """
+    known = thinned_keys(other, keys) if few_repeats else distinct_keys(other, keys)
+    return lookup(rows, known, keys, "left_anti")
 
 
 def flag_present(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -52,6 +62,21 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*keys).distinct()
 
 
+def thinned_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key at least once and a hot key only once, which is all that an anti join needs.
+
+    The keys are read once here, to count them per hash bucket. A hot key crowds its bucket, and
+    only crowded buckets are shuffled to remove their repeats.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    # By chance alone, a bucket's size varies by about its square root.
+    limit = usual + 8 * sqrt(usual + 1)
+    crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    return rows.where(~crowded).selectExpr(*keys).union(distinct_keys(rows.where(crowded), keys))
+
+
 def join_to_files(files: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of rows that hold whole files with narrow rows that say which are wanted.
 

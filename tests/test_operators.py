@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import accumulate, combinations, groupby
 
 import pytest
@@ -75,7 +76,25 @@ def test_repeats_and_nulls_never_multiply_or_match(spark):
     assert values(flagged) == [(None, False), (1, True), (1, True), (2, False)]
 
 
-@pytest.mark.parametrize("join", [joins.present_in, joins.absent_from])
+def test_thinning_keeps_every_key_and_a_hot_one_once(spark):
+    keys = [*range(5000), 1, *[2, None] * 500]
+    other = spark.createDataFrame([(key,) for key in keys], "key int")
+    thinned = Counter(values(joins.thinned_keys(other, ["key"])))
+    assert thinned.keys() == set(keys)
+    assert thinned[2] == thinned[None] == 1
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2, 500])
+def test_an_anti_join_that_expects_few_repeats_is_right_with_any_number(spark, copies):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "key int")
+    other = spark.createDataFrame([(1,), (3,), (None,)] * copies, "key int")
+    absent = joins.absent_from(rows, other, ["key"], few_repeats=True)
+    assert values(absent) == ([None, 2, 2] if copies else [None, 1, 1, 2, 2])
+
+
+@pytest.mark.parametrize(
+    "join", [joins.present_in, joins.absent_from, partial(joins.absent_from, few_repeats=True)]
+)
 def test_a_hot_key_is_split_even_between_aggregates(spark, configure, join):
     configure(
         {
