backlog_size_by_run: carry brokers through the joins as numbers

Symptom: Every staged row took its broker's name through both joins, though only the brokers that some run excludes need telling apart.
Evidence: On 0.06 GB, staged rows wrote 19 MB before the anti join and 7 MB after it, and were then counted per broker and day for all brokers.
Fix: Number the excluded brokers and count all others as one. The distinct run settings and the open rows are stored first, so that the added lookup does not raise the tasks' peak memory.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 308 -> 266 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 711 -> 579 s, shuffle 3.04 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 308 -> 277 s, shuffle 0.52 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -25,6 +25,8 @@ from reportdock.workspace import Workspace
 
 # A row is repeated in blocks of this many, so that no array has to hold all its repeats.
 _REPEAT_BLOCK = 65_536
+# The number that stands for all brokers that no run excludes.
+_OTHER_BROKERS = -1
 
 
 def missing_backlog(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,27 +107,34 @@ def backlog_size_by_run(
     Runs are never paired with staged rows. The rows are first counted per broker and day; a run's
     backlog is then the total from its start date on, less that of each broker that it excludes.
     That is worked out for one run of each distinct start date and list, and joined to the others.
+    Brokers go through the joins as numbers, and all those that no run excludes count as one.
     """
     work = Workspace(spark, source, settings)
     staging, loaded = work.read("research_staging"), work.read("broker_research")
-    daily = materialize(
-        open_rows(staging, loaded, steps.universe(work), settings)
-        .where("date_published IS NOT NULL")
-        .groupBy("contributor", F.col("date_published").alias("day"))
-        .agg(F.count("*").alias("open"))
-    )
     excluded = F.array_distinct(broker_entries(F.col("missing_broker"))).alias("excluded")
     rules = F.struct(F.col("start_date").alias("day"), excluded).alias("rules")
     all_runs = work.read("scrape_runs").select("run_id", rules)
     runs = all_runs.groupBy("rules").agg(F.min("run_id").alias("run_id")).select("*", "rules.*")
+    runs = materialize(runs)
+    brokers = _numbered_brokers(runs)
+    by_number = lookup(staging, brokers, ["contributor"]).fillna(_OTHER_BROKERS, ["broker"])
+    # Stored before they are counted, so that no task holds the join's sorts and the counts at once.
+    rows = materialize(
+        open_rows(by_number, loaded, steps.universe(work), settings)
+        .where("date_published IS NOT NULL")
+        .select("broker", F.col("date_published").alias("day"))
+    )
+    daily = materialize(rows.groupBy("broker", "day").agg(F.count("*").alias("open")))
     calendar = materialize(_totals_from_each_day(daily, runs))
     runs = lookup(runs, calendar.select("day", "open_since", "day_no"), ["day"])
     exclusions = runs.where("open_since > 0").withColumn("contributor", F.explode("excluded"))
+    exclusions = lookup(exclusions, brokers, ["contributor"], "inner")
 
     open_days = calendar.where("brokers > 0")
+    broker_days = daily.join(open_days.where("excludable"), "day")
     sized = (
         runs.join(_excluded_rows(exclusions, daily), "run_id", "left")
-        .join(_excluded_first_days(exclusions, daily.join(open_days, "day")), "run_id", "left")
+        .join(_excluded_first_days(exclusions, broker_days), "run_id", "left")
         .fillna(0, ["open_since", "excluded_rows", "excluded_days"])
         .selectExpr(
             "rules",
@@ -138,17 +147,29 @@ def backlog_size_by_run(
     return lookup(all_runs, answers, ["rules"]).drop("rules")
 
 
+def _numbered_brokers(runs: DataFrame) -> DataFrame:
+    """Each `contributor` that some run excludes, with a number of its own as `broker`."""
+    names = runs.select(F.explode("excluded").alias("contributor")).distinct()
+    # The numbers are arbitrary, so they are stored to be the same wherever they are used.
+    return materialize(names.withColumn("broker", F.monotonically_increasing_id()))
+
+
 def _totals_from_each_day(daily: DataFrame, runs: DataFrame) -> DataFrame:
     """For each open day and start date: the rows, and the days with rows, from that day on.
 
     The latter, `day_no`, numbers the open days from the newest. On a start date it is thus the
-    number of the first open day that the run can see.
+    number of the first open day that the run can see. A day is `excludable` if each of its brokers
+    is excluded by some run.
     """
     starts = runs.select("day").dropna()
     days = (
         daily.unionByName(starts, allowMissingColumns=True)
         .groupBy("day")
-        .agg(F.expr("coalesce(sum(open), 0) AS total"), F.count("contributor").alias("brokers"))
+        .agg(
+            F.expr("coalesce(sum(open), 0) AS total"),
+            F.expr("count(broker) AS brokers"),
+            F.expr(f"bool_and(broker <> {_OTHER_BROKERS}) AS excludable"),
+        )
     )
     amounts = {"open_since": F.col("total"), "day_no": F.expr("int(brokers > 0)")}
     return running_totals(days, [], [F.desc("day")], amounts)
@@ -156,9 +177,9 @@ def _totals_from_each_day(daily: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _excluded_rows(exclusions: DataFrame, daily: DataFrame) -> DataFrame:
     """Per run, the open rows of its excluded brokers from its start date on."""
-    keys = ["contributor", "day"]
+    keys = ["broker", "day"]
     # A broker has at most two rows per day here, so its window is bounded by the calendar.
-    later = Window.partitionBy("contributor").orderBy(F.desc("day"))
+    later = Window.partitionBy("broker").orderBy(F.desc("day"))
     asked = (
         daily.unionByName(exclusions.select(*keys).distinct(), allowMissingColumns=True)
         .withColumn("from_day", F.sum("open").over(later))
@@ -172,10 +193,10 @@ def _excluded_first_days(exclusions: DataFrame, broker_days: DataFrame) -> DataF
     """Per run, how many of the first open days that it sees hold only brokers that it excludes."""
     longest_list = exclusions.agg(F.max(F.size("excluded"))).scalar()
     quiet_days = broker_days.where(F.col("brokers") <= longest_list).selectExpr(
-        "contributor", "day_no AS quiet_no", "brokers"
+        "broker", "day_no AS quiet_no", "brokers"
     )
     blocked = (
-        lookup(exclusions, quiet_days, ["contributor"], "inner")
+        lookup(exclusions, quiet_days, ["broker"], "inner")
         .where("quiet_no <= day_no AND brokers <= size(excluded)")
         .groupBy("run_id", F.expr("day_no - quiet_no AS distance"), "brokers")
         .count()
