@@ -64,10 +64,11 @@ def backlog_aging(spark: SparkSession, source: str, settings: Settings = DEFAULT
     """Break the missing reports down by country and age; `ready` counts those with a PDF."""
     work = Workspace(spark, source, settings)
     reports = _dates_and_pages(work)
+    pdfs = work.read("downloaded_files").where(F.col("file_name").endswith(".pdf"))
     age = F.datediff(F.lit(settings.as_of), "date_published")
     band = F.when(age <= 7, "week").when(age <= 30, "month").when(age <= 365, "year")
     return (
-        with_outcome(reports, work.read("downloaded_files"))
+        with_outcome(reports, pdfs)
         .groupBy("country", band.otherwise("older").alias("age_band"))
         .agg(
             F.expr("count(*) AS reports"),
