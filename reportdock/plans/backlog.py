@@ -96,7 +96,8 @@ def _dates_and_pages(work: Workspace) -> DataFrame:
     disputed = materialize(latest.where(~agreed).select(*dated))
     rivals = materialize(grouped_with(entries.drop("pages"), disputed, dated))
     rows = whole_rows(rivals, work.read("research_staging"), work.settings)
-    settled = best_records(rows.drop("path_to_s3"))
+    # Stored first, so that no task sorts for the join and for the choice at once.
+    settled = best_records(materialize(rows.drop("path_to_s3")))
     return latest.where(agreed).select(*columns).union(settled.select(*columns))
 
 
